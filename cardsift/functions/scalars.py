@@ -81,6 +81,11 @@ def probability(log_odds: str) -> str:
     return f"CASE WHEN {value} < {SMALLEST_SCORE} THEN 0 ELSE {value} END"
 
 
+def log_loss(log_odds: str, label: str) -> str:
+    """The natural-log loss for a 0/1 label, in a form that cannot overflow."""
+    return f"(greatest({log_odds}, 0) + log1p(exp(-abs({log_odds}))) - {label} * {log_odds})"
+
+
 def number(value: float) -> str:
     """A finite double as a literal that parses back to the same bits."""
     return f"({float(value)!r}D)"

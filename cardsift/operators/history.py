@@ -16,10 +16,28 @@ from cardsift.operators.slicing import SLICE, Slicing
 
 TIME_ORDER = ("txn_date", "txn_hour", "txn_minute", "card_id", "txn_id")
 
+# The columns of a valid payment that its history features depend on.
+HISTORY_INPUTS = (
+    "txn_id",
+    "user_id",
+    "card_id",
+    "txn_year",
+    "txn_month",
+    "txn_day",
+    "txn_time",
+    "amount",
+    "channel",
+    "merchant_state",
+    "mcc",
+)
+
 # Spending is summed as decimal cents: sums are exact, so they do not depend on where a history is sliced.
 SPENT_CENTS = f"CAST(bigint(abs({cents('amount')})) AS DECIMAL(12,0))"
 IS_ONLINE = CHANNEL_FEATURES["is_online_channel"]
 
+# Any further payment on one card in one calendar day counts as a burst.
+USUAL_DAILY_PAYMENTS = 6
+
 
 @dataclass(frozen=True)
 class History:
@@ -58,7 +76,7 @@ CARD_DAY_HISTORY = History(
         within=("card_id", "txn_date"),
     ),
     {
-        "is_high_velocity": flag("card_day_prior_count > 5"),
+        "is_high_velocity": flag(f"card_day_prior_count >= {USUAL_DAILY_PAYMENTS}"),
         "card_day_state_count": "_states + is_first_state",
         "is_multi_state": flag("card_day_state_count > 1"),
     },

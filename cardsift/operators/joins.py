@@ -36,10 +36,20 @@ def attach(assigned: DataFrame, slicing: Slicing, cards: DataFrame | None, holde
     return assigned.selectExpr(*(name for name in columns if name not in (SLICE, *SENSITIVE_COLUMNS)))
 
 
-def wide_table(payments: DataFrame, cards: DataFrame | None = None, holders: DataFrame | None = None) -> DataFrame:
-    """One row per payment with the attributes of its card and holder, null where either is unknown."""
-    slicing = Slicing.measure(payments, ["user_id"], ["txn_id"])
-    return attach(slicing.assign(payments), slicing, cards, holders)
+def wide_table(
+    payments: DataFrame,
+    cards: DataFrame | None = None,
+    holders: DataFrame | None = None,
+    typical: DataFrame | None = None,
+) -> DataFrame:
+    """One row per payment with the attributes of its card and holder, null where either is unknown.
+
+    A stream cannot be sampled for hot holders, so it needs ``typical``, a static table of similar payments. Slices
+    follow a hash of the id and so stay even for payments that are yet to come.
+    """
+    salt = {"_salt": "xxhash64(txn_id)"}
+    slicing = Slicing.measure(derive(payments if typical is None else typical, salt), ["user_id"], ["_salt"])
+    return attach(slicing.assign(derive(payments, salt)).drop("_salt"), slicing, cards, holders)
 
 
 def coverage_by_year(payments: DataFrame, raw_cards: DataFrame, raw_holders: DataFrame) -> DataFrame:

@@ -6,27 +6,35 @@ from pyspark.sql import functions as F
 from cardsift.functions.scalars import flag
 from cardsift.operators.history import TIME_ORDER, with_clock
 from cardsift.operators.running import Tally, with_position, with_prior_totals
-from cardsift.operators.slicing import Slicing
+from cardsift.operators.slicing import SLICE, Slicing
 from cardsift.sources.storage import materialize
 
-RANK_ACCURACY = 10_000
+
+def key_at_position(rows: DataFrame, position: int, key: str = "txn_id") -> int | None:
+    """The value at a 0-based position of a sorted unique column, or None if the table is shorter.
+
+    Rows are counted per slice without being shuffled, and only the slice that holds the position is ranked.
+    """
+    keys = rows.select(key)
+    slices = Slicing.measure(keys, [], [key]).assign(keys).groupBy(SLICE)
+    for low, high, size in sorted(slices.agg(F.min(key), F.max(key), F.count("*")).drop(SLICE).collect()):
+        if position < size:
+            ranked = with_position(keys.where(F.col(key).between(low, high)), "position", [key])
+            return ranked.where(F.col("position") == position).first()[key]
+        position -= size
+    return None
 
 
 def leading_rows(rows: DataFrame, count: int, key: str = "txn_id") -> DataFrame:
     """The ``count`` rows with the lowest unique ``key``, numbered from 0 in ``row_pos``.
 
-    A quantile sketch first finds a key that is certain to lie at or after the last wanted row, given the sketch's
-    bounded rank error. That filter reaches the scan, so a short trial on a huge table shuffles little.
+    A sorted ``limit`` would gather them in one task. Here the cap becomes a filter that reaches the scan.
     """
     if count < 0:
         raise ValueError(f"The number of rows must not be negative, but is {count}.")
-    share = (count + 1) / max(rows.count(), 1) + 2 / RANK_ACCURACY
-    if share < 1:
-        bound = rows.select(F.percentile_approx(F.col(key).cast("double"), share, RANK_ACCURACY)).first()[0]
-        # A double cannot tell neighbouring 64-bit keys apart, so the bound is turned back into a real key.
-        last_key = rows.where(F.col(key) <= bound).select(F.max(key)).first()[0]
-        rows = rows.where(F.col(key) <= last_key)
-    return with_position(rows, "row_pos", [key]).where(F.col("row_pos") < count)
+    first_left_out = key_at_position(rows, count, key)
+    kept = rows if first_left_out is None else rows.where(F.col(key) < first_left_out)
+    return with_position(kept, "row_pos", [key])
 
 
 def time_and_input_positions(payments: DataFrame) -> DataFrame:

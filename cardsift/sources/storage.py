@@ -87,7 +87,8 @@ def default_output(spark: SparkSession, input_dir: str, *identity) -> str:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as a Parquet table in place of any earlier one, and return them as read back."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
@@ -103,3 +104,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     files, location = _locate(spark, path)
     files.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a reliable checkpoint. Unlike ``materialize`` it keeps the partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()

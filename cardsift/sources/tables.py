@@ -1,9 +1,12 @@
 """The input tables: their declared columns, and readers that check them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cardsift.errors import SchemaError
 
@@ -20,6 +23,13 @@ def check_columns(rows: DataFrame, expected: Mapping[str, str], table: str) -> N
         raise SchemaError(f"Table {table} does not fit its schema: {'; '.join(problems)}.")
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of model-sized results. Going through Arrow spares starting Python workers for a few rows."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet file or folder named ``<name>.parquet`` in an input folder."""
