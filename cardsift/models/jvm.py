@@ -1,0 +1,32 @@
+"""Two things that Spark ML's Scala classes can do and their Python wrappers do not expose."""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.ml.wrapper import JavaModel
+from pyspark.sql import SparkSession
+
+
+def boosted_classifier(
+    spark: SparkSession, weighted_trees: Sequence[tuple[DecisionTreeRegressionModel, float]]
+) -> GBTClassificationModel:
+    """One model whose log-odds are the weighted sum of fitted trees."""
+    ml, new_array = spark._jvm.org.apache.spark.ml, spark.sparkContext._gateway.new_array
+    trees = new_array(ml.regression.DecisionTreeRegressionModel, len(weighted_trees))
+    weights = new_array(spark._jvm.double, len(weighted_trees))
+    for index, (tree, weight) in enumerate(weighted_trees):
+        # Spark ML's model doubles the sum to get the log-odds.
+        trees[index], weights[index] = tree._java_obj, weight / 2
+    name = f"boosted_trees_{uuid.uuid4().hex[:12]}"
+    return GBTClassificationModel(ml.classification.GBTClassificationModel(name, trees, weights))
+
+
+def drop_training_summary(spark: SparkSession, model: JavaModel) -> None:
+    """Detach a model from its training data.
+
+    The summary drags the session into every scoring task, and in Spark 4.1 a session cannot be serialised once any
+    query in it has used an ``Observation``.
+    """
+    model._java_obj.setSummary(spark._jvm.scala.Option.empty())

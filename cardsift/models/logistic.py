@@ -1,40 +1,48 @@
 """Class-balanced logistic regression with an L2 penalty."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from cardsift.functions.scalars import log_loss
-from cardsift.models.stages import FeaturesToVector, FraudProbability, replace_features
+from cardsift.functions.scalars import log_loss, number
+from cardsift.models.stages import FeaturesToVector, formula_pipeline
 from cardsift.models.training import Fitted, TrainingSet
 from cardsift.sources.tables import small_table
 
 LOSS_WEIGHT = 0.1
+MAX_ITERATIONS = 300
 
 
-def fit_logistic(train: TrainingSet, loss_weight: float = LOSS_WEIGHT, max_iterations: int = 300) -> Fitted:
-    """Minimise ``loss_weight`` times the weighted log-loss sum, plus half the squared coefficients."""
+def _solve(train: TrainingSet, loss_weight: float, max_iterations: int) -> LogisticRegressionModel:
     regression = LogisticRegression(
         # Spark ML averages the loss over the weights, which add up to the number of rows.
         regParam=1 / (loss_weight * train.counts.rows),
         standardization=False,
         maxIter=max_iterations,
-        tol=1e-6,
         weightCol="weight",
     )
-    stages = [replace_features(train.scaler.scaled_features), FeaturesToVector(), regression, FraudProbability()]
-    return Fitted(Pipeline(stages=stages).fit(train.rows))
+    return regression.fit(FeaturesToVector().transform(train.scaler.transform(train.rows)))
+
+
+def _pipeline(regression: LogisticRegressionModel, train: TrainingSet) -> PipelineModel:
+    terms = [f"{number(value)} * features[{index}]" for index, value in enumerate(regression.coefficients.toArray())]
+    return formula_pipeline(train.scaler, [*terms, number(regression.intercept)])
+
+
+def fit_logistic(train: TrainingSet, loss_weight: float = LOSS_WEIGHT, max_iterations: int = MAX_ITERATIONS) -> Fitted:
+    """Minimise ``loss_weight`` times the weighted log-loss sum, plus half the squared coefficients."""
+    return Fitted(_pipeline(_solve(train, loss_weight, max_iterations), train))
 
 
-def coefficient_table(model: Fitted, train: TrainingSet, loss_weight: float = LOSS_WEIGHT) -> DataFrame:
-    """The weight of every scaled feature and the intercept, with the objective they reach and the iterations run."""
-    regression = model.stage(LogisticRegressionModel)
-    coefficients = regression.coefficients.toArray()
-    fitted = model.pipeline.transform(train.rows).withColumn("log_odds", vector_to_array("rawPrediction")[1])
+def coefficient_table(
+    train: TrainingSet, loss_weight: float = LOSS_WEIGHT, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Fit that model and list the intercept and each scaled feature's weight, with the objective and iterations."""
+    regression = _solve(train, loss_weight, max_iterations)
+    coefficients, iterations = regression.coefficients.toArray(), regression.summary.totalIterations
+    fitted = _pipeline(regression, train).transform(train.rows)
     total_loss = fitted.selectExpr(f"sum(weight * {log_loss('log_odds', 'label')})").first()[0]
     objective = loss_weight * total_loss + float(coefficients @ coefficients) / 2
-    iterations = regression.summary.totalIterations
     terms = [*zip(train.features, coefficients), ("intercept", regression.intercept)]
     return small_table(
         train.rows.sparkSession,

@@ -1,12 +1,15 @@
 """Pipeline stages around a classifier. They are saved with it, so a reloaded model prepares its input the same way."""
 
-from pyspark.ml import Transformer
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
 from cardsift.functions.scalars import probability
+from cardsift.operators.matrix import Scaler
 
 
 def replace_features(sql: str) -> SQLTransformer:
@@ -14,10 +17,11 @@ def replace_features(sql: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT * EXCEPT (features), {sql} AS features FROM __THIS__")
 
 
-def score_from_log_odds(sql: str) -> SQLTransformer:
-    """A stage for models whose log-odds are a closed formula of the features."""
-    inner = f"SELECT *, {sql} AS log_odds FROM __THIS__"
-    return SQLTransformer(statement=f"SELECT *, {probability('log_odds')} AS score FROM ({inner})")
+def formula_pipeline(scaler: Scaler, terms: Sequence[str]) -> PipelineModel:
+    """A model whose ``log_odds`` are a sum of SQL terms in the scaled features."""
+    with_log_odds = f"SELECT *, {' + '.join(terms)} AS log_odds FROM __THIS__"
+    scoring = SQLTransformer(statement=f"SELECT *, {probability('log_odds')} AS score FROM ({with_log_odds})")
+    return PipelineModel([replace_features(scaler.scaled_features), scoring])
 
 
 class FeaturesToVector(Transformer, DefaultParamsReadable, DefaultParamsWritable):

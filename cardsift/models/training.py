@@ -84,9 +84,10 @@ class TrainingSet:
 
 @dataclass
 class LossCurve:
-    """Mean losses after each step of a fit, which should stop once ``patience`` steps brought no improvement."""
+    """Mean losses after each step of a fit, which ends once ``patience`` steps brought no improvement."""
 
     patience: int
+    max_steps: int
     train: list[float] = field(default_factory=list)
     held_out: list[float] = field(default_factory=list)
 
@@ -105,8 +106,8 @@ class LossCurve:
         return 1 + self.held_out.index(min(self.held_out))
 
     @property
-    def has_stalled(self) -> bool:
-        return self.steps > 0 and self.steps - self.best_step >= self.patience
+    def is_finished(self) -> bool:
+        return self.steps > 0 and (self.steps >= self.max_steps or self.steps - self.best_step >= self.patience)
 
 
 @dataclass(frozen=True)

@@ -2,10 +2,9 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.functions.scalars import derive, named
-from cardsift.operators.cleaning import IS_VALID, RAW_FRAUD, invalid_payments
+from cardsift.operators.cleaning import RAW_FRAUD, invalid_payments
 from cardsift.operators.joins import coverage_by_year
 from cardsift.operators.ordering import leading_rows, time_and_input_positions
 from cardsift.plans.inputs import Inputs
@@ -21,20 +20,19 @@ def publish_counts(spark: SparkSession, output: str, step: str, counts: dict) ->
 
 
 def quarantine_payments(raw: DataFrame, output: str) -> DataFrame:
-    """Write the invalid payments to the quarantine and return them. The same scan counts what is kept."""
+    """Write the invalid payments to the quarantine, report what is kept and rejected, and return the quarantine."""
+    rejected = write_table(invalid_payments(raw).hint("rebalance"), f"{output}/quarantine/payments")
+    totals = ("count(*) AS size", f"count_if({RAW_FRAUD}) AS frauds")
+    loaded, lost = raw.selectExpr(*totals).first(), rejected.selectExpr(*totals).first()
     counts = {
-        "raw_rows": "count(*)",
-        "raw_frauds": f"count_if({RAW_FRAUD})",
-        "kept_rows": "count_if(_is_valid)",
-        "kept_frauds": f"count_if(_is_valid AND {RAW_FRAUD})",
-        "rejected_rows": "count_if(NOT _is_valid)",
+        "raw_rows": loaded.size,
+        "raw_frauds": loaded.frauds,
+        "kept_rows": loaded.size - lost.size,
+        "kept_frauds": loaded.frauds - lost.frauds,
+        "rejected_rows": lost.size,
     }
-    observation = Observation()
-    judged = derive(raw, {"_is_valid": IS_VALID}).observe(observation, *named(counts))
-    rejected = invalid_payments(judged.where("NOT _is_valid").drop("_is_valid"))
-    stored = write_table(rejected.hint("rebalance"), f"{output}/quarantine/payments")
-    publish_counts(raw.sparkSession, output, "cleaning", observation.get)
-    return stored
+    publish_counts(raw.sparkSession, output, "cleaning", counts)
+    return rejected
 
 
 def clean_txns(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

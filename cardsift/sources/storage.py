@@ -104,11 +104,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     files, location = _locate(spark, path)
     files.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint. Unlike ``materialize`` it keeps the partitions and their order."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
