@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
-MIN_SLICE_ROWS_SETTING = "spark.cardsift.minSliceRows"
-MIN_SLICE_ROWS = 50_000
-MAX_SLICES = 8192
-SLICES_PER_PARTITION = 8
-SAMPLES_PER_SLICE = 32
+# A group is hot from this many rows on, provided that it also fills a quarter of an average shuffle partition.
+HOT_GROUP_ROWS_SETTING = "spark.cardsift.hotGroupRows"
+HOT_GROUP_ROWS = 50_000
+HOT_GROUPS_PER_PARTITION = 4
+
+# Slices are several times smaller than that, so that hashing spreads them evenly.
+SAMPLES_PER_HOT_GROUP = 32
+SAMPLES_PER_SLICE = 8
+MAX_SLICES = 32_768
 SAMPLE_REDUCERS = 8
 
 
@@ -39,14 +43,15 @@ def with_count_below(
 
 
 def _bounded_sample(rows: DataFrame) -> DataFrame:
-    """A uniform sample in which ``SAMPLES_PER_SLICE`` rows stand for one slice."""
+    """A uniform sample in which the smallest hot group has about ``SAMPLES_PER_HOT_GROUP`` rows."""
     conf = rows.sparkSession.conf
-    min_slice_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-    drawn = rows.sample(fraction=min(1.0, SAMPLES_PER_SLICE / min_slice_rows), seed=0)
+    hot_group_rows = int(conf.get(HOT_GROUP_ROWS_SETTING, str(HOT_GROUP_ROWS)))
+    most_hot_groups = HOT_GROUPS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    size = min(most_hot_groups * SAMPLES_PER_HOT_GROUP, MAX_SLICES * SAMPLES_PER_SLICE)
+    drawn = rows.sample(fraction=min(1.0, SAMPLES_PER_HOT_GROUP / hot_group_rows), seed=0)
     # Thinning on a few reducers first bounds what the last task receives, however many input splits there are.
     spread_out = drawn.withColumn("draw", F.xxhash64(*rows.columns)).repartition(SAMPLE_REDUCERS, "draw")
-    return spread_out.orderBy("draw").limit(slices * SAMPLES_PER_SLICE).drop("draw")
+    return spread_out.orderBy("draw").limit(size).drop("draw")
 
 
 @dataclass(frozen=True)
@@ -70,8 +75,12 @@ class Slicing:
         points = rows.select(key.alias("key"), F.struct(*order).alias("place"))
         found = (
             _bounded_sample(points)
-            .selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY place) AS sampled")
-            .where(f"sampled % {SAMPLES_PER_SLICE} = 0")
+            .selectExpr(
+                "*",
+                "count(*) OVER (PARTITION BY key) AS group_size",
+                "row_number() OVER (PARTITION BY key ORDER BY place) AS rank",
+            )
+            .where(f"group_size >= {SAMPLES_PER_HOT_GROUP} AND rank % {SAMPLES_PER_SLICE} = 0")
             .selectExpr(
                 "to_json(sort_array(collect_list(struct(key, place)))) AS cuts",
                 "count(*) AS cut_count",

@@ -1,5 +1,6 @@
 """Spark settings that suit these jobs. Results do not depend on any of them."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,17 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression is slow on tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One study generates more classes than the default cache holds, and each miss is compiled and warmed up anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# For one machine and data that fits it: many short tasks over small files.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
 }
 
 PLANNER_SETTINGS = {
@@ -18,6 +30,10 @@ PLANNER_SETTINGS = {
 }
 
 
+def is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those planner settings that the session's owner has not chosen a value for."""
     for name, value in PLANNER_SETTINGS.items():
@@ -28,5 +44,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("cardsift").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return tune((builder.master(master) if master else builder).getOrCreate())
+    builder = SparkSession.builder.appName("cardsift").config(map=STARTUP_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return tune(builder.config(map=dict(settings or {})).getOrCreate())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift import __version__
 from cardsift.errors import ConfigurationError
+from cardsift.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -68,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(context.master):
             raise ConfigurationError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cardsift-"))
         folder = context.getCheckpointDir()

@@ -3,18 +3,14 @@ from contextlib import contextmanager
 
 import pytest
 
-from cardsift.operators.slicing import MIN_SLICE_ROWS_SETTING
+from cardsift.operators.slicing import HOT_GROUP_ROWS_SETTING
 from cardsift.session import build_session
 from tests.made_up import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -50,5 +46,5 @@ def session_settings(spark, settings: dict[str, str]):
 @pytest.fixture
 def as_if_huge(spark):
     """Make small tables take the paths of huge ones: groups are sliced and joins are shuffled."""
-    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {HOT_GROUP_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

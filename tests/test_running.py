@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsift.operators.ordering import key_at_position, leading_rows
 from cardsift.operators.running import Distinct, Tally, with_position, with_prior_totals
-from cardsift.operators.slicing import SLICES_PER_PARTITION, Slicing, with_count_below
+from cardsift.operators.slicing import Slicing, with_count_below
 from cardsift.sources.tables import small_table
 
 TALLIES = (
@@ -69,7 +69,7 @@ def test_small_groups_are_left_whole(spark):
 
 def test_the_number_of_cuts_follows_the_partitions_not_the_rows(spark, as_if_huge):
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert Slicing.measure(spark.range(200_000), [], ["id"]).cut_count == SLICES_PER_PARTITION * partitions
+    assert Slicing.measure(spark.range(200_000), [], ["id"]).cut_count == 16 * partitions
 
 
 def test_a_salted_lookup_matches_each_row_once(spark, as_if_huge):
