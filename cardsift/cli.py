@@ -10,12 +10,23 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from cardsift.errors import ConfigurationError, SchemaError, UnusableSplitError
-from cardsift.plans import checkpoint, deliveries, evaluation, features, ingest, preparation, reports, study, training
+from cardsift.plans import (
+    checkpoint,
+    deliveries,
+    evaluation,
+    features,
+    ingest,
+    loads,
+    preparation,
+    reports,
+    study,
+    training,
+)
 from cardsift.session import build_session
 from cardsift.streaming import history, monitors
 from cardsift.streaming import ingest as stream_ingest
 
-BATCH_MODULES = (study, deliveries, ingest, features, reports, checkpoint, preparation, training, evaluation)
+BATCH_MODULES = (study, deliveries, ingest, features, reports, checkpoint, loads, preparation, training, evaluation)
 STREAMING_MODULES = (stream_ingest, monitors, history)
 
 
@@ -69,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cardsift").setLevel(logging.INFO)
     try:
         result = job(build_session(master), **arguments)
-    except (ConfigurationError, SchemaError, UnusableSplitError) as error:
+    except (ConfigurationError, FileExistsError, SchemaError, UnusableSplitError) as error:
         raise SystemExit(f"cardsift: {error}") from error
     if save:
         result.write.parquet(save)

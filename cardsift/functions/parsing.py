@@ -13,12 +13,21 @@ ZIP_CODE = r"^0*+([0-9]++)(?:\.0)?\z"
 INTEGER = r"^-?[0-9]++\z"
 DECIMAL = r"^-?[0-9]++(?:\.[0-9]++)?\z"
 
+# The only characters outside ASCII whose upper case is one ASCII letter: dotless i and long s.
+OTHER_LOWER_CASE = {"I": "ı", "S": "ſ"}
+
 
 def matches(text: str, pattern: str) -> str:
     """Whether the text fits the pattern; null for null text."""
     return f"({text} RLIKE r'{pattern}')"
 
 
+def upper_cases_to(text: str, word: str) -> str:
+    """Whether ``upper(text)`` is this word of single capitals. ``upper`` costs seconds of start-up in every JVM."""
+    letters = (f"[{letter}{letter.lower()}{OTHER_LOWER_CASE.get(letter, '')}]" for letter in word)
+    return matches(text, rf"^{''.join(letters)}\z")
+
+
 def empty_to_null(text: str) -> str:
     return f"CASE WHEN {text} <> '' THEN {text} END"
 

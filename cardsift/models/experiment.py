@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.scalars import array_of, derive
 from cardsift.models.baseline import fit_baseline
 from cardsift.models.boosting import fit_boosting
 from cardsift.models.gaussian import fit_discriminant, fit_naive_bayes
@@ -56,6 +57,11 @@ class Experiment:
         codes = broadcast_if_small(learn_category_codes(model_table))
         return cls(to_matrix(model_table, codes, features), codes, YearSplit.of(model_table), features)
 
+    def with_only(self, features: tuple[str, ...]) -> "Experiment":
+        """The same experiment on some of its features."""
+        chosen = array_of((f"features[{self.features.index(name)}]" for name in features), "DOUBLE")
+        return replace(self, matrix=derive(self.matrix, {"features": chosen}), features=features)
+
     @property
     def train_rows(self) -> DataFrame:
         return self.matrix.where(self.split.is_train)
@@ -80,7 +86,7 @@ class Experiment:
         """Fit several classifiers side by side on one cached training set."""
         self.split.require_test_rows()
         with self.training_set() as train:
-            train.rows.count()
+            train.warm_up()
             models = side_by_side(self.matrix.sparkSession, lambda fit: fit(train), trainers.values(), CONCURRENT_FITS)
         return dict(zip(trainers, models))
 

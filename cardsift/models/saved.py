@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.models.training import Fitted
 from cardsift.operators.joins import broadcast_if_small
 from cardsift.operators.matrix import to_matrix
-from cardsift.sources.storage import read_json, write_json, write_table
+from cardsift.sources.storage import claim, read_json, write_json, write_table
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,7 @@ class FraudModel:
 
     def save(self, folder: str) -> None:
         spark = self.codes.sparkSession
+        claim(spark, f"{folder}/pipeline")
         write_json(spark, f"{folder}/model.json", {})
         self.classifier.pipeline.write().overwrite().save(f"{folder}/pipeline")
         write_table(self.codes, f"{folder}/category_codes")

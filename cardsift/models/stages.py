@@ -9,7 +9,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
 from cardsift.functions.scalars import probability
-from cardsift.operators.matrix import Scaler
+from cardsift.operators.scaling import Scaler
 
 
 def replace_features(sql: str) -> SQLTransformer:

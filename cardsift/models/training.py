@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.scalars import derive
-from cardsift.operators.matrix import MODEL_FEATURES, Scaler
+from cardsift.operators.matrix import MODEL_FEATURES
+from cardsift.operators.scaling import ClassMoments, Scaler
 from cardsift.operators.split import Counts, YearSplit, class_weight
 
 SEED = 42
@@ -41,8 +42,8 @@ def evenly_shuffled(matrix: DataFrame, row_count: int) -> DataFrame:
 
     Learners that draw per partition then give the same model on every run, and each partition is a fair sample.
     """
-    cores = matrix.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, math.ceil(row_count / MAX_PARTITION_ROWS), min(cores, math.ceil(row_count / MIN_PARTITION_ROWS)))
+    useful_cores = min(matrix.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / MIN_PARTITION_ROWS))
+    partitions = max(1, useful_cores, math.ceil(row_count / MAX_PARTITION_ROWS))
     return matrix.repartition(partitions, "txn_id").sortWithinPartitions(F.xxhash64("txn_id"))
 
 
@@ -73,8 +74,16 @@ class TrainingSet:
         return len(self.features)
 
     @cached_property
+    def moments(self) -> ClassMoments:
+        return ClassMoments.of(self.rows, self.width)
+
+    @property
     def scaler(self) -> Scaler:
-        return Scaler.fit(self.rows, self.width)
+        return self.moments.scaler()
+
+    def warm_up(self) -> ClassMoments:
+        """Fill the cache and measure the moments now, so that concurrent fits do not each do so."""
+        return self.moments
 
     def with_held_out(self, seed: int, share: float = HELD_OUT_SHARE) -> DataFrame:
         """The rows with a random ``held_out`` mark. None is marked if that would leave nothing to learn from."""

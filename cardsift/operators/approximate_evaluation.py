@@ -72,5 +72,9 @@ def curve_at_recall_steps(scored: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     steps = thresholds.selectExpr("model", "thresholds", "posexplode(thresholds) AS (percent_below, threshold)")
     steps = derive(steps, {"bin": "size(filter(thresholds, other -> other <= threshold))"})
     return totals.join(steps, ["model", "bin"]).selectExpr(
-        "model", "100 - percent_below AS recall_pct", "threshold", "caught / alerts AS precision", "caught / frauds AS recall"
+        "model",
+        "100 - percent_below AS recall_pct",
+        "threshold",
+        "caught / alerts AS precision",
+        "caught / frauds AS recall",
     )

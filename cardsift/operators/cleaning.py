@@ -53,7 +53,7 @@ def typed_cards(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         {
             "expires": parsing.first_of_month("expires"),
             "opened": parsing.first_of_month("opened"),
-            "chip_enabled": flag("upper(chip_enabled) = 'YES'"),
+            "chip_enabled": flag(parsing.upper_cases_to("chip_enabled", "YES")),
             "credit_limit": parsing.money("credit_limit"),
             "on_dark_web": flag("trim(on_dark_web) = 'Yes'"),
         },

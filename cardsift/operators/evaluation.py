@@ -40,7 +40,8 @@ def score_counts(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
 
 
 def _regroup(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return materialize(counts.groupBy(*by, "score").agg(*named({"tied": "sum(tied)", "tied_frauds": "sum(tied_frauds)"})))
+    sums = {"tied": "sum(tied)", "tied_frauds": "sum(tied_frauds)"}
+    return materialize(counts.groupBy(*by, "score").agg(*named(sums)))
 
 
 def curve_points(counts: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
@@ -126,7 +127,8 @@ def per_class_report(evaluation: DataFrame) -> DataFrame:
         legit, fraud = f"legit_{measure}", f"fraud_{measure}"
         columns[f"macro_{measure}"] = f"({legit} + {fraud}) / 2"
         columns[f"weighted_{measure}"] = ratio(f"{legit} * legit_support + {fraud} * fraud_support", "n_rows")
-    rows = [f"'{row}', {row}_precision, {row}_recall, {row}_f1, {row}_support" for row in (*classes, "macro", "weighted")]
+    names = (*classes, "macro", "weighted")
+    rows = [f"'{name}', {name}_precision, {name}_recall, {name}_f1, {name}_support" for name in names]
     stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (report_row, precision, recall, f1, support)"
     return derive(evaluation, columns).selectExpr("model", stacked, "accuracy")
 

@@ -44,8 +44,8 @@ def wide_table(
 ) -> DataFrame:
     """One row per payment with the attributes of its card and holder, null where either is unknown.
 
-    A stream cannot be sampled for hot holders, so it needs ``typical``, a static table of similar payments. Slices
-    follow a hash of the id and so stay even for payments that are yet to come.
+    Hot holders are looked for in ``typical`` if it is given: raw payments are cheaper to sample than valid ones, and
+    a stream cannot be sampled at all. Slices follow a hash of the id, so they stay even for payments yet to come.
     """
     salt = {"_salt": "xxhash64(txn_id)"}
     slicing = Slicing.measure(derive(payments if typical is None else typical, salt), ["user_id"], ["_salt"])

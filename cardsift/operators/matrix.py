@@ -1,14 +1,13 @@
-"""From the model table to numeric model input: category codes, the feature array and standardisation."""
+"""From the model table to numeric model input: category codes and the feature array."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cardsift.errors import SchemaError
-from cardsift.functions.scalars import array_of, derive, flag, named, number
+from cardsift.functions.scalars import array_of, flag, number
 from cardsift.operators.features import KEPT_FLAGS, LABEL, MEASURES, REDUNDANT_COLUMNS
 from cardsift.operators.running import with_prior_sums
 from cardsift.sources.storage import materialize
@@ -39,6 +38,12 @@ INPUT_FEATURES = (
 MODEL_FEATURES = tuple(sorted({*INPUT_FEATURES, *CATEGORY_FEATURES, *KEPT_FLAGS, *MEASURES} - {*REDUNDANT_COLUMNS}))
 
 
+def usable_features(model_table: DataFrame) -> tuple[str, ...]:
+    """The features of a table that was pruned another way: its categories and numbers, without keys and label."""
+    numbers = {field.name for field in model_table.schema if isinstance(field.dataType, NumericType)}
+    return tuple(sorted((numbers | set(CATEGORY_FEATURES)) - {"delivery_id", "txn_id", "user_id", LABEL}))
+
+
 def learn_category_codes(table: DataFrame, features: Sequence[str] = CATEGORY_FEATURES) -> DataFrame:
     """Number each feature's values from 0 in code point order. Null is shown as empty text and gets -1."""
     values = table.select(*features).unpivot([], list(features), "feature", "category")
@@ -62,60 +67,10 @@ def to_matrix(table: DataFrame, codes: DataFrame, features: Sequence[str] = MODE
             own_codes = codes.where(f"feature = '{name}'").selectExpr(f"category AS {name}", f"code AS {name}_code")
             table = table.join(own_codes, name, "left")
             values[name] = f"coalesce({name}_code, {UNKNOWN_CATEGORY})"
-    return table.selectExpr("txn_id", "txn_year", f"{LABEL} AS label", f"{array_of(values.values(), 'DOUBLE')} AS features")
+    numbers = array_of(values.values(), "DOUBLE")
+    return table.selectExpr("txn_id", "txn_year", f"{LABEL} AS label", f"{numbers} AS features")
 
 
 def filled(width: int, value: float) -> str:
     """The ``features`` array with its nulls replaced."""
     return array_of((f"coalesce(features[{index}], {number(value)})" for index in range(width)), "DOUBLE")
-
-
-def feature_moments(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per position in ``features``: the nulls, and the mean and population variance with nulls taken as 0.
-
-    A constant feature gets its exact value as its mean and a variance of exactly 0.
-    """
-    values = matrix.selectExpr(*by, "posexplode(features) AS (feature, given)")
-    is_constant = "min(value) = max(value)"
-    moments = {
-        "n_missing": "count(*) - count(given)",
-        "mean": f"if({is_constant}, min(value), avg(value))",
-        "variance": f"if({is_constant}, 0, var_pop(value))",
-    }
-    return derive(values, {"value": "coalesce(given, 0)"}).groupBy(*by, "feature").agg(*named(moments))
-
-
-def scaler_table(train: DataFrame, width: int) -> DataFrame:
-    """Centre and scale per position in ``features``. The scale is 1 for a constant feature or without rows."""
-    positions = train.sparkSession.range(width, numPartitions=1).selectExpr("int(id) AS feature")
-    return positions.join(feature_moments(train), "feature", "left").selectExpr(
-        "feature",
-        "coalesce(n_missing, 0) AS n_missing",
-        "coalesce(mean, 0) AS center",
-        "if(variance > 0, sqrt(variance), 1) AS scale",
-    )
-
-
-@dataclass(frozen=True)
-class Scaler:
-    """Standardisation by the population deviation; Spark ML's ``StandardScaler`` uses the sample deviation."""
-
-    center: np.ndarray
-    scale: np.ndarray
-
-    @classmethod
-    def fit(cls, train: DataFrame, width: int) -> "Scaler":
-        rows = sorted(scaler_table(train, width).collect())
-        return cls(np.array([row.center for row in rows]), np.array([row.scale for row in rows]))
-
-    @property
-    def scaled_features(self) -> str:
-        """The ``features`` array with nulls as 0, then centred and scaled."""
-        elements = (
-            f"(coalesce(features[{index}], 0D) - {number(center)}) / {number(scale)}"
-            for index, (center, scale) in enumerate(zip(self.center, self.scale))
-        )
-        return array_of(elements, "DOUBLE")
-
-    def transform(self, matrix: DataFrame) -> DataFrame:
-        return derive(matrix, {"features": self.scaled_features})

@@ -11,11 +11,12 @@ from cardsift.operators.slicing import Slicing
 from cardsift.sources.storage import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-QUANTILE_ACCURACY = 2_000
+QUANTILE_SKETCH_SIZE = 8192
+SKETCH_MERGERS = 256
 SKETCH_BITS = 14
 
 
-def with_feature_name(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def _with_feature_name(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Turn the position in column ``feature`` into that feature's name."""
     return rows.withColumn("feature", F.split(F.lit(",".join(features)), ",")[F.col("feature")])
 
@@ -47,25 +48,45 @@ def describe_exactly(table: DataFrame, features: Sequence[str]) -> DataFrame:
         **{name: _quantile(share) for name, share in QUARTILES.items()},
         "max_value": "max(value)",
     }
-    return with_feature_name(ranked.groupBy("feature", *totals).agg(*named(statistics)), features)
+    return _with_feature_name(ranked.groupBy("feature", *totals).agg(*named(statistics)), features)
 
 
 def describe_approximately(
-    matrix: DataFrame, features: Sequence[str], by: Sequence[str] = (), accuracy: int = QUANTILE_ACCURACY
+    matrix: DataFrame, features: Sequence[str], by: Sequence[str] = (), sketch_size: int = QUANTILE_SKETCH_SIZE
 ) -> DataFrame:
-    """Profile the ``features`` array in one pass. Only the quartiles are approximate, within ``1/accuracy`` in rank."""
-    statistics = {
-        "n_values": "count(value)",
-        "n_missing": "count(*) - count(value)",
-        "mean_value": "avg(value)",
-        "min_value": "min(value)",
-        "quartiles": f"percentile_approx(value, array{tuple(QUARTILES.values())}, {accuracy})",
-        "max_value": "max(value)",
+    """Profile the ``features`` array in one pass. Only the quartiles are approximate.
+
+    They come from KLL sketches, whose rank error at the standard size is under 0.04% with 99% confidence. Sketches
+    are merged in two levels, so that no task receives one from every input partition.
+    """
+
+    def partial(value: str) -> str:
+        return (
+            f"(count({value}) AS n, sum({value}) AS total, min({value}) AS lowest, max({value}) AS highest, "
+            f"kll_sketch_agg_double({value}, {sketch_size}) AS sketch)"
+        )
+
+    per_feature = ", ".join(partial(f"features[{index}]") for index in range(len(features)))
+    partials = (
+        derive(matrix, {"merger": f"spark_partition_id() % {SKETCH_MERGERS}"})
+        .groupBy(*by, "merger")
+        .agg(*named({"n_rows": "count(*)", "parts": f"array({per_feature})"}))
+        .selectExpr(*by, "n_rows", "posexplode(parts) AS (feature, part)")
+    )
+    merged = {
+        "n_values": "sum(part.n)",
+        "n_missing": "sum(n_rows - part.n)",
+        "mean_value": "try_divide(sum(part.total), sum(part.n))",
+        "min_value": "min(part.lowest)",
+        "max_value": "max(part.highest)",
+        "sketch": f"kll_merge_agg_double(part.sketch, {sketch_size})",
     }
-    values = matrix.selectExpr(*by, "posexplode(features) AS (feature, value)")
-    profile = with_feature_name(values.groupBy(*by, "feature").agg(*named(statistics)), features)
-    quartiles = (f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES))
-    return profile.selectExpr(*by, "feature", "n_values", "n_missing", "mean_value", "min_value", *quartiles, "max_value")
+    quartiles = (
+        f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {share}D), NULL) AS {name}"
+        for name, share in QUARTILES.items()
+    )
+    profile = _with_feature_name(partials.groupBy(*by, "feature").agg(*named(merged)), features)
+    return profile.selectExpr("* EXCEPT (max_value, sketch)", *quartiles, "max_value")
 
 
 def top_flag_combinations(table: DataFrame, flags: Sequence[str], top: int) -> DataFrame:

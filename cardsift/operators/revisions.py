@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsift.functions.scalars import derive, named
 from cardsift.operators.history import TIME_ORDER, with_clock
@@ -28,6 +29,12 @@ def affected_payments(known: DataFrame, new: DataFrame, group: Sequence[str]) ->
     return derive(known.join(earliest, list(group)), {"action": action}).drop("_earliest_new")
 
 
+def _unknown(payments: DataFrame, known: DataFrame) -> DataFrame:
+    """Payments with a new id. Ids rise with arrival, so the lower bound usually lets the scan skip all known ones."""
+    lowest = payments.select(F.min("txn_id")).first()[0]
+    return payments.join(known.where(F.col("txn_id") >= lowest), "txn_id", "left_anti")
+
+
 @dataclass(frozen=True)
 class PaymentLog:
     """All valid payments seen so far. A late payment can revise any of them, so they are kept as a table.
@@ -49,6 +56,6 @@ class PaymentLog:
         if not earlier:
             return derive(self.table.write(batch, timed), {"action": "'inserted'"})
         known = self.table.read(spark, earlier).drop(BATCH)
-        new = self.table.write(batch, timed.join(known, "txn_id", "left_anti") if skip_known else timed)
+        new = self.table.write(batch, _unknown(timed, known) if skip_known else timed)
         inserted = derive(new, {"action": "'inserted'"})
         return inserted.unionByName(materialize(affected_payments(known, new, self.group)))

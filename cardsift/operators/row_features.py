@@ -4,6 +4,7 @@ Apply a group with ``derive(rows, AMOUNT_FEATURES)``. Names that start with ``is
 never null. A later entry may use the earlier ones.
 """
 
+from cardsift.functions.parsing import upper_cases_to
 from cardsift.functions.scalars import at_least, cents, clip, differs, flag, ratio
 from cardsift.operators.cleaning import NO_ERROR, TXN_DATE
 
@@ -88,7 +89,7 @@ CALENDAR_FEATURES = {
 GEOGRAPHY_FEATURES = {
     "is_other_state": flag(differs("merchant_state", "home_state")),
     "is_other_city": flag(differs("merchant_city", "home_city")),
-    "is_online_merchant": flag("upper(merchant_city) = 'ONLINE'"),
+    "is_online_merchant": flag(upper_cases_to("merchant_city", "ONLINE")),
     "is_out_of_state": flag("length(merchant_state) = 2 AND is_other_state = 1"),
     "is_foreign": flag(f"merchant_state NOT IN {tuple(US_STATE_CODES)}"),
 }

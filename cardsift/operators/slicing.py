@@ -130,4 +130,6 @@ class Slicing:
             table = with_count_below(table, "_first", cut_keys, hot_key, self.cut_count, or_equal=False)
             table = with_count_below(table, "_last", cut_keys, hot_key, self.cut_count)
             table = table.withColumn(SLICE, F.expr("explode(sequence(_first, _last))")).drop("_first", "_last")
+            # Otherwise Spark might keep a partitioning of the table by its keys alone, and so undo the salt.
+            table = table.repartition(*self.columns)
         return assigned.join(table, [*self.columns, *also_on], "left")

@@ -1,40 +1,39 @@
-"""Storing the model table, restarting from it, and bringing stored tables up to date without rebuilding them."""
+"""Storing the model table, restarting from it, and refreshing one year of it."""
 
 import logging
-import math
-from fractions import Fraction
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsift.functions.scalars import named
 from cardsift.operators.features import feature_table, packed, prune
-from cardsift.operators.history import HISTORY_COLUMNS, HISTORY_INPUTS, with_history
-from cardsift.operators.ordering import key_at_position
-from cardsift.operators.revisions import IS_CHANGED, PaymentLog
-from cardsift.operators.split import YearSplit
+from cardsift.operators.split import Counts, YearSplit
 from cardsift.plans.ingest import publish_counts, quarantine_payments
 from cardsift.plans.inputs import Inputs
-from cardsift.sources.incremental import BATCH, BatchedTable, UpsertTable
 from cardsift.sources.model_table import ModelTableStore
 from cardsift.sources.tables import CARDS, HOLDERS
 
 log = logging.getLogger(__name__)
 
 
-def store_model_table(inputs: Inputs, output: str, features: DataFrame | None = None) -> DataFrame:
-    """Quarantine, prune and write; return the stored table. Pass ``features`` if they are already computed."""
-    source, store = inputs.version(), ModelTableStore(inputs.spark, output)
-    features = inputs.features if features is None else features
-    quarantine_payments(inputs.raw_txns, output)
+def store_model_table(features: DataFrame, source: dict, output: str) -> DataFrame:
+    """Prune and write the features of the input version ``source``, report the counts and return the stored table."""
+    store = ModelTableStore(features.sparkSession, output)
     store.write(prune(features), source)
     stored = store.read()
     counts = stored.selectExpr("count(*) AS model_rows", "count_if(is_fraud = 1) AS frauds").first().asDict()
     dropped = len(features.columns) - len(stored.columns)
-    publish_counts(inputs.spark, output, "model_table", counts | {"dropped_columns": dropped})
+    publish_counts(store.spark, output, "model_table", counts | {"dropped_columns": dropped})
     return stored
 
 
+def build_model_table(inputs: Inputs, output: str) -> DataFrame:
+    """Go from the raw tables to the quarantine and the stored model table."""
+    source = inputs.version()
+    quarantine_payments(inputs.raw_txns, output)
+    return store_model_table(inputs.features, source, output)
+
+
 def has_current_model_table(inputs: Inputs, output: str) -> bool:
     """Whether a complete model table of this very input is stored. Raw tables that are gone do not outdate it."""
     stored, now = ModelTableStore(inputs.spark, output).verified_source(), inputs.version()
@@ -48,7 +47,7 @@ def has_current_model_table(inputs: Inputs, output: str) -> bool:
 def current_model_table(inputs: Inputs, output: str) -> DataFrame:
     """The stored model table, built first if it is missing, half written, damaged or out of date."""
     if not has_current_model_table(inputs, output):
-        return store_model_table(inputs, output)
+        return build_model_table(inputs, output)
     log.info("Reusing the model table in %s.", output)
     return ModelTableStore(inputs.spark, output).read()
 
@@ -56,7 +55,7 @@ def current_model_table(inputs: Inputs, output: str) -> DataFrame:
 def write_model_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prune the feature table by the standard list and store it; return it as read back, in packed form."""
     inputs = Inputs(spark, input_dir)
-    return packed(store_model_table(inputs, inputs.output(output_dir)))
+    return packed(build_model_table(inputs, inputs.output(output_dir)))
 
 
 def resume_from_checkpoint(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,57 +77,22 @@ def refresh_latest_year(
     """Derive one year of the stored model table again, by default the newest, with all earlier years as history."""
     inputs = Inputs(spark, input_dir)
     store = ModelTableStore(spark, inputs.output(output_dir))
-    now, built_from = inputs.version(), store.verified_source()
-    if built_from is None:
-        store_model_table(inputs, store.folder)
-    input_years = YearSplit.of(inputs.payments).years
+    now = inputs.version()
+    if store.verified_source() is None:
+        build_model_table(inputs, store.folder)
+    built_from, input_years = store.verified_source(), YearSplit.of(inputs.payments).years
     year = max(input_years, default=0) if year is None else year
 
-    if built_from is not None:
-        same_dimensions = all(built_from["files"][table.name] == now["files"][table.name] for table in (CARDS, HOLDERS))
-        same_other_years = {**YearSplit.of(store.read()).years, year: None} == {**input_years, year: None}
-        if not (same_dimensions and same_other_years):
-            log.warning("More than the payments of %d has changed, so the other years stay out of date.", year)
-            now = built_from
-        features = feature_table(inputs.payments.where(f"txn_year <= {year}"), inputs.cards, inputs.holders)
-        store.replace_year(year, prune(features), now)
-    return packed(store.read().where(f"txn_year = {year}"))
-
-
-def merge_load(payments: DataFrame, folder: str, load: int) -> None:
-    """Merge valid payments into the history features stored in ``folder``, as the load with this number.
+    same_dimensions = all(built_from["files"][table.name] == now["files"][table.name] for table in (CARDS, HOLDERS))
+    same_other_years = _without(YearSplit.of(store.read()).years, year) == _without(input_years, year)
+    is_then_current = same_dimensions and same_other_years
+    if not is_then_current:
+        log.warning("More than the payments of %d has changed, so the other years stay out of date.", year)
 
-    Only new payments and those that a new one precedes are written. Loads are numbered upward. Merging the latest
-    one again, as after a stop, is safe, and payments that an earlier load brought are skipped.
-    """
-    payment_log = PaymentLog(BatchedTable(f"{folder}/payment_log"))
-    affected = payment_log.admit(load, payments.select(*HISTORY_INPUTS), skip_known=True)
-    changes = with_history(affected).where(IS_CHANGED).selectExpr("txn_id", "user_id", *HISTORY_COLUMNS, "action")
-    _history_table(folder).write(load, changes)
-
-
-def stored_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The history features stored in ``folder``. ``action`` tells what the latest load did to each row."""
-    table = _history_table(folder)
-    rows = table.current_versions(spark)
-    action = F.when(F.col(BATCH) == table.batches(spark)[-1], F.col("action")).otherwise("unchanged")
-    return rows.withColumn("action", action).drop(BATCH)
-
-
-def _history_table(folder: str) -> UpsertTable:
-    return UpsertTable(f"{folder}/history_features", keys=("txn_id",))
+    features = feature_table(inputs.payments.where(f"txn_year <= {year}"), inputs.cards, inputs.holders)
+    store.replace_year(year, prune(features), now if is_then_current else built_from)
+    return packed(store.read().where(f"txn_year = {year}"))
 
 
-def upsert_history_features(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_share: float = 0.9
-) -> DataFrame:
-    """Store the history features of the first ``first_share`` of the file, then merge in the rest, late rows too."""
-    inputs = Inputs(spark, input_dir)
-    output = inputs.output(output_dir, "upsert_history_features", inputs.version(), first_share)
-    first_load_rows = math.floor(Fraction(str(first_share)) * inputs.raw_txns.count())
-    second_load_start = key_at_position(inputs.raw_txns, first_load_rows)
-    in_second_load = F.lit(False) if second_load_start is None else F.col("txn_id") >= second_load_start
-    if not _history_table(output).batches(spark):
-        merge_load(inputs.payments.where(~in_second_load), output, load=0)
-    merge_load(inputs.payments.where(in_second_load), output, load=1)
-    return stored_history(spark, output)
+def _without(counts: Mapping[int, Counts], year: int) -> dict[int, Counts]:
+    return {other: count for other, count in counts.items() if other != year}

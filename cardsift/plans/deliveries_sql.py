@@ -39,6 +39,21 @@ def _records(layout: Layout, leading: str) -> str:
     return f"SELECT * FROM ({of_kind}) WHERE {complete}"
 
 
+def _verdicts(layout: Layout) -> str:
+    columns = ", ".join(_column(layout, name, data_type) for name, data_type in layout.table.columns.items())
+    missing = " ".join(f"WHEN {key} IS NULL THEN '{layout.headers[key]} is not an integer'" for key in layout.required)
+    return f"""
+SELECT delivery_id, file_kind,
+    CASE WHEN names IS NULL THEN 'broken quoting in the header' WHEN fields IS NULL THEN 'broken quoting'
+        WHEN len(fields) > len(names) THEN 'more fields than the header' {missing} ELSE 'accepted' END AS verdict,
+    count(*) AS records, min(position) AS first_position
+FROM (SELECT *, {columns} FROM ({_SPLIT_LINES}) JOIN ({_HEADERS}) USING (delivery_id, file_kind))
+WHERE position >= 0 AND file_kind = '{layout.kind}' GROUP BY ALL
+"""
+
+
+DELIVERY_AUDIT = " UNION ALL ".join(map(_verdicts, (TXN_FILES, CARD_FILES, HOLDER_FILES)))
+
 TXN_RECORDS = _records(TXN_FILES, "delivery_id")
 CARD_RECORDS = _records(CARD_FILES, "line_id, delivery_id")
 HOLDER_RECORDS = _records(HOLDER_FILES, "delivery_id")

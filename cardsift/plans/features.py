@@ -36,7 +36,8 @@ def time_features(spark: SparkSession, input_dir: str) -> DataFrame:
 def geography_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The merchant's place against the holder's home: other state or city, online, out of state, foreign."""
     inputs = Inputs(spark, input_dir)
-    return _only(wide_table(inputs.payments, holders=inputs.holders), row_features.GEOGRAPHY_FEATURES)
+    with_holders = wide_table(inputs.payments, holders=inputs.holders, typical=inputs.raw_txns)
+    return _only(with_holders, row_features.GEOGRAPHY_FEATURES)
 
 
 def channel_error_features(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def channel_error_features(spark: SparkSession, input_dir: str) -> DataFrame:
 def card_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each payment against its card: share of the limit, expiry, card age, reissue and PIN age."""
     inputs = Inputs(spark, input_dir)
-    return _only(history.with_clock(wide_table(inputs.payments, cards=inputs.cards)), row_features.CARD_FEATURES)
+    with_cards = wide_table(inputs.payments, cards=inputs.cards, typical=inputs.raw_txns)
+    return _only(history.with_clock(with_cards), row_features.CARD_FEATURES)
 
 
 def holder_features(spark: SparkSession, input_dir: str) -> DataFrame:

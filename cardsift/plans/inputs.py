@@ -11,7 +11,7 @@ from cardsift.operators.ordering import leading_rows
 from cardsift.session import tune
 from cardsift.sources.csv_files import read_deliveries
 from cardsift.sources.storage import default_output, fingerprint, materialize
-from cardsift.sources.tables import CARDS, HOLDERS, SCORES, TXNS, Table
+from cardsift.sources.tables import CARDS, HOLDERS, SCORES, TXNS
 
 
 class Inputs:
@@ -57,15 +57,18 @@ class Inputs:
 
     @cached_property
     def wide(self) -> DataFrame:
-        return wide_table(self.payments, self.cards, self.holders)
+        return wide_table(self.payments, self.cards, self.holders, typical=self.raw_txns)
 
     @cached_property
     def features(self) -> DataFrame:
         return feature_table(self.payments, self.cards, self.holders)
 
-    def version(self, *tables: Table) -> dict:
-        """A description of these tables (by default the three raw ones) that changes when their files do."""
-        files = {table.name: fingerprint(self.spark, table.path(self.folder)) for table in tables or (TXNS, CARDS, HOLDERS)}
+    def version(self) -> dict:
+        """A description of the three raw tables that changes when their files do.
+
+        Take it before reading them, so that files arriving meanwhile make stored results look stale and not fresh.
+        """
+        files = {table.name: fingerprint(self.spark, table.path(self.folder)) for table in (TXNS, CARDS, HOLDERS)}
         return {"files": files, "max_rows": self.max_rows}
 
     def output(self, output_dir: str | None, *identity) -> str:

@@ -9,6 +9,7 @@ from cardsift.operators import matrix, profiling
 from cardsift.operators.correlation import pairwise_correlations
 from cardsift.operators.features import LABEL
 from cardsift.operators.matrix import MODEL_FEATURES
+from cardsift.operators.scaling import ClassMoments, scaler_table
 from cardsift.operators.split import TRAIN_QUANTILE, YearSplit, balanced_class_weights
 from cardsift.plans.inputs import Inputs
 from cardsift.sources.storage import materialize
@@ -47,14 +48,13 @@ def feature_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def fit_scaler(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each feature's centre and scale, learnt from the training years only."""
-    train_rows = prepare_experiment(spark, input_dir).train_rows
-    return profiling.with_feature_name(matrix.scaler_table(train_rows, WIDTH), MODEL_FEATURES)
+    return scaler_table(prepare_experiment(spark, input_dir).train_rows, MODEL_FEATURES)
 
 
 def scaled_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The model input of both sides, filled and standardised with the training statistics."""
     experiment = prepare_experiment(spark, input_dir)
-    scaled = matrix.Scaler.fit(experiment.train_rows, WIDTH).transform(experiment.matrix)
+    scaled = ClassMoments.of(experiment.train_rows, WIDTH).scaler().transform(experiment.matrix)
     return experiment.split.mark(scaled).select(*MATRIX_COLUMNS)
 
 

@@ -59,7 +59,9 @@ SELECT txn_id, split, label, feature, (coalesce(given, 0) - center) / scale AS v
 FROM ({_CELLS}) JOIN ({SCALER}) USING (feature)
 """
 
-SCALED_MATRIX = f"SELECT txn_id, split, label, list(value ORDER BY feature) AS features FROM ({SCALED_CELLS}) GROUP BY ALL"
+SCALED_MATRIX = f"""
+SELECT txn_id, split, label, list(value ORDER BY feature) AS features FROM ({SCALED_CELLS}) GROUP BY ALL
+"""
 
 FEATURE_CORRELATIONS = f"""
 WITH cells AS MATERIALIZED (SELECT txn_id, feature, coalesce(given, 0) AS value FROM ({_CELLS}) WHERE split = 'train')

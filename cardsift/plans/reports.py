@@ -90,7 +90,7 @@ def prune_by_lift(spark: SparkSession, input_dir: str, output_dir: str | None =
     output = inputs.output(output_dir, "prune_by_lift")
     candidates = materialize(prune(inputs.features, kept_flags=FLAGS))
     report = materialize(lift.lift_report(candidates))
-    kept = sorted(row.flag for row in report.where("is_strong = 1").collect())
+    kept = lift.strong_flags(report)
     write_table(prune(candidates, kept), f"{output}/model_table_by_lift", partition_by=["txn_year"])
     write_json(spark, f"{output}/kept_flags.json", {"kept_flags": kept})
     return lift.compare_with_standard_pruning(report)
@@ -105,7 +105,8 @@ def rule_score_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """Judge the hand-made risk score as a classifier at each cut-off, in the training and in the test years."""
     inputs = Inputs(spark, input_dir)
     features = feature_table(inputs.payments, inputs.cards, inputs.holders, history=[CARD_DAY_HISTORY])
-    scored = YearSplit.of(inputs.payments).mark(features).selectExpr("split", "rule_score AS score", "is_fraud AS label")
+    marked = YearSplit.of(inputs.payments).mark(features)
+    scored = marked.selectExpr("split", "rule_score AS score", "is_fraud AS label")
     curve = evaluation.curve_points(evaluation.score_counts(scored, ["split"]), ["split"])
     summary = evaluation.summarize_curve(curve, ["split"]).select("split", "average_precision")
     return curve.select("split", *evaluation.CURVE_COLUMNS).join(summary, "split")

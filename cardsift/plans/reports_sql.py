@@ -17,7 +17,8 @@ def _half_even(dividend: str, divisor: str, digits: int) -> str:
 
 def _long(columns: tuple[str, ...], data_type: str) -> str:
     values = ", ".join(f"{name}::{data_type}" for name in columns)
-    return f"SELECT txn_year, is_fraud, unnest({list(columns)}) AS name, unnest([{values}]) AS value FROM ({FEATURE_COLUMNS})"
+    pairs = f"unnest({list(columns)}) AS name, unnest([{values}]) AS value"
+    return f"SELECT txn_year, is_fraud, {pairs} FROM ({FEATURE_COLUMNS})"
 
 
 def _lift(keys: str) -> str:
@@ -68,7 +69,9 @@ UNPIVOT (SELECT coalesce(sum(COLUMNS('^has_')), 0)::BIGINT FROM ({CHANNEL_ERROR_
 ON COLUMNS(*) INTO NAME flag VALUE payments
 """
 
-FLAG_LIFT = f"SELECT *, row_number() OVER (ORDER BY lift DESC NULLS LAST, flag)::INT AS lift_rank FROM ({_lift('flag')})"
+FLAG_LIFT = f"""
+SELECT *, row_number() OVER (ORDER BY lift DESC NULLS LAST, flag)::INT AS lift_rank FROM ({_lift("flag")})
+"""
 
 FLAG_LIFT_BY_YEAR = f"""
 SELECT txn_year, flag, split, n_on, n_off, rate_on, rate_off, lift, is_strong

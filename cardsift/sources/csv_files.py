@@ -123,7 +123,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     split = ["file", "split_start"]
     sizes = materialize(lines.groupBy(*split).agg(*named({"first_arrival": "min(arrival)", "size": "count(*)"})))
     offsets = broadcast_if_small(with_prior_sums(sizes, [], split, {"lines_before": "size"}))
-    return lines.join(offsets, split).selectExpr("file", "lines_before + arrival - first_arrival AS line_id", "line_text")
+    line_id = "lines_before + arrival - first_arrival AS line_id"
+    return lines.join(offsets, split).selectExpr("file", line_id, "line_text")
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:

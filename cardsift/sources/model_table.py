@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.errors import SchemaError
-from cardsift.sources.storage import child_names, fingerprint, read_json, write_json, write_table
+from cardsift.sources.storage import child_names, claim, fingerprint, read_json, write_json, write_table
 from cardsift.sources.tables import Table, check_columns
 
 log = logging.getLogger(__name__)
@@ -126,7 +126,9 @@ class ModelTableStore:
     def replace_year(self, year: int, rows: DataFrame, source: dict) -> None:
         """Replace one year by its rows in ``rows``, even if there are none. Other years' files are not touched."""
         with self._changing(rows, source) as checked:
-            write_table(checked.where(f"txn_year = {year}").drop("txn_year"), f"{self.path}/txn_year={year}")
+            claim(self.spark, self.path)
+            of_year = checked.where(f"txn_year = {year}").drop("txn_year")
+            of_year.write.parquet(f"{self.path}/txn_year={year}", mode="overwrite")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MODEL_TABLE.schema).parquet(self.path).selectExpr(*MODEL_TABLE.columns)

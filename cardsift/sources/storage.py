@@ -4,7 +4,9 @@ import hashlib
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,8 @@ from cardsift.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -86,8 +90,23 @@ def default_output(spark: SparkSession, input_dir: str, *identity) -> str:
     return f"{shared_folder(spark)}/outputs/{hashlib.sha256(name.encode()).hexdigest()[:16]}"
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Make sure that writing to ``path`` can only ever replace what this library itself wrote there.
+
+    A hidden file beside the path records that. Anything else that is already in the way stops the job.
+    """
+    folder, _, name = path.rpartition("/")
+    marker = f"{folder}/.{name}.cardsift"
+    if path.startswith(f"{shared_folder(spark)}/") or exists(spark, marker):
+        return
+    if exists(spark, path):
+        raise FileExistsError(f"{path} was not written by cardsift and is left alone. Choose another output folder.")
+    write_json(spark, marker, {})
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows as a Parquet table in place of any earlier one, and return them as read back."""
+    """Store rows as a Parquet table in place of its earlier version, and return them as read back."""
+    claim(rows.sparkSession, path)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
@@ -97,11 +116,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, as a scratch table in the shared folder.
 
     The table cuts the lineage, survives the loss of executors and gives Spark the true size for join planning.
-    It has a fresh name and goes away when the application ends.
+    It has a fresh name and goes away with the enclosing ``scratch_scope``, or else when the application ends.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    files, location = _locate(spark, path)
-    files.deleteOnExit(location)
+    if (scope := _scratch_tables.get()) is not None:
+        scope.append(path)
+    else:
+        files, location = _locate(spark, path)
+        files.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside a ``with`` block when it ends. No DataFrame on them may outlive it."""
+    made = []
+    token = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for path in made:
+            files, location = _locate(spark, path)
+            files.delete(location, True)

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardsift.plans.inputs import Inputs
 from cardsift.sources.incremental import UpsertTable
-from cardsift.sources.storage import write_table
-from cardsift.sources.tables import CARDS, HOLDERS, SCORES, TXNS, Table
+from cardsift.sources.storage import fingerprint, scratch_scope, write_table
+from cardsift.sources.tables import SCORES, TXNS, Table
 
 FILES_PER_BATCH_SETTING = "spark.cardsift.filesPerBatch"
 FILES_PER_BATCH = 1_000
@@ -29,7 +29,8 @@ class StreamJob:
     def __init__(self, name: str, spark: SparkSession, input_dir: str, output_dir: str | None):
         self.spark = spark
         self.inputs = Inputs(spark, input_dir)
-        self.folder = f"{self.inputs.output(output_dir, self.inputs.version(TXNS, CARDS, HOLDERS, SCORES))}/{name}"
+        score_files = fingerprint(spark, SCORES.path(self.inputs.folder))
+        self.folder = f"{self.inputs.output(output_dir, self.inputs.version(), score_files)}/{name}"
 
     def source(self, table: Table = TXNS) -> DataFrame:
         """The table's files as a stream with the declared schema. The table may be one file or a folder."""
@@ -73,7 +74,8 @@ class StreamJob:
         table = UpsertTable(f"{self.folder}/{name}", keys)
 
         def store(batch_rows: DataFrame, batch: int) -> None:
-            table.write(batch, to_changes(batch_rows, batch))
+            with scratch_scope(self.spark):
+                table.write(batch, to_changes(batch_rows, batch))
 
         self._run(rows.writeStream.outputMode("update").foreachBatch(store), name)
         return table.current(self.spark)

@@ -75,7 +75,8 @@ def holder(user_id: int = 0, **changes) -> dict:
 
 
 def score(case_id: int, value: float | None, label: int | None, model: str = "model", **changes) -> dict:
-    return {"case_id": case_id, "model": model, "txn_year": 2019, "txn_month": 1, "label": label, "score": value} | changes
+    row = {"case_id": case_id, "model": model, "txn_year": 2019, "txn_month": 1, "label": label, "score": value}
+    return row | changes
 
 
 def as_arrow(table: Table, rows: list[dict]) -> pa.Table:
@@ -120,6 +121,7 @@ def awkward_payments(count: int = 600, seed: int = 1) -> list[dict]:
     pick, rows = random.Random(seed).choice, []
     amounts = ["$10.95", "$-0.03", "-$9.99", "$800.00", "$800.01", "$0", " $1,200.5 ", "50", "$9999999999.99", "$3.33"]
     bad_amounts = [None, "", "pending", "($1.00)", "$1.234", "$12345678901", "$١٢", "$5\n"]
+    times = ["0:00", "05:59", "9:05", "10:00", "18:59", "22:00"]
     for place in range(count):
         changes = {
             "user_id": pick([HOT_USER, HOT_USER, HOT_USER, HOT_USER + 1, -1, pick(range(12))]),
@@ -127,7 +129,7 @@ def awkward_payments(count: int = 600, seed: int = 1) -> list[dict]:
             "txn_year": pick([2015, 2016, 2016, 2017, 2017, 2017, 2018, 2018, 2019] * 4 + [19]),
             "txn_month": pick([1, 2, 10, 12] * 10 + [13]),
             "txn_day": pick([1, 2, 28] * 5 + [29, 31]),
-            "txn_time": pick(["0:00", "05:59", "9:05", "10:00", "18:59", "22:00"] * 9 + ["24:00", "9:5", "9:05\n", None]),
+            "txn_time": pick(times * 9 + ["24:00", "9:5", "9:05\n", None]),
             "amount": pick(amounts * 10 + bad_amounts),
             "channel": pick(["Swipe Transaction", "Chip Transaction"] * 9 + ["Online Transaction", "online", "", None]),
             "merchant_name": pick(["Shop", 'Shop "A", Ltd', "商店", ""]),
@@ -226,4 +228,5 @@ def awkward_scores(cases: int = 240, seed: int = 4) -> list[dict]:
 
 
 def write_awkward_tables(folder: Path) -> str:
-    return write_tables(folder, awkward_payments(), awkward_cards(), awkward_holders(), awkward_lines(), awkward_scores())
+    tables = awkward_payments(), awkward_cards(), awkward_holders(), awkward_lines(), awkward_scores()
+    return write_tables(folder, *tables)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from cardsift.plans import checkpoint, checkpoint_sql
+from cardsift.plans import checkpoint, checkpoint_sql, loads, loads_sql
 from cardsift.plans.inputs import Inputs
 from cardsift.sources import model_table
 from cardsift.sources.incremental import UpsertTable
@@ -30,7 +30,8 @@ def data_files(output: str, year: str = "*") -> dict[Path, int]:
 
 
 def assert_resumes_right(spark, folder: str, output: str) -> None:
-    assert_same_rows(checkpoint.resume_from_checkpoint(spark, folder, output), run_sql(checkpoint_sql.YEAR_TOTALS, folder))
+    resumed = checkpoint.resume_from_checkpoint(spark, folder, output)
+    assert_same_rows(resumed, run_sql(checkpoint_sql.YEAR_TOTALS, folder))
 
 
 def test_a_complete_table_is_reused_even_without_the_raw_tables(spark, stored, tmp_path):
@@ -93,12 +94,12 @@ def test_a_refresh_does_not_vouch_for_closed_years_that_changed(spark, stored):
 
 
 def test_merging_a_load_again_changes_no_feature(spark, awkward_tables, tmp_path):
-    expected = run_sql(checkpoint_sql.MERGED_HISTORY, awkward_tables)
+    expected = run_sql(loads_sql.MERGED_HISTORY, awkward_tables)
     for _ in range(2):
-        assert_same_rows(checkpoint.upsert_history_features(spark, awkward_tables, tmp_path), expected)
+        assert_same_rows(loads.upsert_history_features(spark, awkward_tables, tmp_path), expected)
 
-    checkpoint.merge_load(Inputs(spark, awkward_tables).payments, str(tmp_path), load=2)
-    merged = checkpoint.stored_history(spark, str(tmp_path))
+    loads.merge_load(Inputs(spark, awkward_tables).payments, str(tmp_path), load=2)
+    merged = loads.stored_history(spark, str(tmp_path))
     assert_same_rows(merged.where("action = 'unchanged'").drop("action"), expected.drop_columns("action"))
 
 

@@ -1,11 +1,13 @@
 """The text formats of the raw tables, case by case. The corrupted values are made up for these tests."""
 
+import sys
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from cardsift.errors import SchemaError
+from cardsift.functions.parsing import OTHER_LOWER_CASE
 from cardsift.operators.cleaning import invalid_payments, typed_cards, valid_payments
 from cardsift.plans import ingest
 from cardsift.plans.features import build_feature_table
@@ -28,12 +30,14 @@ def test_money_is_read_exactly_or_not_at_all(spark):
 
 
 def test_times_need_two_minute_digits_and_a_real_hour(spark):
-    texts = ["0:00", "06:05", "6:05", "23:59", "24:00", "12:60", "6:5", "006:05", " 6:05", "6:05\n", "6:05:00", "", None]
-    assert set(cleaned(spark, "txn_time", texts)) == {"0:00", "06:05", "6:05", "23:59"}
+    readable = ["0:00", "06:05", "6:05", "23:59"]
+    unreadable = ["24:00", "12:60", "6:5", "006:05", " 6:05", "6:05\n", "6:05:00", "", None]
+    assert set(cleaned(spark, "txn_time", readable + unreadable)) == set(readable)
 
 
 def test_zip_codes_lose_their_number_format(spark):
-    expected = {"57330.0": "57330", "06515.0": "6515", "100": "100", "0.0": "", "000": "", "1.00": "", "ZZ9": "", None: ""}
+    expected = {"57330.0": "57330", "06515.0": "6515", "100": "100"}
+    expected |= dict.fromkeys(["0.0", "000", "1.00", "ZZ9", None], "")
     assert cleaned(spark, "merchant_zip", expected) == expected
 
 
@@ -66,6 +70,12 @@ def test_card_fields_have_their_own_rules(spark):
     ]
 
 
+def test_the_case_insensitive_match_knows_every_letter_that_upper_cases_to_ascii():
+    beyond_ascii = (chr(code) for code in range(128, sys.maxunicode + 1))
+    found = {letter.upper(): letter for letter in beyond_ascii if letter.upper().isascii() and len(letter.upper()) == 1}
+    assert found == OTHER_LOWER_CASE
+
+
 def test_counts_are_reported_after_loading_cleaning_and_joining(spark, tmp_path):
     txns = [payment(0), payment(1, is_fraud="Yes", user_id=8), payment(2, is_fraud="Yes", amount="pending")]
     build_feature_table(spark, write_tables(tmp_path / "in", txns, [card(), card()], [holder()]), tmp_path)

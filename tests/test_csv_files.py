@@ -82,7 +82,7 @@ def test_three_csv_files_become_an_input_folder(spark, tmp_path):
     paths = []
     for layout, rows in contents:
         header, *records = csv_text(layout, rows)
-        paths.append(write_file(tmp_path / f"my {layout.kind}.csv", ["﻿" + header, *records]))
+        paths.append(write_file(tmp_path / f"my {layout.kind}.csv", ["\ufeff" + header, *records]))
 
     main(["import_csv", *paths, str(tmp_path / "tables")])
 

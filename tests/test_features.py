@@ -76,8 +76,8 @@ def histories(spark, txns) -> list:
 def case_rows(spark):
     changes = [case[1] | {"user_id": index} for index, case in enumerate(CASES)]
     txns = [payment(index, **changed) for index, changed in enumerate(changes)] + [payment(-1, user_id=-1)]
-    table = feature_table(spark, txns, [card(**changed) for changed in changes], [holder(**changed) for changed in changes])
-    return {row.txn_id: row for row in table.collect()}
+    cards, holders = [card(**changed) for changed in changes], [holder(**changed) for changed in changes]
+    return {row.txn_id: row for row in feature_table(spark, txns, cards, holders).collect()}
 
 
 @pytest.mark.parametrize("index", range(len(CASES)), ids=[case[0] for case in CASES])

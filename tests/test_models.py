@@ -15,7 +15,8 @@ from cardsift.models.neural_net import Network, fit_neural_net, initial_paramete
 from cardsift.models.saved import FraudModel
 from cardsift.models.training import SEED, LossCurve
 from cardsift.models.trees import fit_forest, top_features
-from cardsift.operators.matrix import MODEL_FEATURES
+from cardsift.operators.features import prune
+from cardsift.operators.matrix import MODEL_FEATURES, usable_features
 from cardsift.operators.split import YearSplit
 from cardsift.plans import training
 from cardsift.plans.inputs import Inputs
@@ -169,7 +170,8 @@ def test_the_network_gradient_equals_finite_differences():
         return (summed_log_loss(network.forward(features)[1], labels) + penalty / 2 * squares) / len(labels)
 
     slopes = [(objective(parameters + step) - objective(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(47)]
-    np.testing.assert_allclose(Network(sizes, parameters).loss_and_gradient(features, labels, penalty)[1], slopes, atol=1e-7)
+    _, gradient = Network(sizes, parameters).loss_and_gradient(features, labels, penalty)
+    np.testing.assert_allclose(gradient, slopes, atol=1e-7)
 
 
 def test_an_equal_loss_is_no_improvement():
@@ -220,10 +222,20 @@ def test_walking_forward_fits_each_year_on_its_past_alone(spark):
         past, now = years < year, years == year
         fold = brute_force.scaled_sides(features[past], labels[past], features[now], labels[now])
         quality = brute_force.average_precision(fold[3], fold[2] @ brute_force.logistic_optimum(*fold[:2])[0])
-        expected.append((year, past.sum(), labels[past].sum(), 120, labels[now].sum(), pytest.approx(quality, abs=1e-3)))
+        sizes = past.sum(), labels[past].sum(), now.sum(), labels[now].sum()
+        expected.append((year, *sizes, pytest.approx(quality, abs=1e-3)))
     assert sorted(backtest.collect()) == expected
 
 
+def test_the_pruning_backtest_measures_the_standard_model_among_others(spark, medium_tables, table, sides):
+    results = {row.pruning: row for row in training.pruning_backtest(spark, medium_tables).collect()}
+    standard = brute_force.average_precision(sides[3], brute_force.discriminant_scores(*sides[:3]))
+    assert usable_features(prune(table)) == MODEL_FEATURES
+    assert results["standard"].average_precision == pytest.approx(standard)
+    assert (results["standard"].n_flags, results["none"].n_flags) == (14, 39)
+    assert all(row.average_precision > 2 * sides[3].mean() for row in results.values())
+
+
 @pytest.mark.parametrize("job", [training.train_baseline, training.train_tree])
 def test_an_unusable_split_is_explained(spark, tmp_path, job):
     one_year = write_tables(tmp_path / "one_year", [payment(0), payment(1, is_fraud="Yes")])

@@ -1,15 +1,12 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 
-from cardsift.errors import ConfigurationError
 from cardsift.operators.joins import broadcast_if_small
 from cardsift.plans import evaluation, features, ingest, reports
 from cardsift.plans.inputs import Inputs
-from cardsift.sources.storage import SHARED_FOLDER_SETTING, materialize, shared_folder
 
 
 @pytest.fixture
@@ -34,6 +31,12 @@ def test_payments_are_shuffled_once_for_all_windows_and_joins(spark, awkward_tab
     assert not re.search("Python|Arrow|Broadcast|Cartesian|SinglePartition", text)
 
 
+def test_the_card_join_keeps_its_salt(spark, awkward_tables, as_if_huge, plan):
+    text = plan(features.card_features(spark, awkward_tables))
+    assert shuffles_of_the_main_input(text) == 1
+    assert "_slice" in re.search("Exchange .*", text)[0]
+
+
 def test_small_dimensions_are_joined_without_shuffling_payments(spark, small_tables, plan):
     assert shuffles_of_the_main_input(plan(ingest.join_wide_table(spark, small_tables))) == 0
 
@@ -51,7 +54,8 @@ def test_global_orders_never_pass_through_one_task(spark, awkward_tables, as_if_
 def test_a_job_reads_only_the_columns_it_needs(spark, small_tables, plan):
     read = re.findall("ReadSchema: (.*)", plan(features.amount_features(spark, small_tables), "formatted"))
     assert read == ["struct<txn_id:bigint,txn_year:int,txn_month:int,txn_day:int,txn_time:string,amount:string>"]
-    assert not re.search("card_number|cvv:|person|merchant_name", plan(reports.flag_lift(spark, small_tables), "formatted"))
+    lift_plan = plan(reports.flag_lift(spark, small_tables), "formatted")
+    assert not re.search("card_number|cvv:|person|merchant_name", lift_plan)
 
 
 def test_a_history_job_pays_only_for_its_own_window(spark, small_tables, plan):
@@ -59,23 +63,11 @@ def test_a_history_job_pays_only_for_its_own_window(spark, small_tables, plan):
 
 
 def test_the_row_cap_reaches_the_scan(spark, small_tables, plan):
-    assert re.search(r"PushedFilters: .*LessThan\(txn_id", plan(ingest.first_rows(spark, small_tables, 10), "formatted"))
+    text = plan(ingest.first_rows(spark, small_tables, 10), "formatted")
+    assert re.search(r"PushedFilters: .*LessThan\(txn_id", text)
 
 
 def test_only_a_measured_small_table_is_broadcast(spark, plan):
     rows, summary = spark.range(10**9), spark.range(100).selectExpr("id", "repeat('x', 1000) AS note")
     assert "BroadcastHashJoin" in plan(rows.join(broadcast_if_small(summary), "id"))
     assert "Broadcast" not in plan(rows.join(broadcast_if_small(summary, max_bytes=50_000), "id"))
-
-
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-
-    assert shared_folder(cluster({SHARED_FOLDER_SETTING: "hdfs:///shared/"})).startswith("hdfs:///shared/cardsift")
-    with pytest.raises(ConfigurationError, match=SHARED_FOLDER_SETTING):
-        shared_folder(cluster({}))

@@ -72,6 +72,27 @@ def test_class_balance_shows_an_empty_test_side(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "size", "every_row"),
+    [
+        (reports.flag_lift, 39, "n_on = 0 AND rate_on IS NULL AND lift = 0"),
+        (preparation.fit_scaler, 59, "n_missing = 0 AND center = 0 AND scale = 1"),
+        (preparation.feature_correlations, 1711, "correlation IS NULL"),
+    ],
+)
+def test_reports_keep_their_rows_without_any_valid_payment(spark, tmp_path, job, size, every_row):
+    report = job(spark, write_tables(tmp_path, [payment(0, amount=None)]))
+    assert report.selectExpr(every_row).collect() == [(True,)] * size
+
+
+def test_approximate_description_of_a_column_without_values(spark):
+    matrix = small_table(spark, [([1.0, None],)], "features array<double>")
+    assert sorted(profiling.describe_approximately(matrix, ["one", "zero"]).collect()) == [
+        ("one", 1, 0, 1, 1, 1, 1, 1, 1),
+        ("zero", 0, 1, None, None, None, None, None, None),
+    ]
+
+
 def test_exact_description_of_sparse_columns(spark):
     rows = [(1, None, None), (2, 0.1, None), (4, None, None), (8, None, None)]
     table = small_table(spark, rows, "four double, one double, zero double")
