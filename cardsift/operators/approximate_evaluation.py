@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cardsift.functions.scalars import derive, named, ratio
 from cardsift.operators.evaluation import evaluate
 from cardsift.operators.joins import broadcast_if_small
-from cardsift.operators.slicing import with_count_below
 from cardsift.sources.storage import materialize
 
 # Bins have equal width in log-odds, so they are finest near 0 and 1, where scores crowd. A double's log-odds lie
@@ -52,6 +51,12 @@ def estimate_average_precision(scored: DataFrame, tolerance: float = 0.005) -> D
     return close_enough.unionByName(exact.select(*close_enough.columns))
 
 
+def _thresholds_up_to(value: str) -> str:
+    """How many of the 100 sorted ``thresholds`` are at most ``value``, by binary search."""
+    advance = f"(found, step) -> if(try_element_at(thresholds, found + step) <= {value}, found + step, found)"
+    return f"aggregate(array(64, 32, 16, 8, 4, 2, 1), 0, {advance})"
+
+
 def curve_at_recall_steps(scored: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """One curve point per percent of recall, for every model that has frauds.
 
@@ -64,13 +69,13 @@ def curve_at_recall_steps(scored: DataFrame, accuracy: int = QUANTILE_ACCURACY)
         .groupBy("model")
         .agg(*named({"thresholds": f"sort_array(percentile_approx(score, array({shares}), {accuracy}))"}))
     )
-    binned = with_count_below(scored.join(thresholds, "model"), "bin", F.col("thresholds"), F.col("score"), 100)
+    binned = derive(scored.join(thresholds, "model"), {"bin": _thresholds_up_to("score")})
     totals = derive(
         binned.groupBy("model", "bin").agg(*named(_BIN_COUNTS)),
         _FROM_THE_TOP | {"frauds": "sum(frauds_in_bin) OVER (PARTITION BY model)"},
     )
     steps = thresholds.selectExpr("model", "thresholds", "posexplode(thresholds) AS (percent_below, threshold)")
-    steps = derive(steps, {"bin": "size(filter(thresholds, other -> other <= threshold))"})
+    steps = derive(steps, {"bin": _thresholds_up_to("threshold")})
     return totals.join(steps, ["model", "bin"]).selectExpr(
         "model",
         "100 - percent_below AS recall_pct",

@@ -1,11 +1,12 @@
 """Cutting hot groups into ordered slices, so that no window or join hands a whole hot group to one task.
 
 One company account can hold a third of all payments, and one model or one file a third of all rows. A small sample
-shows which groups are that large and where to cut them. The cuts are frozen into the plan as a literal, so a task
+shows which groups are that large and where to cut them. The cuts are frozen into the plan as literals, so a task
 that is run again puts every row in the same slice. They only balance the load: any cuts give the same results.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,23 +26,6 @@ MAX_SLICES = 32_768
 SAMPLE_REDUCERS = 8
 
 
-def with_count_below(
-    rows: DataFrame, name: str, ascending: Column, value: Column, max_size: int, or_equal: bool = True
-) -> DataFrame:
-    """Add the number of elements of a sorted array that lie below ``value``; 0 for a null value.
-
-    The binary search is unrolled into one projection per step. Those are compiled, whereas a higher-order function
-    would be interpreted and cost more than the shuffle that follows.
-    """
-    rows = rows.withColumns({name: F.lit(0), "_sought": value})
-    found, sought = F.col(name), F.col("_sought")
-    for bit in reversed(range(max(max_size, 1).bit_length())):
-        element = F.get(ascending, found + (2**bit - 1))
-        is_below = sought >= element if or_equal else sought > element
-        rows = rows.withColumn(name, found + F.when(is_below, 2**bit).otherwise(0))
-    return rows.drop("_sought")
-
-
 def _bounded_sample(rows: DataFrame) -> DataFrame:
     """A uniform sample in which the smallest hot group has about ``SAMPLES_PER_HOT_GROUP`` rows."""
     conf = rows.sparkSession.conf
@@ -50,20 +34,24 @@ def _bounded_sample(rows: DataFrame) -> DataFrame:
     size = min(most_hot_groups * SAMPLES_PER_HOT_GROUP, MAX_SLICES * SAMPLES_PER_SLICE)
     drawn = rows.sample(fraction=min(1.0, SAMPLES_PER_HOT_GROUP / hot_group_rows), seed=0)
     # Thinning on a few reducers first bounds what the last task receives, however many input splits there are.
-    spread_out = drawn.withColumn("draw", F.xxhash64(*rows.columns)).repartition(SAMPLE_REDUCERS, "draw")
-    return spread_out.orderBy("draw").limit(size).drop("draw")
+    spread_out = drawn.selectExpr("*", "xxhash64(*) AS _draw").repartition(SAMPLE_REDUCERS, "_draw")
+    return spread_out.orderBy("_draw").limit(size).drop("_draw")
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """Where the hot groups of a table are cut. There are at most ``MAX_SLICES`` cuts, whatever the table's size."""
+    """Where the hot groups of a table are cut. There are at most ``MAX_SLICES`` cuts, whatever the table's size.
+
+    A row's *point* is the hash of its keys followed by its order columns. ``cuts`` are points in ascending order, as
+    JSON, and a row's slice is the number of cuts up to its point. Keys that share a hash merely share their cuts.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    key: Column
-    cuts: Column
-    cut_count: int
-    hot_hashes: tuple[int, ...]
+    key_hash: str
+    point_type: str
+    cuts: tuple[str, ...]
+    slices_by_hash: Mapping[int, tuple[int, int]]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slicing":
@@ -71,36 +59,33 @@ class Slicing:
 
         Without keys the whole table is one group. This runs one query that reads only the named columns.
         """
-        key = F.struct(*keys or [F.lit(0).alias("whole")])
-        points = rows.select(key.alias("key"), F.struct(*order).alias("place"))
-        found = (
+        types = dict(rows.dtypes)
+        key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys) or 0})"
+        points = rows.selectExpr(f"{key_hash} AS _hash", *order)
+        cuts = (
             _bounded_sample(points)
             .selectExpr(
-                "*",
-                "count(*) OVER (PARTITION BY key) AS group_size",
-                "row_number() OVER (PARTITION BY key ORDER BY place) AS rank",
+                "_hash",
+                "to_json(struct(*)) AS point",
+                "count(*) OVER (PARTITION BY _hash) AS group_size",
+                f"row_number() OVER (PARTITION BY _hash ORDER BY {', '.join(order)}) AS rank",
             )
             .where(f"group_size >= {SAMPLES_PER_HOT_GROUP} AND rank % {SAMPLES_PER_SLICE} = 0")
-            .selectExpr(
-                "to_json(sort_array(collect_list(struct(key, place)))) AS cuts",
-                "count(*) AS cut_count",
-                "collect_set(xxhash64(key)) AS hot_hashes",
-            )
-            .first()
-        )
-        return cls(
-            keys=tuple(keys),
-            order=tuple(order),
-            key=key.cast(points.schema["key"].dataType),
-            cuts=F.from_json(F.lit(found.cuts), f"array<{points.schema.simpleString()}>"),
-            cut_count=found.cut_count,
-            hot_hashes=tuple(found.hot_hashes),
+            .orderBy("_hash", "rank")
+            .select("_hash", "point")
+            .collect()
         )
+        slices_by_hash = {}
+        for index, (hot_hash, _) in enumerate(cuts):
+            first_slice, _ = slices_by_hash.get(hot_hash, (index, None))
+            slices_by_hash[hot_hash] = (first_slice, index + 1)
+        point_type = points.schema.simpleString()
+        return cls(tuple(keys), tuple(order), key_hash, point_type, tuple(cut.point for cut in cuts), slices_by_hash)
 
     @property
     def splits(self) -> bool:
         """False if grouping by the keys alone is balanced enough."""
-        return self.cut_count > 0 or not self.keys
+        return bool(self.cuts) or not self.keys
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -108,16 +93,26 @@ class Slicing:
         return (*self.keys, SLICE) if self.splits else self.keys
 
     @property
-    def is_hot(self) -> Column:
-        """Whether a row's group is cut. A hash collision is harmless: that group gets a single slice."""
-        return F.xxhash64(self.key).isin(*self.hot_hashes) if self.keys else F.lit(True)
+    def is_hot(self) -> str:
+        """The condition for rows whose group is cut."""
+        return f"{self.key_hash} IN ({', '.join(map(str, self.slices_by_hash))})" if self.keys else "true"
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, which never falls along the order of its group."""
+        """Add each row's slice number, which never falls along the order of its group; 0 in a group that is whole.
+
+        This is a binary search with one projection per level. Projections are compiled, whereas a higher-order
+        function would be interpreted and cost more than the shuffle that follows.
+        """
         if not self.splits:
             return rows
-        point = F.struct(self.key.alias("key"), F.struct(*self.order).alias("place"))
-        return with_count_below(rows, SLICE, self.cuts, F.when(self.is_hot, point), self.cut_count)
+        point = f"CASE WHEN {self.is_hot} THEN struct({self.key_hash} AS _hash, {', '.join(self.order)}) END"
+        rows = rows.selectExpr("*", "0 AS _path", f"{point} AS _point")
+        for height in reversed(range(max(len(self.cuts), 1).bit_length())):
+            level = self.cuts[2**height - 1 :: 2 ** (height + 1)]
+            cut = F.get(F.from_json(F.lit(f"[{','.join(level)}]"), f"array<{self.point_type}>"), "_path")
+            rows = rows.withColumn("_path", 2 * F.col("_path") + F.when(F.col("_point") >= cut, 1).otherwise(0))
+        # The generator keeps the optimizer from substituting the levels into one another, which doubles at each.
+        return rows.selectExpr("* EXCEPT (_path, _point)", f"explode(array(_path)) AS {SLICE}")
 
     def lookup(self, assigned: DataFrame, table: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
         """Left-join ``table`` to assigned rows on the keys and ``also_on``, with the slice as a salt.
@@ -126,10 +121,9 @@ class Slicing:
         while the table is under its size threshold, and beyond that the shuffled join is balanced.
         """
         if self.splits:
-            cut_keys, hot_key = self.cuts.getField("key"), F.when(self.is_hot, self.key)
-            table = with_count_below(table, "_first", cut_keys, hot_key, self.cut_count, or_equal=False)
-            table = with_count_below(table, "_last", cut_keys, hot_key, self.cut_count)
-            table = table.withColumn(SLICE, F.expr("explode(sequence(_first, _last))")).drop("_first", "_last")
+            known = f"from_json('{json.dumps(self.slices_by_hash)}', 'map<string, array<int>>')"
+            ends = f"if({self.is_hot}, {known}[string({self.key_hash})], array(0, 0))"
+            copies = table.selectExpr("*", f"explode(sequence({ends}[0], {ends}[1])) AS {SLICE}")
             # Otherwise Spark might keep a partitioning of the table by its keys alone, and so undo the salt.
-            table = table.repartition(*self.columns)
+            table = copies.repartition(*self.columns)
         return assigned.join(table, [*self.columns, *also_on], "left")

@@ -1,5 +1,8 @@
 """Sliced running totals and joins against brute force, and the balance that slicing buys."""
 
+import json
+import time
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -7,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cardsift.operators.ordering import key_at_position, leading_rows
 from cardsift.operators.running import Distinct, Tally, with_position, with_prior_totals
-from cardsift.operators.slicing import Slicing, with_count_below
+from cardsift.operators.slicing import MAX_SLICES, SLICE, Slicing
+from cardsift.sources.storage import materialize
 from cardsift.sources.tables import small_table
 
 TALLIES = (
@@ -44,7 +48,7 @@ def test_sliced_totals_equal_brute_force(spark, as_if_huge, rows):
     table = small_table(spark, numbered[::-1], "place int, owner string, kind string, value int")
     slicing = Slicing.measure(table, ["owner"], ["place"])
     totals = with_prior_totals(table, slicing, *TALLIES).orderBy("place")
-    assert slicing.cut_count > 0
+    assert slicing.cuts
     assert totals.select(*TALLIES[0].outputs, *TALLIES[1].outputs).collect() == by_brute_force(rows)
 
 
@@ -58,7 +62,7 @@ def test_a_key_with_most_rows_is_spread_over_tasks(spark):
     rows = spark.range(2_000_000).selectExpr("id", "if(id % 4 = 0, id div 400, -1) AS owner")
     slicing = Slicing.measure(rows, ["owner"], ["id"])
     counted = with_prior_totals(rows, slicing, Tally(sums={"earlier": "1"}))
-    assert len(slicing.hot_hashes) == 1
+    assert len(slicing.slices_by_hash) == 1
     assert largest_task_share(counted) < 0.25
     assert counted.where("owner = -1 AND earlier <> id - id div 4 - 1").isEmpty()
 
@@ -69,7 +73,18 @@ def test_small_groups_are_left_whole(spark):
 
 def test_the_number_of_cuts_follows_the_partitions_not_the_rows(spark, as_if_huge):
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert Slicing.measure(spark.range(200_000), [], ["id"]).cut_count == 16 * partitions
+    assert len(Slicing.measure(spark.range(200_000), [], ["id"]).cuts) == 16 * partitions
+
+
+def test_the_largest_slicing_is_still_quick_to_plan(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr("cardsift.operators.slicing.HOT_GROUPS_PER_PARTITION", MAX_SLICES)
+    rows = materialize(spark.range(300_000).selectExpr("id", "id % 3 AS owner"))
+    slicing = Slicing.measure(rows, ["owner"], ["id"])
+    joined = slicing.lookup(slicing.assign(rows), rows.where("id < 3").selectExpr("owner", "1 AS found"))
+    started = time.monotonic()
+    joined.where(f"{SLICE} > 5").explain()
+    assert time.monotonic() - started < 10
+    assert len(slicing.cuts) == MAX_SLICES
 
 
 def test_a_salted_lookup_matches_each_row_once(spark, as_if_huge):
@@ -80,14 +95,11 @@ def test_a_salted_lookup_matches_each_row_once(spark, as_if_huge):
     assert sorted(joined.collect()) == sorted(rows.join(names, "owner", "left").select("id", "name").collect())
 
 
-@pytest.mark.parametrize("size", [0, 1, 7, 8])
-def test_binary_search_counts_like_a_scan(spark, size):
-    ascending = [2 * (index // 2) for index in range(size)]
-    array, rows = F.lit(ascending).cast("array<bigint>"), spark.range(-1, 9)
-    rows = with_count_below(rows, "up_to", array, F.col("id"), size)
-    rows = with_count_below(rows, "below", array, F.col("id"), size, or_equal=False)
-    for value, up_to, below in rows.collect():
-        assert (up_to, below) == (sum(item <= value for item in ascending), sum(item < value for item in ascending))
+@pytest.mark.parametrize("size", [5, 32, 63, 64, 75])
+def test_a_slice_number_is_the_count_of_cuts_up_to_the_row(spark, as_if_huge, size):
+    slicing = Slicing.measure(spark.range(size), [], ["id"])
+    cuts = [json.loads(cut)["id"] for cut in slicing.cuts]
+    assert slicing.assign(spark.range(size)).collect() == [(n, sum(cut <= n for cut in cuts)) for n in range(size)]
 
 
 def test_positions_of_an_empty_table(spark):
