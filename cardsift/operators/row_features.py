@@ -8,11 +8,12 @@ from cardsift.functions.parsing import upper_cases_to
 from cardsift.functions.scalars import at_least, cents, clip, differs, flag, ratio
 from cardsift.operators.cleaning import NO_ERROR, TXN_DATE
 
-# Postal codes of the 50 states and the District of Columbia. Territories count as foreign.
-US_STATE_CODES = """
-    AK AL AR AZ CA CO CT DC DE FL GA HI IA ID IL IN KS KY LA MA MD ME MI MN MO MS
-    MT NC ND NE NH NJ NM NV NY OH OK OR PA RI SC SD TN TX UT VA VT WA WI WV WY
-""".split()
+# Postal codes of the 50 states, by state name, and of the District of Columbia. Territories count as foreign.
+US_STATE_CODES = (
+    "AL", "AK", "AZ", "AR", "CA", "CO", "CT", "DE", "FL", "GA", "HI", "ID", "IL", "IN", "IA", "KS", "KY",
+    "LA", "ME", "MD", "MA", "MI", "MN", "MS", "MO", "MT", "NE", "NV", "NH", "NJ", "NM", "NY", "NC", "ND",
+    "OH", "OK", "OR", "PA", "RI", "SC", "SD", "TN", "TX", "UT", "VT", "VA", "WA", "WV", "WI", "WY", "DC",
+)
 
 # The channel texts and authorisation messages of the payment files, by the flag that each one sets.
 CHANNELS = {
@@ -91,7 +92,7 @@ GEOGRAPHY_FEATURES = {
     "is_other_city": flag(differs("merchant_city", "home_city")),
     "is_online_merchant": flag(upper_cases_to("merchant_city", "ONLINE")),
     "is_out_of_state": flag("length(merchant_state) = 2 AND is_other_state = 1"),
-    "is_foreign": flag(f"merchant_state NOT IN {tuple(US_STATE_CODES)}"),
+    "is_foreign": flag(f"merchant_state NOT IN {US_STATE_CODES}"),
 }
 
 CHANNEL_FEATURES = {name: flag(f"channel = '{text}'") for name, text in CHANNELS.items()}

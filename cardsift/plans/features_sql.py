@@ -42,7 +42,7 @@ SELECT txn_id, 1 - {_flag("merchant_state = home_state")} AS is_other_state,
     1 - {_flag("merchant_city = home_city")} AS is_other_city,
     {_flag("upper(merchant_city) = 'ONLINE'")} AS is_online_merchant,
     {_flag("length(merchant_state) = 2")} * is_other_state AS is_out_of_state,
-    {_flag(f"NOT list_contains({US_STATE_CODES}, merchant_state)")} AS is_foreign
+    {_flag(f"NOT list_contains({list(US_STATE_CODES)}, merchant_state)")} AS is_foreign
 FROM ({WIDE_TABLE})
 """
 

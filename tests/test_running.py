@@ -84,7 +84,8 @@ def test_the_largest_slicing_is_still_quick_to_plan(spark, as_if_huge, monkeypat
     started = time.monotonic()
     joined.where(f"{SLICE} > 5").explain()
     assert time.monotonic() - started < 10
-    assert len(slicing.cuts) == MAX_SLICES
+    # Each of the three groups can end in less than a full slice of the sample.
+    assert MAX_SLICES - 3 < len(slicing.cuts) <= MAX_SLICES
 
 
 def test_a_salted_lookup_matches_each_row_once(spark, as_if_huge):
