@@ -3,6 +3,8 @@
 Patterns end in ``\\z`` because ``$`` would also accept a trailing line break.
 """
 
+from cardsift.functions.scalars import clip
+
 MONEY_TYPE = "DECIMAL(12,2)"
 FIRST_YEAR, LAST_YEAR = 1900, 9999
 
@@ -51,13 +53,20 @@ def money(text: str) -> str:
     return f"CASE WHEN {is_money(text)} THEN {checked_money(text)} END"
 
 
-def calendar_date(year: str, month: str, day: str) -> str:
-    """The date with these parts, or null if the calendar has no such day."""
-    month_length = f"day(last_day(make_date({year}, {month}, 1)))"
-    return (
-        f"CASE WHEN {year} BETWEEN {FIRST_YEAR} AND {LAST_YEAR} AND {month} BETWEEN 1 AND 12 THEN "
-        f"CASE WHEN {day} BETWEEN 1 AND {month_length} THEN make_date({year}, {month}, {day}) END END"
-    )
+def checked_date(year: str, month: str, day: str) -> str:
+    """The date whose parts are known to pass ``is_date``.
+
+    The parts are clipped all the same. ``make_date`` raises in ANSI mode, and a ``CASE`` around it is no safe guard:
+    under a filter like ``year = 2020`` the optimizer puts the constant into the guard but not into the branch.
+    """
+    first_day = f"make_date({clip(year, FIRST_YEAR, LAST_YEAR)}, {clip(month, 1, 12)}, 1)"
+    return f"date_add({first_day}, {clip(day, 1, 31)} - 1)"
+
+
+def is_date(year: str, month: str, day: str) -> str:
+    """Whether the calendar has this day. One that it lacks runs over into another day of the month."""
+    in_range = f"{year} BETWEEN {FIRST_YEAR} AND {LAST_YEAR} AND {month} BETWEEN 1 AND 12"
+    return f"({in_range} AND day({checked_date(year, month, day)}) = {day})"
 
 
 def first_of_month(text: str) -> str:

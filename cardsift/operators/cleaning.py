@@ -9,11 +9,11 @@ from cardsift.functions.scalars import derive, flag
 
 NO_ERROR = "No Error"
 RAW_FRAUD = "is_fraud = 'Yes'"
-TXN_DATE = parsing.calendar_date("txn_year", "txn_month", "txn_day")
+TXN_DATE = parsing.checked_date("txn_year", "txn_month", "txn_day")
 
 # What a payment must pass, under the name of the flag that is raised when it does not.
 PAYMENT_CHECKS = {
-    "bad_date": f"{TXN_DATE} IS NOT NULL",
+    "bad_date": parsing.is_date("txn_year", "txn_month", "txn_day"),
     "bad_time": parsing.matches("txn_time", parsing.CLOCK_TIME),
     "bad_amount": parsing.is_money("amount"),
 }

@@ -52,14 +52,15 @@ def feature_table(
     holders: DataFrame,
     scope: Sequence[str] = (),
     history: Sequence[History] = ALL_HISTORY,
+    earlier_days: DataFrame | None = None,
 ) -> DataFrame:
     """One row per valid payment with its card, its holder and all derived features.
 
     The inputs are the cleaned tables. ``scope`` names columns that keep data sets apart: no join or history crosses
     them. History is computed before the joins, so only the narrow payment rows are shuffled and sorted. ``history``
-    must include the card-day kind, which the rule score needs.
+    must include the card-day kind, which the rule score needs. ``earlier_days`` is as in ``with_history``.
     """
-    rows, slicing = sliced_history(payments, history, scope)
+    rows, slicing = sliced_history(payments, history, scope, earlier_days)
     wide = attach(rows, slicing, cards, holders)
     return derive(wide, HISTORY_FREE_FEATURES | RULE_FEATURES).drop(*CONSUMED_COLUMNS)
 

@@ -98,18 +98,29 @@ def with_clock(payments: DataFrame) -> DataFrame:
 
 
 def sliced_history(
-    payments: DataFrame, kinds: Sequence[History] = ALL_HISTORY, scope: Sequence[str] = ()
+    payments: DataFrame,
+    kinds: Sequence[History] = ALL_HISTORY,
+    scope: Sequence[str] = (),
+    earlier_days: DataFrame | None = None,
 ) -> tuple[DataFrame, Slicing]:
     """Like ``with_history``, but keep the slice numbers and return the slicing, for joins that follow."""
-    timed = with_clock(payments)
-    slicing = Slicing.measure(timed, [*scope, "user_id"], TIME_ORDER)
-    totals = with_prior_totals(timed, slicing, *(kind.tally for kind in kinds))
-    helpers = {name for name in totals.columns if name.startswith("_")} - {SLICE, *timed.columns}
+    timed, holder = with_clock(payments), [*scope, "user_id"]
+    slicing = Slicing.measure(timed, holder, TIME_ORDER)
+    # Earlier days share no card-day with the payments, so they collapse to one total per holder and category.
+    settled = None if earlier_days is None else earlier_days.select(*holder, "mcc", "amount", "channel")
+    totals = with_prior_totals(timed, slicing, *(kind.tally for kind in kinds), settled=settled)
+    helpers = [name for kind in kinds for name in kind.tally.outputs if name.startswith("_")]
     features = {name: sql for kind in kinds for name, sql in kind.features.items()}
     return derive(totals, features).drop(*helpers), slicing
 
 
-def with_history(payments: DataFrame, kinds: Sequence[History] = ALL_HISTORY) -> DataFrame:
-    """Add the clock and the chosen kinds of history features to valid payments."""
-    rows, _ = sliced_history(payments, kinds)
+def with_history(
+    payments: DataFrame, kinds: Sequence[History] = ALL_HISTORY, earlier_days: DataFrame | None = None
+) -> DataFrame:
+    """Add the clock and the chosen kinds of history features to valid payments.
+
+    ``earlier_days`` holds valid payments from days before all of their holder's ``payments``. They count as history
+    but get no row, and cost only an aggregation.
+    """
+    rows, _ = sliced_history(payments, kinds, earlier_days=earlier_days)
     return rows.drop(SLICE)

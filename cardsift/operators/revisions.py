@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,29 @@ HOLDER = ("user_id",)
 CARD_DAY = ("user_id", "card_id", "txn_date")
 
 IS_CHANGED = "action <> 'unchanged'"
+_INSERTED = {"action": "'inserted'"}
 
 
-def affected_payments(known: DataFrame, new: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The known payments of the groups that new payments fall into. Both inputs have the clock features.
+class Affected(NamedTuple):
+    """The payments of the groups that a batch touches.
 
-    ``action`` is 'updated' where a new payment of the group comes earlier in time, and 'unchanged' otherwise.
+    ``payments`` starts at each group's first day with a new payment. Its ``action`` is 'inserted' for a new payment,
+    'updated' for one that a new payment precedes, and else 'unchanged'. ``earlier_days`` has the rest, if any.
     """
+
+    payments: DataFrame
+    earlier_days: DataFrame | None = None
+
+
+def affected_by(new: DataFrame, known: DataFrame, group: Sequence[str]) -> Affected:
+    """Find what new payments mean for the known ones. Both have the clock features."""
     moment = f"struct({', '.join(TIME_ORDER)})"
-    earliest = broadcast_if_small(new.groupBy(*group).agg(*named({"_earliest_new": f"min({moment})"})))
-    action = f"if({moment} > _earliest_new, 'updated', 'unchanged')"
-    return derive(known.join(earliest, list(group)), {"action": action}).drop("_earliest_new")
+    first_new = broadcast_if_small(new.groupBy(*group).agg(*named({"first_new": f"min({moment})"})))
+    touched, is_earlier_day = known.join(first_new, list(group)), "txn_date < first_new.txn_date"
+    action = f"if({moment} > first_new, 'updated', 'unchanged')"
+    reopened = materialize(derive(touched.where(f"NOT {is_earlier_day}"), {"action": action}).drop("first_new"))
+    earlier_days = None if "txn_date" in group else touched.where(is_earlier_day)
+    return Affected(derive(new, _INSERTED).unionByName(reopened), earlier_days)
 
 
 def _unknown(payments: DataFrame, known: DataFrame) -> DataFrame:
@@ -45,8 +58,8 @@ class PaymentLog:
     table: BatchedTable
     group: tuple[str, ...] = HOLDER
 
-    def admit(self, batch: int, payments: DataFrame, skip_known: bool = False) -> DataFrame:
-        """Log a batch, and return it as 'inserted' together with the earlier payments of the groups that it touches.
+    def admit(self, batch: int, payments: DataFrame, skip_known: bool = False) -> Affected:
+        """Log a batch and return the payments of the groups that it touches.
 
         Only batches before this one are consulted, so admitting a batch again gives the same answer. With
         ``skip_known``, payments whose ``txn_id`` is in an earlier batch are left out.
@@ -54,8 +67,7 @@ class PaymentLog:
         spark, timed = payments.sparkSession, with_clock(payments)
         earlier = [number for number in self.table.batches(spark) if number < batch]
         if not earlier:
-            return derive(self.table.write(batch, timed), {"action": "'inserted'"})
+            return Affected(derive(self.table.write(batch, timed), _INSERTED))
         known = self.table.read(spark, earlier).drop(BATCH)
         new = self.table.write(batch, _unknown(timed, known) if skip_known else timed)
-        inserted = derive(new, {"action": "'inserted'"})
-        return inserted.unionByName(materialize(affected_payments(known, new, self.group)))
+        return affected_by(new, known, self.group)

@@ -73,9 +73,9 @@ def _carried_over(summary: DataFrame, group: Sequence[str], aggregates: Mapping[
     return _over_earlier(_merge(summary, [*group, SLICE], aggregates), group, [SLICE], aggregates)
 
 
-def _summarize(hot: DataFrame, slicing: Slicing, tallies: Sequence[Tally]) -> DataFrame:
-    """Pre-aggregate the rows of hot groups at the finest grain that any kind of opening row needs."""
-    grain, values, aggregates = dict.fromkeys(slicing.columns), {}, {}
+def _summarize(assigned: DataFrame, slicing: Slicing, tallies: Sequence[Tally]) -> DataFrame:
+    """Pre-aggregate rows at the finest grain that any kind of opening row needs."""
+    grain, values, aggregates = dict.fromkeys([*slicing.keys, SLICE]), {}, {}
     for tally in tallies:
         grain |= dict.fromkeys(tally.within)
         values |= tally.sums | tally.maxima
@@ -83,20 +83,29 @@ def _summarize(hot: DataFrame, slicing: Slicing, tallies: Sequence[Tally]) -> Da
         if distinct := tally.distinct:
             grain[distinct.column] = None
             values[distinct.first_flag], aggregates[distinct.first_flag] = "1", "max"
-    summary = _merge(derive(hot, values), list(grain), aggregates)
+    summary = _merge(derive(assigned, values), list(grain), aggregates)
     has_several_readers = len(tallies) > 1 or tallies[0].distinct is not None
     return materialize(summary) if has_several_readers else summary
 
 
+def _rows_to_carry(assigned: DataFrame, slicing: Slicing, settled: DataFrame | None) -> DataFrame | None:
+    """The rows of all groups that have more than one slice. Settled rows form a slice before all others."""
+    if settled is None:
+        return assigned.where(slicing.is_hot) if slicing.splits else None
+    numbered = assigned if slicing.splits else derive(assigned, {SLICE: "0"})
+    return numbered.unionByName(derive(settled, {SLICE: "-1"}), allowMissingColumns=True)
+
+
 def _opening_rows(summary: DataFrame, slicing: Slicing, tally: Tally) -> Iterator[DataFrame]:
+    """What each slice starts from: the sums and maxima, which of its values were seen before, and how many were."""
     group = [*slicing.keys, *tally.within]
     if tally.aggregates:
-        yield _carried_over(summary, group, tally.aggregates)
+        yield _carried_over(summary, group, tally.aggregates).dropna(how="all", subset=list(tally.aggregates))
     if distinct := tally.distinct:
         seen = _carried_over(summary, [*group, distinct.column], {distinct.first_flag: "max"})
-        yield seen
+        yield seen.dropna(subset=[distinct.first_flag])
         new_values = derive(seen, {distinct.prior_count: flag(f"{distinct.first_flag} IS NULL")})
-        yield _carried_over(new_values, group, {distinct.prior_count: "sum"})
+        yield _carried_over(new_values, group, {distinct.prior_count: "sum"}).dropna(subset=[distinct.prior_count])
 
 
 def _accumulate(rows: DataFrame, slicing: Slicing, tally: Tally) -> DataFrame:
@@ -115,15 +124,20 @@ def _accumulate(rows: DataFrame, slicing: Slicing, tally: Tally) -> DataFrame:
     return derive(rows, {name: f"coalesce({name}, 0)" for name, how in aggregates.items() if how == "sum"})
 
 
-def with_prior_totals(rows: DataFrame, slicing: Slicing, *tallies: Tally) -> DataFrame:
+def with_prior_totals(
+    rows: DataFrame, slicing: Slicing, *tallies: Tally, settled: DataFrame | None = None
+) -> DataFrame:
     """Add each tally's outputs, taken over the earlier rows of a row's group.
 
-    The result keeps its slice numbers and partitioning, so ``slicing.lookup`` can follow without another shuffle.
+    ``settled`` holds rows that precede all others of their group and need no result themselves. They are only
+    aggregated, never sorted. ``rows`` may be read twice, so store them first if they are costly. The result keeps
+    its slice numbers and partitioning, so ``slicing.lookup`` can follow without another shuffle.
     """
     assigned = slicing.assign(rows)
-    rows = derive(assigned, {_IS_DATA: "true"} | {name: "NULL" for tally in tallies for name in tally.outputs})
-    if slicing.splits:
-        summary = _summarize(assigned.where(slicing.is_hot), slicing, tallies)
+    outputs = [name for tally in tallies for name in tally.outputs]
+    rows = derive(assigned, {_IS_DATA: "true"} | dict.fromkeys(outputs, "NULL"))
+    if (to_carry := _rows_to_carry(assigned, slicing, settled)) is not None:
+        summary = _summarize(to_carry, slicing, tallies)
         # An opening row is null in all other columns: it sorts first and adds nothing to other totals.
         for tally in tallies:
             for opening in _opening_rows(summary, slicing, tally):
@@ -132,7 +146,7 @@ def with_prior_totals(rows: DataFrame, slicing: Slicing, *tallies: Tally) -> Dat
     rows = rows.repartition(*slicing.columns)
     for tally in tallies:
         rows = _accumulate(rows, slicing, tally)
-    return rows.where(_IS_DATA).drop(_IS_DATA)
+    return rows.where(_IS_DATA).selectExpr(*assigned.columns, *outputs)
 
 
 def with_prior_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str]) -> DataFrame:

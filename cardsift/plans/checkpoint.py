@@ -89,7 +89,8 @@ def refresh_latest_year(
     if not is_then_current:
         log.warning("More than the payments of %d has changed, so the other years stay out of date.", year)
 
-    features = feature_table(inputs.payments.where(f"txn_year <= {year}"), inputs.cards, inputs.holders)
+    of_year, earlier = inputs.payments.where(f"txn_year = {year}"), inputs.payments.where(f"txn_year < {year}")
+    features = feature_table(of_year, inputs.cards, inputs.holders, earlier_days=earlier)
     store.replace_year(year, prune(features), now if is_then_current else built_from)
     return packed(store.read().where(f"txn_year = {year}"))
 

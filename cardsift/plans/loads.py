@@ -27,8 +27,8 @@ def merge_load(payments: DataFrame, folder: str, load: int) -> None:
     payment_log = PaymentLog(BatchedTable(f"{folder}/payment_log"))
     with scratch_scope(payments.sparkSession):
         affected = payment_log.admit(load, payments.select(*HISTORY_INPUTS), skip_known=True)
-        changes = with_history(affected).where(IS_CHANGED).selectExpr("txn_id", "user_id", *HISTORY_COLUMNS, "action")
-        _history_table(folder).write(load, changes)
+        changed = with_history(affected.payments, earlier_days=affected.earlier_days).where(IS_CHANGED)
+        _history_table(folder).write(load, changed.selectExpr("txn_id", "user_id", *HISTORY_COLUMNS, "action"))
 
 
 def stored_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams whose results depend on earlier payments, so that a late payment revises rows already put out.
 
-Each batch is added to a payment log. The holders or card-days that it touches are then worked out again by the
-same operators as in batch, and only the rows that changed are upserted.
+Each batch is added to a payment log. The holders or card-days that it touches are worked out again by the batch
+operators, from their first day with a new payment on; earlier days are only summed. Changed rows are upserted.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from cardsift.operators.cleaning import valid_payments
 from cardsift.operators.evaluation import evaluate
 from cardsift.operators.features import feature_table
 from cardsift.operators.joins import SENSITIVE_COLUMNS
-from cardsift.operators.revisions import CARD_DAY, HOLDER, IS_CHANGED, PaymentLog
+from cardsift.operators.revisions import CARD_DAY, HOLDER, IS_CHANGED, Affected, PaymentLog
 from cardsift.plans.preparation import prepare_experiment
 from cardsift.sources.incremental import BatchedTable
 from cardsift.streaming.runner import StreamJob
@@ -25,7 +25,7 @@ from cardsift.streaming.runner import StreamJob
 def _revise(
     job: StreamJob,
     group: tuple[str, ...],
-    compute: Callable[[DataFrame], DataFrame],
+    compute: Callable[[Affected], DataFrame],
     keys: tuple[str, ...] = ("txn_id",),
     logged: tuple[str, ...] = ("*",),
 ) -> DataFrame:
@@ -38,9 +38,9 @@ def _revise(
 def stream_spend_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach spending, online and category history to payments as they arrive."""
 
-    def histories(affected: DataFrame) -> DataFrame:
-        changed = history.with_history(affected, [history.HOLDER_HISTORY]).where(IS_CHANGED)
-        return changed.selectExpr("txn_id", "user_id", *history.HOLDER_HISTORY_COLUMNS)
+    def histories(affected: Affected) -> DataFrame:
+        rows = history.with_history(affected.payments, [history.HOLDER_HISTORY], affected.earlier_days)
+        return rows.where(IS_CHANGED).selectExpr("txn_id", "user_id", *history.HOLDER_HISTORY_COLUMNS)
 
     job = StreamJob("spend_history", spark, input_dir, output_dir)
     return _revise(job, HOLDER, histories, logged=history.HISTORY_INPUTS)
@@ -49,14 +49,15 @@ def stream_spend_history(spark: SparkSession, input_dir: str, output_dir: str |
 def stream_card_day_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert on cards that reach seven payments or a second state within one calendar day."""
 
-    def alerts(affected: DataFrame) -> DataFrame:
+    def alerts(affected: Affected) -> DataFrame:
         counts = {"payments": "count(*)", "states": "count(DISTINCT coalesce(merchant_state, ''))"}
         reasons = {
             "is_high_velocity": flag(f"payments > {history.USUAL_DAILY_PAYMENTS}"),
             "is_multi_state": flag("states > 1"),
         }
+        card_days = derive(affected.payments.groupBy(*CARD_DAY).agg(*named(counts)), reasons)
         # Counts only grow, so an alert is never withdrawn.
-        return derive(affected.groupBy(*CARD_DAY).agg(*named(counts)), reasons).where(f"{' + '.join(reasons)} > 0")
+        return card_days.where("is_high_velocity = 1 OR is_multi_state = 1")
 
     job = StreamJob("card_day_alerts", spark, input_dir, output_dir)
     return _revise(job, CARD_DAY, alerts, keys=CARD_DAY, logged=history.HISTORY_INPUTS)
@@ -67,8 +68,8 @@ def stream_risk_rules(spark: SparkSession, input_dir: str, output_dir: str | Non
     job = StreamJob("risk_rules", spark, input_dir, output_dir)
     cards, holders = job.inputs.cards, job.inputs.holders
 
-    def rule_scores(affected: DataFrame) -> DataFrame:
-        changed = feature_table(affected, cards, holders, history=[history.CARD_DAY_HISTORY]).where(IS_CHANGED)
+    def rule_scores(affected: Affected) -> DataFrame:
+        changed = feature_table(affected.payments, cards, holders, history=[history.CARD_DAY_HISTORY]).where(IS_CHANGED)
         return changed.selectExpr("txn_id", "card_day_prior_count", "is_high_velocity", "is_triple_risk", "rule_score")
 
     return _revise(job, CARD_DAY, rule_scores)
@@ -96,8 +97,9 @@ def stream_model_scores(
     cards, holders = job.inputs.cards, job.inputs.holders
     model = FraudModel.load(spark, model_dir or _own_discriminant(job))
 
-    def scores(affected: DataFrame) -> DataFrame:
-        changed = feature_table(affected, cards, holders).where(f"{IS_CHANGED} AND txn_year > {model.cut_year}")
+    def scores(affected: Affected) -> DataFrame:
+        rows = feature_table(affected.payments, cards, holders, earlier_days=affected.earlier_days)
+        changed = rows.where(f"{IS_CHANGED} AND txn_year > {model.cut_year}")
         return model.score(changed).select("txn_id", "label", "score")
 
     return _revise(job, HOLDER, scores)

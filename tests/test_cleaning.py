@@ -58,6 +58,13 @@ def test_every_reason_for_a_rejection_is_given(spark):
     assert reasons == {1: (1, 0, 0), 2: (1, 0, 0), 3: (1, 1, 1), 4: (0, 1, 0)}
 
 
+@pytest.mark.parametrize("condition", ["txn_year = 2020", "txn_month = 3", "txn_day = 9"])
+def test_a_filter_on_valid_payments_does_not_trip_over_impossible_dates(spark, tmp_path, condition):
+    txns = [payment(0, txn_year=2020), payment(1, txn_month=2, txn_day=29), payment(2, txn_month=13, txn_day=1)]
+    payments = valid_payments(TXNS.read(spark, write_tables(tmp_path, txns)))
+    assert [row.txn_id for row in payments.where(condition).collect()] == [0]
+
+
 def test_card_fields_have_their_own_rules(spark):
     raw = [
         card(0, expires="2/2020", opened="13/2020", chip_enabled="yes", on_dark_web=" Yes "),

@@ -120,7 +120,8 @@ def test_approximate_quartiles_are_within_a_thousandth_in_rank(spark, medium_tab
         column = sides[row.split][:, MODEL_FEATURES.index(row.feature)]
         values = column[~np.isnan(column)]
         assert (row.n_values, row.n_missing) == (len(values), len(column) - len(values))
-        assert (row.mean_value, row.min_value, row.max_value) == pytest.approx((values.mean(), values.min(), values.max()))
+        exact = values.mean(), values.min(), values.max()
+        assert (row.mean_value, row.min_value, row.max_value) == pytest.approx(exact)
         for name, share in profiling.QUARTILES.items():
             noise = 1e-9 * abs(row[name])
             assert np.sum(values < row[name] - noise) <= (share + 0.001) * len(values) + 1
