@@ -1 +1,5 @@
-"""Builders of Spark SQL expressions. They take and return SQL text, so they compose without a running session."""
+"""Builders of Spark SQL expressions.
+
+They take and return SQL text. That lets feature definitions be plain constants, and it costs one call into the JVM
+per column where a tree of ``Column`` objects costs dozens, which adds up to seconds on a table this wide.
+"""

@@ -54,8 +54,7 @@ def wide_table(
 
 def coverage_by_year(payments: DataFrame, raw_cards: DataFrame, raw_holders: DataFrame) -> DataFrame:
     """Count, per year, the payments that the joins cannot match or that fall outside their card's life."""
-    listings = raw_cards.groupBy("user_id", "card_id").agg(F.count("*").alias("listings"))
-    cards = typed_cards(raw_cards).join(listings, ["user_id", "card_id"])
+    cards = typed_cards(raw_cards.groupBy(*raw_cards.columns).agg(F.count("*").alias("listings")))
     holders = raw_holders.selectExpr("user_id", "true AS holder_found")
     conditions = {
         "no_card": "listings IS NULL",

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -95,8 +96,8 @@ def claim(spark: SparkSession, path: str) -> None:
 
     A hidden file beside the path records that. Anything else that is already in the way stops the job.
     """
-    folder, _, name = path.rpartition("/")
-    marker = f"{folder}/.{name}.cardsift"
+    folder, name = posixpath.split(path)
+    marker = posixpath.join(folder, f".{name}.cardsift")
     if path.startswith(f"{shared_folder(spark)}/") or exists(spark, marker):
         return
     if exists(spark, path):
