@@ -1,4 +1,4 @@
-"""Linear algebra inside tasks: NumPy works on each partition's Arrow batches and Spark adds up the results."""
+"""Work on each partition's Arrow batches, for the few steps that Spark's own operators cannot express."""
 
 import sys
 from collections.abc import Callable, Iterator
@@ -34,3 +34,17 @@ def sum_over_partitions(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBa
 
     totals = rows.mapInArrow(emit, "slot int, value double").groupBy("slot").sum("value")
     return totals.toArrow().sort_by("slot").column(1).to_numpy()
+
+
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop rows that repeat another row of the same Arrow batch, without a shuffle.
+
+    On a stream ``dropDuplicates`` has no map-side step, so a flood of copies would otherwise all go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

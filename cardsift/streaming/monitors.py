@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.functions.scalars import derive, exact_deviation, named, ratio
 from cardsift.operators import evaluation
+from cardsift.operators.blocks import drop_nearby_copies
 from cardsift.operators.cleaning import TXN_DATE, valid_payments
 from cardsift.operators.features import HISTORY_FREE_FLAGS, with_history_free_features
 from cardsift.operators.history import IS_ONLINE, SPENT_CENTS
@@ -69,7 +70,8 @@ def _fixed_thresholds(job: StreamJob) -> DataFrame:
 def stream_model_quality(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each model's monthly hits, false alarms and misses current, at a threshold fixed beforehand."""
     job = StreamJob("model_quality", spark, input_dir, output_dir)
-    decided = evaluation.with_decisions(evaluation.scored_cases(job.source(SCORES)), _fixed_thresholds(job))
+    scored = evaluation.scored_cases(drop_nearby_copies(job.source(SCORES)))
+    decided = evaluation.with_decisions(scored, _fixed_thresholds(job))
     counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in evaluation.OUTCOMES}
     months = decided.groupBy("model", *evaluation.MONTH).agg(*named(counts))
     rates = {"precision": ratio("tp", "tp + fp"), "recall": ratio("tp", "tp + fn")}
