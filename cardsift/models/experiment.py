@@ -76,9 +76,14 @@ class Experiment:
         with cached(evenly_shuffled(self.train_rows, self.split.train.rows)) as rows:
             yield TrainingSet.of(rows, self.split, self.features)
 
-    def fit(self, trainer: Trainer) -> Fitted:
-        """Fit one classifier, after making sure that it can be both trained and tested."""
+    def fit(self, trainer: Trainer, cache: bool = True) -> Fitted:
+        """Fit one classifier, after making sure that it can be both trained and tested.
+
+        One that needs only a pass or two is cheaper without ``cache``, as the rows are then not shuffled either.
+        """
         self.split.require_test_rows()
+        if not cache:
+            return trainer(TrainingSet.of(self.matrix, self.split, self.features))
         with self.training_set() as train:
             return trainer(train)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from cardsift.functions.scalars import derive
 from cardsift.sources.storage import child_names, exists, write_json, write_table
 
 BATCH = "batch"
+BATCHES_PER_SNAPSHOT = 32
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,6 @@ class BatchedTable:
 
     def read(self, spark: SparkSession, batches: Sequence[int]) -> DataFrame:
         """All rows of these batches, with their batch number."""
-        if not batches:
-            raise FileNotFoundError(f"No complete batch is stored in {self.path}.")
         return spark.read.option("basePath", self.path).parquet(*map(self._folder, batches))
 
 
@@ -54,14 +54,36 @@ class UpsertTable(BatchedTable):
 
     keys: tuple[str, ...]
 
+    @property
+    def _snapshots(self) -> BatchedTable:
+        return BatchedTable(f"{self.path}_snapshots")
+
+    def _live_parts(self, spark: SparkSession) -> tuple[list[int], list[int]]:
+        """The newest snapshot, if there is one, and the batches after it."""
+        snapshot = self._snapshots.batches(spark)[-1:]
+        return snapshot, [batch for batch in self.batches(spark) if batch > max(snapshot, default=-1)]
+
     def current_versions(self, spark: SparkSession) -> DataFrame:
-        """The current rows, each with the number of the batch that wrote it."""
-        batches = self.batches(spark)
-        versions = self.read(spark, batches)
-        if len(batches) == 1:
+        """The current rows, each with the number of the batch or snapshot that holds it."""
+        snapshot, batches = self._live_parts(spark)
+        stores = ((self._snapshots, snapshot), (self, batches))
+        parts = [store.read(spark, numbers) for store, numbers in stores if numbers]
+        if not parts:
+            raise FileNotFoundError(f"No complete batch is stored in {self.path}.")
+        versions = reduce(DataFrame.unionByName, parts)
+        if len(snapshot + batches) == 1:
             return versions
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {BATCH} DESC)"
         return derive(versions, {"_age": age}).where("_age = 1").drop("_age")
 
     def current(self, spark: SparkSession) -> DataFrame:
         return self.current_versions(spark).drop(BATCH)
+
+    def compact(self, spark: SparkSession, min_batches: int = BATCHES_PER_SNAPSHOT) -> None:
+        """Once enough batches have piled up, store the current rows as a snapshot that readers use in their place.
+
+        Nothing is removed. Older snapshots and the batches up to the new one are no longer read and may be expired.
+        """
+        _, batches = self._live_parts(spark)
+        if len(batches) >= min_batches:
+            self._snapshots.write(batches[-1], self.current(spark))

@@ -80,7 +80,7 @@ def _own_discriminant(job: StreamJob) -> str:
     name, folder = "discriminant", f"{job.folder}/model"
     if not FraudModel.is_saved(job.spark, folder):
         experiment = prepare_experiment(job.spark, job.inputs.folder)
-        classifier = experiment.fit(fit_discriminant)
+        classifier = experiment.fit(fit_discriminant, cache=False)
         threshold = evaluate(experiment.test_scores({name: classifier})).first().threshold
         experiment.bundle(name, classifier, threshold).save(folder)
     return folder

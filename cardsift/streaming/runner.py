@@ -78,4 +78,5 @@ class StreamJob:
                 table.write(batch, to_changes(batch_rows, batch))
 
         self._run(rows.writeStream.outputMode("update").foreachBatch(store), name)
+        table.compact(self.spark)
         return table.current(self.spark)

@@ -109,3 +109,13 @@ def test_readers_skip_a_half_written_batch(spark, tmp_path):
     table.write(1, spark.range(2, 4).selectExpr("id", "'new' AS value"))
     spark.range(9).selectExpr("id", "'unfinished' AS value").write.parquet(f"{tmp_path}/batch=2")
     assert sorted(table.current(spark).collect()) == [(0, "old"), (1, "old"), (2, "new"), (3, "new")]
+
+
+def test_readers_use_a_snapshot_in_place_of_the_batches_before_it(spark, tmp_path):
+    table = UpsertTable(f"{tmp_path}/table", keys=("id",))
+    for batch in range(4):
+        table.write(batch, spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS version"))
+        table.compact(spark, min_batches=3)
+        assert sorted(table.current(spark).collect()) == [(key, min(key, batch)) for key in range(batch + 2)]
+    folders = {"/".join(path.split("/")[-3:-1]) for path in table.current(spark).inputFiles()}
+    assert folders == {"table_snapshots/batch=2", "table/batch=3"}
