@@ -18,12 +18,14 @@ def _history_table(folder: str) -> UpsertTable:
     return UpsertTable(f"{folder}/history_features", keys=("txn_id",))
 
 
-def merge_load(payments: DataFrame, folder: str, load: int) -> None:
-    """Merge valid payments into the history features stored in ``folder``, as the load with this number.
+def merge_load(payments: DataFrame, folder: str, load: int | None = None) -> None:
+    """Merge valid payments into the history features stored in ``folder``.
 
-    Only new payments and those that a new one precedes are written. Loads are numbered upward. Merging the latest
-    one again, as after a stop, is safe, and payments that an earlier load brought are skipped.
+    Only new payments and those that a new one precedes are written; payments that an earlier load brought are
+    skipped. ``load`` is by default the number after the last complete load, so a merge that stopped is redone.
     """
+    if load is None:
+        load = max(_history_table(folder).batches(payments.sparkSession), default=-1) + 1
     payment_log = PaymentLog(BatchedTable(f"{folder}/payment_log"))
     with scratch_scope(payments.sparkSession):
         affected = payment_log.admit(load, payments.select(*HISTORY_INPUTS), skip_known=True)

@@ -4,7 +4,6 @@ Every job keeps its offsets and state in its output folder. Started again with t
 only, and a batch that was cut short is run again with the same number and the same rows.
 """
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardsift.plans.inputs import Inputs
 from cardsift.sources.incremental import UpsertTable
-from cardsift.sources.storage import fingerprint, scratch_scope, write_table
+from cardsift.sources.storage import fingerprint, is_folder, scratch_scope, write_table
 from cardsift.sources.tables import SCORES, TXNS, Table
 
 FILES_PER_BATCH_SETTING = "spark.cardsift.filesPerBatch"
@@ -34,11 +33,15 @@ class StreamJob:
 
     def source(self, table: Table = TXNS) -> DataFrame:
         """The table's files as a stream with the declared schema. The table may be one file or a folder."""
-        # A file stream takes only folders and patterns, so the path is spelt as a pattern that matches just itself.
-        literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.inputs.folder)
+        # A stream would read a missing column as null, so the files that are there now are checked first.
+        table.read(self.spark, self.inputs.folder)
+        path = table.path(self.inputs.folder)
+        if not is_folder(self.spark, path):
+            # A file stream takes only folders and patterns, so a single file is spelt as a pattern.
+            path = path.removesuffix(".parquet") + "[.]parquet"
         files_per_batch = self.spark.conf.get(FILES_PER_BATCH_SETTING, str(FILES_PER_BATCH))
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{literal_folder}/{table.name}[.]parquet")
+        return reader.parquet(path).selectExpr(*table.columns)
 
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         query = writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(availableNow=True).start()

@@ -98,7 +98,7 @@ def test_merging_a_load_again_changes_no_feature(spark, awkward_tables, tmp_path
     for _ in range(2):
         assert_same_rows(loads.upsert_history_features(spark, awkward_tables, tmp_path), expected)
 
-    loads.merge_load(Inputs(spark, awkward_tables).payments, str(tmp_path), load=2)
+    loads.merge_load(Inputs(spark, awkward_tables).payments, str(tmp_path))
     merged = loads.stored_history(spark, str(tmp_path))
     assert_same_rows(merged.where("action = 'unchanged'").drop("action"), expected.drop_columns("action"))
 

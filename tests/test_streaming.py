@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardsift.errors import SchemaError
 from cardsift.plans import ingest_sql, training
 from cardsift.sources.incremental import UpsertTable
 from cardsift.sources.tables import SCORES, TXNS
@@ -61,6 +62,18 @@ def test_a_table_that_is_one_file_can_be_streamed_twice(spark, small_tables, tmp
         assert_same_rows(quarantine, run_sql(ingest_sql.REJECTED_TXNS, small_tables))
 
 
+def test_a_table_partitioned_by_year_can_be_streamed(spark, awkward_tables, tmp_path):
+    TXNS.read(spark, awkward_tables).write.partitionBy("txn_year").parquet(TXNS.path(tmp_path))
+    days = monitors.stream_daily_fraud_rate(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(days, run_sql(monitors_sql.DAILY_FRAUD_RATE, awkward_tables))
+
+
+def test_a_stream_refuses_files_that_lack_a_column(spark, awkward_tables, tmp_path):
+    TXNS.read(spark, awkward_tables).drop("amount").write.parquet(TXNS.path(tmp_path))
+    with pytest.raises(SchemaError, match="amount"):
+        monitors.stream_daily_fraud_rate(spark, tmp_path, tmp_path / "out")
+
+
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, tmp_path, monkeypatch):
     first, *others = in_parts(made_up.awkward_payments(), 3)
     folder, output = with_dimensions(tmp_path / "in", first), tmp_path / "out"
