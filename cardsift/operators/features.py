@@ -61,7 +61,7 @@ def feature_table(
     must include the card-day kind, which the rule score needs. ``earlier_days`` is as in ``with_history``.
     """
     rows, slicing = sliced_history(payments, history, scope, earlier_days)
-    wide = attach(rows, slicing, cards, holders)
+    wide = attach(rows, slicing, cards, holders, typical=payments)
     return derive(wide, HISTORY_FREE_FEATURES | RULE_FEATURES).drop(*CONSUMED_COLUMNS)
 
 

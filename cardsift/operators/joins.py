@@ -1,5 +1,7 @@
 """Attaching cards, holders and small summaries to large tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from cardsift.sources.storage import materialize
 SENSITIVE_COLUMNS = ("person", "address", "card_number", "cvv", "merchant_name", "on_dark_web")
 
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_CARD_COPIES = 250_000
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -24,15 +27,35 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
 
 
-def attach(assigned: DataFrame, slicing: Slicing, cards: DataFrame | None, holders: DataFrame | None) -> DataFrame:
-    """Left-join cleaned cards and holders to payments that are sliced by holder, and drop the sensitive columns."""
+def _salted(payments: DataFrame, keys: Sequence[str], typical: DataFrame) -> tuple[DataFrame, Slicing]:
+    """Slice the hot groups of ``typical`` by a hash of the id, which stays even for payments that are yet to come."""
+    salt = {"_salt": "xxhash64(txn_id)"}
+    slicing = Slicing.measure(derive(typical, salt), keys, ["_salt"])
+    return slicing.assign(derive(payments.drop(SLICE), salt)).drop("_salt"), slicing
+
+
+def _with_cards(assigned: DataFrame, slicing: Slicing, cards: DataFrame, typical: DataFrame) -> DataFrame:
+    if slicing.copies(cards) <= MAX_CARD_COPIES:
+        return slicing.lookup(assigned, cards, also_on=["card_id"])
+    # The hot holders have too many cards to copy into every slice. Slicing by card copies only the hot cards.
+    assigned, by_card = _salted(assigned, [*slicing.keys, "card_id"], typical)
+    return by_card.lookup(assigned, cards)
+
+
+def attach(
+    assigned: DataFrame, slicing: Slicing, cards: DataFrame | None, holders: DataFrame | None, typical: DataFrame
+) -> DataFrame:
+    """Left-join cleaned cards and holders to payments that are sliced by holder, and drop the sensitive columns.
+
+    ``typical`` is a static table of such payments that is cheap to sample.
+    """
     sides = [side for side in (assigned, cards, holders) if side is not None]
     columns = dict.fromkeys(name for side in sides for name in side.columns)
     # Holders go first: their join key is the partitioning that the payments may already have.
     if holders is not None:
         assigned = slicing.lookup(assigned, holders)
     if cards is not None:
-        assigned = slicing.lookup(assigned, cards, also_on=["card_id"])
+        assigned = _with_cards(assigned, slicing, cards, typical)
     return assigned.selectExpr(*(name for name in columns if name not in (SLICE, *SENSITIVE_COLUMNS)))
 
 
@@ -45,11 +68,10 @@ def wide_table(
     """One row per payment with the attributes of its card and holder, null where either is unknown.
 
     Hot holders are looked for in ``typical`` if it is given: raw payments are cheaper to sample than valid ones, and
-    a stream cannot be sampled at all. Slices follow a hash of the id, so they stay even for payments yet to come.
+    a stream cannot be sampled at all.
     """
-    salt = {"_salt": "xxhash64(txn_id)"}
-    slicing = Slicing.measure(derive(payments if typical is None else typical, salt), ["user_id"], ["_salt"])
-    return attach(slicing.assign(derive(payments, salt)).drop("_salt"), slicing, cards, holders)
+    typical = payments if typical is None else typical
+    return attach(*_salted(payments, ["user_id"], typical), cards, holders, typical)
 
 
 def coverage_by_year(payments: DataFrame, raw_cards: DataFrame, raw_holders: DataFrame) -> DataFrame:

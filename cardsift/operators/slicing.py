@@ -114,6 +114,18 @@ class Slicing:
         # The generator keeps the optimizer from substituting the levels into one another, which doubles at each.
         return rows.selectExpr("* EXCEPT (_path, _point)", f"explode(array(_path)) AS {SLICE}")
 
+    def spread(self, table: DataFrame) -> DataFrame:
+        """Each row of a table that has the keys, once for every slice of its group."""
+        if not self.splits:
+            return table
+        known = f"from_json('{json.dumps(self.slices_by_hash)}', 'map<string, array<int>>')"
+        ends = f"if({self.is_hot}, {known}[string({self.key_hash})], array(0, 0))"
+        return table.selectExpr("*", f"explode(sequence({ends}[0], {ends}[1])) AS {SLICE}")
+
+    def copies(self, table: DataFrame) -> int:
+        """How many rows the hot groups of ``table`` come to once it is spread."""
+        return self.spread(table.where(self.is_hot)).count() if self.splits else 0
+
     def lookup(self, assigned: DataFrame, table: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
         """Left-join ``table`` to assigned rows on the keys and ``also_on``, with the slice as a salt.
 
@@ -121,9 +133,6 @@ class Slicing:
         while the table is under its size threshold, and beyond that the shuffled join is balanced.
         """
         if self.splits:
-            known = f"from_json('{json.dumps(self.slices_by_hash)}', 'map<string, array<int>>')"
-            ends = f"if({self.is_hot}, {known}[string({self.key_hash})], array(0, 0))"
-            copies = table.selectExpr("*", f"explode(sequence({ends}[0], {ends}[1])) AS {SLICE}")
-            # Otherwise Spark might keep a partitioning of the table by its keys alone, and so undo the salt.
-            table = copies.repartition(*self.columns)
+            # Without the repartition Spark might keep a partitioning of the table by its keys, and so undo the salt.
+            table = self.spread(table).repartition(*self.columns)
         return assigned.join(table, [*self.columns, *also_on], "left")

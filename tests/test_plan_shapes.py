@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from cardsift.operators.features import packed
 from cardsift.operators.joins import broadcast_if_small
-from cardsift.plans import evaluation, features, ingest, reports
+from cardsift.plans import evaluation, features, features_sql, ingest, reports
 from cardsift.plans.inputs import Inputs
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -37,6 +39,13 @@ def test_the_card_join_keeps_its_salt(spark, awkward_tables, as_if_huge, plan):
     assert "_slice" in re.search("Exchange .*", text)[0]
 
 
+def test_a_hot_holder_with_very_many_cards_is_sliced_by_card(spark, awkward_tables, as_if_huge, plan, monkeypatch):
+    monkeypatch.setattr("cardsift.operators.joins.MAX_CARD_COPIES", 10)
+    table = packed(Inputs(spark, awkward_tables).features)
+    assert re.search(r"hashpartitioning\(user_id#\d+L, card_id#\d+L, _slice#", re.search("Exchange .*", plan(table))[0])
+    assert_same_rows(table, run_sql(features_sql.FEATURE_TABLE, awkward_tables))
+
+
 def test_small_dimensions_are_joined_without_shuffling_payments(spark, small_tables, plan):
     assert shuffles_of_the_main_input(plan(ingest.join_wide_table(spark, small_tables))) == 0
 
