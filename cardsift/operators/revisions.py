@@ -36,8 +36,10 @@ def affected_by(new: DataFrame, known: DataFrame, group: Sequence[str]) -> Affec
     moment = f"struct({', '.join(TIME_ORDER)})"
     first_new = broadcast_if_small(new.groupBy(*group).agg(*named({"first_new": f"min({moment})"})))
     touched, is_earlier_day = known.join(first_new, list(group)), "txn_date < first_new.txn_date"
+    # This bound reaches the scan, so a batch without late payments skips the files of older days.
+    recent = touched.where(F.col("txn_date") >= first_new.select(F.min("first_new.txn_date")).first()[0])
     action = f"if({moment} > first_new, 'updated', 'unchanged')"
-    reopened = materialize(derive(touched.where(f"NOT {is_earlier_day}"), {"action": action}).drop("first_new"))
+    reopened = materialize(derive(recent.where(f"NOT {is_earlier_day}"), {"action": action}).drop("first_new"))
     earlier_days = None if "txn_date" in group else touched.where(is_earlier_day)
     return Affected(derive(new, _INSERTED).unionByName(reopened), earlier_days)
 
