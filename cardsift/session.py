@@ -1,7 +1,8 @@
 """Spark settings that suit these jobs. Results do not depend on any of them."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,19 @@ def is_local(master: str) -> bool:
     return master.partition("[")[0] == "local"
 
 
+@contextmanager
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a ``with`` block, apply those settings that the session's owner has not chosen a value for."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those planner settings that the session's owner has not chosen a value for."""
     for name, value in PLANNER_SETTINGS.items():

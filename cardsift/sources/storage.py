@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift import __version__
 from cardsift.errors import ConfigurationError
-from cardsift.session import is_local
+from cardsift.session import is_local, unless_chosen
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+# Once a table is stored, nothing reads the shuffles that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scratch_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def _locate(spark: SparkSession, path: str):
@@ -118,17 +121,19 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, as_result: bool = False) -> DataFrame:
     """Compute rows once for several readers, as a scratch table in the shared folder.
 
     The table cuts the lineage, survives the loss of executors and gives Spark the true size for join planning.
     It has a fresh name and goes away with the enclosing ``scratch_scope``, or else when the application ends.
+    With ``as_result`` it is what the innermost scope hands to its caller, and outlives that scope.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    if (scope := _scratch_tables.get()) is not None:
-        scope.append(path)
+    with unless_chosen(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    if scopes := _scratch_scopes.get()[: -1 if as_result else None]:
+        scopes[-1].append(path)
     else:
         files, location = _locate(spark, path)
         files.deleteOnExit(location)
@@ -139,11 +144,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside a ``with`` block when it ends. No DataFrame on them may outlive it."""
     made = []
-    token = _scratch_tables.set(made)
+    token = _scratch_scopes.set((*_scratch_scopes.get(), made))
     try:
         yield
     finally:
-        _scratch_tables.reset(token)
+        _scratch_scopes.reset(token)
         for path in made:
             files, location = _locate(spark, path)
             files.delete(location, True)
