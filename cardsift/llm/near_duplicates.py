@@ -101,6 +101,16 @@ def _components(docs: DataFrame, representatives: DataFrame, similarity: Similar
     return connected_components(_links(tiles, sets, similarity), known=components)
 
 
+def _with_versions_joined(components: DataFrame, rows: DataFrame) -> DataFrame:
+    """Connect the representatives of all rows that share an id."""
+    links = rows.selectExpr("doc_id AS a", "representative AS b").where("a IS NOT NULL")
+    repeated = materialize(links.groupBy("a").agg(F.expr("min(b) < max(b) AS differ")).where("differ"))
+    if repeated.isEmpty():
+        return components
+    links = links.join(repeated, "a", "left_semi")
+    return connected_components(relabel(relabel(links, "a", components), "b", components), known=components)
+
+
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it can reach by links) and ``kept``.
 
@@ -116,11 +126,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         sketches = materialize(with_computed(docs, similarity.sketch, _SKETCH, valid_text()).drop("text"))
         copies = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest", "n_shingles")
         representatives = materialize(copies.agg(F.expr("min(doc_id) AS doc_id"), F.expr("first(signature) AS signature")))
-        components = _components(docs, representatives, similarity)
-        labels = materialize(relabel(representatives.selectExpr("digest", "doc_id AS label"), "label", components))
-        report = sketches.join(labels, "digest", "left").selectExpr(
-            "doc_id", "n_shingles", "if(doc_id IS NULL, NULL, coalesce(label, doc_id)) AS component_id"
-        )
+        rows = sketches.join(representatives.selectExpr("digest", "doc_id AS first_copy"), "digest", "left")
+        representative = "if(doc_id IS NULL, NULL, coalesce(first_copy, doc_id)) AS representative"
+        rows = materialize(rows.selectExpr("doc_id", "n_shingles", representative))
+        components = _with_versions_joined(_components(docs, representatives, similarity), rows)
+        report = relabel(rows, "representative", components).withColumnRenamed("representative", "component_id")
         return materialize(report.withColumn("kept", F.expr("doc_id <=> component_id")), as_result=True)
 
 
