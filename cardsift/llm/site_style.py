@@ -27,6 +27,7 @@ from cardsift.operators.joins import broadcast_if_small
 from cardsift.sources.storage import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
+_FLOWING = PROSE_TAGS - {"table", "tr", "td"}
 _PAGE_PIECES_AT_ONCE = 20_000
 
 _OUTLINE_COLUMNS = [column.name for column in fields(Outline)]
@@ -56,12 +57,15 @@ def _hash(text: str, seed: int = 0) -> int:
 def _observe(outline: Outline, site: int) -> tuple[list[int], list[tuple]]:
     """The style-tree node of each element, and for each node the style, content and length that this page gives it.
 
-    Layout elements are told apart by their place among equal siblings. Paragraphs and the like share a node.
+    Layout elements are told apart by their place among equal siblings. Paragraphs and the like, whose number varies,
+    share a node, but for the first and the last child, where a template would put its own.
     """
     nodes, places, styles, contents = [site], Counter(), {site: {}}, {site: []}
-    for parent, label in zip(outline.parents[1:], outline.labels[1:]):
-        places[parent, label] += label not in PROSE_TAGS or label in ("table", "tr", "td")
-        nodes.append(_hash(step := f"{label} {places[parent, label]}", nodes[parent]))
+    last_child = {parent: element for element, parent in enumerate(outline.parents)}
+    for element, (parent, label) in enumerate(zip(outline.parents[1:], outline.labels[1:]), start=1):
+        places[parent, label] += 1
+        place = (element == parent + 1, element == last_child[parent]) if label in _FLOWING else places[parent, label]
+        nodes.append(_hash(step := f"{label} {place}", nodes[parent]))
         styles[nodes[parent]][step] = None
         styles.setdefault(nodes[-1], {})
         contents.setdefault(nodes[-1], [])
