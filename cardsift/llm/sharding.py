@@ -9,7 +9,7 @@ import hashlib
 import json
 import math
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,13 +52,15 @@ class Ring:
             return [math.ceil((1 + self.slack) * rows / self.shards)] * self.shards
         return [rows // self.shards + (shard < rows % self.shards) for shard in range(self.shards)]
 
-    def routes(self, counts: Mapping[int, int]) -> Iterator[dict[str, int]]:
-        """Where the rows of each position go, by rank. There is one route per position, and one more per full shard.
+    @staticmethod
+    def in_turn(positions: Iterable[int]) -> list[int]:
+        """Positions take their turn in a fixed random order, so that overflow is spread around the ring."""
+        return sorted(positions, key=_draw)
 
-        Positions take their turn in a fixed random order, so that overflow is spread around the ring.
-        """
+    def routes(self, counts: Mapping[int, int]) -> Iterator[dict[str, int]]:
+        """Where the rows of each position go, by rank: one route per position, and one more per full shard."""
         nodes, capacities, loads = self.nodes(), self.capacities(sum(counts.values())), [0] * self.shards
-        for position in sorted(counts, key=_draw):
+        for position in self.in_turn(counts):
             node, placed = bisect_left(nodes, (position,)), 0
             while placed < counts[position]:
                 _, shard = nodes[node % len(nodes)]
