@@ -121,6 +121,19 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
+def _write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
+    with unless_chosen(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), path
+
+
+def _remove_scratch(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.delete(location, True)
+
+
 def materialize(rows: DataFrame, as_result: bool = False) -> DataFrame:
     """Compute rows once for several readers, as a scratch table in the shared folder.
 
@@ -128,16 +141,23 @@ def materialize(rows: DataFrame, as_result: bool = False) -> DataFrame:
     It has a fresh name and goes away with the enclosing ``scratch_scope``, or else when the application ends.
     With ``as_result`` it is what the innermost scope hands to its caller, and outlives that scope.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
-    with unless_chosen(spark, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path)
+    stored, path = _write_scratch(rows)
     if scopes := _scratch_scopes.get()[: -1 if as_result else None]:
         scopes[-1].append(path)
     else:
-        files, location = _locate(spark, path)
+        files, location = _locate(rows.sparkSession, path)
         files.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for just the length of a ``with`` block."""
+    stored, path = _write_scratch(rows)
+    try:
+        yield stored
+    finally:
+        _remove_scratch(rows.sparkSession, path)
 
 
 @contextmanager
@@ -150,5 +170,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_scopes.reset(token)
         for path in made:
-            files, location = _locate(spark, path)
-            files.delete(location, True)
+            _remove_scratch(spark, path)

@@ -144,15 +144,36 @@ def test_boosting_stops_twenty_rounds_after_its_best(spark, experiment, models):
     assert np.average(losses, weights=held_out.weight) == pytest.approx(trace.held_out_loss.iloc[-1])
 
 
-@pytest.mark.parametrize(("grown_together", "tolerance"), [(1, 1e-9), (10, 0.01)])
-def test_boosting_takes_newton_steps_and_tells_null_from_minus_one(spark, grown_together, tolerance):
+def test_boosting_takes_newton_steps_and_tells_null_from_minus_one(spark):
     experiment = tiny_experiment(spark, [(2018, 1, [None])] * 100 + [(2018, 0, [-1.0])] * 300 + [(2019, 0, [None])])
-    model = experiment.fit(partial(fit_boosting, max_rounds=4, grown_together=grown_together))
+    model = experiment.fit(partial(fit_boosting, max_rounds=4))
     log_odds = 0.0
     for _ in range(4):
         log_odds += 0.05 / brute_force.sigmoid(log_odds)
     assert model.curve.steps == 4
-    assert scores_of(model, experiment.test_rows) == pytest.approx([brute_force.sigmoid(log_odds)], rel=tolerance)
+    assert scores_of(model, experiment.test_rows) == pytest.approx([brute_force.sigmoid(log_odds)], rel=1e-9)
+
+
+def test_boosting_keeps_a_rare_null_apart_from_the_lowest_values(spark):
+    training_rows = [(2018, int(value > 10_001), [float(value)]) for value in range(1, 19_901)] + [(2018, 1, [None])] * 100
+    experiment = tiny_experiment(spark, [*training_rows, *((2019, 0, [value]) for value in (None, 1.0, 50.0))])
+    null, lowest, low = scores_of(experiment.fit(partial(fit_boosting, max_rounds=3)), experiment.test_rows)
+    assert null > 0.55 > 0.45 > lowest == low
+
+
+def test_boosting_rounds_match_a_plain_version_across_checkpoints(spark, monkeypatch):
+    monkeypatch.setattr("cardsift.models.boosting.ROUNDS_PER_CHECKPOINT", 2)
+    random = np.random.default_rng(5)
+    features = random.integers(0, 12, (1_500, 4)).astype(float)
+    labels = random.random(1_500) < brute_force.sigmoid(features[:, 0] * features[:, 1] / 30 - features[:, 2] / 2)
+    years = [2018] * 1_400 + [2019] * 100
+    experiment = tiny_experiment(spark, list(zip(years, labels.astype(int).tolist(), features.tolist())))
+    with experiment.training_set() as train:
+        model = fit_boosting(train, max_rounds=5, max_depth=3)
+        learning = train.with_held_out(SEED).where("NOT held_out").toPandas()
+    weights = np.bincount(learning.txn_id, learning.weight, len(labels))
+    expected = brute_force.boosted_scores(features, labels, weights, rounds=5, depth=3)
+    np.testing.assert_allclose(scores_of(model, experiment.matrix), expected, rtol=1e-9)
 
 
 def test_the_network_stops_ten_passes_after_its_best(models):
