@@ -1,9 +1,11 @@
 """What all classifiers share: the training set, the result of a fit, and early stopping."""
 
+import logging
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -13,18 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.scalars import derive
-from cardsift.operators.matrix import MODEL_FEATURES
+from cardsift.operators.matrix import MODEL_FEATURES, payment_key
 from cardsift.operators.scaling import ClassMoments, Scaler
 from cardsift.operators.split import Counts, YearSplit, class_weight
 
+log = logging.getLogger(__name__)
+
 SEED = 42
 HELD_OUT_SHARE = 0.1
-MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 8_000, 500_000
+MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 4_000, 500_000
 
 
-def random_share(seed: int, purpose: str) -> str:
+def random_share(seed: int, purpose: str, key: Sequence[str]) -> str:
     """A uniform draw from [0, 1) that depends only on the payment, so retries and repartitioning cannot change it."""
-    return f"shiftrightunsigned(xxhash64('{purpose}', {seed}L, txn_id), 11) / {2**53}"
+    return f"shiftrightunsigned(xxhash64('{purpose}', {seed}L, {', '.join(key)}), 11) / {2**53}"
 
 
 @contextmanager
@@ -40,17 +44,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def evenly_shuffled(matrix: DataFrame, row_count: int) -> DataFrame:
     """Rows in even partitions and in a fixed pseudo-random order, whatever layout they were stored in.
 
-    Learners that draw per partition then give the same model on every run, and each partition is a fair sample.
+    Learners that draw or average per partition then give the same model on every run and every cluster: the number
+    of partitions follows from the rows alone. It grows with their square root until partitions have their full size.
     """
-    useful_cores = min(matrix.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / MIN_PARTITION_ROWS))
-    partitions = max(1, useful_cores, math.ceil(row_count / MAX_PARTITION_ROWS))
-    return matrix.repartition(partitions, "txn_id").sortWithinPartitions(F.xxhash64("txn_id"))
+    partitions = max(1, math.isqrt(row_count // MIN_PARTITION_ROWS), math.ceil(row_count / MAX_PARTITION_ROWS))
+    key = payment_key(matrix)
+    return matrix.repartition(partitions, *key).sortWithinPartitions(F.xxhash64(*key))
 
 
 def side_by_side(spark: SparkSession, work: Callable, items: Iterable, threads: int) -> list:
     """Run Spark work for each item from a few threads, so that one fit's small jobs fill the gaps of another's."""
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 
 
@@ -87,7 +92,7 @@ class TrainingSet:
 
     def with_held_out(self, seed: int, share: float = HELD_OUT_SHARE) -> DataFrame:
         """The rows with a random ``held_out`` mark. None is marked if that would leave nothing to learn from."""
-        marked = derive(self.rows, {"held_out": f"{random_share(seed, 'held out')} < {share}"})
+        marked = derive(self.rows, {"held_out": f"{random_share(seed, 'held out', payment_key(self.rows))} < {share}"})
         return derive(self.rows, {"held_out": "false"}) if marked.where("NOT held_out").isEmpty() else marked
 
 
@@ -98,12 +103,14 @@ class LossCurve:
     patience: int
     max_steps: int
     train: list[float] = field(default_factory=list)
-    held_out: list[float] = field(default_factory=list)
+    held_out: list[float | None] = field(default_factory=list)
 
     def record(self, train_loss: float, held_out_loss: float | None) -> None:
-        """Add a step. A set too small to hold anything out is judged by its training loss."""
+        """Add a step. The held-out loss is None for a set too small to hold anything out."""
+        if held_out_loss is None and not self.steps:
+            log.warning("No row is held out, so early stopping goes by the training loss.")
         self.train.append(train_loss)
-        self.held_out.append(train_loss if held_out_loss is None else held_out_loss)
+        self.held_out.append(held_out_loss)
 
     @property
     def steps(self) -> int:
@@ -111,8 +118,9 @@ class LossCurve:
 
     @property
     def best_step(self) -> int:
-        """The first step, counted from 1, with the lowest held-out loss."""
-        return 1 + self.held_out.index(min(self.held_out))
+        """The first step, counted from 1, with the lowest held-out loss, or training loss if there is no other."""
+        losses = self.train if None in self.held_out else self.held_out
+        return 1 + losses.index(min(losses))
 
     @property
     def is_finished(self) -> bool:
@@ -121,10 +129,14 @@ class LossCurve:
 
 @dataclass(frozen=True)
 class Fitted:
-    """A fitted classifier, with its fill and scaling, and the loss curve if it was fitted with early stopping."""
+    """A fitted classifier with its fill and scaling.
+
+    One fitted with early stopping has its loss ``curve``, and a linear one the ``weights`` of its scaled features.
+    """
 
     pipeline: PipelineModel
     curve: LossCurve | None = None
+    weights: Sequence[float] | None = None
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """Replace the unscaled ``features`` by ``score``, the probability of fraud."""

@@ -38,6 +38,11 @@ INPUT_FEATURES = (
 MODEL_FEATURES = tuple(sorted({*INPUT_FEATURES, *CATEGORY_FEATURES, *KEPT_FLAGS, *MEASURES} - {*REDUNDANT_COLUMNS}))
 
 
+def payment_key(rows: DataFrame) -> list[str]:
+    """The columns that identify a payment. Deliveries each number their own."""
+    return [name for name in ("delivery_id", "txn_id") if name in rows.columns]
+
+
 def usable_features(model_table: DataFrame) -> tuple[str, ...]:
     """The features of a table that was pruned another way: its categories and numbers, without keys and label."""
     numbers = {field.name for field in model_table.schema if isinstance(field.dataType, NumericType)}
@@ -54,7 +59,7 @@ def learn_category_codes(table: DataFrame, features: Sequence[str] = CATEGORY_FE
 
 
 def to_matrix(table: DataFrame, codes: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """``txn_id``, ``txn_year``, ``label`` and the features as one array of doubles, with nulls left in place.
+    """The payment's key, ``txn_year``, ``label`` and the features as one array of doubles, with nulls left in place.
 
     ``codes`` comes from ``learn_category_codes``, best by way of ``broadcast_if_small``. A value without a code
     gets -1.
@@ -68,7 +73,7 @@ def to_matrix(table: DataFrame, codes: DataFrame, features: Sequence[str] = MODE
             table = table.join(own_codes, name, "left")
             values[name] = f"coalesce({name}_code, {UNKNOWN_CATEGORY})"
     numbers = array_of(values.values(), "DOUBLE")
-    return table.selectExpr("txn_id", "txn_year", f"{LABEL} AS label", f"{numbers} AS features")
+    return table.selectExpr(*payment_key(table), "txn_year", f"{LABEL} AS label", f"{numbers} AS features")
 
 
 def filled(width: int, value: float) -> str:

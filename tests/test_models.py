@@ -195,6 +195,14 @@ def test_the_network_gradient_equals_finite_differences():
     np.testing.assert_allclose(gradient, slopes, atol=1e-7)
 
 
+def test_the_training_loss_is_never_reported_as_held_out_loss(spark):
+    curve = LossCurve(patience=1, max_steps=9)
+    for loss in (3, 2, 2):
+        curve.record(loss, None)
+    assert (curve.is_finished, curve.best_step) == (True, 2)
+    assert [row.held_out_loss for row in loss_table(spark, curve).collect()] == [None] * 3
+
+
 def test_an_equal_loss_is_no_improvement():
     curve = LossCurve(patience=2, max_steps=9)
     for loss in (3, 2, 2, 2):
