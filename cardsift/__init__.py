@@ -1,3 +1,3 @@
 """Card-fraud analytics on Apache Spark: from raw payments to features, signal reports and compared models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from types import NoneType
 from typing import get_args
 
@@ -23,6 +24,7 @@ from cardsift.plans import (
     training,
 )
 from cardsift.session import build_session
+from cardsift.settings import Settings
 from cardsift.streaming import history, monitors
 from cardsift.streaming import ingest as stream_ingest
 
@@ -50,6 +52,9 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         choices = get_args(parameter.annotation)
         kind = choices[0] if NoneType in choices else parameter.annotation
+        if kind is Settings:
+            names = ", ".join(field.name for field in fields(Settings))
+            parser.add_argument("--settings", type=Settings.from_json, default=parameter.default, help=f"JSON: {names}")
         if kind not in (str, int, float):
             continue
         if parameter.default is parameter.empty:

@@ -18,6 +18,11 @@ def named(columns: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in columns.items()]
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def flag(condition: str) -> str:
     """1 where the condition holds; 0 where it fails or is null."""
     return f"CASE WHEN {condition} THEN 1 ELSE 0 END"

@@ -19,7 +19,7 @@ from cardsift.models.training import SEED, Fitted, TrainingSet, cached, evenly_s
 from cardsift.models.trees import fit_forest, fit_tree
 from cardsift.operators.evaluation import BASELINE, evaluate
 from cardsift.operators.joins import broadcast_if_small
-from cardsift.operators.matrix import MODEL_FEATURES, learn_category_codes, to_matrix
+from cardsift.operators.matrix import MODEL_FEATURES, learn_category_codes, payment_key, to_matrix
 from cardsift.operators.split import YearSplit
 from cardsift.sources.tables import small_table
 
@@ -52,10 +52,16 @@ class Experiment:
     features: tuple[str, ...]
 
     @classmethod
-    def on(cls, model_table: DataFrame, features: tuple[str, ...] = MODEL_FEATURES) -> "Experiment":
-        """The table is read several times, so it should be a stored one."""
-        codes = broadcast_if_small(learn_category_codes(model_table))
-        return cls(to_matrix(model_table, codes, features), codes, YearSplit.of(model_table), features)
+    def on(
+        cls,
+        model_table: DataFrame,
+        features: tuple[str, ...] = MODEL_FEATURES,
+        split: YearSplit | None = None,
+        codes: DataFrame | None = None,
+    ) -> "Experiment":
+        """The table is read several times, so it should be a stored one. Split and codes are measured unless given."""
+        codes = broadcast_if_small(learn_category_codes(model_table) if codes is None else codes)
+        return cls(to_matrix(model_table, codes, features), codes, split or YearSplit.of(model_table), features)
 
     def with_only(self, features: tuple[str, ...]) -> "Experiment":
         """The same experiment on some of its features."""
@@ -98,7 +104,7 @@ class Experiment:
     def test_scores(self, models: Mapping[str, Fitted]) -> DataFrame:
         """Every model's score for every test payment."""
         scores = (model.score(self.test_rows).withColumn("model", F.lit(name)) for name, model in models.items())
-        return reduce(DataFrame.unionByName, scores).select("model", "txn_id", "label", "score")
+        return reduce(DataFrame.unionByName, scores).select("model", *payment_key(self.matrix), "label", "score")
 
     def bundle(self, name: str, classifier: Fitted, threshold: float) -> FraudModel:
         """A classifier with this experiment's preparation, ready to be saved."""

@@ -8,6 +8,7 @@ from cardsift.functions.scalars import array_of, derive
 from cardsift.operators.history import ALL_HISTORY, HISTORY_COLUMNS, History, sliced_history, with_clock
 from cardsift.operators.joins import attach
 from cardsift.operators.row_features import HISTORY_FREE_FEATURES, RULE_FEATURES
+from cardsift.settings import STANDARD, Settings
 
 LABEL = "is_fraud"
 
@@ -65,6 +66,13 @@ def feature_table(
     return derive(wide, HISTORY_FREE_FEATURES | RULE_FEATURES).drop(*CONSUMED_COLUMNS)
 
 
+def with_settings(features: DataFrame, settings: Settings) -> DataFrame:
+    """A feature table under other flag limits and rule points. No other feature depends on them."""
+    if settings.features == STANDARD.features:
+        return features
+    return derive(derive(features, settings.flags), settings.rules)
+
+
 def drop_list(kept_flags: Iterable[str] = KEPT_FLAGS) -> tuple[str, ...]:
     """The columns that pruning removes when ``kept_flags`` stay."""
     return (*OPERATIONAL_COLUMNS, *REDUNDANT_COLUMNS, *sorted(set(FLAGS) - set(kept_flags)))

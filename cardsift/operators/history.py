@@ -13,6 +13,7 @@ from cardsift.functions.scalars import cents, clip, derive, exact_deviation, fla
 from cardsift.operators.row_features import CHANNEL_FEATURES, CLOCK_FEATURES
 from cardsift.operators.running import Distinct, Tally, with_prior_totals
 from cardsift.operators.slicing import SLICE, Slicing
+from cardsift.settings import STANDARD
 
 TIME_ORDER = ("txn_date", "txn_hour", "txn_minute", "card_id", "txn_id")
 
@@ -35,9 +36,6 @@ HISTORY_INPUTS = (
 SPENT_CENTS = f"CAST(bigint(abs({cents('amount')})) AS DECIMAL(12,0))"
 IS_ONLINE = CHANNEL_FEATURES["is_online_channel"]
 
-# Any further payment on one card in one calendar day counts as a burst.
-USUAL_DAILY_PAYMENTS = 6
-
 
 @dataclass(frozen=True)
 class History:
@@ -76,7 +74,7 @@ CARD_DAY_HISTORY = History(
         within=("card_id", "txn_date"),
     ),
     {
-        "is_high_velocity": flag(f"card_day_prior_count >= {USUAL_DAILY_PAYMENTS}"),
+        "is_high_velocity": STANDARD.flags["is_high_velocity"],
         "card_day_state_count": "_states + is_first_state",
         "is_multi_state": flag("card_day_state_count > 1"),
     },

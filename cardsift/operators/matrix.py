@@ -14,6 +14,7 @@ from cardsift.sources.storage import materialize
 
 CATEGORY_FEATURES = ("card_brand", "card_type", "gender")
 UNKNOWN_CATEGORY = -1
+CODES_SCHEMA = "feature string, category string, code int, payments bigint"
 
 # Numeric input columns that models use as they are. Cities, states and ZIP codes stay out: they have too many
 # values to encode, and the geography flags already sum them up.
@@ -49,31 +50,43 @@ def usable_features(model_table: DataFrame) -> tuple[str, ...]:
     return tuple(sorted((numbers | set(CATEGORY_FEATURES)) - {"delivery_id", "txn_id", "user_id", LABEL}))
 
 
-def learn_category_codes(table: DataFrame, features: Sequence[str] = CATEGORY_FEATURES) -> DataFrame:
-    """Number each feature's values from 0 in code point order. Null is shown as empty text and gets -1."""
-    values = table.select(*features).unpivot([], list(features), "feature", "category")
-    counts = materialize(values.groupBy("feature", "category").agg(F.count("*").alias("payments")))
-    numbered = with_prior_sums(counts, ["feature"], ["category"], {"place": flag("category IS NOT NULL")})
+def learn_category_codes(
+    table: DataFrame, features: Sequence[str] = CATEGORY_FEATURES, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Number each feature's values from 0 in code point order. Null is shown as empty text and gets -1.
+
+    ``scope`` names columns that keep data sets apart, each with codes of its own.
+    """
+    values = table.unpivot(list(scope), list(features), "feature", "category")
+    counts = materialize(values.groupBy(*scope, "feature", "category").agg(F.count("*").alias("payments")))
+    numbered = with_prior_sums(counts, [*scope, "feature"], ["category"], {"place": flag("category IS NOT NULL")})
     code = f"CASE WHEN category IS NULL THEN {UNKNOWN_CATEGORY} ELSE int(place) END"
-    return numbered.selectExpr("feature", "coalesce(category, '') AS category", f"{code} AS code", "payments")
+    return numbered.selectExpr(*scope, "feature", "coalesce(category, '') AS category", f"{code} AS code", "payments")
 
 
-def to_matrix(table: DataFrame, codes: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+def to_matrix(
+    table: DataFrame,
+    codes: DataFrame,
+    features: Sequence[str] = MODEL_FEATURES,
+    scope: Sequence[str] = (),
+    carried: Sequence[str] = (),
+) -> DataFrame:
     """The payment's key, ``txn_year``, ``label`` and the features as one array of doubles, with nulls left in place.
 
     ``codes`` comes from ``learn_category_codes``, best by way of ``broadcast_if_small``. A value without a code
-    gets -1.
+    gets -1. The ``carried`` columns are passed on.
     """
     if missing := sorted(set(features) - set(table.columns)):
         raise SchemaError(f"The input lacks these model features: {', '.join(missing)}.")
     values = {name: name for name in features}
     for name in CATEGORY_FEATURES:
         if name in values:
-            own_codes = codes.where(f"feature = '{name}'").selectExpr(f"category AS {name}", f"code AS {name}_code")
-            table = table.join(own_codes, name, "left")
+            own_codes = codes.where(f"feature = '{name}'")
+            own_codes = own_codes.selectExpr(*scope, f"category AS {name}", f"code AS {name}_code")
+            table = table.join(own_codes, [*scope, name], "left")
             values[name] = f"coalesce({name}_code, {UNKNOWN_CATEGORY})"
     numbers = array_of(values.values(), "DOUBLE")
-    return table.selectExpr(*payment_key(table), "txn_year", f"{LABEL} AS label", f"{numbers} AS features")
+    return table.selectExpr(*payment_key(table), "txn_year", f"{LABEL} AS label", f"{numbers} AS features", *carried)
 
 
 def filled(width: int, value: float) -> str:

@@ -7,6 +7,7 @@ never null. A later entry may use the earlier ones.
 from cardsift.functions.parsing import upper_cases_to
 from cardsift.functions.scalars import at_least, cents, clip, differs, flag, ratio
 from cardsift.operators.cleaning import NO_ERROR, TXN_DATE
+from cardsift.settings import STANDARD
 
 # Postal codes of the 50 states, by state name, and of the District of Columbia. Territories count as foreign.
 US_STATE_CODES = (
@@ -39,18 +40,6 @@ FICO_TIERS = {
     "excellent": (800, 850),
 }
 
-# Points that each signal adds to the hand-made risk score.
-RULE_POINTS = {
-    "is_foreign": 2,
-    "has_error": 2,
-    "is_high_velocity": 2,
-    "is_other_state": 1,
-    "is_small_hours": 1,
-    "has_pin_error": 1,
-    "has_cvv_error": 1,
-    "is_near_limit": 1,
-}
-
 
 def _band(value: str, bands: dict[str, tuple[int, int]]) -> str:
     cases = " ".join(f"WHEN {value} BETWEEN {low} AND {high} THEN '{name}'" for name, (low, high) in bands.items())
@@ -106,14 +95,14 @@ CARD_FEATURES = {
     "has_chip": flag("chip_enabled = 1"),
     "is_reissued": flag("cards_issued > 1"),
     "amount_to_limit": clip(ratio(_AMOUNT, _LIMIT), 0, 5),
-    "is_near_limit": flag("amount_to_limit > 0.8"),
+    "is_near_limit": STANDARD.flags["is_near_limit"],
     "limit_headroom": clip(ratio(f"{_LIMIT} - {_AMOUNT}", _LIMIT), -1, 1),
     "days_to_expiry": at_least("datediff(expires, txn_date)", -365),
     "is_expired": flag("days_to_expiry < 0"),
     "card_age_months": at_least("datediff(txn_date, opened) / 30", 0),
     "card_age_years": at_least("txn_year - year(opened)", 0),
     "is_young_card": flag("card_age_years <= 1"),
-    "pin_age_years": f"try_cast({at_least('bigint(txn_year) - pin_year', 0)} AS INT)",
+    "pin_age_years": at_least("bigint(txn_year) - pin_year", 0),
 }
 
 HOLDER_FEATURES = {
@@ -126,9 +115,9 @@ HOLDER_FEATURES = {
     "amount_to_monthly_income": clip(ratio(f"12 * abs({_AMOUNT})", _INCOME), 0, 100),
     "limit_to_income": clip(ratio(_LIMIT, _INCOME), 0, 10),
     "debt_to_limit": clip(ratio(_DEBT, _LIMIT), 0, 50),
-    "is_low_fico": flag("fico < 650"),
-    "is_high_debt": flag("debt_to_income > 2"),
-    "has_many_cards": flag("num_cards >= 5"),
+    "is_low_fico": STANDARD.flags["is_low_fico"],
+    "is_high_debt": STANDARD.flags["is_high_debt"],
+    "has_many_cards": STANDARD.flags["has_many_cards"],
     "has_apartment": flag(differs("trim(apartment)", "''")),
     "fico_tier": _band("fico", FICO_TIERS),
 }
@@ -148,4 +137,4 @@ HISTORY_FREE_FEATURES = {
 }
 
 # Needs is_high_velocity as well.
-RULE_FEATURES = {"rule_score": " + ".join(f"{points} * {name}" for name, points in RULE_POINTS.items())}
+RULE_FEATURES = STANDARD.rules

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from cardsift.errors import UnusableSplitError
 from cardsift.functions.scalars import derive, flag, named
 from cardsift.operators.cleaning import IS_VALID, RAW_FRAUD
+from cardsift.settings import STANDARD
 from cardsift.sources.storage import materialize
 
-TRAIN_QUANTILE = 0.85
+TRAIN_QUANTILE = STANDARD.split_quantile
 
 
 class Counts(NamedTuple):
@@ -49,10 +50,13 @@ class YearSplit:
     cut_year: int | None
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, quantile: float = TRAIN_QUANTILE) -> "YearSplit":
-        years = {row.txn_year: Counts(row.n_rows, row.frauds) for row in counts.collect()}
+    def from_years(cls, years: Mapping[int, Counts], quantile: float = TRAIN_QUANTILE) -> "YearSplit":
         return cls(years, quantile_year({year: count.rows for year, count in years.items()}, quantile))
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, quantile: float = TRAIN_QUANTILE) -> "YearSplit":
+        return cls.from_years({row.txn_year: Counts(row.n_rows, row.frauds) for row in counts.collect()}, quantile)
+
     @classmethod
     def of(cls, payments: DataFrame, quantile: float = TRAIN_QUANTILE) -> "YearSplit":
         """Measure valid payments, or any table made from them."""

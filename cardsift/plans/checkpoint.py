@@ -1,99 +1,134 @@
 """Storing the model table, restarting from it, and refreshing one year of it."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.functions.scalars import named
-from cardsift.operators.features import feature_table, packed, prune
-from cardsift.operators.split import Counts, YearSplit
-from cardsift.plans.ingest import publish_counts, quarantine_payments
+from cardsift.models.experiment import Experiment
+from cardsift.operators.features import feature_table, packed, prune, with_settings
+from cardsift.operators.matrix import CODES_SCHEMA, learn_category_codes
+from cardsift.operators.split import TRAIN_QUANTILE, Counts, YearSplit
+from cardsift.plans.ingest import Screening, publish_counts, quarantine_payments
 from cardsift.plans.inputs import Inputs
+from cardsift.settings import STANDARD, Settings
 from cardsift.sources.model_table import ModelTableStore
-from cardsift.sources.tables import CARDS, HOLDERS
+from cardsift.sources.storage import extent, scratch_scope, write_table
+from cardsift.sources.tables import TXNS
 
 log = logging.getLogger(__name__)
 
 
-def store_model_table(features: DataFrame, source: dict, output: str) -> DataFrame:
-    """Prune and write the features of the input version ``source``, report the counts and return the stored table."""
-    store = ModelTableStore(features.sparkSession, output)
-    store.write(prune(features), source)
-    stored = store.read()
-    counts = stored.selectExpr("count(*) AS model_rows", "count_if(is_fraud = 1) AS frauds").first().asDict()
-    dropped = len(features.columns) - len(stored.columns)
-    publish_counts(store.spark, output, "model_table", counts | {"dropped_columns": dropped})
-    return stored
+def stored_split(store: ModelTableStore, quantile: float = TRAIN_QUANTILE) -> YearSplit:
+    """The split of a stored model table, whose years are counted only once."""
+    if "years" not in store.manifest():
+        store.annotate(years=YearSplit.of(store.read()).years)
+    years = {int(year): Counts(*counts) for year, counts in store.manifest()["years"].items()}
+    return YearSplit.from_years(years, quantile)
+
+
+def stored_experiment(store: ModelTableStore, quantile: float = TRAIN_QUANTILE) -> Experiment:
+    """An experiment on a stored model table. Its category codes are learnt once and kept beside it."""
+    spark, table, path = store.spark, store.read(), f"{store.folder}/{store.table.name}_codes"
+    if store.manifest().get("codes") != extent(spark, path):
+        with scratch_scope(spark):
+            write_table(learn_category_codes(table), path)
+        store.annotate(codes=extent(spark, path))
+    return Experiment.on(table, split=stored_split(store, quantile), codes=spark.read.schema(CODES_SCHEMA).parquet(path))
+
+
+def store_model_table(store: ModelTableStore, features: DataFrame, source: dict, screening: Screening) -> None:
+    """Prune and write the features of the input version ``source``, and report the counts."""
+    store.write(prune(features), source, screening.year_digests)
+    years = stored_split(store).years.values()
+    counts = {
+        "model_rows": sum(year.rows for year in years),
+        "frauds": sum(year.frauds for year in years),
+        "dropped_columns": len(features.columns) - len(store.table.columns),
+    }
+    publish_counts(store.spark, store.folder, store.table.name, counts)
 
 
-def build_model_table(inputs: Inputs, output: str) -> DataFrame:
+def build_model_table(inputs: Inputs, output: str) -> ModelTableStore:
     """Go from the raw tables to the quarantine and the stored model table."""
-    source = inputs.version()
-    quarantine_payments(inputs.raw_txns, output)
-    return store_model_table(inputs.features, source, output)
+    store, source = ModelTableStore(inputs.spark, output), inputs.version()
+    store_model_table(store, inputs.features, source, quarantine_payments(inputs.raw_txns, output))
+    return store
+
+
+def _is_same_input(stored: dict, now: dict, ignoring: str | None = None) -> bool:
+    """Whether two input versions agree. Raw tables that are gone do not count as a change."""
+    present = {table: files for table, files in now["files"].items() if files and table != ignoring}
+    return stored == now | {"files": stored["files"] | present}
 
 
 def has_current_model_table(inputs: Inputs, output: str) -> bool:
-    """Whether a complete model table of this very input is stored. Raw tables that are gone do not outdate it."""
-    stored, now = ModelTableStore(inputs.spark, output).verified_source(), inputs.version()
-    return (
-        stored is not None
-        and stored["max_rows"] == now["max_rows"]
-        and all(files in (None, stored["files"][table]) for table, files in now["files"].items())
-    )
+    """Whether a complete model table of this very input and these settings is stored."""
+    stored = ModelTableStore(inputs.spark, output).verified_source()
+    return stored is not None and _is_same_input(stored, inputs.version())
 
 
-def current_model_table(inputs: Inputs, output: str) -> DataFrame:
+def current_model_table(inputs: Inputs, output: str) -> ModelTableStore:
     """The stored model table, built first if it is missing, half written, damaged or out of date."""
     if not has_current_model_table(inputs, output):
         return build_model_table(inputs, output)
     log.info("Reusing the model table in %s.", output)
-    return ModelTableStore(inputs.spark, output).read()
+    return ModelTableStore(inputs.spark, output)
 
 
-def write_model_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_model_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
     """Prune the feature table by the standard list and store it; return it as read back, in packed form."""
-    inputs = Inputs(spark, input_dir)
-    return packed(build_model_table(inputs, inputs.output(output_dir)))
+    inputs = Inputs(spark, input_dir, settings=settings)
+    return packed(build_model_table(inputs, inputs.output(output_dir)).read())
 
 
-def resume_from_checkpoint(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def resume_from_checkpoint(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
     """Verify the stored model table and report its years, split and class balance, without deriving it again."""
-    inputs = Inputs(spark, input_dir)
-    table = current_model_table(inputs, inputs.output(output_dir))
+    inputs = Inputs(spark, input_dir, settings=settings)
+    store = current_model_table(inputs, inputs.output(output_dir))
     totals = {
         "n_rows": "count(*)",
         "frauds": "count_if(is_fraud = 1)",
         "amount_total": "sum(amount)",
         "rule_score_total": "sum(rule_score)",
     }
-    return YearSplit.of(table).mark(table).groupBy("txn_year", "split").agg(*named(totals))
+    marked = stored_split(store, settings.split_quantile).mark(store.read())
+    return marked.groupBy("txn_year", "split").agg(*named(totals))
 
 
 def refresh_latest_year(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    year: int | None = None,
+    settings: Settings = STANDARD,
 ) -> DataFrame:
-    """Derive one year of the stored model table again, by default the newest, with all earlier years as history."""
-    inputs = Inputs(spark, input_dir)
-    store = ModelTableStore(spark, inputs.output(output_dir))
-    now = inputs.version()
-    if store.verified_source() is None:
-        build_model_table(inputs, store.folder)
-    built_from, input_years = store.verified_source(), YearSplit.of(inputs.payments).years
-    year = max(input_years, default=0) if year is None else year
-
-    same_dimensions = all(built_from["files"][table.name] == now["files"][table.name] for table in (CARDS, HOLDERS))
-    same_other_years = _without(YearSplit.of(store.read()).years, year) == _without(input_years, year)
-    is_then_current = same_dimensions and same_other_years
-    if not is_then_current:
+    """Derive one year of the stored model table again, by default the newest, with all earlier years as history.
+
+    The table counts as current afterwards only if nothing that the other years depend on has changed.
+    """
+    inputs = Inputs(spark, input_dir, settings=settings)
+    store, now = ModelTableStore(spark, inputs.output(output_dir)), inputs.version()
+    screening = quarantine_payments(inputs.raw_txns, store.folder)
+    digests = screening.year_digests
+    year = max(map(int, digests), default=0) if year is None else year
+    if store.verified_source(but_for=year) is None:
+        store_model_table(store, inputs.features, now, screening)
+
+    before = store.manifest()
+    changed = {int(other) for other, _ in before["digests"].items() ^ digests.items()}
+    # A changed year is also the history of all later ones.
+    outdated = changed | {other for other in map(int, digests) if any(other > earlier for earlier in changed)}
+    if outdated - {year} or not _is_same_input(before["source"], now, ignoring=TXNS.name):
         log.warning("More than the payments of %d has changed, so the other years stay out of date.", year)
+        now, digests = before["source"] | {"mixed": True}, before["digests"]
 
     of_year, earlier = inputs.payments.where(f"txn_year = {year}"), inputs.payments.where(f"txn_year < {year}")
-    features = feature_table(of_year, inputs.cards, inputs.holders, earlier_days=earlier)
-    store.replace_year(year, prune(features), now if is_then_current else built_from)
+    with scratch_scope(spark):
+        features = feature_table(of_year, inputs.cards, inputs.holders, earlier_days=earlier)
+        store.replace_year(year, prune(with_settings(features, settings)), now, digests)
     return packed(store.read().where(f"txn_year = {year}"))
-
-
-def _without(counts: Mapping[int, Counts], year: int) -> dict[int, Counts]:
-    return {other: count for other, count in counts.items() if other != year}

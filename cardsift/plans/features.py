@@ -10,6 +10,7 @@ from cardsift.operators.features import feature_table, packed
 from cardsift.operators.joins import wide_table
 from cardsift.plans.ingest import publish_counts, quarantine_payments
 from cardsift.plans.inputs import Inputs
+from cardsift.sources.storage import materialize
 
 
 def _only(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
@@ -89,7 +90,8 @@ def build_feature_table(spark: SparkSession, input_dir: str, output_dir: str | N
     """All 70 features of every valid payment, in packed form. Rows and frauds are counted at each stage."""
     inputs = Inputs(spark, input_dir)
     output = inputs.output(output_dir, "build_feature_table")
-    joined = inputs.wide.selectExpr("count(*) AS joined_rows", "count_if(is_fraud = 1) AS joined_frauds")
     quarantine_payments(inputs.raw_txns, output)
+    features = materialize(inputs.features)
+    joined = features.selectExpr("count(*) AS joined_rows", "count_if(is_fraud = 1) AS joined_frauds")
     publish_counts(spark, output, "joining", joined.first().asDict())
-    return packed(inputs.features)
+    return packed(features)

@@ -63,7 +63,7 @@ SELECT txn_id, {_flag("chip_enabled = 1")} AS has_chip, {_flag("cards_issued > 1
     {_floored("expires - txn_date", -365)}::INT AS days_to_expiry, {_flag("txn_date > expires")} AS is_expired,
     {_floored("txn_date - opened", 0)} / 30 AS card_age_months,
     {_floored("txn_year - year(opened)", 0)}::INT AS card_age_years, {_flag("card_age_years <= 1")} AS is_young_card,
-    {_floored("txn_year - pin_year", 0)} AS pin_age_years
+    {_floored("txn_year::BIGINT - pin_year", 0)} AS pin_age_years
 FROM (SELECT *, make_date(txn_year, txn_month, txn_day) AS txn_date FROM ({WIDE_TABLE}))
 """
 

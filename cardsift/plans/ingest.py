@@ -1,14 +1,16 @@
 """Cleaning, joining and ordering the three raw tables."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.operators.cleaning import RAW_FRAUD, invalid_payments
+from cardsift.functions.scalars import named
+from cardsift.operators.cleaning import IS_VALID, RAW_FRAUD, invalid_payments
 from cardsift.operators.joins import coverage_by_year
 from cardsift.operators.ordering import leading_rows, time_and_input_positions
 from cardsift.plans.inputs import Inputs
-from cardsift.sources.storage import write_json, write_table
+from cardsift.sources.storage import scratch_table, write_json, write_table
 
 log = logging.getLogger(__name__)
 
@@ -19,20 +21,36 @@ def publish_counts(spark: SparkSession, output: str, step: str, counts: dict) ->
     write_json(spark, f"{output}/counts/{step}.json", counts)
 
 
-def quarantine_payments(raw: DataFrame, output: str) -> DataFrame:
-    """Write the invalid payments to the quarantine, report what is kept and rejected, and return the quarantine."""
-    rejected = write_table(invalid_payments(raw).hint("rebalance"), f"{output}/quarantine/payments")
-    totals = ("count(*) AS size", f"count_if({RAW_FRAUD}) AS frauds")
-    loaded, lost = raw.selectExpr(*totals).first(), rejected.selectExpr(*totals).first()
+class Screening(NamedTuple):
+    """The quarantine, the counts of what was kept and rejected, and a digest of each year's valid payments."""
+
+    rejected: DataFrame
+    counts: dict[str, int]
+    year_digests: dict[str, str]
+
+
+def quarantine_payments(raw: DataFrame, output: str) -> Screening:
+    """Write the invalid payments to the quarantine and report what is kept and rejected, in one pass.
+
+    Valid payments collapse to one total per year before the shuffle. The digests do not depend on the order of rows.
+    """
+    totals = {"size": "count(*)", "frauds": f"count_if({RAW_FRAUD})", "digest": "bit_xor(xxhash64(*))"}
+    groups = raw.groupBy("txn_year", *named({"invalid": f"if({IS_VALID}, NULL, struct({', '.join(raw.columns)}))"}))
+    with scratch_table(groups.agg(*named(totals))) as screened:
+        invalid = screened.where("invalid IS NOT NULL").selectExpr("inline(array_repeat(invalid, int(size)))")
+        rejected = write_table(invalid_payments(invalid), f"{output}/quarantine/payments")
+        years = screened.where("invalid IS NULL").drop("invalid").collect()
+    lost = rejected.selectExpr(*(f"{totals[name]} AS {name}" for name in ("size", "frauds"))).first()
+    kept_rows, kept_frauds = sum(year.size for year in years), sum(year.frauds for year in years)
     counts = {
-        "raw_rows": loaded.size,
-        "raw_frauds": loaded.frauds,
-        "kept_rows": loaded.size - lost.size,
-        "kept_frauds": loaded.frauds - lost.frauds,
+        "raw_rows": kept_rows + lost.size,
+        "raw_frauds": kept_frauds + lost.frauds,
+        "kept_rows": kept_rows,
+        "kept_frauds": kept_frauds,
         "rejected_rows": lost.size,
     }
     publish_counts(raw.sparkSession, output, "cleaning", counts)
-    return rejected
+    return Screening(rejected, counts, {str(year.txn_year): f"{year.size}:{year.digest}" for year in years})
 
 
 def clean_txns(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,7 +63,7 @@ def clean_txns(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 def rejected_txns(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the payments whose date, time or amount cannot be read, with every reason, for repair."""
     inputs = Inputs(spark, input_dir)
-    return quarantine_payments(inputs.raw_txns, inputs.output(output_dir, "rejected_txns"))
+    return quarantine_payments(inputs.raw_txns, inputs.output(output_dir, "rejected_txns")).rejected
 
 
 def clean_cards(spark: SparkSession, input_dir: str) -> DataFrame:

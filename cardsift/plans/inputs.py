@@ -5,10 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators.cleaning import typed_cards, typed_holders, valid_payments
-from cardsift.operators.features import feature_table
+from cardsift.operators.features import feature_table, with_settings
 from cardsift.operators.joins import wide_table
 from cardsift.operators.ordering import leading_rows
-from cardsift.session import tune
+from cardsift.settings import STANDARD, Settings
 from cardsift.sources.csv_files import read_deliveries
 from cardsift.sources.storage import default_output, fingerprint, materialize
 from cardsift.sources.tables import CARDS, HOLDERS, SCORES, TXNS
@@ -17,10 +17,11 @@ from cardsift.sources.tables import CARDS, HOLDERS, SCORES, TXNS
 class Inputs:
     """Reads each table on first use and checks its schema. ``max_rows`` caps the payments for a trial run."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_rows: int | None = None):
-        self.spark = tune(spark)
+    def __init__(self, spark: SparkSession, folder: str, max_rows: int | None = None, settings: Settings = STANDARD):
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.max_rows = max_rows
+        self.settings = settings
 
     @cached_property
     def raw_txns(self) -> DataFrame:
@@ -61,16 +62,17 @@ class Inputs:
 
     @cached_property
     def features(self) -> DataFrame:
-        return feature_table(self.payments, self.cards, self.holders)
+        return with_settings(feature_table(self.payments, self.cards, self.holders), self.settings)
 
     def version(self) -> dict:
-        """A description of the three raw tables that changes when their files do.
+        """A description of the three raw tables and the settings that changes whenever their features might.
 
         Take it before reading them, so that files arriving meanwhile make stored results look stale and not fresh.
         """
         files = {table.name: fingerprint(self.spark, table.path(self.folder)) for table in (TXNS, CARDS, HOLDERS)}
-        return {"files": files, "max_rows": self.max_rows}
+        return {"files": files, "max_rows": self.max_rows, "settings": self.settings.features}
 
     def output(self, output_dir: str | None, *identity) -> str:
-        """The given output folder, or else this input's own one in the cluster's shared folder."""
+        """The given output folder, or else one of this input and these settings in the cluster's shared folder."""
+        identity += () if self.settings == STANDARD else (repr(self.settings),)
         return str(output_dir).rstrip("/") if output_dir else default_output(self.spark, self.folder, *identity)

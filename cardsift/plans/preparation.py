@@ -7,20 +7,23 @@ from cardsift.functions.scalars import derive
 from cardsift.models.experiment import Experiment
 from cardsift.operators import matrix, profiling
 from cardsift.operators.correlation import pairwise_correlations
-from cardsift.operators.features import LABEL
 from cardsift.operators.matrix import MODEL_FEATURES
 from cardsift.operators.scaling import ClassMoments, scaler_table
 from cardsift.operators.split import TRAIN_QUANTILE, YearSplit, balanced_class_weights
+from cardsift.plans.checkpoint import current_model_table, stored_experiment
 from cardsift.plans.inputs import Inputs
-from cardsift.sources.storage import materialize
+from cardsift.settings import STANDARD, Settings
 
 MATRIX_COLUMNS = ("txn_id", "split", "label", "features")
 WIDTH = len(MODEL_FEATURES)
 
 
-def prepare_experiment(spark: SparkSession, input_dir: str) -> Experiment:
-    """Derive the model features from the raw tables once, for the several passes that follow."""
-    return Experiment.on(materialize(Inputs(spark, input_dir).features.selectExpr("txn_id", LABEL, *MODEL_FEATURES)))
+def prepare_experiment(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+) -> Experiment:
+    """Start from the stored model table. Features are derived only if it is missing or out of date."""
+    inputs = Inputs(spark, input_dir, settings=settings)
+    return stored_experiment(current_model_table(inputs, inputs.output(output_dir)), settings.split_quantile)
 
 
 def temporal_split(spark: SparkSession, input_dir: str, quantile: float = TRAIN_QUANTILE) -> DataFrame:

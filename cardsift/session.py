@@ -1,4 +1,4 @@
-"""Spark settings that suit these jobs. Results do not depend on any of them."""
+"""Spark settings that suit these jobs. Results depend on none of them, and jobs leave a session as it was."""
 
 import os
 from collections.abc import Iterator, Mapping
@@ -48,17 +48,9 @@ def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those planner settings that the session's owner has not chosen a value for."""
-    for name, value in PLANNER_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
-
-
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("cardsift").config(map=STARTUP_SETTINGS)
+    builder = SparkSession.builder.appName("cardsift").config(map=STARTUP_SETTINGS | PLANNER_SETTINGS)
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
-    return tune(builder.config(map=dict(settings or {})).getOrCreate())
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -1,14 +1,13 @@
 """The stored model table: the checkpoint from which modelling starts, and restarts."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.errors import SchemaError
-from cardsift.sources.storage import child_names, claim, fingerprint, read_json, write_json, write_table
+from cardsift.sources.storage import child_names, claim, extent, read_json, write_json, write_table
 from cardsift.sources.tables import Table, check_columns
 
 log = logging.getLogger(__name__)
@@ -62,7 +61,7 @@ MODEL_TABLE = Table(
         "limit_headroom": "double",
         "days_to_expiry": "int",
         "card_age_months": "double",
-        "pin_age_years": "int",
+        "pin_age_years": "bigint",
         "debt_to_income": "double",
         "years_to_retirement": "int",
         "income_to_area": "double",
@@ -86,61 +85,85 @@ MODEL_TABLE = Table(
         "rule_score": "int",
     },
 )
+DELIVERY_MODEL_TABLE = Table("delivery_model_table", {"delivery_id": "bigint", **MODEL_TABLE.columns})
+
+_YEAR_FOLDER = "txn_year="
 
 
 @dataclass(frozen=True)
 class ModelTableStore:
     """The model table in an output folder, partitioned by year, with a manifest beside it.
 
-    The manifest is blanked before the table changes and filled afterwards. It records which input the table came
-    from and how many files and bytes it has, so a stale, half-written or damaged table is never taken for complete.
+    The manifest records which input the table came from and, year by year, a digest of its payments and how many files
+    and bytes it has. A year's entry is blanked before it changes and filled afterwards, so a stale, half-written or
+    damaged year is never taken for complete, while the other years remain so.
     """
 
     spark: SparkSession
     folder: str
+    table: Table = MODEL_TABLE
 
     @property
     def path(self) -> str:
-        return MODEL_TABLE.path(self.folder)
+        return self.table.path(self.folder)
 
     @property
     def _manifest_path(self) -> str:
-        return f"{self.folder}/{MODEL_TABLE.name}.json"
+        return f"{self.folder}/{self.table.name}.json"
 
-    def _content(self) -> list[int] | None:
-        found = fingerprint(self.spark, self.path)
-        return found and [found["files"], found["bytes"]]
+    def _year_path(self, year: int | str) -> str:
+        return f"{self.path}/{_YEAR_FOLDER}{year}"
 
-    @contextmanager
-    def _changing(self, rows: DataFrame, source: dict) -> Iterator[DataFrame]:
-        check_columns(rows, MODEL_TABLE.columns, MODEL_TABLE.name)
-        write_json(self.spark, self._manifest_path, {})
-        yield rows.selectExpr(*MODEL_TABLE.columns)
-        write_json(self.spark, self._manifest_path, {"source": source, "content": self._content()})
+    def _extents(self) -> dict[str, list[int]]:
+        folders = (name for name in child_names(self.spark, self.path) if name.startswith(_YEAR_FOLDER))
+        return {name.removeprefix(_YEAR_FOLDER): extent(self.spark, f"{self.path}/{name}") for name in folders}
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        check_columns(rows, self.table.columns, self.table.name)
+        return rows.selectExpr(*self.table.columns)
+
+    def manifest(self) -> dict:
+        return read_json(self.spark, self._manifest_path) or {}
 
-    def write(self, rows: DataFrame, source: dict) -> None:
+    def annotate(self, **facts) -> None:
+        """Keep facts about the whole table in its manifest, until any of the table changes."""
+        write_json(self.spark, self._manifest_path, self.manifest() | facts)
+
+    def write(self, rows: DataFrame, source: dict, digests: Mapping[str, str]) -> None:
         """Store the table in place of any earlier one. ``source`` describes the input that it was made from."""
-        with self._changing(rows, source) as checked:
-            write_table(checked, self.path, partition_by=["txn_year"])
+        checked = self._checked(rows)
+        write_json(self.spark, self._manifest_path, {})
+        write_table(checked, self.path, partition_by=["txn_year"])
+        self.annotate(source=source, digests=digests, extents=self._extents())
 
-    def replace_year(self, year: int, rows: DataFrame, source: dict) -> None:
+    def replace_year(self, year: int, rows: DataFrame, source: dict, digests: Mapping[str, str]) -> None:
         """Replace one year by its rows in ``rows``, even if there are none. Other years' files are not touched."""
-        with self._changing(rows, source) as checked:
-            claim(self.spark, self.path)
-            of_year = checked.where(f"txn_year = {year}").drop("txn_year")
-            of_year.write.parquet(f"{self.path}/txn_year={year}", mode="overwrite")
+        of_year, before = self._checked(rows).where(f"txn_year = {year}").drop("txn_year"), self.manifest()
+        opened = {"source": before["source"], "digests": before["digests"], "extents": before["extents"] | {str(year): None}}
+        claim(self.spark, self.path)
+        write_json(self.spark, self._manifest_path, opened)
+        of_year.write.parquet(self._year_path(year), mode="overwrite")
+        self.annotate(source=source, digests=digests, extents=self._extents())
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MODEL_TABLE.schema).parquet(self.path).selectExpr(*MODEL_TABLE.columns)
+        return self.spark.read.schema(self.table.schema).parquet(self.path).selectExpr(*self.table.columns)
 
-    def verified_source(self) -> dict | None:
-        """What the stored table was made from, or None unless it is complete and has the right columns and types."""
-        manifest = read_json(self.spark, self._manifest_path)
-        if not manifest or manifest["content"] != self._content():
+    def verified_source(self, but_for: int | None = None) -> dict | None:
+        """What the stored table was made from, or None unless it is complete and has the right columns and types.
+
+        The year ``but_for`` may be in any state.
+        """
+        manifest = self.manifest()
+        if "extents" not in manifest:
+            return None
+        recorded, found = manifest["extents"], self._extents()
+        years = sorted({*recorded, *found} - {str(but_for)})
+        if any(not recorded.get(year) or recorded[year] != found.get(year) for year in years):
             return None
-        if any(name.startswith("txn_year=") for name in child_names(self.spark, self.path)):
+        if years:
+            stored = self.spark.read.option("basePath", self.path).parquet(self._year_path(years[0]))
             try:
-                MODEL_TABLE.read(self.spark, self.folder)
+                check_columns(stored, self.table.columns, self.table.name)
             except SchemaError as error:
                 log.warning("The stored model table cannot be used. %s", error)
                 return None

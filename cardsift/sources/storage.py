@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift import __version__
 from cardsift.errors import ConfigurationError
+from cardsift.functions.scalars import quoted
 from cardsift.session import is_local, unless_chosen
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -44,14 +45,33 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
 
 
-def fingerprint(spark: SparkSession, path: str) -> dict[str, int] | None:
-    """File count, size and modification time of a file or folder, to notice change without reading any data."""
+def list_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Size and modification time of the data files at or below a path, by their name relative to it."""
+    files, location = _locate(spark, path)
+    found, waiting = {}, [("", files.getFileStatus(location))] if files.exists(location) else []
+    while waiting:
+        name, entry = waiting.pop()
+        if entry.isDirectory():
+            children = ((child.getPath().getName(), child) for child in files.listStatus(entry.getPath()))
+            waiting += ((f"{name}/{own}", child) for own, child in children if not own.startswith(("_", ".")))
+        else:
+            found[name] = [entry.getLen(), entry.getModificationTime()]
+    return found
+
+
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """A digest of ``list_files``, to notice change without reading any data; None if there are no files."""
+    found = list_files(spark, path)
+    return hashlib.sha256(json.dumps(found, sort_keys=True).encode()).hexdigest() if found else None
+
+
+def extent(spark: SparkSession, path: str) -> list[int]:
+    """The number of files and of bytes at or below a path."""
     files, location = _locate(spark, path)
     if not files.exists(location):
-        return None
+        return [0, 0]
     content = files.getContentSummary(location)
-    modified = files.getFileStatus(location).getModificationTime()
-    return {"files": content.getFileCount(), "bytes": content.getLength(), "modified": modified}
+    return [content.getFileCount(), content.getLength()]
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
@@ -118,7 +138,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     claim(rows.sparkSession, path)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def _write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:

@@ -18,6 +18,7 @@ from cardsift.operators.features import feature_table
 from cardsift.operators.joins import SENSITIVE_COLUMNS
 from cardsift.operators.revisions import CARD_DAY, HOLDER, IS_CHANGED, Affected, PaymentLog
 from cardsift.plans.preparation import prepare_experiment
+from cardsift.settings import STANDARD
 from cardsift.sources.incremental import BatchedTable
 from cardsift.streaming.runner import StreamJob
 
@@ -52,7 +53,7 @@ def stream_card_day_alerts(spark: SparkSession, input_dir: str, output_dir: str
     def alerts(affected: Affected) -> DataFrame:
         counts = {"payments": "count(*)", "states": "count(DISTINCT coalesce(merchant_state, ''))"}
         reasons = {
-            "is_high_velocity": flag(f"payments > {history.USUAL_DAILY_PAYMENTS}"),
+            "is_high_velocity": flag(f"payments - 1 > {STANDARD.high_velocity_above}"),
             "is_multi_state": flag("states > 1"),
         }
         card_days = derive(affected.payments.groupBy(*CARD_DAY).agg(*named(counts)), reasons)

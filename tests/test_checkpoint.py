@@ -2,13 +2,18 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cardsift.plans import checkpoint, checkpoint_sql, loads, loads_sql
 from cardsift.plans.inputs import Inputs
+from cardsift.plans.preparation import prepare_experiment
+from cardsift.settings import Settings
 from cardsift.sources import model_table
 from cardsift.sources.incremental import UpsertTable
 from cardsift.sources.model_table import MODEL_TABLE, ModelTableStore
+from cardsift.sources.storage import materialize
 from cardsift.sources.tables import TXNS
 from tests import made_up
 from tests.comparison import assert_same_rows, run_sql
@@ -93,6 +98,49 @@ def test_a_refresh_does_not_vouch_for_closed_years_that_changed(spark, stored):
     assert not checkpoint.has_current_model_table(Inputs(spark, folder), output)
 
 
+def test_an_edited_amount_in_a_closed_year_keeps_the_table_stale(spark, stored):
+    folder, output = stored
+    txns = [payment(txn_id, txn_year=2016 + txn_id % 4, amount=f"${txn_id or 9}") for txn_id in range(20)]
+    pq.write_table(made_up.as_arrow(TXNS, txns), f"{TXNS.path(folder)}/part-000.parquet")
+    for _ in range(2):
+        checkpoint.refresh_latest_year(spark, folder, output)
+        assert not checkpoint.has_current_model_table(Inputs(spark, folder), output)
+    assert_resumes_right(spark, folder, output)
+
+
+def test_refreshing_a_changed_earlier_year_leaves_the_later_ones_stale(spark, stored):
+    folder, output = stored
+    add_file(folder, TXNS, [payment(50, txn_year=2017)])
+    checkpoint.refresh_latest_year(spark, folder, output, year=2017)
+    assert not checkpoint.has_current_model_table(Inputs(spark, folder), output)
+
+
+def test_a_refresh_that_stopped_is_retried_without_touching_closed_years(spark, stored):
+    folder, output = stored
+    closed, store = data_files(output, "201[678]"), ModelTableStore(spark, output)
+    failing = materialize(store.read()).withColumn("mcc", F.raise_error("stopped on purpose").cast("int"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        store.replace_year(2019, failing, {}, {})
+    assert store.verified_source() is None
+
+    assert_same_rows(checkpoint.refresh_latest_year(spark, folder, output), run_sql(checkpoint_sql.LATEST_YEAR, folder))
+    assert_resumes_right(spark, folder, output)
+    assert data_files(output, "201[678]") == closed
+
+
+def test_a_second_experiment_derives_neither_features_nor_codes(spark, stored, monkeypatch):
+    first = prepare_experiment(spark, *stored)
+    monkeypatch.delattr(Inputs, "features")
+    monkeypatch.delattr(checkpoint, "learn_category_codes")
+    assert_same_rows(prepare_experiment(spark, *stored).matrix, first.matrix)
+
+
+def test_a_table_made_under_other_settings_is_not_reused(spark, stored):
+    totals = checkpoint.resume_from_checkpoint(spark, *stored, Settings(rule_points={"is_working_hours": 7}))
+    assert [row.rule_score_total for row in totals.collect()] == [35] * 4
+    assert_resumes_right(spark, *stored)
+
+
 def test_merging_a_load_again_changes_no_feature(spark, awkward_tables, tmp_path):
     expected = run_sql(loads_sql.MERGED_HISTORY, awkward_tables)
     for _ in range(2):

@@ -48,7 +48,7 @@ CASES = [
     ("days_to_expiry", on(date(2024, 2, 2)), -365),
     ("days_to_expiry", {"expires": None}, None),
     ("card_age_months", on(date(2020, 2, 15)) | {"opened": "1/2020"}, 1.5),
-    ("pin_age_years", {"pin_year": -(2**31)}, None),
+    ("pin_age_years", {"pin_year": -(2**31)}, 2019 + 2**31),
     ("income_to_area", {"area_income": "$0"}, 1),
     ("amount_to_daily_income", {"amount": "$-100", "yearly_income": "$1200"}, 0),
     ("amount_to_monthly_income", {"amount": "$-100", "yearly_income": "$1200"}, 1),
