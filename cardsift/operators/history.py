@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cardsift.functions.scalars import cents, clip, derive, exact_deviation, flag, ratio
+from cardsift.functions.scalars import cents, clip, derive, exact_deviation, flag, named, ratio
 from cardsift.operators.row_features import CHANNEL_FEATURES, CLOCK_FEATURES
 from cardsift.operators.running import Distinct, Tally, with_prior_totals
 from cardsift.operators.slicing import SLICE, Slicing
@@ -95,6 +95,13 @@ def with_clock(payments: DataFrame) -> DataFrame:
     return derive(payments, CLOCK_FEATURES)
 
 
+def holder_totals(payments: DataFrame) -> DataFrame:
+    """All that later days need to know of these payments: the sums and maximum per holder and category."""
+    tally = HOLDER_HISTORY.tally
+    totals = {name: f"{tally.aggregates[name]}({sql})" for name, sql in (tally.sums | tally.maxima).items()}
+    return payments.groupBy("user_id", "mcc").agg(*named(totals))
+
+
 def sliced_history(
     payments: DataFrame,
     kinds: Sequence[History] = ALL_HISTORY,
@@ -104,9 +111,7 @@ def sliced_history(
     """Like ``with_history``, but keep the slice numbers and return the slicing, for joins that follow."""
     timed, holder = with_clock(payments), [*scope, "user_id"]
     slicing = Slicing.measure(timed, holder, TIME_ORDER)
-    # Earlier days share no card-day with the payments, so they collapse to one total per holder and category.
-    settled = None if earlier_days is None else earlier_days.select(*holder, "mcc", "amount", "channel")
-    totals = with_prior_totals(timed, slicing, *(kind.tally for kind in kinds), settled=settled)
+    totals = with_prior_totals(timed, slicing, *(kind.tally for kind in kinds), settled=earlier_days)
     helpers = [name for kind in kinds for name in kind.tally.outputs if name.startswith("_")]
     features = {name: sql for kind in kinds for name, sql in kind.features.items()}
     return derive(totals, features).drop(*helpers), slicing
@@ -117,8 +122,8 @@ def with_history(
 ) -> DataFrame:
     """Add the clock and the chosen kinds of history features to valid payments.
 
-    ``earlier_days`` holds valid payments from days before all of their holder's ``payments``. They count as history
-    but get no row, and cost only an aggregation.
+    ``earlier_days`` holds the ``holder_totals`` of days before all of their holder's ``payments``. They count as
+    history but get no row.
     """
     rows, _ = sliced_history(payments, kinds, earlier_days=earlier_days)
     return rows.drop(SLICE)

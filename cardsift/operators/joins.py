@@ -34,6 +34,12 @@ def _salted(payments: DataFrame, keys: Sequence[str], typical: DataFrame) -> tup
     return slicing.assign(derive(payments.drop(SLICE), salt)).drop("_salt"), slicing
 
 
+def salted_lookup(payments: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table of any size with one row per key to payments, with hot keys spread over many tasks."""
+    assigned, slicing = _salted(payments, keys, payments)
+    return slicing.lookup(assigned, table).drop(SLICE)
+
+
 def _with_cards(assigned: DataFrame, slicing: Slicing, cards: DataFrame, typical: DataFrame) -> DataFrame:
     if slicing.copies(cards) <= MAX_CARD_COPIES:
         return slicing.lookup(assigned, cards, also_on=["card_id"])

@@ -1,75 +1,149 @@
 """Keeping history features right when payments arrive in batches and out of time order."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.scalars import derive, named
-from cardsift.operators.history import TIME_ORDER, with_clock
-from cardsift.operators.joins import broadcast_if_small
-from cardsift.sources.incremental import BATCH, BatchedTable
-from cardsift.sources.storage import materialize
+from cardsift.operators.history import HOLDER_HISTORY, TIME_ORDER, holder_totals, with_clock
+from cardsift.operators.joins import salted_lookup
+from cardsift.sources.incremental import BatchedTable
+from cardsift.sources.storage import materialize, read_json, write_json
 
 HOLDER = ("user_id",)
 CARD_DAY = ("user_id", "card_id", "txn_date")
 
+LOG_BUCKETS_SETTING = "spark.cardsift.logBuckets"
+LOG_BUCKETS = 8
+
 IS_CHANGED = "action <> 'unchanged'"
 _INSERTED = {"action": "'inserted'"}
+_MOMENT = f"struct({', '.join(TIME_ORDER)})"
+_SUMS = tuple(HOLDER_HISTORY.tally.sums)
 
 
 class Affected(NamedTuple):
     """The payments of the groups that a batch touches.
 
     ``payments`` starts at each group's first day with a new payment. Its ``action`` is 'inserted' for a new payment,
-    'updated' for one that a new payment precedes, and else 'unchanged'. ``earlier_days`` has the rest, if any.
+    'updated' for one that a new payment precedes, and else 'unchanged'. ``earlier_days`` has the totals of the rest.
     """
 
     payments: DataFrame
     earlier_days: DataFrame | None = None
 
 
-def affected_by(new: DataFrame, known: DataFrame, group: Sequence[str]) -> Affected:
-    """Find what new payments mean for the known ones. Both have the clock features."""
-    moment = f"struct({', '.join(TIME_ORDER)})"
-    first_new = broadcast_if_small(new.groupBy(*group).agg(*named({"first_new": f"min({moment})"})))
-    touched, is_earlier_day = known.join(first_new, list(group)), "txn_date < first_new.txn_date"
-    # This bound reaches the scan, so a batch without late payments skips the files of older days.
-    recent = touched.where(F.col("txn_date") >= first_new.select(F.min("first_new.txn_date")).first()[0])
-    action = f"if({moment} > first_new, 'updated', 'unchanged')"
-    reopened = materialize(derive(recent.where(f"NOT {is_earlier_day}"), {"action": action}).drop("first_new"))
-    earlier_days = None if "txn_date" in group else touched.where(is_earlier_day)
-    return Affected(derive(new, _INSERTED).unionByName(reopened), earlier_days)
+def _union(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _balances(payments: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Each holder's sums per category, and the days on which their largest amount rose, on top of those ``before``.
+
+    Sums can be taken back to an earlier day by subtraction. A maximum cannot, hence its few steps are kept.
+    """
+    days = payments.selectExpr("user_id", "txn_date", f"{HOLDER_HISTORY.tally.maxima['_largest']} AS _largest")
+    rows = _union(holder_totals(payments).drop("_largest"), days, *([] if before is None else [before]))
+    types = dict(rows.dtypes)
+    totals = {name: f"CAST(sum({name}) AS {types[name]})" for name in _SUMS} | {"_largest": "max(_largest)"}
+    so_far = "max(_largest) OVER (PARTITION BY user_id ORDER BY txn_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    merged = derive(rows.groupBy("user_id", "mcc", "txn_date").agg(*named(totals)), {"so_far": so_far})
+    return merged.where("(_largest <= so_far) IS NOT TRUE").drop("so_far")
+
 
+def _opening_totals(balances: DataFrame, first_new: DataFrame, reopened: DataFrame) -> DataFrame:
+    """The totals of the days before each holder's first new one: their balance without the reopened payments."""
+    own = balances.join(first_new, "user_id").where("(txn_date >= first_new.txn_date) IS NOT TRUE")
+    undone = holder_totals(reopened).selectExpr("user_id", "mcc", *(f"-{name} AS {name}" for name in _SUMS))
+    totals = {name: f"sum({name})" for name in _SUMS} | {"_largest": "max(max(_largest)) OVER (PARTITION BY user_id)"}
+    return _union(own, undone).groupBy("user_id", "mcc").agg(*named(totals)).where("prior_count > 0")
 
-def _unknown(payments: DataFrame, known: DataFrame) -> DataFrame:
-    """Payments with a new id. Ids rise with arrival, so the lower bound usually lets the scan skip all known ones."""
-    lowest = payments.select(F.min("txn_id")).first()[0]
-    return payments.join(known.where(F.col("txn_id") >= lowest), "txn_id", "left_anti")
+
+def _read(like: DataFrame, table: BatchedTable, parts: Sequence[tuple[int, str]]) -> DataFrame:
+    """The rows of some buckets of some batches, without listing any other folder."""
+    folders = [f"{table.folder(batch)}/bucket={bucket}" for batch, bucket in parts]
+    return like.sparkSession.read.schema(like.schema).parquet(*folders) if folders else like.limit(0)
 
 
 @dataclass(frozen=True)
 class PaymentLog:
     """All valid payments seen so far. A late payment can revise any of them, so they are kept as a table.
 
-    Operator state would have to hold a holder's whole history in one task; a table can be sliced like any other.
+    Operator state would have to hold a holder's whole history in one task; a table can be sliced like any other. It is
+    partitioned by batch and by a bucket of holders, and sorted by day. An index gives the last day and id of each part,
+    so a batch opens only the parts that reach its own days. Earlier days come from the holders' stored balances.
     """
 
-    table: BatchedTable
+    folder: str
     group: tuple[str, ...] = HOLDER
 
+    @property
+    def _payments(self) -> BatchedTable:
+        return BatchedTable(f"{self.folder}/payments")
+
+    @property
+    def _balances(self) -> BatchedTable:
+        return BatchedTable(f"{self.folder}/balances")
+
+    def _index_path(self, batch: int) -> str:
+        return f"{self._payments.folder(batch)}/_index.json"
+
+    def _index_before(self, spark: SparkSession, batch: int) -> dict:
+        """The number of buckets, and for each bucket the batch, last day and last id of its parts."""
+        if earlier := [number for number in self._payments.batches(spark) if number < batch]:
+            return read_json(spark, self._index_path(earlier[-1]))
+        return {"buckets": int(spark.conf.get(LOG_BUCKETS_SETTING, str(LOG_BUCKETS))), "parts": {}}
+
+    def _unknown(self, payments: DataFrame, parts: Mapping[str, list]) -> DataFrame:
+        """Payments with a new id. Ids rise with arrival, so usually no part has to be read."""
+        lowest = payments.selectExpr(f"coalesce(min(txn_id), {2**63 - 1})").first()[0]
+        reaching = [(batch, bucket) for bucket in parts for batch, _, last_id in parts[bucket] if last_id >= lowest]
+        return payments.join(_read(payments, self._payments, reaching).where(f"txn_id >= {lowest}"), "txn_id", "left_anti")
+
+    def _reopened(self, new: DataFrame, first_new: DataFrame, first_days: Mapping[str, str], parts: Mapping) -> DataFrame:
+        """The known payments from their group's first new day on."""
+        reaching = [
+            (batch, bucket)
+            for bucket, first_day in first_days.items()
+            for batch, last_day, _ in parts.get(bucket, ())
+            if last_day >= first_day
+        ]
+        recent = _read(new, self._payments, reaching).where(F.col("txn_date") >= min(first_days.values(), default=None))
+        reopened = salted_lookup(recent, first_new, self.group).where("txn_date >= first_new.txn_date")
+        return derive(reopened, {"action": f"if({_MOMENT} > first_new, 'updated', 'unchanged')"}).drop("first_new")
+
     def admit(self, batch: int, payments: DataFrame, skip_known: bool = False) -> Affected:
         """Log a batch and return the payments of the groups that it touches.
 
         Only batches before this one are consulted, so admitting a batch again gives the same answer. With
         ``skip_known``, payments whose ``txn_id`` is in an earlier batch are left out.
         """
-        spark, timed = payments.sparkSession, with_clock(payments)
-        earlier = [number for number in self.table.batches(spark) if number < batch]
-        if not earlier:
-            return Affected(derive(self.table.write(batch, timed), _INSERTED))
-        known = self.table.read(spark, earlier).drop(BATCH)
-        new = self.table.write(batch, _unknown(timed, known) if skip_known else timed)
-        return affected_by(new, known, self.group)
+        spark, new = payments.sparkSession, with_clock(payments)
+        index = self._index_before(spark, batch)
+        parts = index["parts"]
+        new = self._unknown(new, parts) if skip_known and parts else new
+        new = derive(new, {"bucket": f"pmod(xxhash64(user_id), {index['buckets']})"})
+        new = self._payments.write(batch, new.sortWithinPartitions("bucket", "txn_date"), ["bucket"])
+        ends = {"first_day": "string(min(txn_date))", "last_day": "string(max(txn_date))", "last_id": "max(txn_id)"}
+        spans = {str(span.bucket): span for span in new.groupBy("bucket").agg(*named(ends)).collect()}
+        added = {bucket: [*parts.get(bucket, ()), (batch, span.last_day, span.last_id)] for bucket, span in spans.items()}
+        write_json(spark, self._index_path(batch), index | {"parts": parts | added})
+
+        new, balances = new.drop("bucket"), None
+        if self.group == HOLDER:
+            latest = [(parts[bucket][-1][0], bucket) for bucket in spans if bucket in parts]
+            balances = _read(_balances(new), self._balances, latest)
+            updated = derive(_balances(new, balances), {"bucket": f"pmod(xxhash64(user_id), {index['buckets']})"})
+            self._balances.write(batch, updated, ["bucket"])
+        if not parts:
+            return Affected(derive(new, _INSERTED))
+
+        first_new = materialize(new.groupBy(*self.group).agg(*named({"first_new": f"min({_MOMENT})"})))
+        first_days = {bucket: span.first_day for bucket, span in spans.items()}
+        reopened = materialize(self._reopened(new, first_new, first_days, parts))
+        earlier_days = None if balances is None else _opening_totals(balances, first_new, reopened)
+        return Affected(derive(new, _INSERTED).unionByName(reopened), earlier_days)

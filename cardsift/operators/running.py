@@ -15,6 +15,7 @@ from cardsift.operators.slicing import SLICE, Slicing
 from cardsift.sources.storage import materialize
 
 _IS_DATA = "_is_data"
+_SETTLED = -1
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -78,7 +79,8 @@ def _summarize(assigned: DataFrame, slicing: Slicing, tallies: Sequence[Tally])
     grain, values, aggregates = dict.fromkeys([*slicing.keys, SLICE]), {}, {}
     for tally in tallies:
         grain |= dict.fromkeys(tally.within)
-        values |= tally.sums | tally.maxima
+        for name, sql in (tally.sums | tally.maxima).items():
+            values[name] = f"if({SLICE} = {_SETTLED}, {name}, {sql})" if name in assigned.columns else sql
         aggregates |= tally.aggregates
         if distinct := tally.distinct:
             grain[distinct.column] = None
@@ -93,7 +95,7 @@ def _rows_to_carry(assigned: DataFrame, slicing: Slicing, settled: DataFrame | N
     if settled is None:
         return assigned.where(slicing.is_hot) if slicing.splits else None
     numbered = assigned if slicing.splits else derive(assigned, {SLICE: "0"})
-    return numbered.unionByName(derive(settled, {SLICE: "-1"}), allowMissingColumns=True)
+    return numbered.unionByName(derive(settled, {SLICE: str(_SETTLED)}), allowMissingColumns=True)
 
 
 def _opening_rows(summary: DataFrame, slicing: Slicing, tally: Tally) -> Iterator[DataFrame]:
@@ -130,8 +132,9 @@ def with_prior_totals(
     """Add each tally's outputs, taken over the earlier rows of a row's group.
 
     ``settled`` holds rows that precede all others of their group and need no result themselves. They are only
-    aggregated, never sorted. ``rows`` may be read twice, so store them first if they are costly. The result keeps
-    its slice numbers and partitioning, so ``slicing.lookup`` can follow without another shuffle.
+    aggregated, never sorted, and may already be totals under the tallies' output names. ``rows`` may be read twice, so
+    store them first if they are costly. The result keeps its slice numbers and partitioning, so ``slicing.lookup`` can
+    follow without another shuffle.
     """
     assigned = slicing.assign(rows)
     outputs = [name for tally in tallies for name in tally.outputs]

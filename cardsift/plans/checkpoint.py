@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.functions.scalars import named
 from cardsift.models.experiment import Experiment
 from cardsift.operators.features import feature_table, packed, prune, with_settings
+from cardsift.operators.history import holder_totals
 from cardsift.operators.matrix import CODES_SCHEMA, learn_category_codes
 from cardsift.operators.split import TRAIN_QUANTILE, Counts, YearSplit
 from cardsift.plans.ingest import Screening, publish_counts, quarantine_payments
@@ -129,6 +130,6 @@ def refresh_latest_year(
 
     of_year, earlier = inputs.payments.where(f"txn_year = {year}"), inputs.payments.where(f"txn_year < {year}")
     with scratch_scope(spark):
-        features = feature_table(of_year, inputs.cards, inputs.holders, earlier_days=earlier)
+        features = feature_table(of_year, inputs.cards, inputs.holders, earlier_days=holder_totals(earlier))
         store.replace_year(year, prune(with_settings(features, settings)), now, digests)
     return packed(store.read().where(f"txn_year = {year}"))

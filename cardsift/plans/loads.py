@@ -10,7 +10,7 @@ from cardsift.operators.history import HISTORY_COLUMNS, HISTORY_INPUTS, with_his
 from cardsift.operators.ordering import key_at_position
 from cardsift.operators.revisions import IS_CHANGED, PaymentLog
 from cardsift.plans.inputs import Inputs
-from cardsift.sources.incremental import BATCH, BatchedTable, UpsertTable
+from cardsift.sources.incremental import BATCH, UpsertTable
 from cardsift.sources.storage import scratch_scope
 
 
@@ -26,7 +26,7 @@ def merge_load(payments: DataFrame, folder: str, load: int | None = None) -> Non
     """
     if load is None:
         load = max(_history_table(folder).batches(payments.sparkSession), default=-1) + 1
-    payment_log = PaymentLog(BatchedTable(f"{folder}/payment_log"))
+    payment_log = PaymentLog(f"{folder}/payment_log")
     with scratch_scope(payments.sparkSession):
         affected = payment_log.admit(load, payments.select(*HISTORY_INPUTS), skip_known=True)
         changed = with_history(affected.payments, earlier_days=affected.earlier_days).where(IS_CHANGED)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.functions.scalars import derive
-from cardsift.sources.storage import child_names, exists, write_json, write_table
+from cardsift.sources.storage import child_names, exists, extent, write_json, write_table
 
 BATCH = "batch"
 BATCHES_PER_SNAPSHOT = 32
@@ -19,15 +19,15 @@ class BatchedTable:
 
     path: str
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
 
     def _marker(self, batch: int) -> str:
-        return f"{self._folder(batch)}/_COMPLETE"
+        return f"{self.folder(batch)}/_COMPLETE"
 
-    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+    def write(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a batch and return it as read back."""
-        stored = write_table(rows, self._folder(batch))
+        stored = write_table(rows, self.folder(batch), partition_by)
         write_json(rows.sparkSession, self._marker(batch), {})
         return stored
 
@@ -39,9 +39,13 @@ class BatchedTable:
             numbers.pop()
         return numbers
 
+    def size(self, spark: SparkSession, batches: Sequence[int]) -> int:
+        """The bytes that these batches take."""
+        return sum(extent(spark, self.folder(batch))[1] for batch in batches)
+
     def read(self, spark: SparkSession, batches: Sequence[int]) -> DataFrame:
         """All rows of these batches, with their batch number."""
-        return spark.read.option("basePath", self.path).parquet(*map(self._folder, batches))
+        return spark.read.option("basePath", self.path).parquet(*map(self.folder, batches))
 
 
 @dataclass(frozen=True)
@@ -82,8 +86,9 @@ class UpsertTable(BatchedTable):
     def compact(self, spark: SparkSession, min_batches: int = BATCHES_PER_SNAPSHOT) -> None:
         """Once enough batches have piled up, store the current rows as a snapshot that readers use in their place.
 
-        Nothing is removed. Older snapshots and the batches up to the new one are no longer read and may be expired.
+        The batches must also amount to half of the last snapshot, so that all snapshots together cost no more than a
+        few times the batches. Older snapshots and the batches up to the new one are no longer read and may be expired.
         """
-        _, batches = self._live_parts(spark)
-        if len(batches) >= min_batches:
+        snapshot, batches = self._live_parts(spark)
+        if len(batches) >= min_batches and 2 * self.size(spark, batches) >= self._snapshots.size(spark, snapshot):
             self._snapshots.write(batches[-1], self.current(spark))

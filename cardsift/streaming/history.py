@@ -1,7 +1,7 @@
 """Streams whose results depend on earlier payments, so that a late payment revises rows already put out.
 
 Each batch is added to a payment log. The holders or card-days that it touches are worked out again by the batch
-operators, from their first day with a new payment on; earlier days are only summed. Changed rows are upserted.
+operators, from their first day with a new payment on; earlier days enter as totals. Changed rows are upserted.
 """
 
 from collections.abc import Callable
@@ -19,8 +19,7 @@ from cardsift.operators.joins import SENSITIVE_COLUMNS
 from cardsift.operators.revisions import CARD_DAY, HOLDER, IS_CHANGED, Affected, PaymentLog
 from cardsift.plans.preparation import prepare_experiment
 from cardsift.settings import STANDARD
-from cardsift.sources.incremental import BatchedTable
-from cardsift.streaming.runner import StreamJob
+from cardsift.streaming.runner import WITH_DIMENSIONS, StreamJob
 
 
 def _revise(
@@ -31,7 +30,7 @@ def _revise(
     logged: tuple[str, ...] = ("*",),
 ) -> DataFrame:
     """Upsert ``compute`` of all payments in the groups that each batch touches. The log keeps ``logged`` columns."""
-    payment_log = PaymentLog(BatchedTable(f"{job.folder}/payment_log"), group)
+    payment_log = PaymentLog(f"{job.folder}/payment_log", group)
     payments = valid_payments(job.source()).drop(*SENSITIVE_COLUMNS).select(*logged)
     return job.upsert(payments, "results", keys, lambda rows, batch: compute(payment_log.admit(batch, rows)))
 
@@ -66,7 +65,7 @@ def stream_card_day_alerts(spark: SparkSession, input_dir: str, output_dir: str
 
 def stream_risk_rules(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give arriving payments their rule score, from static card and holder data and the card's count that day."""
-    job = StreamJob("risk_rules", spark, input_dir, output_dir)
+    job = StreamJob("risk_rules", spark, input_dir, output_dir, WITH_DIMENSIONS)
     cards, holders = job.inputs.cards, job.inputs.holders
 
     def rule_scores(affected: Affected) -> DataFrame:
@@ -94,7 +93,7 @@ def stream_model_scores(
 
     Payments of the model's training years only feed the history.
     """
-    job = StreamJob("model_scores", spark, input_dir, output_dir)
+    job = StreamJob("model_scores", spark, input_dir, output_dir, WITH_DIMENSIONS)
     cards, holders = job.inputs.cards, job.inputs.holders
     model = FraudModel.load(spark, model_dir or _own_discriminant(job))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators.cleaning import invalid_payments, valid_payments
 from cardsift.operators.joins import wide_table
-from cardsift.streaming.runner import StreamJob
+from cardsift.streaming.runner import WITH_DIMENSIONS, StreamJob
 
 
 def enriched_stream(job: StreamJob) -> DataFrame:
@@ -15,6 +15,9 @@ def enriched_stream(job: StreamJob) -> DataFrame:
 
 def stream_ingest_payments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each arriving payment exactly once to the wide table, or with its reasons to the quarantine."""
-    job = StreamJob("ingest_payments", spark, input_dir, output_dir)
-    job.append(invalid_payments(job.source()), "quarantine")
-    return job.append(enriched_stream(job), "wide_table")
+    job = StreamJob("ingest_payments", spark, input_dir, output_dir, WITH_DIMENSIONS)
+
+    def enriched(raw: DataFrame) -> DataFrame:
+        return wide_table(valid_payments(raw), job.inputs.cards, job.inputs.holders, typical=raw)
+
+    return job.append(job.source(), {"quarantine": invalid_payments, "wide_table": enriched})["wide_table"]

@@ -17,7 +17,7 @@ from cardsift.operators.row_features import ERROR_FEATURES
 from cardsift.sources.incremental import UpsertTable
 from cardsift.sources.tables import SCORES
 from cardsift.streaming.ingest import enriched_stream
-from cardsift.streaming.runner import StreamJob
+from cardsift.streaming.runner import WITH_DIMENSIONS, StreamJob
 
 
 def stream_daily_fraud_rate(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,21 +37,21 @@ def stream_daily_fraud_rate(spark: SparkSession, input_dir: str, output_dir: str
 
 def stream_flag_lift(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the lift of every signal that needs no history current as labelled payments arrive."""
-    job = StreamJob("flag_lift", spark, input_dir, output_dir)
+    job = StreamJob("flag_lift", spark, input_dir, output_dir, WITH_DIMENSIONS)
     flagged = with_history_free_features(enriched_stream(job))
     return job.keep_report(lift_report(flagged, HISTORY_FREE_FLAGS), "lift_report")
 
 
 def stream_holder_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each holder's spending profile current: the history that their next payment is compared with."""
-    job = StreamJob("holder_profiles", spark, input_dir, output_dir)
+    job = StreamJob("holder_profiles", spark, input_dir, output_dir, state_grows=True)
     profile = {
         "payments": "count(*)",
         "mean_amount": ratio("sum(cents)", "100 * count(*)"),
         "std_amount": f"{exact_deviation('count(*)', 'sum(cents)', 'sum(cents * cents)')} / 100",
         "max_amount": "max(abs(amount))",
         "online_share": f"avg({IS_ONLINE})",
-        # Merchant category codes have four digits, so this set is bounded however many payments a holder makes.
+        # This set grows with the category codes in use, not with a holder's payments.
         "mcc_count": "bigint(size(collect_set(mcc)))",
         "last_date": f"max({TXN_DATE})",
     }
@@ -69,7 +69,7 @@ def _fixed_thresholds(job: StreamJob) -> DataFrame:
 
 def stream_model_quality(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each model's monthly hits, false alarms and misses current, at a threshold fixed beforehand."""
-    job = StreamJob("model_quality", spark, input_dir, output_dir)
+    job = StreamJob("model_quality", spark, input_dir, output_dir, [SCORES], state_grows=True)
     scored = evaluation.scored_cases(drop_nearby_copies(job.source(SCORES)))
     decided = evaluation.with_decisions(scored, _fixed_thresholds(job))
     counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in evaluation.OUTCOMES}

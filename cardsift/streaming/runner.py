@@ -4,32 +4,65 @@ Every job keeps its offsets and state in its output folder. Started again with t
 only, and a batch that was cut short is run again with the same number and the same rows.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardsift.plans.inputs import Inputs
-from cardsift.sources.incremental import UpsertTable
-from cardsift.sources.storage import fingerprint, is_folder, scratch_scope, write_table
-from cardsift.sources.tables import SCORES, TXNS, Table
+from cardsift.session import unless_chosen
+from cardsift.sources.incremental import BATCH, BatchedTable, UpsertTable
+from cardsift.sources.storage import child_names, is_folder, list_files, read_json, scratch_scope, write_json
+from cardsift.sources.tables import CARDS, HOLDERS, TXNS, Table
+
+log = logging.getLogger(__name__)
 
 FILES_PER_BATCH_SETTING = "spark.cardsift.filesPerBatch"
 FILES_PER_BATCH = 1_000
 
+WITH_DIMENSIONS = (TXNS, CARDS, HOLDERS)
+
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 class StreamJob:
     """One streaming job's input and output folders.
 
-    Without an output folder the job gets one for this version of the input: it resumes on the same files, and
-    starts afresh if they have changed, since a file stream would not notice a file that was rewritten in place.
+    Without an output folder the job gets one that follows from the input's location, and resumes there as files are
+    added. A file stream does not notice files that are rewritten or removed, so if that has happened to any that the
+    job has taken from its ``tables``, it starts afresh in a new folder; in a given folder it can only warn.
+
+    State that grows with the input is kept in RocksDB, off the heap, unless the session has chosen a state store.
     """
 
-    def __init__(self, name: str, spark: SparkSession, input_dir: str, output_dir: str | None):
-        self.spark = spark
-        self.inputs = Inputs(spark, input_dir)
-        score_files = fingerprint(spark, SCORES.path(self.inputs.folder))
-        self.folder = f"{self.inputs.output(output_dir, self.inputs.version(), score_files)}/{name}"
+    def __init__(
+        self,
+        name: str,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str | None,
+        tables: Sequence[Table] = (TXNS,),
+        state_grows: bool = False,
+    ):
+        self.spark, self.inputs, self.tables = spark, Inputs(spark, input_dir), tables
+        self.settings = STATE_ON_DISK if state_grows else {}
+        home = f"{self.inputs.output(output_dir)}/{name}"
+        starts = len(child_names(spark, home))
+        self.folder = home if output_dir else f"{home}/{max(starts, 1)}"
+        taken = read_json(spark, f"{self.folder}/input_files.json") or {}
+        present = self._input_files() if taken else {}
+        if changed := [file for file, state in taken.items() if present.get(file) != state]:
+            log.warning("%d files that %s has read were changed or removed, such as %s.", len(changed), name, changed[0])
+            self.folder = home if output_dir else f"{home}/{starts + 1}"
+
+    def _input_files(self) -> dict[str, list[int]]:
+        listings = {table.name: list_files(self.spark, table.path(self.inputs.folder)) for table in self.tables}
+        return {table + file: state for table, files in listings.items() for file, state in files.items()}
 
     def source(self, table: Table = TXNS) -> DataFrame:
         """The table's files as a stream with the declared schema. The table may be one file or a folder."""
@@ -43,28 +76,44 @@ class StreamJob:
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path).selectExpr(*table.columns)
 
-    def _run(self, writer: DataStreamWriter, name: str) -> None:
-        query = writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(availableNow=True).start()
+    def _run(self, writer: DataStreamWriter, store: Callable[[DataFrame, int], None]) -> None:
+        def store_and_tidy(rows: DataFrame, batch: int) -> None:
+            with scratch_scope(self.spark):
+                store(rows, batch)
+
+        before = self._input_files()
+        write_json(self.spark, f"{self.folder}/input_files.json", before)
+        writer = writer.foreachBatch(store_and_tidy).option("checkpointLocation", f"{self.folder}/progress")
+        with unless_chosen(self.spark, self.settings):
+            query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+            write_json(self.spark, f"{self.folder}/input_files.json", self._input_files() | before)
 
-    def append(self, rows: DataFrame, name: str) -> DataFrame:
-        """Append a stream to a Parquet table exactly once, and return that table."""
-        path = f"{self.folder}/{name}"
-        self._run(rows.writeStream.format("parquet").option("path", path), name)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def append(self, rows: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]]) -> dict[str, DataFrame]:
+        """Append what each function makes of a stream to the table of its name, exactly once, and return the tables.
 
-    def keep_report(self, aggregate: DataFrame, name: str) -> DataFrame:
-        """Store the whole of a small streaming aggregate after every batch, and return it."""
-        path = f"{self.folder}/{name}"
+        One query feeds all of them, so they always cover the same files.
+        """
+        tables = {name: BatchedTable(f"{self.folder}/{name}") for name in outputs}
 
-        def store(report: DataFrame, batch: int) -> None:
-            write_table(report, path)
+        def store(batch_rows: DataFrame, batch: int) -> None:
+            for name, derive_rows in outputs.items():
+                tables[name].write(batch, derive_rows(batch_rows))
 
-        self._run(aggregate.writeStream.outputMode("complete").foreachBatch(store), name)
-        return self.spark.read.schema(aggregate.schema).parquet(path)
+        self._run(rows.writeStream, store)
+        return {name: table.read(self.spark, table.batches(self.spark)).drop(BATCH) for name, table in tables.items()}
+
+    def keep_report(self, aggregate: DataFrame, name: str) -> DataFrame:
+        """Store the whole of a small streaming aggregate after every batch, and return it.
+
+        Each version has a folder of its own, so the newest complete one can be read at any moment.
+        """
+        versions = BatchedTable(f"{self.folder}/{name}")
+        self._run(aggregate.writeStream.outputMode("complete"), lambda report, batch: versions.write(batch, report))
+        return versions.read(self.spark, versions.batches(self.spark)[-1:]).drop(BATCH)
 
     def upsert(
         self,
@@ -77,9 +126,8 @@ class StreamJob:
         table = UpsertTable(f"{self.folder}/{name}", keys)
 
         def store(batch_rows: DataFrame, batch: int) -> None:
-            with scratch_scope(self.spark):
-                table.write(batch, to_changes(batch_rows, batch))
+            table.write(batch, to_changes(batch_rows, batch))
+            table.compact(self.spark)
 
-        self._run(rows.writeStream.outputMode("update").foreachBatch(store), name)
-        table.compact(self.spark)
+        self._run(rows.writeStream.outputMode("update"), store)
         return table.current(self.spark)

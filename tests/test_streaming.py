@@ -2,17 +2,20 @@
 
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsift.errors import SchemaError
 from cardsift.plans import ingest_sql, training
 from cardsift.sources.incremental import UpsertTable
+from cardsift.sources.storage import default_output
 from cardsift.sources.tables import SCORES, TXNS
 from cardsift.streaming import history, history_sql, monitors, monitors_sql
 from cardsift.streaming.ingest import stream_ingest_payments
-from cardsift.streaming.runner import FILES_PER_BATCH_SETTING
+from cardsift.streaming.runner import FILES_PER_BATCH_SETTING, STATE_ON_DISK
 from tests import made_up
 from tests.comparison import assert_same_rows, run_sql
 from tests.conftest import session_settings
@@ -47,17 +50,35 @@ def with_dimensions(folder: Path, txns: list[dict]) -> str:
 @pytest.mark.parametrize("job", PAYMENT_STREAMS, ids=lambda job: job.__name__)
 def test_a_restarted_stream_takes_up_late_files(spark, as_if_huge, tmp_path, job):
     first, late = in_parts(made_up.awkward_payments(), 2)
-    folder, output = with_dimensions(tmp_path / "in", first), tmp_path / "out"
-    assert_same_rows(job(spark, folder, output), run_sql(PAYMENT_STREAMS[job], folder))
+    folder = with_dimensions(tmp_path / "in", first)
+    assert_same_rows(job(spark, folder), run_sql(PAYMENT_STREAMS[job], folder))
 
     add_file(folder, TXNS, late)
-    assert_same_rows(job(spark, folder, output), run_sql(PAYMENT_STREAMS[job], folder))
+    assert_same_rows(job(spark, folder), run_sql(PAYMENT_STREAMS[job], folder))
+    commits = Path(urlparse(default_output(spark, folder)).path).glob("*/*/progress/commits/[0-9]")
+    assert sorted(commit.name for commit in commits) == ["0", "1"]
+
+
+def test_a_stream_starts_afresh_once_a_file_it_has_read_is_rewritten(spark, tmp_path):
+    folder = write_tables(tmp_path, [payment(0)])
+    monitors.stream_daily_fraud_rate(spark, folder)
+    pq.write_table(made_up.as_arrow(TXNS, [payment(1), payment(2)]), f"{TXNS.path(folder)}/part-000.parquet")
+    assert monitors.stream_daily_fraud_rate(spark, folder).first().payments == 2
+
+
+@pytest.mark.parametrize("chosen", [None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"])
+def test_growing_state_goes_to_rocksdb_unless_a_store_was_chosen(spark, tmp_path, chosen):
+    (setting,) = STATE_ON_DISK
+    with session_settings(spark, {setting: chosen} if chosen else {}):
+        monitors.stream_holder_profiles(spark, write_tables(tmp_path / "in", [payment(0)]), tmp_path)
+        assert spark.conf.get(setting, None) == chosen
+    assert (chosen or STATE_ON_DISK[setting]) in (tmp_path / "holder_profiles/progress/offsets/0").read_text()
 
 
 def test_a_table_that_is_one_file_can_be_streamed_twice(spark, small_tables, tmp_path):
     for _ in range(2):
         wide = stream_ingest_payments(spark, small_tables, tmp_path)
-        quarantine = spark.read.parquet(f"{tmp_path}/ingest_payments/quarantine")
+        quarantine = spark.read.parquet(f"{tmp_path}/ingest_payments/quarantine").drop("batch")
         assert_same_rows(wide, run_sql(ingest_sql.WIDE_TABLE, small_tables))
         assert_same_rows(quarantine, run_sql(ingest_sql.REJECTED_TXNS, small_tables))
 
@@ -118,10 +139,10 @@ def test_model_quality_counts_repeats_once_across_batches(spark, tmp_path):
 
 def test_model_quality_keeps_its_threshold_after_a_restart(spark, tmp_path):
     folder = write_tables(tmp_path / "in", scores=[made_up.score(0, 0.9, 1), made_up.score(1, 0.5, 0)])
-    monitors.stream_model_quality(spark, folder, tmp_path)
+    monitors.stream_model_quality(spark, folder)
     add_file(folder, SCORES, [made_up.score(case_id, 0.1, 1) for case_id in range(2, 12)])
 
-    month = monitors.stream_model_quality(spark, folder, tmp_path).first()
+    month = monitors.stream_model_quality(spark, folder).first()
     assert (month.tp, month.fp, month.fn, month.tn) == (1, 0, 10, 1)
 
 
@@ -129,4 +150,9 @@ def test_streamed_scores_equal_those_of_the_batch_model(spark, tmp_path):
     first, late = in_parts(made_up.awkward_payments(), 2)
     folder = with_dimensions(tmp_path / "in", first)
     add_file(folder, TXNS, late)
-    assert_same_rows(history.stream_model_scores(spark, folder, tmp_path), training.train_discriminant(spark, folder))
+    expected = training.train_discriminant(spark, folder).toArrow()
+    assert_same_rows(history.stream_model_scores(spark, folder), expected)
+
+    # More training data would give another model, but the stream keeps the one that it has.
+    add_file(folder, TXNS, [payment(10**6 + row, user_id=777, txn_year=2001, is_fraud="Yes") for row in range(5)])
+    assert_same_rows(history.stream_model_scores(spark, folder), expected)
