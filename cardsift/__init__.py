@@ -1,3 +1,10 @@
 """Card-fraud analytics on Apache Spark: from raw payments to features, signal reports and compared models."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.2.0"
+
+# Functions travel with the tasks that use them, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
