@@ -3,7 +3,3 @@
 Operators take DataFrames with ``doc_id`` and ``text``; ``jobs`` applies them to the tables of an input folder.
 Nothing else in the library depends on this package.
 """
-
-from cardsift.operators.blocks import ship_with_tasks
-
-ship_with_tasks(__name__)
