@@ -1,11 +1,12 @@
 """Summaries that show whether features look the way they should."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.scalars import array_of, derive, named
+from cardsift.operators.features import FLAGS
 from cardsift.operators.running import Tally, with_prior_totals
 from cardsift.operators.slicing import Slicing
 from cardsift.sources.storage import materialize
@@ -15,8 +16,10 @@ QUANTILE_SKETCH_SIZE = 8192
 SKETCH_MERGERS = 256
 SKETCH_BITS = 14
 
+_BIT = "double(getbit(bigint(value), bit))"
 
-def _with_feature_name(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+
+def with_feature_name(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Turn the position in column ``feature`` into that feature's name."""
     return rows.withColumn("feature", F.split(F.lit(",".join(features)), ",")[F.col("feature")])
 
@@ -28,27 +31,45 @@ def _quantile(share: float) -> str:
     return f"{low} + ({position} % 1) * ({high} - {low})"
 
 
+def ranked_values(counts: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+    """Add to stored counts ``n`` per feature and value how many values lie ``below``, and the feature's totals."""
+    slicing = Slicing.measure(counts, ["feature"], ["value"])
+    ranked = with_prior_totals(counts, slicing, Tally(sums={"below": "n"}))
+    return slicing.lookup(ranked, counts.groupBy("feature").agg(*named(totals)))
+
+
+def _value_counts(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Counts per feature and value, in one pass.
+
+    All flags travel as the bits of one number, so a flag's value has a row for each combination that it occurs in.
+    """
+    flags = [place for place, name in enumerate(features) if name in FLAGS]
+    columns = {place: name for place, name in enumerate(features) if place not in flags}
+    columns[-1] = " + ".join(f"{1 << bit}L * {features[place]}" for bit, place in enumerate(flags)) or "0"
+    pairs = ", ".join(f"{place}, double({sql})" for place, sql in columns.items())
+    counts = table.selectExpr(f"stack({len(columns)}, {pairs}) AS (feature, value)").groupBy("feature", "value")
+    bits = f"transform({array_of(map(str, flags), 'INT')}, (place, bit) -> (place AS feature, {_BIT} AS value))"
+    unpacked = f"inline(if(feature = -1, {bits}, array(struct(feature, value))))"
+    observed = counts.agg(F.count("value").alias("n")).selectExpr(unpacked, "n")
+    every_feature = table.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id)", "double(NULL)", "0L")
+    return observed.union(every_feature)
+
+
 def describe_exactly(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of each feature.
 
     Spark's ``percentile`` gathers all distinct values of a column in one task. Here they are counted, ranked by a
     sliced running total and picked by rank, so the result is exact for any number of distinct values.
     """
-    observed = table.selectExpr(f"posexplode({array_of(features, 'DOUBLE')}) AS (feature, value)")
-    every_feature = table.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id)", "double(NULL)")
-    counts = materialize(observed.union(every_feature).groupBy("feature", "value").agg(F.count("value").alias("n")))
-
     totals = {"n_values": "sum(n)", "mean_value": "if(min(value) = max(value), min(value), sum(value * n) / sum(n))"}
-    slicing = Slicing.measure(counts, ["feature"], ["value"])
-    ranked = with_prior_totals(counts, slicing, Tally(sums={"below": "n"}))
-    ranked = slicing.lookup(ranked, counts.groupBy("feature").agg(*named(totals)))
+    ranked = ranked_values(materialize(_value_counts(table, features)), totals)
     statistics = {
         "std_value": "sqrt(try_divide(sum(n * pow(value - mean_value, 2)), n_values - 1))",
         "min_value": "min(value)",
         **{name: _quantile(share) for name, share in QUARTILES.items()},
         "max_value": "max(value)",
     }
-    return _with_feature_name(ranked.groupBy("feature", *totals).agg(*named(statistics)), features)
+    return with_feature_name(ranked.groupBy("feature", *totals).agg(*named(statistics)), features)
 
 
 def describe_approximately(
@@ -85,7 +106,7 @@ def describe_approximately(
         f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {share}D), NULL) AS {name}"
         for name, share in QUARTILES.items()
     )
-    profile = _with_feature_name(partials.groupBy(*by, "feature").agg(*named(merged)), features)
+    profile = with_feature_name(partials.groupBy(*by, "feature").agg(*named(merged)), features)
     return profile.selectExpr("* EXCEPT (max_value, sketch)", *quartiles, "max_value")
 
 

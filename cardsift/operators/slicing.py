@@ -6,12 +6,15 @@ that is run again puts every row in the same slice. They only balance the load:
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.sources.storage import scratch_table
+
 SLICE = "_slice"
 
 # A group is hot from this many rows on, provided that it also fills a quarter of an average shuffle partition.
@@ -25,17 +28,26 @@ SAMPLES_PER_SLICE = 8
 MAX_SLICES = 32_768
 SAMPLE_REDUCERS = 8
 
+# A session with more shuffle partitions than this is sized for data whose first draw is too much for those reducers.
+MANY_PARTITIONS = 256
+
 
-def _bounded_sample(rows: DataFrame) -> DataFrame:
+@contextmanager
+def _bounded_sample(rows: DataFrame) -> Iterator[DataFrame]:
     """A uniform sample in which the smallest hot group has about ``SAMPLES_PER_HOT_GROUP`` rows."""
     conf = rows.sparkSession.conf
     hot_group_rows = int(conf.get(HOT_GROUP_ROWS_SETTING, str(HOT_GROUP_ROWS)))
-    most_hot_groups = HOT_GROUPS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    size = min(most_hot_groups * SAMPLES_PER_HOT_GROUP, MAX_SLICES * SAMPLES_PER_SLICE)
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    size = min(HOT_GROUPS_PER_PARTITION * partitions * SAMPLES_PER_HOT_GROUP, MAX_SLICES * SAMPLES_PER_SLICE)
     drawn = rows.sample(fraction=min(1.0, SAMPLES_PER_HOT_GROUP / hot_group_rows), seed=0)
-    # Thinning on a few reducers first bounds what the last task receives, however many input splits there are.
-    spread_out = drawn.selectExpr("*", "xxhash64(*) AS _draw").repartition(SAMPLE_REDUCERS, "_draw")
-    return spread_out.orderBy("_draw").limit(size).drop("_draw")
+    with ExitStack() as scratch:
+        if partitions > MANY_PARTITIONS:
+            # Stored and counted, the draw can be cut to about twice the sample before any of it is shuffled.
+            drawn = scratch.enter_context(scratch_table(drawn))
+            drawn = drawn.sample(fraction=2 * size / max(drawn.count(), 2 * size), seed=1)
+        # Thinning on a few reducers bounds what the last task receives, however many input splits there are.
+        spread_out = drawn.selectExpr("*", "xxhash64(*) AS _draw").repartition(SAMPLE_REDUCERS, "_draw")
+        yield spread_out.orderBy("_draw").limit(size).drop("_draw")
 
 
 @dataclass(frozen=True)
@@ -62,19 +74,15 @@ class Slicing:
         types = dict(rows.dtypes)
         key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys) or 0})"
         points = rows.selectExpr(f"{key_hash} AS _hash", *order)
-        cuts = (
-            _bounded_sample(points)
-            .selectExpr(
+        with _bounded_sample(points) as sample:
+            ranked = sample.selectExpr(
                 "_hash",
                 "to_json(struct(*)) AS point",
                 "count(*) OVER (PARTITION BY _hash) AS group_size",
                 f"row_number() OVER (PARTITION BY _hash ORDER BY {', '.join(order)}) AS rank",
             )
-            .where(f"group_size >= {SAMPLES_PER_HOT_GROUP} AND rank % {SAMPLES_PER_SLICE} = 0")
-            .orderBy("_hash", "rank")
-            .select("_hash", "point")
-            .collect()
-        )
+            chosen = ranked.where(f"group_size >= {SAMPLES_PER_HOT_GROUP} AND rank % {SAMPLES_PER_SLICE} = 0")
+            cuts = chosen.orderBy("_hash", "rank").select("_hash", "point").collect()
         slices_by_hash = {}
         for index, (hot_hash, _) in enumerate(cuts):
             first_slice, _ = slices_by_hash.get(hot_hash, (index, None))

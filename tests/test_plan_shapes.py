@@ -6,6 +6,7 @@ import pytest
 
 from cardsift.operators.features import packed
 from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.slicing import Slicing
 from cardsift.plans import evaluation, features, features_sql, ingest, reports
 from cardsift.plans.inputs import Inputs
 from tests.comparison import assert_same_rows, run_sql
@@ -76,6 +77,13 @@ def test_the_row_cap_reaches_the_scan(spark, small_tables, plan):
     assert re.search(r"PushedFilters: .*LessThan\(txn_id", text)
 
 
+def test_a_session_for_large_data_thins_the_sample_and_still_finds_hot_groups(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr("cardsift.operators.slicing.MANY_PARTITIONS", 1)
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    slicing = Slicing.measure(rows, ["key"], ["id"])
+    assert rows.where(slicing.is_hot).count() == 30_000 and len(slicing.cuts) > 30
+
+
 def test_only_a_measured_small_table_is_broadcast(spark, plan):
     rows, summary = spark.range(10**9), spark.range(100).selectExpr("id", "repeat('x', 1000) AS note")
     assert "BroadcastHashJoin" in plan(rows.join(broadcast_if_small(summary), "id"))
