@@ -14,6 +14,7 @@ from cardsift.errors import ConfigurationError, SchemaError, UnusableSplitError
 from cardsift.plans import (
     checkpoint,
     deliveries,
+    diagnostics,
     evaluation,
     features,
     ingest,
@@ -28,7 +29,8 @@ from cardsift.settings import Settings
 from cardsift.streaming import history, monitors
 from cardsift.streaming import ingest as stream_ingest
 
-BATCH_MODULES = (study, deliveries, ingest, features, reports, checkpoint, loads, preparation, training, evaluation)
+TABLE_MODULES = (deliveries, ingest, features, reports, checkpoint, loads)
+MODEL_MODULES = (study, preparation, training, diagnostics, evaluation)
 STREAMING_MODULES = (stream_ingest, monitors, history)
 
 
@@ -39,8 +41,8 @@ def _is_job(function: Callable) -> bool:
 
 def jobs() -> dict[str, Callable]:
     """The public functions of the job modules that turn an input folder into a DataFrame, and the CSV import."""
-    found = {"import_csv": deliveries.import_csv}
-    for module in (*BATCH_MODULES, *STREAMING_MODULES):
+    found = {"import_csv_files": deliveries.import_csv_files}
+    for module in (*TABLE_MODULES, *MODEL_MODULES, *STREAMING_MODULES):
         for name, function in vars(module).items():
             if inspect.isfunction(function) and not name.startswith("_") and _is_job(function):
                 found[name] = function

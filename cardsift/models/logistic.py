@@ -31,7 +31,8 @@ def _pipeline(regression: LogisticRegressionModel, train: TrainingSet) -> Pipeli
 
 def fit_logistic(train: TrainingSet, loss_weight: float = LOSS_WEIGHT, max_iterations: int = MAX_ITERATIONS) -> Fitted:
     """Minimise ``loss_weight`` times the weighted log-loss sum, plus half the squared coefficients."""
-    return Fitted(_pipeline(_solve(train, loss_weight, max_iterations), train))
+    regression = _solve(train, loss_weight, max_iterations)
+    return Fitted(_pipeline(regression, train), weights=regression.coefficients.toArray())
 
 
 def coefficient_table(

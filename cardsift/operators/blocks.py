@@ -1,22 +1,12 @@
 """Work on each partition's Arrow batches, for the few steps that Spark's own operators cannot express."""
 
-import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that use them, so executors need not install this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-ship_with_tasks(__name__)
-
-
 def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     """A column of equally long arrays without nulls as a two-dimensional view."""
     return arrays.flatten().to_numpy().reshape(len(arrays), width)

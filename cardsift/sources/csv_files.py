@@ -16,7 +16,7 @@ from cardsift.functions.scalars import derive, named
 from cardsift.operators.joins import broadcast_if_small
 from cardsift.operators.running import Tally, with_prior_sums, with_prior_totals
 from cardsift.operators.slicing import Slicing
-from cardsift.sources.storage import exists, materialize
+from cardsift.sources.storage import child_names, exists, fingerprint, materialize
 from cardsift.sources.tables import CARDS, CSV_LINES, HOLDERS, TXNS, Table
 
 FILE = ("delivery_id", "file_kind")
@@ -141,6 +141,16 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deliveries_fingerprint(spark: SparkSession, folder: str) -> dict[str, str | None]:
+    """A description of what ``read_deliveries`` reads that changes when its files do."""
+    names = (name for name in child_names(spark, folder) if name.isdigit() or name == f"{CSV_LINES.name}.parquet")
+    return {name: fingerprint(spark, f"{folder}/{name}") for name in names}
+
+
+def delivery_ids(lines: DataFrame) -> DataFrame:
+    return lines.select("delivery_id").distinct()
+
+
 def _filled_lines(lines: DataFrame, *layouts: Layout) -> DataFrame:
     return lines.where(lines.file_kind.isin(*(layout.kind for layout in layouts))).where("line_text <> ''")
 
@@ -162,10 +172,11 @@ def _rejection_reason(layout: Layout) -> str:
     return f"""CASE {" ".join(f"WHEN {condition} THEN '{reason}'" for condition, reason in reasons.items())} END"""
 
 
-def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
+def parse_records(lines: DataFrame, layout: Layout, keep_fields: bool = False) -> DataFrame:
     """Every record of the layout's files with its ``position``, its columns, and a ``reason`` if it is rejected.
 
-    A rejected record uses up its position, so the records after it keep their keys.
+    A rejected record uses up its position, so the records after it keep their keys. ``keep_fields`` adds all
+    ``fields`` as they were written.
     """
     filled = _filled_lines(lines, layout)
     slicing = Slicing.measure(filled, FILE, ["line_id"])
@@ -183,7 +194,8 @@ def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
         if data_type != "string"
     }
     reason = f"{_rejection_reason(layout)} AS reason"
-    return derive(texts, numbers).selectExpr("line_id", *FILE, "position", reason, *layout.table.columns)
+    columns = [*layout.table.columns, "fields"] if keep_fields else layout.table.columns
+    return derive(texts, numbers).selectExpr("line_id", *FILE, "position", reason, *columns)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The input tables: their declared columns, and readers that check them."""
 
+import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -32,7 +33,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet file or folder named ``<name>.parquet`` in an input folder."""
+    """A Parquet file or folder named ``<name>.parquet`` in an input folder.
+
+    Tables that are partitioned by delivery make an input folder of each: ``<folder>/delivery_id=<id>``.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -42,7 +46,9 @@ class Table:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
     def path(self, folder: str) -> str:
-        return f"{folder}/{self.name}.parquet"
+        parent, name = posixpath.split(folder)
+        is_delivery = name.startswith("delivery_id=")
+        return f"{parent}/{self.name}.parquet/{name}" if is_delivery else f"{folder}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The declared columns of the stored table; further columns are ignored."""

@@ -84,7 +84,7 @@ def test_three_csv_files_become_an_input_folder(spark, tmp_path):
         header, *records = csv_text(layout, rows)
         paths.append(write_file(tmp_path / f"my {layout.kind}.csv", ["\ufeff" + header, *records]))
 
-    main(["import_csv", *paths, str(tmp_path / "tables")])
+    main(["import_csv_files", *paths, str(tmp_path / "tables")])
 
     for layout, rows in contents:
         assert_same_rows(layout.table.read(spark, tmp_path / "tables"), as_arrow(layout.table, rows))
