@@ -3,9 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -39,14 +39,16 @@ def _is_job(function: Callable) -> bool:
     return list(signature.parameters)[:2] == ["spark", "input_dir"] and signature.return_annotation is DataFrame
 
 
+def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions of these modules that turn an input folder into a DataFrame."""
+    members = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
+    return {name: function for name, function in members if not name.startswith("_") and _is_job(function)}
+
+
 def jobs() -> dict[str, Callable]:
-    """The public functions of the job modules that turn an input folder into a DataFrame, and the CSV import."""
-    found = {"import_csv_files": deliveries.import_csv_files}
-    for module in (*TABLE_MODULES, *MODEL_MODULES, *STREAMING_MODULES):
-        for name, function in vars(module).items():
-            if inspect.isfunction(function) and not name.startswith("_") and _is_job(function):
-                found[name] = function
-    return found
+    """All jobs on payments, and the import of loose CSV files."""
+    on_folders = jobs_of(*TABLE_MODULES, *MODEL_MODULES, *STREAMING_MODULES)
+    return {"import_csv_files": deliveries.import_csv_files} | on_folders
 
 
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
@@ -66,10 +68,10 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cardsift", description="Card-fraud analytics on Apache Spark.")
+def build_parser(available: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cardsift", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in available.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_job_arguments(command, job)
@@ -80,8 +82,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None) -> None:
+    arguments = vars(build_parser(available or jobs()).parse_args(argv))
     job, master, save, show = (arguments.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardsift").setLevel(logging.INFO)
