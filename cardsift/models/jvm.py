@@ -21,7 +21,8 @@ def _ensemble(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel],
 
 def tree_sum(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
     """One model whose prediction is ``weight`` times the sum of fitted trees."""
-    return GBTRegressionModel(spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(*_ensemble(spark, trees, weight)))
+    parts = _ensemble(spark, trees, weight)
+    return GBTRegressionModel(spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(*parts))
 
 
 def boosted_classifier(

@@ -51,7 +51,8 @@ def _class_moments(train: DataFrame) -> DataFrame:
         "mean": "transform(mean, (value, i) -> if(min[i] = max[i], min[i], value))",
         "variance": "transform(variance, (value, i) -> if(min[i] = max[i], 0, value * (count - 1) / count))",
     }
-    return derive(train.groupBy(_CLASS).agg(summary).select(*_CLASS, "summary.count", *arrays), exact).drop("min", "max")
+    summaries = train.groupBy(_CLASS).agg(summary).select(*_CLASS, "summary.count", *arrays)
+    return derive(summaries, exact).drop("min", "max")
 
 
 def _partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +69,8 @@ def _partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _solve(classes: list[dict]) -> dict:
     """The weights and the midpoint between the class means, both in terms of the unscaled features."""
-    rows, mean, variance, sums = (np.array([one[name] for one in classes]) for name in ("count", "mean", "variance", "sums"))
+    names = ("count", "mean", "variance", "sums")
+    rows, mean, variance, sums = (np.array([one[name] for one in classes]) for name in names)
     moments, means = ClassMoments(rows, mean, variance), sums / rows[:, None]
     weights = discriminant_weights(moments.scaled(), means[:, 1:].reshape(*mean.shape, -1), means[:, 0])
     return {"weights": weights / moments.scaler().scale, "midpoint": mean.mean(axis=0)}

@@ -21,7 +21,8 @@ def _bin_edges(train_counts: DataFrame) -> DataFrame:
     """Per feature, its exact values at each tenth of the sorted training values."""
     ranked = ranked_values(materialize(train_counts), {"n_values": "sum(n)"})
     position = f"(tenth * n_values + {BINS - 1}) DIV {BINS}"
-    edges = ranked.selectExpr("*", f"explode(sequence(1, {BINS - 1})) AS tenth").where(f"{position} - below BETWEEN 1 AND n")
+    tenths = ranked.selectExpr("*", f"explode(sequence(1, {BINS - 1})) AS tenth")
+    edges = tenths.where(f"{position} - below BETWEEN 1 AND n")
     return edges.groupBy("feature").agg(F.collect_list("value").alias("edges"))
 
 
@@ -47,7 +48,6 @@ def stability_by_year(matrix: DataFrame, features: Sequence[str], split: YearSpl
         own, usual = (f"greatest({share}, {SMALLEST_SHARE}D)" for share in (f"{size} / n_rows", in_train))
         return f"({own} - {usual}) * ln({own} / {usual})"
 
-    report = years.selectExpr(
-        "txn_year", "feature", f"{split.side} AS split", "n_rows", "bin_0 AS n_missing", f"{' + '.join(map(term, sizes))} AS psi"
-    )
+    columns = {"split": split.side, "n_rows": "n_rows", "n_missing": "bin_0", "psi": " + ".join(map(term, sizes))}
+    report = years.select("txn_year", "feature", *named(columns))
     return with_feature_name(report, features)

@@ -50,7 +50,8 @@ def _balances(payments: DataFrame, before: DataFrame | None = None) -> DataFrame
     rows = _union(holder_totals(payments).drop("_largest"), days, *([] if before is None else [before]))
     types = dict(rows.dtypes)
     totals = {name: f"CAST(sum({name}) AS {types[name]})" for name in _SUMS} | {"_largest": "max(_largest)"}
-    so_far = "max(_largest) OVER (PARTITION BY user_id ORDER BY txn_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = "PARTITION BY user_id ORDER BY txn_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    so_far = f"max(_largest) OVER ({earlier})"
     merged = derive(rows.groupBy("user_id", "mcc", "txn_date").agg(*named(totals)), {"so_far": so_far})
     return merged.where("(_largest <= so_far) IS NOT TRUE").drop("so_far")
 
@@ -102,9 +103,12 @@ class PaymentLog:
         """Payments with a new id. Ids rise with arrival, so usually no part has to be read."""
         lowest = payments.selectExpr(f"coalesce(min(txn_id), {2**63 - 1})").first()[0]
         reaching = [(batch, bucket) for bucket in parts for batch, _, last_id in parts[bucket] if last_id >= lowest]
-        return payments.join(_read(payments, self._payments, reaching).where(f"txn_id >= {lowest}"), "txn_id", "left_anti")
+        known = _read(payments, self._payments, reaching).where(f"txn_id >= {lowest}")
+        return payments.join(known, "txn_id", "left_anti")
 
-    def _reopened(self, new: DataFrame, first_new: DataFrame, first_days: Mapping[str, str], parts: Mapping) -> DataFrame:
+    def _reopened(
+        self, new: DataFrame, first_new: DataFrame, first_days: Mapping[str, str], parts: Mapping
+    ) -> DataFrame:
         """The known payments from their group's first new day on."""
         reaching = [
             (batch, bucket)
@@ -126,19 +130,21 @@ class PaymentLog:
         index = self._index_before(spark, batch)
         parts = index["parts"]
         new = self._unknown(new, parts) if skip_known and parts else new
-        new = derive(new, {"bucket": f"pmod(xxhash64(user_id), {index['buckets']})"})
+        bucketing = {"bucket": f"pmod(xxhash64(user_id), {index['buckets']})"}
+        new = derive(new, bucketing)
         new = self._payments.write(batch, new.sortWithinPartitions("bucket", "txn_date"), ["bucket"])
         ends = {"first_day": "string(min(txn_date))", "last_day": "string(max(txn_date))", "last_id": "max(txn_id)"}
         spans = {str(span.bucket): span for span in new.groupBy("bucket").agg(*named(ends)).collect()}
-        added = {bucket: [*parts.get(bucket, ()), (batch, span.last_day, span.last_id)] for bucket, span in spans.items()}
+        added = {
+            bucket: [*parts.get(bucket, ()), (batch, span.last_day, span.last_id)] for bucket, span in spans.items()
+        }
         write_json(spark, self._index_path(batch), index | {"parts": parts | added})
 
         new, balances = new.drop("bucket"), None
         if self.group == HOLDER:
             latest = [(parts[bucket][-1][0], bucket) for bucket in spans if bucket in parts]
             balances = _read(_balances(new), self._balances, latest)
-            updated = derive(_balances(new, balances), {"bucket": f"pmod(xxhash64(user_id), {index['buckets']})"})
-            self._balances.write(batch, updated, ["bucket"])
+            self._balances.write(batch, derive(_balances(new, balances), bucketing), ["bucket"])
         if not parts:
             return Affected(derive(new, _INSERTED))
 

@@ -35,7 +35,8 @@ def stored_experiment(store: ModelTableStore, quantile: float = TRAIN_QUANTILE)
         with scratch_scope(spark):
             write_table(learn_category_codes(table), path)
         store.annotate(codes=extent(spark, path))
-    return Experiment.on(table, split=stored_split(store, quantile), codes=spark.read.schema(CODES_SCHEMA).parquet(path))
+    codes = spark.read.schema(CODES_SCHEMA).parquet(path)
+    return Experiment.on(table, split=stored_split(store, quantile), codes=codes)
 
 
 def store_model_table(store: ModelTableStore, features: DataFrame, source: dict, screening: Screening) -> None:

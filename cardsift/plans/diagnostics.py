@@ -88,4 +88,5 @@ def settings_sensitivity(
         def measure(name: str) -> tuple:
             return name, *_outcome(standard, codes, years, scenarios[name])
 
-        return small_table(spark, side_by_side(spark, measure, scenarios if years else (), CONCURRENT_FITS), _SENSITIVITY)
+        outcomes = side_by_side(spark, measure, scenarios if years else (), CONCURRENT_FITS)
+        return small_table(spark, outcomes, _SENSITIVITY)

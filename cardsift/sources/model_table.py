@@ -139,7 +139,8 @@ class ModelTableStore:
     def replace_year(self, year: int, rows: DataFrame, source: dict, digests: Mapping[str, str]) -> None:
         """Replace one year by its rows in ``rows``, even if there are none. Other years' files are not touched."""
         of_year, before = self._checked(rows).where(f"txn_year = {year}").drop("txn_year"), self.manifest()
-        opened = {"source": before["source"], "digests": before["digests"], "extents": before["extents"] | {str(year): None}}
+        extents = before["extents"] | {str(year): None}
+        opened = {"source": before["source"], "digests": before["digests"], "extents": extents}
         claim(self.spark, self.path)
         write_json(self.spark, self._manifest_path, opened)
         of_year.write.parquet(self._year_path(year), mode="overwrite")

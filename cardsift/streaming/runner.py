@@ -57,7 +57,7 @@ class StreamJob:
         taken = read_json(spark, f"{self.folder}/input_files.json") or {}
         present = self._input_files() if taken else {}
         if changed := [file for file, state in taken.items() if present.get(file) != state]:
-            log.warning("%d files that %s has read were changed or removed, such as %s.", len(changed), name, changed[0])
+            log.warning("%d files read by %s have changed or gone, such as %s.", len(changed), name, changed[0])
             self.folder = home if output_dir else f"{home}/{starts + 1}"
 
     def _input_files(self) -> dict[str, list[int]]:

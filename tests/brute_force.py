@@ -60,7 +60,9 @@ def discriminant_scores(train: np.ndarray, labels: np.ndarray, test: np.ndarray)
     return sigmoid((test - (fraud.mean(axis=0) + legit.mean(axis=0)) / 2) @ direction)
 
 
-def boosted_scores(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, rounds: int, depth: int) -> np.ndarray:
+def boosted_scores(
+    features: np.ndarray, labels: np.ndarray, weights: np.ndarray, rounds: int, depth: int
+) -> np.ndarray:
     """Newton boosting at rate 0.05 with an exhaustive split search. Rows of weight 0 are scored but not learnt from."""
     log_odds = np.zeros(len(labels))
     for _ in range(rounds):
@@ -71,7 +73,8 @@ def boosted_scores(features: np.ndarray, labels: np.ndarray, weights: np.ndarray
             parts = []
             for leaf in leaves:
                 cuts = [(leaf & (column <= cut), leaf & (column > cut)) for column in features.T for cut in set(column)]
-                allowed = [(leaf,), *(sides for sides in cuts if min(np.count_nonzero(weights[s]) for s in sides) >= 50)]
+                large_enough = (sides for sides in cuts if min(np.count_nonzero(weights[s]) for s in sides) >= 50)
+                allowed = [(leaf,), *large_enough]
                 parts += max(allowed, key=lambda sides: sum(slope[s].sum() ** 2 / curvature[s].sum() for s in sides))
             leaves = parts
         for leaf in leaves:

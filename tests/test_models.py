@@ -155,7 +155,8 @@ def test_boosting_takes_newton_steps_and_tells_null_from_minus_one(spark):
 
 
 def test_boosting_keeps_a_rare_null_apart_from_the_lowest_values(spark):
-    training_rows = [(2018, int(value > 10_001), [float(value)]) for value in range(1, 19_901)] + [(2018, 1, [None])] * 100
+    nulls = [(2018, 1, [None])] * 100
+    training_rows = [(2018, int(value > 10_001), [float(value)]) for value in range(1, 19_901)] + nulls
     experiment = tiny_experiment(spark, [*training_rows, *((2019, 0, [value]) for value in (None, 1.0, 50.0))])
     null, lowest, low = scores_of(experiment.fit(partial(fit_boosting, max_rounds=3)), experiment.test_rows)
     assert null > 0.55 > 0.45 > lowest == low

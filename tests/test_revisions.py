@@ -32,9 +32,11 @@ def test_rows_read_do_not_grow_over_twenty_batches_with_late_payments(spark, tmp
         revised = revised.select("txn_id", *HISTORY_COLUMNS).toArrow()
 
     assert len(set(rows_read[5:])) == 1 and 0 < rows_read[-1] < 100
-    everything = with_history(valid_payments(as_frame(spark, TXNS, [row for number in range(20) for row in load(number)])))
+    rows = [row for number in range(20) for row in load(number)]
+    everything = with_history(valid_payments(as_frame(spark, TXNS, rows)))
     assert revised.num_rows == 31 + 3
-    assert_same_rows(revised, everything.select(*revised.column_names).where(everything.txn_id.isin(revised[0].to_pylist())))
+    is_revised = everything.txn_id.isin(revised[0].to_pylist())
+    assert_same_rows(revised, everything.select(*revised.column_names).where(is_revised))
 
 
 def test_the_log_is_joined_with_a_salt_when_nothing_is_broadcast(spark, as_if_huge, tmp_path, monkeypatch, capsys):

@@ -66,7 +66,9 @@ def test_a_stream_starts_afresh_once_a_file_it_has_read_is_rewritten(spark, tmp_
     assert monitors.stream_daily_fraud_rate(spark, folder).first().payments == 2
 
 
-@pytest.mark.parametrize("chosen", [None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"])
+@pytest.mark.parametrize(
+    "chosen", [None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"]
+)
 def test_growing_state_goes_to_rocksdb_unless_a_store_was_chosen(spark, tmp_path, chosen):
     (setting,) = STATE_ON_DISK
     with session_settings(spark, {setting: chosen} if chosen else {}):
