@@ -2,7 +2,8 @@
 
 The detectors run on the text as written, and again after a cascade of transducers has undone look-alike characters,
 spelled digits and "at" and "dot". Every character of the rewritten text remembers the source characters it stands for,
-so what is found there is reported, and masked, where it was written.
+so what is found there is reported, and masked, where it was written. The second run also separates card and phone
+numbers from digits next to them.
 """
 
 import re
@@ -49,17 +50,18 @@ def _is_phone(text: str) -> bool:
 
 @dataclass(frozen=True)
 class Detector:
-    """The leftmost, non-overlapping matches of a pattern that pass a check. A match that fails is not retried.
+    """The leftmost, non-overlapping matches of a pattern that pass a check.
 
     If the pattern begins with a run of ``leading`` characters, it is tried only once per run, which finds the same
-    matches in linear time.
+    matches in linear time. ``part`` is the shape of an identifier that has run together with a number next to it.
     """
 
     pattern: str
     accepts: Callable[[str], bool] = bool
     leading: str = ""
+    part: str = ""
 
-    def find(self, text: str) -> Iterator[tuple[int, int]]:
+    def find(self, text: str, with_parts: bool = False) -> Iterator[tuple[int, int]]:
         here = re.compile(self.pattern).match
         further_on = re.compile(f"(?<!{self.leading}){self.pattern}" if self.leading else self.pattern).search
         position = 0
@@ -67,13 +69,22 @@ class Detector:
             position = match.end()
             if self.accepts(match[0]):
                 yield match.span()
+            elif with_parts and self.part:
+                parts = re.compile(self.part).finditer(text, *match.span())
+                yield from (part.span() for part in parts if self.accepts(part[0]))
 
 
 DETECTORS = {
     "email": Detector(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", leading="[A-Za-z0-9._%+-]"),
     "ip": Detector(r"[0-9]++(?:\.[0-9]++){3}", _is_ip, leading="[0-9]"),
-    "card": Detector(r"[0-9](?:[\x20-]?[0-9])++", _is_card),
-    "phone": Detector(r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
+    "card": Detector(
+        r"[0-9](?:[\x20-]?[0-9])++",
+        _is_card,
+        part=r"(?a)(?<![\d-])(?:\d{16}|\d{4}(?:-\d{4}){3}|(?<!\d{4} )\d{4}(?: \d{4}){3}(?! \d{4}))(?![\d-])",
+    ),
+    "phone": Detector(
+        r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, part=r"(?a)\+(?:[ ().-]{0,2}\d){8,15}(?= )"
+    ),
 }
 
 # Cyrillic and Greek letters, dashes and stops that pass for ASCII but that Unicode normalization leaves alone.
@@ -165,11 +176,11 @@ def undisguise(text: str) -> Rewritten:
 
 
 def find_spans(text: str) -> list[Span]:
-    """All identifiers of a text, by kind and then position. Those that only show once undisguised are marked."""
+    """All identifiers of a text, by kind and then position. Those that the plain patterns miss are marked."""
     plain, spans = undisguise(text), []
     for kind, detector in DETECTORS.items():
         as_written = set(detector.find(text))
-        revealed = detector.find(plain.text) if plain.text != text else ()
+        revealed = detector.find(plain.text, with_parts=True)
         found = as_written | {(int(plain.starts[start]), int(plain.ends[end - 1])) for start, end in revealed}
         spans += (Span(kind, *place, place not in as_written) for place in sorted(found))
     return spans

@@ -8,7 +8,7 @@ import time
 import pytest
 
 from cardsift.llm.jobs import report_personal_data
-from cardsift.llm.personal_data import find_spans, mask_personal_data
+from cardsift.llm.personal_data import find_spans, mask, mask_personal_data
 from tests.llm.corpora import ODD_TEXTS, as_folder, by_id, documents, with_clashing_columns
 
 DISGUISES = [
@@ -75,6 +75,19 @@ def test_ordinary_sentences_hold_nothing(text):
     assert find_spans(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "masked"),
+    [
+        ("4111111111111111 4111-1111-1111-1111", "[CARD] [CARD]"),
+        ("4111 1111 1111 1111 12/26", "[CARD] 12/26"),
+        ("+1 (555) 010-0123 192.0.2.170", "[PHONE] [IP]"),
+        ("4111 1111 1111 1111 2001 2002", "4111 1111 1111 1111 2001 2002"),
+    ],
+)
+def test_numbers_that_run_together_are_told_apart(text, masked):
+    assert mask(text, find_spans(text)) == masked
+
+
 def test_hostile_runs_take_linear_time():
     start = time.process_time()
     for run in ("a", "1", "1.", "a.", "l", "a at ", "+1(", "0"):
