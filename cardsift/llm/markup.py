@@ -29,11 +29,12 @@ FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar
     header masthead banner footer contentinfo copyright sidebar aside complementary widget related recommended
     cookie cookies consent gdpr notice alert popup modal dialog
-    ad ads advert adverts advertisement advertising sponsor sponsored promo
+    ad ads advert adverts advertisement advertising sponsor sponsored promo werbung anzeige publicite publicidad
     newsletter subscribe signup login search share sharing social
-    comment comments reply replies respond disqus""".split()
+    comment comments reply replies respond disqus kommentare commentaires comentarios""".split()
 )
 HEADER_WORDS = frozenset({"header"})
+ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 
 # What the markup declares an element to be.
 PLAIN, ARTICLE, MAIN, HEADER, FURNITURE, UNREAD = range(6)
@@ -57,7 +58,10 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     label = ".".join([tag, *re.sub("[0-9]{3,}", "", names).split()])
-    words = {word.lower() for word in _NAME_PART.findall(names)} & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
+    named = {word.lower() for word in _NAME_PART.findall(names)}
+    words = named & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
+    if named & ARTICLE_WORDS:
+        words -= HEADER_WORDS
     if tag in UNREAD_TAGS or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         return label, UNREAD
     if tag == "main" or values.get("role") == "main":

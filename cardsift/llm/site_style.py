@@ -157,8 +157,22 @@ class _Page:
                 return declared
             if declared and sum(usual[element] for element in declared) >= share * usual[0] > 0:
                 return declared
-        around = (element for element in reversed(self.elements) if headlines[element] > self.is_headline[element])
-        return [next((element for element in around if usual[element] > share * usual[0]), 0)]
+        return [self._around_headline(usual, share)]
+
+    def _around_headline(self, usual: list[float], share: float) -> int:
+        """The smallest branch with enough of the usual text and a top heading that changes from page to page."""
+        varies = [_entropy(facts["same_content"], facts["pages"]) > 0 for facts in self.facts]
+        tags = [label.partition(".")[0] for label in self.outline.labels]
+        for rank in ("h1", "h2"):
+            own = [tag == rank and changes and counts for tag, changes, counts in zip(tags, varies, self.counts)]
+            headlines = self._branch_totals(own)
+            for element in reversed(self.elements):
+                if headlines[element] > own[element] and usual[element] > share * usual[0]:
+                    # Second-level headings may also divide an article, whose sections are then equal siblings.
+                    parent, label = self.outline.parents[element], self.outline.labels[element]
+                    siblings = sum(place == (parent, label) for place in zip(self.outline.parents, self.outline.labels))
+                    return parent if rank == "h2" and siblings > 1 else element
+        return 0
 
     def _importance(self, pages: int, attenuation: float) -> list[float]:
         """The composite importance of each element, from the leaves up. Contents weigh by their length."""

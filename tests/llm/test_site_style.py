@@ -27,6 +27,8 @@ MARKUP_CASES = {
     "<main><h1>T</h1><p>Body</p><section id=comments><article>A long reply by a reader</article></section>": "T Body",
     "<form><div class='page has-sidebar'><h1>T</h1><p>Body</p><form>Name<button>Go</button></form></div>": "T Body",
     "<p hidden>a</p><p style='display: none'>b</p><p>c</p></div></span><svg><text>d</text></svg>": "c",
+    "<div class=entry-header><h1>T</h1></div><div class=entry-content>Body</div><div class=site-header>Logo": "T Body",
+    "<div><section><h2>A</h2>The longer part</section><section><h2>B</h2>End</section>": "A The longer part B End",
     "<nav>Menu</nav><article></article><footer>End</footer>": "",
     "<div>" * 3_000 + "deep": "deep",
     "<article>" + "<p>again</p>" * 20_000: " ".join(["again"] * 20_000),
@@ -58,6 +60,7 @@ def test_entropy_finds_a_template_that_the_markup_does_not_name(spark, as_if_hug
         "tables": "<table><tr><td>{0}<tr><td>{1}<td>{3}<br>{4}<tr><td>{2}</table>",
         "inside": "<article><h1>{3}</h1><div class=x1>{0}</div><p>{4}</p><p class=x2>{1}</p></article>",
         "bare": "<p>{0}</p><h2>{3}</h2><p>{4}</p><p>{1}</p>",
+        "logo": "<div><h1>Site</h1></div><div id=a><h2>{3}</h2><p>{4}</p></div><div id=b>{5}</div>",
         "varying": "<div><a href=/>{5}</a></div><div><h1>{3}</h1><p>{4}</p></div><div><div>{5}</div></div>",
     }
     rows, expected = [], {}
