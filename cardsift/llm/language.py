@@ -1,10 +1,12 @@
 """Language identification: averaged hashed subword embeddings under a linear softmax (Joulin and others, 2017).
 
 The model is fitted by stochastic gradient descent on a bounded sample, and then applied to every whole text by Spark.
-A part of the sample is kept back to calibrate the confidence, and to choose the confidence below which to reject.
+A part of the sample is kept back to calibrate the confidence, and an answer is rejected if its calibrated chance of
+being right is too low (Chow, 1970).
 """
 
 from dataclasses import dataclass, replace
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,8 @@ class Training:
     """How to fit. The sample holds at most ``max_rows`` rows, shared about equally among the languages.
 
     Each row gives ``passages`` passages from random places of its text, of 8 to ``passage_chars`` characters, so the
-    sample's size is bounded whatever the texts' lengths, and short inputs are well represented. The rejection threshold
-    is the lowest at which the accepted calibration passages are right in a share of ``precision``.
+    sample's size is bounded whatever the texts' lengths, and short inputs are well represented. An answer is accepted
+    if its calibrated probability is at least ``min_confidence``.
     """
 
     max_rows: int = 4_000
@@ -42,7 +44,7 @@ class Training:
     epochs: int = 3
     batch_size: int = 32
     learning_rate: float = 4.0
-    precision: float = 0.995
+    min_confidence: float = 0.8
     seed: int = 42
 
 
@@ -70,7 +72,8 @@ class LanguageModel:
     """``embeddings`` has a column per bucket, and ``weights`` a column per language.
 
     An average forgets how much text it was taken over, so calibration scales the logits by
-    ``sharpness * subwords ** growth``, counting no more subwords than the longest passage that it has seen.
+    ``sharpness * subwords ** growth``, counting no more subwords than the longest passage that it has seen. It also
+    spreads a share of ``doubt`` evenly, for texts that are mixed or mislabelled however clear they look.
     """
 
     languages: tuple[str, ...]
@@ -79,7 +82,8 @@ class LanguageModel:
     sharpness: float = 1.0
     growth: float = 0.0
     max_subwords: int = 1
-    threshold: float = 0.5
+    doubt: float = 0.0
+    threshold: float = Training.min_confidence
 
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The raw logits and the number of subwords of each text. A word is embedded once, however often it occurs."""
@@ -92,14 +96,15 @@ class LanguageModel:
         return totals / np.maximum(sizes, 1)[:, None] @ self.weights, sizes
 
     def probabilities(self, logits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return _softmax(logits * (self.sharpness * np.clip(sizes, 1, self.max_subwords) ** self.growth)[:, None])
+        scale = self.sharpness * np.clip(sizes, 1, self.max_subwords) ** self.growth
+        return (1 - self.doubt) * _softmax(logits * scale[:, None]) + self.doubt / len(self.languages)
 
     def predict(self, texts: pa.Array) -> dict:
         chances = self.probabilities(*self.logits(texts))
         has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         best = np.where(has_letter, np.array(self.languages, object)[chances.argmax(axis=1)], UNDETERMINED)
         score = np.where(best != UNDETERMINED, chances.max(axis=1), 0.0)
-        return {"lang_pred": best, "score": score, "accepted": score > self.threshold}
+        return {"lang_pred": best, "score": score, "accepted": score >= self.threshold}
 
 
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
@@ -139,7 +144,8 @@ def _descend(languages: tuple[str, ...], texts: pa.Array, labels: np.ndarray, tr
     turns = np.concatenate([random.permutation(len(batches)) for _ in range(training.epochs)])
     for step, turn in enumerate(turns):
         buckets, bounds, wanted = batches[turn]
-        buckets, sizes, rate = buckets.astype(np.intp), np.diff(bounds), training.learning_rate * (1 - step / len(turns))
+        buckets, sizes = buckets.astype(np.intp), np.diff(bounds)
+        rate = training.learning_rate * (1 - step / len(turns))
         share = 1 / np.maximum(sizes, 1)[:, None]
         hidden = np.column_stack([segment_sums(row[buckets], bounds) for row in embeddings]) * share
         errors = _softmax(hidden @ weights)
@@ -148,26 +154,22 @@ def _descend(languages: tuple[str, ...], texts: pa.Array, labels: np.ndarray, tr
             np.add.at(row, buckets, np.repeat(change, sizes))
         # An embedding sees a small share of each error and the weights all of it, so their step is scaled to match.
         weights -= rate * share.mean() / len(wanted) * hidden.T @ errors
-    return LanguageModel(languages, embeddings, weights)
+    return LanguageModel(languages, embeddings, weights, threshold=training.min_confidence)
 
 
-def _calibrate(model: LanguageModel, texts: pa.Array, labels: np.ndarray, precision: float) -> LanguageModel:
-    """Choose the scaling with the best likelihood, then the threshold. An even chance is never accepted."""
+def _calibrate(model: LanguageModel, texts: pa.Array, labels: np.ndarray) -> LanguageModel:
+    """Choose the scaling and doubt with the best likelihood. Even a sample without mistakes leaves a little doubt."""
     logits, sizes = model.logits(texts)
-    # Smoothed targets keep a sample without mistakes from driving the confidence to 1.
-    doubt = 1 / (len(labels) + 2)
-    targets = np.eye(len(model.languages))[labels] * (1 - doubt) + doubt / len(model.languages)
-    scalings = (
-        replace(model, sharpness=float(sharpness), growth=float(growth), max_subwords=max(int(sizes.max()), 1))
-        for sharpness in np.geomspace(0.01, 10, 31)
-        for growth in np.linspace(0, 1, 5)
-    )
-    model = max(scalings, key=lambda scaled: (targets * np.log(scaled.probabilities(logits, sizes) + 1e-300)).sum())
-    chances = model.probabilities(logits, sizes)
-    order = np.argsort(-chances.max(axis=1))
-    right_so_far = np.cumsum((chances.argmax(axis=1) == labels)[order]) / np.arange(1, len(order) + 1)
-    accepted = np.flatnonzero(right_so_far >= precision).max(initial=-1) + 1
-    return replace(model, threshold=float(chances[order[accepted:]].max(initial=model.threshold)))
+    doubts, model = np.geomspace(1 / (len(labels) + 2), 0.3, 16), replace(model, max_subwords=max(int(sizes.max()), 1))
+
+    def tried(sharpness: float, growth: float) -> tuple[float, LanguageModel]:
+        scaled = replace(model, sharpness=sharpness, growth=growth)
+        right = scaled.probabilities(logits, sizes)[np.arange(len(labels)), labels]
+        likelihoods = np.log(np.outer(right, 1 - doubts) + doubts / len(model.languages)).sum(axis=0)
+        return likelihoods.max(), replace(scaled, doubt=doubts[likelihoods.argmax()])
+
+    grid = product(np.geomspace(0.01, 10, 31), np.linspace(0, 1, 5))
+    return max(starmap(tried, grid), key=lambda trial: trial[0])[1]
 
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -187,7 +189,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     model = _descend(tuple(languages), texts.filter(~kept_back), labels[~kept_back], training)
     if not kept_back.any():
         return model
-    return _calibrate(model, texts.filter(kept_back), labels[kept_back], training.precision)
+    return _calibrate(model, texts.filter(kept_back), labels[kept_back])
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

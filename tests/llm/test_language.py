@@ -35,6 +35,14 @@ def test_confidence_is_calibrated_and_rejection_raises_precision_on_snippets(mod
     assert is_right[found["accepted"]].mean() > is_right.mean()
 
 
+def test_wrong_labels_lower_the_confidence_without_rejecting_clear_texts(spark, medium_tables, held_out):
+    labelled = read_documents(spark, medium_tables).where(f"NOT {HELD_OUT}")
+    noisy = fit_language_model(labelled.selectExpr("doc_id", "text", "if(doc_id % 12 = 0, 'es', lang) AS lang"))
+    found = noisy.predict(pa.array([row.text for row in held_out]))
+    assert found["accepted"].mean() > 0.95
+    assert found["score"].mean() == pytest.approx(11 / 12, abs=0.04)
+
+
 def test_the_end_of_a_text_counts_as_much_as_its_start(model, held_out):
     english, german = (" ".join(row.text for row in held_out if row.lang == lang) for lang in ("en", "de"))
     assert model.predict(pa.array([english[:20_000] + german[:50_000]]))["lang_pred"] == ["de"]
@@ -54,7 +62,7 @@ def test_the_model_does_not_depend_on_the_partitioning(spark, small_tables):
     docs = read_documents(spark, small_tables)
     first, second = (fit_language_model(docs.repartition(parts), Training(max_rows=60)) for parts in (1, 5))
     assert first.languages == ("de", "en", "es", "fr")
-    assert np.array_equal(first.embeddings, second.embeddings) and first.threshold == second.threshold
+    assert np.array_equal(first.embeddings, second.embeddings) and first.sharpness == second.sharpness
 
 
 def test_held_out_labels_are_never_read(spark, small_tables, tmp_path):
