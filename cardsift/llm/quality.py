@@ -29,6 +29,7 @@ RATIOS = {
     "stop_word_share": ("n_stop_words", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
+    "echo_share": ("n_echo_words", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "bullet_line_share": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_share": ("n_ellipsis_lines", "n_lines"),
@@ -66,6 +67,7 @@ RULES = (
     Rule("mostly_symbols", "symbols_per_word", high=0.3),
     Rule("no_stop_words", "stop_word_share", low=0.02, evidence=50),
     Rule("shouting", "capital_share", high=0.4),
+    Rule("stutter", "echo_share", high=0.3),
     Rule("repeated_lines", "duplicate_line_share", high=0.4, evidence=5),
     Rule("bullet_list", "bullet_line_share", high=0.9, evidence=5),
     Rule("teasers", "ellipsis_line_share", high=0.3, evidence=5),
@@ -85,7 +87,8 @@ def _words_in_repeats(words: Column, starts: Column) -> Column:
     """Sort the windows, keep those equal to a neighbour, and measure the union of their positions."""
 
     def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
+        spelled = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(spelled.alias("words"), start.alias("start"))
 
     def repeated(ordered: Column) -> Column:
         def has_twin(item: Column, index: Column) -> Column:
@@ -123,6 +126,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_stop_words": _count(words, lambda word: word.isin(spellings)),
             "n_repeat_words": _repeat_words(words),
+            "n_echo_words": F.size(F.filter(words, lambda word, index: word == F.get(words, index - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": _count(lines, lambda line: line.rlike(BULLET_LINE)),
@@ -147,7 +151,8 @@ def with_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Col
     """Add each text's counts, ``failed_rules`` (names, in the order of ``rules``) and ``kept`` (none failed).
 
     Words are runs of anything but ASCII white space, and lines count only if they have a word. ``n_repeat_words``
-    are the words within five-word windows that the text has twice or more.
+    are the words within five-word windows that the text has twice or more, and ``n_echo_words`` those equal to
+    the word before.
 
     Every row is judged alone, on its whole text and without a shuffle, so repeated rows get equal results and an
     empty table an empty one. Null counts as empty text: all counts are 0. Only ``text`` is read; other columns pass

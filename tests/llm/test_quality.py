@@ -48,6 +48,7 @@ def test_each_rule_catches_its_kind_of_junk(spark):
         (prose(12, 0) + " ######", ["mostly_symbols"]),
         (" ".join(words(80, 0)), ["no_stop_words"]),
         (prose(80, 0).upper(), ["shouting"]),
+        (" ".join(f"{word} {word}" for word in prose(12, 0).split()), ["stutter"]),
         ("".join(f"{prose(30, line)}\nRead on\nShare\n" for line in range(6)), ["repeated_lines"]),
         ("\n".join(f"• {prose(8, line)}" for line in range(6)), ["bullet_list"]),
         ("\n".join(f"{prose(8, line)}..." for line in range(6)), ["teasers"]),
@@ -65,7 +66,9 @@ def test_the_table_of_rules_can_be_replaced(spark):
 def test_verdicts_agree_with_the_labels(spark, medium_tables):
     found = by_id(judge_quality(spark, medium_tables))
     labels = pq.read_table(f"{medium_tables}/labels.parquet").to_pylist()
-    judged = [(found[row["doc_id"]]["kept"], row["quality"]) for row in labels if not found[row["doc_id"]]["base_failed"]]
+    judged = [
+        (found[row["doc_id"]]["kept"], row["quality"]) for row in labels if not found[row["doc_id"]]["base_failed"]
+    ]
     assert len(judged) > 300 and all(kept == bool(quality) for kept, quality in judged)
 
 
