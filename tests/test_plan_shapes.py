@@ -9,6 +9,7 @@ from cardsift.operators.joins import broadcast_if_small
 from cardsift.operators.slicing import Slicing
 from cardsift.plans import evaluation, features, features_sql, ingest, reports
 from cardsift.plans.inputs import Inputs
+from cardsift.session import PLANNER_SETTINGS
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -84,6 +85,30 @@ def test_a_session_for_large_data_thins_the_sample_and_still_finds_hot_groups(sp
     assert rows.where(slicing.is_hot).count() == 30_000 and len(slicing.cuts) > 30
 
 
+def test_the_sliced_feature_build_scans_the_payments_four_times(spark, awkward_tables, as_if_huge, tmp_path):
+    def plans() -> dict[int, str]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(50)
+        return {run.executionId(): run.physicalPlanDescription() for run in map(queries.apply, range(queries.size()))}
+
+    before = max(plans(), default=-1)
+    features.build_feature_table(spark, awkward_tables, tmp_path).write.format("noop").mode("overwrite").save()
+    scans = 0
+    for text in (text for number, text in plans().items() if number > before):
+        nodes = re.findall(r"\((\d+)\) Scan parquet.*\n.*\n.*\nLocation: .*card_txns", text)
+        scans += sum(f"({node})\n" in text.partition("== Initial Plan ==")[0] for node in nodes)
+    assert scans == 4
+
+
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, small_tables, tmp_path):
+    session = spark.newSession()
+    for name in PLANNER_SETTINGS:
+        session.conf.unset(name)
+    before = session.conf.getAll
+    features.build_feature_table(session, small_tables, tmp_path)
+    assert session.conf.getAll == before
+
+
 def test_only_a_measured_small_table_is_broadcast(spark, plan):
     rows, summary = spark.range(10**9), spark.range(100).selectExpr("id", "repeat('x', 1000) AS note")
     assert "BroadcastHashJoin" in plan(rows.join(broadcast_if_small(summary), "id"))
