@@ -148,6 +148,7 @@ def similar_stretches(runs: Sequence[Match], min_identity: float) -> list[Match]
             if cost > min(credit, last_credit):
                 break
             stretches.pop()
-            run, credit = Match(last.x, run.x_end, last.y, run.y_end, last.equal + run.equal), credit + last_credit - cost
+            run = Match(last.x, run.x_end, last.y, run.y_end, last.equal + run.equal)
+            credit += last_credit - cost
         stretches.append((run, credit))
     return [stretch for stretch, _ in stretches]

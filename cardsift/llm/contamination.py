@@ -108,7 +108,8 @@ def _row_hash() -> Column:
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
     """The word count of every row, and the spans and items of the rows that have any."""
-    items = with_computed(benchmark.select("item_id", "text"), partial(_scan_items, window, gram), _SCANNED, valid_text())
+    scan_items = partial(_scan_items, window, gram)
+    items = with_computed(benchmark.select("item_id", "text"), scan_items, _SCANNED, valid_text())
     windows = _extended(items, "item_id").groupBy("fingerprint", "window")
     windows = materialize(windows.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
     lengths = [row[0] for row in windows.select(F.size(F.split("window", " "))).distinct().collect()]
@@ -130,8 +131,8 @@ def find_contamination(
     """For each row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, ``spans`` and ``item_ids``.
 
     Words are runs of ASCII letters and digits and of characters beyond ASCII, with A-Z lowered. A window is ``window``
-    consecutive words of a benchmark item (``item_id``, ``text``), or all words of a shorter item. ``spans`` are the word
-    ranges at which windows occur, ``n_hit`` counts the words in them, and ``item_ids`` lists their items once each.
+    consecutive words of a benchmark item (``item_id``, ``text``), or all words of a shorter item. ``spans`` are the
+    word ranges at which windows occur, ``n_hit`` counts their words, and ``item_ids`` lists their items once each.
     ``gram`` changes the cost but not the result.
 
     Null and empty texts have no words on either side. An item without an id causes hits but is not listed. Every
@@ -159,4 +160,5 @@ def drop_contaminated(
         _, found = _overlaps(docs, benchmark, window, gram)
         found = materialize(found.select("hit_id", "hit_hash"), as_result=True)
     found = broadcast_if_small(found)
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["hit_id"]) & (_row_hash() == found["hit_hash"]), "left_anti")
+    is_hit = docs["doc_id"].eqNullSafe(found["hit_id"]) & (_row_hash() == found["hit_hash"])
+    return docs.join(found, is_hit, "left_anti")

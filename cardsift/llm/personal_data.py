@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from cardsift.functions.scalars import quoted
 from cardsift.llm.batches import valid_text, with_computed
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, disguised: boolean>>"
@@ -223,4 +224,4 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace in ``text`` what ``with_personal_data`` finds. Null stays null, and no row or other column changes."""
     masked = with_computed(docs, _mask, "text string", valid_text())
-    return masked.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+    return masked.select(*map(quoted, docs.columns))

@@ -78,7 +78,7 @@ def _observe(outline: Outline, site: int) -> tuple[list[int], list[tuple]]:
 def _parse(pages: pa.Array, sites: pa.Array) -> dict:
     described, columns = {}, {name: [] for name in (*_OUTLINE_COLUMNS, "nodes", "seen")}
     for html, site in zip(pages.to_pylist(), sites.to_pylist()):
-        outline = read_outline((html or "").removeprefix("﻿"), described)
+        outline = read_outline((html or "").removeprefix("\ufeff"), described)
         for column, value in zip(columns.values(), (*vars(outline).values(), *_observe(outline, _hash(site)))):
             column.append(value)
     return columns

@@ -27,7 +27,7 @@ _CHUNK_BYTES = 8 << 20
 
 
 class WordPieceAutomaton:
-    """For each node: its ``edges`` by character, its ``failure`` link if it has one, and the pieces ``popped`` by it."""
+    """For each node: its ``edges`` by character, its ``failure`` link if any, and the pieces ``popped`` by it."""
 
     def __init__(self, beginnings: Iterable[str], continuations: Iterable[str]):
         self.edges: list[dict[str, int]] = [{}, {}]

@@ -14,13 +14,15 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c",
     "one",
     "12 34 !?",
-    "İstanbul ǅ ß ẞ naïve 日本語のテキスト 😀😀 \x00 \x1c \x85 \xa0   end",
+    "İstanbul ǅ ß ẞ naïve 日本語のテキスト 😀😀 \x00 \x1c \x85 \xa0 \u2028 end",
     "x" * 70_000,
     "same words " * 6_000,
 ]
 
 # Names of outputs and of working columns, and names that need quoting.
-CLASHING_NAMES = ("kept", "score", "spans", "n_words", "shard", "slot", "row", "rank", "position", "_fields", "a.b", "c d")
+CLASHING_NAMES = (
+    "kept", "score", "spans", "n_words", "shard", "slot", "row", "rank", "position", "_fields", "a.b", "c d"
+)
 
 
 def words(count: int, seed) -> list[str]:

@@ -47,7 +47,8 @@ def test_dense_overlaps_and_short_items_match_a_plain_search(spark, tmp_path, as
 
     texts = dict(enumerate([*ODD_TEXTS, *(text(draw.randrange(150)) for _ in range(200))]))
     items = [*enumerate([*ODD_TEXTS[:7], *(text(size) for size in (5, 6, 7, 9, 10, 11, 300, 300)), "same words"])]
-    folder = as_folder(tmp_path, documents=documents(spark, texts.items()), benchmark=small_table(spark, items * 2, ITEMS))
+    twice = small_table(spark, items * 2, ITEMS)
+    folder = as_folder(tmp_path, documents=documents(spark, texts.items()), benchmark=twice)
     assert reported(spark, folder) == plain_report(texts, items)
 
 
@@ -66,7 +67,8 @@ def test_a_window_is_found_with_any_gram_length_and_for_an_item_without_id(spark
 
 def test_rows_are_dropped_for_their_own_text_whatever_their_id(spark):
     leak = prose(12, "leak")
-    docs = with_clashing_columns(documents(spark, [(1, leak), (1, "clean"), (None, leak), (None, "clean"), (2, None)] * 2))
+    rows = [(1, leak), (1, "clean"), (None, leak), (None, "clean"), (2, None)] * 2
+    docs = with_clashing_columns(documents(spark, rows))
     kept = drop_contaminated(docs, small_table(spark, [(0, leak)], ITEMS))
     assert kept.columns == docs.columns
     assert sorted(row.text or "" for row in kept.collect()) == ["", "", "clean", "clean", "clean", "clean"]

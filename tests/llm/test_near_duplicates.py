@@ -61,12 +61,15 @@ def test_components_of_long_paths_and_stars(spark):
     path = random.Random(6).sample(range(100), 100)
     links = [*pairwise(path), *pairwise(range(200, 230)), *((999, leaf) for leaf in range(300, 400)), (500, 500)]
     found = dict(connected_components(small_table(spark, links, "a bigint, b bigint")).collect())
-    assert found == {node: first for first, end in ((0, 100), (200, 230), (300, 400)) for node in range(first + 1, end)} | {999: 300}
+    ranges = ((0, 100), (200, 230), (300, 400))
+    assert found == {node: first for first, end in ranges for node in range(first + 1, end)} | {999: 300}
 
 
 def test_one_row_stays_of_repeated_ids_and_all_without_an_id(spark):
     first, second = (" ".join(words(50, seed)) for seed in range(2))
-    rows = [(1, first), (1, first), (2, first + " more"), (None, first), (None, first), (3, second), (4, None), (4, None)]
+    rows = [
+        (1, first), (1, first), (2, first + " more"), (None, first), (None, first), (3, second), (4, None), (4, None)
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -37,7 +37,9 @@ ADDING_COLUMNS = {
     "quality": with_quality,
     "shards": partial(with_shards, ring=Ring(3)),
 }
-REPORTING = {"near_duplicates": find_near_duplicates, "passages": remove_repeated_passages, "contamination": contamination}
+REPORTING = {
+    "near_duplicates": find_near_duplicates, "passages": remove_repeated_passages, "contamination": contamination
+}
 OPERATORS = ADDING_COLUMNS | REPORTING
 
 

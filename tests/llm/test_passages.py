@@ -47,7 +47,9 @@ def test_exact_edited_and_hidden_passages_are_cut_from_all_but_their_first_docum
     exact, short, fuzzy, hidden = words(50, "exact"), words(49, "short"), words(150, "fuzzy"), words(55, "hidden")
     changed = [*fuzzy[:25], "new", *fuzzy[26:50], "two", "more", *fuzzy[50:75], *fuzzy[78:110], "last", *fuzzy[111:]]
     inserts = [exact, exact, short, short, fuzzy, changed, hidden[:35], hidden[20:], hidden, hidden, *[exact] * 60]
-    texts = {at: " ".join(words(30 + at, ("head", at)) + insert + words(9, ("tail", at))) for at, insert in enumerate(inserts)}
+    texts = {
+        at: " ".join(words(30 + at, ("head", at)) + insert + words(9, ("tail", at))) for at, insert in enumerate(inserts)
+    }
     found = by_id(remove_repeated_passages(documents(spark, texts.items())))
     sources = {1: 0, 5: 4, 9: 8} | dict.fromkeys(range(10, 70), 0)
     for at, insert in enumerate(inserts):
@@ -64,7 +66,9 @@ def test_collages_and_periodic_texts_keep_no_window_twice(spark):
         cuts = [(draw.randrange(1_400), draw.randrange(10, 70)) for _ in range(draw.randrange(1, 6))]
         return " ".join(word for start, size in cuts for word in pool[start : start + size])
 
-    periodic = [" ".join(words(period, "loop") * (size // period)) for period in (1, 2, 7, 20) for size in (60, 300, 90)]
+    periodic = [
+        " ".join(words(period, "loop") * (size // period)) for period in (1, 2, 7, 20) for size in (60, 300, 90)
+    ]
     texts = dict(enumerate([*(collage() for _ in range(300)), *periodic, *ODD_TEXTS, *ODD_TEXTS]))
     assert_no_window_stays_twice(texts, by_id(remove_repeated_passages(documents(spark, texts.items()))))
 

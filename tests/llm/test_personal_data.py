@@ -18,7 +18,7 @@ DISGUISES = [
     ("email", "ann @ example . org"),
     ("email", "ａｎｎ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
     ("email", "jое@ехаmрlе.оrg"),
-    ("email", "ann​@exam­ple.org"),
+    ("email", "ann\u200b@exam\xadple.org"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "١٩٢.٠.٢.١٧"),
@@ -64,12 +64,13 @@ def test_open_identifiers_match_the_plain_patterns(spark, tmp_path):
 
 @pytest.mark.parametrize(("kind", "written"), DISGUISES)
 def test_a_disguised_identifier_is_traced_to_its_source_characters(kind, written):
-    before = "😀 two‍ ｔｉｍｅｓ, see: "
+    before = "😀 two\u200d ｔｉｍｅｓ, see: "
     assert find_spans(f"{before}{written}; thanks") == [(kind, len(before), len(before) + len(written), True)]
 
 
 @pytest.mark.parametrize(
-    "text", ["Look at the dot product.", "We met at example.org today.", "One, two, three.", "Пример текста в 2024 году"]
+    "text",
+    ["Look at the dot product.", "We met at example.org today.", "One, two, three.", "Пример текста в 2024 году"]
 )
 def test_ordinary_sentences_hold_nothing(text):
     assert find_spans(text) == []

@@ -26,9 +26,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     result = run(spark, as_folder(tmp_path, documents=docs, benchmark=small_table(spark, [(1, question)], ITEMS)))
     assert result.columns == [*docs.columns, "token_ids", "n_tokens"] and result.count() == 4
     found = by_id(with_decoded_text(result, PieceModel.load()))
-    assert {key: row["text"] for key, row in found.items()} == {0: clean, 5: f"{private} [EMAIL]", 6: texts[6], None: private}
+    expected = {0: clean, 5: f"{private} [EMAIL]", 6: texts[6], None: private}
+    assert {key: row["text"] for key, row in found.items()} == expected
     for row in found.values():
-        assert (row["decoded"], row["n_chars"], row["n_tokens"]) == (row["text"], len(row["text"]), len(row["token_ids"]))
+        consistent = (row["text"], len(row["text"]), len(row["token_ids"]))
+        assert (row["decoded"], row["n_chars"], row["n_tokens"]) == consistent
 
 
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):

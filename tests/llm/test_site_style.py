@@ -45,7 +45,8 @@ def test_the_sample_pages_give_exactly_their_articles(spark, medium_tables):
     for page in pq.read_table(f"{medium_tables}/pages.parquet").to_pylist():
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        expected = {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert found[page["page_id"]] == expected
 
 
 def test_single_pages_are_judged_by_their_markup(spark):

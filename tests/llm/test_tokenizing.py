@@ -51,9 +51,11 @@ def test_a_literal_word_mark_and_control_strings_round_trip(codec):
 
 def test_a_unigram_model_gets_its_most_likely_segmentation(codec):
     draw = random.Random(3)
-    pieces = ["a", "b", *draw.sample(["".join(letters) for size in (2, 3, 4) for letters in product("ab", repeat=size)], 12)]
+    longer = ["".join(letters) for size in (2, 3, 4) for letters in product("ab", repeat=size)]
+    pieces = ["a", "b", *draw.sample(longer, 12)]
     scores = {piece: -draw.uniform(1, 6) for piece in pieces}
-    unigram = Codec(replace(codec.model, ids={piece: at for at, piece in enumerate(pieces)}, scores=scores, is_bpe=False))
+    numbered = {piece: at for at, piece in enumerate(pieces)}
+    unigram = Codec(replace(codec.model, ids=numbered, scores=scores, is_bpe=False))
 
     def best(word: str) -> float:
         return max((scores[piece] + best(word[len(piece) :]) for piece in pieces if word.startswith(piece)), default=0)
@@ -67,7 +69,8 @@ def test_a_unigram_model_gets_its_most_likely_segmentation(codec):
 def test_ids_that_spell_no_text_decode_to_the_replacement_character(spark, library):
     hello = library.encode("Hello")
     lists = [None, [], [1, *hello, 2], [*hello, 0], [-1, None, 99_999], [library.piece_to_id("<0xFF>")]]
-    found = by_id(with_decoded_text(small_table(spark, enumerate(lists), "doc_id int, token_ids array<int>"), PieceModel.load()))
+    coded = small_table(spark, enumerate(lists), "doc_id int, token_ids array<int>")
+    found = by_id(with_decoded_text(coded, PieceModel.load()))
     assert [found[at]["decoded"] for at in range(len(lists))] == [None, "", "Hello", "Hello�", "���", "�"]
 
 
@@ -87,7 +90,8 @@ def greedy_pieces(word: str, beginnings: set[str], continuations: set[str]) -> i
 def test_the_automaton_counts_as_greedy_matching_does(beginnings, continuations, words):
     automaton = WordPieceAutomaton(beginnings, continuations)
     words += ["".join(parts) for parts in product(sorted(beginnings)[:3], *[sorted(continuations)[:4]] * 2)]
-    assert [automaton.count(word) for word in words] == [greedy_pieces(word, beginnings, continuations) for word in words]
+    expected = [greedy_pieces(word, beginnings, continuations) for word in words]
+    assert [automaton.count(word) for word in words] == expected
 
 
 def test_a_vocabulary_list_is_read(tmp_path):
