@@ -67,7 +67,7 @@ def test_files_in_a_folder_load_like_the_table_of_lines(spark, awkward_tables, t
 
 def test_the_delivery_model_table_holds_nothing_sensitive(spark, awkward_tables, tmp_path):
     deliveries.csv_to_model_table(spark, awkward_tables, tmp_path)
-    stored = set(spark.read.parquet(f"{tmp_path}/delivery_model_table").columns)
+    stored = set(spark.read.parquet(f"{tmp_path}/delivery_model_table.parquet").columns)
     assert stored == {"delivery_id", *MODEL_TABLE.columns}
     assert stored.isdisjoint(SENSITIVE_COLUMNS)
     assert not spark.read.parquet(f"{tmp_path}/quarantine/payments").isEmpty()
