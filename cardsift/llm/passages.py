@@ -9,9 +9,12 @@ window of full passage length around the matches that led to nothing. After it,
 documents.
 """
 
+import math
 from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.batches import flat_map, valid_text, with_computed
-from cardsift.llm.chaining import align, chains, similar_stretches
+from cardsift.llm.chaining import Seed, align, chains, similar_stretches
 from cardsift.llm.words import NON_SPACE, Words, flat_bytes, gram_hashes, winnow
 from cardsift.operators.joins import broadcast_if_small
 from cardsift.sources.storage import materialize, scratch_scope
@@ -35,6 +38,9 @@ _SEEDS = "seed bigint, doc_id bigint, x int, is_first boolean"
 _CHAINS = "doc_id bigint, source_id bigint, xs array<int>, ys array<int>"
 _STRETCHES = "stretches array<struct<start: int, end: int, source_start: int, source_end: int, n_equal: int>>"
 
+# A position in a document, and the id of the source and the position in it that have the same seed.
+SeedMatch = tuple[int, int, int]
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -101,26 +107,39 @@ def _matches(seeds: DataFrame, min_seeds: int) -> DataFrame:
         sources = seeds.where("is_first").groupBy("seed").agg(*first).where("last_id > source_id").drop("last_id")
         # With both sides plain scans, adaptive execution can split the occurrences of a very common seed.
         pairs = seeds.join(materialize(sources), "seed").where("doc_id <> source_id OR x <> y")
-        matches = pairs.groupBy("doc_id").agg(F.expr("sort_array(collect_set(struct(source_id, x, y))) AS matches"))
+        matches = pairs.groupBy("doc_id").agg(F.expr("sort_array(collect_set(struct(x, source_id, y))) AS matches"))
         return materialize(matches.where(f"size(matches) >= {min_seeds}"), as_result=True)
 
 
-def _chain(repeats: Repeats, seed_words: int, min_seeds: int, *columns: pa.Array) -> dict:
+def _sparse_chains(repeats: Repeats, matches: Iterable[SeedMatch]) -> Iterator[tuple[int, list[Seed]]]:
+    by_source = defaultdict(list)
+    for x, source_id, y in matches:
+        seeds = by_source[source_id]
+        # In periodic text a seed overlaps itself at every step. Occurrences end to end cover the same words.
+        if not (seeds and seeds[-1][1] == y and x - seeds[-1][0] < repeats.seed_words):
+            seeds.append((x, y))
+    for source_id, seeds in by_source.items():
+        if len({y for _, y in seeds}) >= _MIN_CHAIN_SEEDS:
+            found = chains(seeds, repeats.seed_words, repeats.min_words, repeats.gap_cost)
+            yield from ((source_id, chain) for chain in found if len(chain) >= _MIN_CHAIN_SEEDS)
+
+
+def _covering_windows(repeats: Repeats, matches: Sequence[SeedMatch]) -> Iterator[tuple[int, list[Seed]]]:
+    """Each matched window is a passage by itself, so the fewest that cover the same words will do."""
+    reach = 0
+    for (x, source_id, y), (next_x, _, _) in pairwise([*matches, (math.inf, 0, 0)]):
+        if next_x > reach:
+            reach = x + repeats.min_words
+            yield source_id, [(x, y)]
+
+
+def _chain(choose: Callable, *columns: pa.Array) -> dict:
     found = {"doc_id": [], "source_id": [], "xs": [], "ys": []}
     for *lists, doc_id in zip(*columns):
-        by_source, doc_id = defaultdict(list), doc_id.as_py()
-        for source_id, x, y in zip(*(values.values.to_numpy().tolist() for values in lists)):
-            seeds = by_source[source_id]
-            # In periodic text a seed overlaps itself at every step. Occurrences end to end cover the same words.
-            if source_id != doc_id and not (seeds and seeds[-1][1] == y and x - seeds[-1][0] < seed_words):
-                seeds.append((x, y))
-        for source_id, seeds in by_source.items():
-            if len({y for _, y in seeds}) < min_seeds:
-                continue
-            for chain in chains(seeds, seed_words, repeats.min_words, repeats.gap_cost):
-                if len(chain) >= min_seeds:
-                    for column, value in zip(found.values(), (doc_id, source_id, *zip(*chain))):
-                        column.append(value)
+        matches, doc_id = zip(*(values.values.to_numpy().tolist() for values in lists)), doc_id.as_py()
+        for source_id, chain in choose([match for match in matches if match[1] != doc_id]):
+            for column, value in zip(found.values(), (doc_id, source_id, *zip(*chain))):
+                column.append(value)
     return found
 
 
@@ -136,7 +155,7 @@ def _align(repeats: Repeats, margin: int, *columns: pa.Array) -> dict:
     return {"stretches": stretches}
 
 
-def _passages(matches: DataFrame, hashed: DataFrame, repeats: Repeats, seed_words: int, min_seeds: int) -> DataFrame:
+def _passages(matches: DataFrame, hashed: DataFrame, repeats: Repeats, seed_words: int, choose: Callable) -> DataFrame:
     """Chain the matches and align the chains. Only the excerpts around a chain travel with it, not whole texts."""
     margin = 2 * repeats.min_words
 
@@ -144,8 +163,8 @@ def _passages(matches: DataFrame, hashed: DataFrame, repeats: Repeats, seed_word
         start, end = f"greatest({positions}[0] - {margin}, 0)", f"array_max({positions}) + {seed_words + margin}"
         return f"substring(words, {_WORD_BYTES} * {start} + 1, {_WORD_BYTES} * ({end} - {start}))"
 
-    lists = matches.select("matches.source_id", "matches.x", "matches.y", "doc_id")
-    chained = flat_map(lists, partial(_chain, repeats, seed_words, min_seeds), _CHAINS, _MATCHES_AT_ONCE)
+    lists = matches.select("matches.x", "matches.source_id", "matches.y", "doc_id")
+    chained = flat_map(lists, partial(_chain, partial(choose, repeats)), _CHAINS, _MATCHES_AT_ONCE)
     sources = hashed.selectExpr("doc_id AS source_id", "text_hash AS source_hash", "words")
     chained = chained.join(sources, "source_id").selectExpr("* EXCEPT (words)", f"{excerpt('ys')} AS source_excerpt")
     chained = chained.join(hashed, "doc_id").selectExpr("* EXCEPT (words)", f"{excerpt('xs')} AS excerpt")
@@ -171,12 +190,12 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
         ids = matches.selectExpr("explode(array_union(array(doc_id), matches.source_id)) AS doc_id").distinct()
         involved = docs.join(broadcast_if_small(ids), "doc_id", "left_semi").withColumn("text_hash", F.xxhash64("text"))
         hashed = materialize(with_computed(involved, _pack_words, "words binary", valid_text()).drop("text").distinct())
-        passages = materialize(_passages(matches, hashed, repeats, repeats.seed_words, _MIN_CHAIN_SEEDS))
+        passages = materialize(_passages(matches, hashed, repeats, repeats.seed_words, _sparse_chains))
 
         found = passages.groupBy("doc_id", "text_hash").agg(F.expr("collect_set(struct(start, end)) AS found"))
         left = hashed.join(matches.select("doc_id", "matches.x"), "doc_id").join(found, ["doc_id", "text_hash"], "left")
         seeds = flat_map(left.select("words", "doc_id", "x", "found"), partial(_full_seeds, repeats), _SEEDS)
-        hidden = _passages(_matches(seeds, 1), hashed, repeats, repeats.min_words, 1)
+        hidden = _passages(_matches(seeds, 1), hashed, repeats, repeats.min_words, _covering_windows)
         return materialize(passages.unionByName(hidden), as_result=True)
 
 
