@@ -12,7 +12,7 @@ from cardsift.llm.language import Training, fit_language_model, with_language
 from cardsift.llm.near_duplicates import find_near_duplicates
 from cardsift.llm.passages import remove_repeated_passages
 from cardsift.llm.personal_data import DETECTORS, with_personal_data
-from cardsift.llm.pieces import PieceModel, with_decoded_text, with_piece_ids
+from cardsift.llm.pieces import PieceModel, with_piece_ids
 from cardsift.llm.quality import BASE_RULES, with_quality
 from cardsift.llm.sharding import Ring, with_shards
 from cardsift.llm.site_style import extract_main_text
@@ -44,11 +44,8 @@ def identify_languages(spark: SparkSession, input_dir: str, max_training_rows: i
 
 def encode_pieces(spark: SparkSession, input_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and check that they decode to its text."""
-    model = PieceModel.load(model_path)
-    coded = with_decoded_text(with_piece_ids(_texts(spark, input_dir), model), model)
-    return coded.selectExpr(
-        "doc_id", "bigint(nvl(array_size(token_ids), 0)) AS n_tokens", "token_ids", "decoded <=> text AS round_trips"
-    )
+    coded = with_piece_ids(_texts(spark, input_dir), PieceModel.load(model_path), verify=True)
+    return coded.selectExpr("doc_id", "bigint(nvl(array_size(token_ids), 0)) AS n_tokens", "token_ids", "round_trips")
 
 
 def group_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ own, stay those two pieces. The same search, with all other transitions forbidde
 """
 
 import math
+import operator
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -28,9 +29,8 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 WORD_MARK = "▁"
 REPLACEMENT = "�"
 
-# Larger chunks repeat more words.
-_CHUNK_BYTES = 8 << 20
-_MAX_REMEMBERED_PAIRS = 500_000
+_MAX_REMEMBERED_PAIRS = 300_000
+_MAX_REMEMBERED_IDS = 2_000_000
 
 
 def default_model_path() -> str:
@@ -86,6 +86,7 @@ class Codec:
         for left, right in {pair for piece in model.ids for pair in pairwise(piece.encode())}:
             self.joined[left, right] = True
         self._neighbours: dict[tuple[str, str], bool] = {}
+        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces, best rank first, ends in these two pieces."""
@@ -145,11 +146,22 @@ class Codec:
                 self._neighbours.clear()
         return segmented
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those of the task's earlier texts are remembered, up to a bound."""
+        if len(self._word_ids.values) > _MAX_REMEMBERED_IDS:
+            self._words, self._word_ids = self._words[:0], self._word_ids[:0]
+        places = pc.index_in(words, self._words)
+        new = words.filter(places.is_null())
+        new_places = pa.array(np.arange(len(new), dtype=np.int32) + len(self._words))
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, pa.array(self.segment(new.to_pylist()), self._word_ids.type)])
+        return self._word_ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         marked = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         words = Words.split(marked, ".", joined=self.joined)
         distinct, occurrences = words.distinct()
-        ids = pa.array(self.segment(distinct.to_pylist()), pa.list_(pa.int32())).take(occurrences)
+        ids = self._ids_of(distinct).take(occurrences)
         return as_lists(ids.values, ids.offsets.to_numpy()[words.bounds], texts.is_null())
 
     def decode(self, id_lists: pa.ListArray) -> list[str | None]:
@@ -161,20 +173,25 @@ class Codec:
         return [text.decode(errors="replace").removeprefix(" ") if is_valid else None for text, is_valid in texts]
 
 
-def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
+def with_piece_ids(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text`` without control tokens.
 
+    With ``verify`` the ids are decoded again, and ``round_trips`` tells whether that gave the text.
+
     Characters outside the vocabulary become byte pieces. So does a literal word mark, which SentencePiece itself
     would turn into a space: every text decodes to exactly itself. Null gives null, and empty text no ids. Among unigram
     paths of equal score the longest last piece wins. Rows are encoded alone and without a shuffle, so repeated rows
-    get equal ids and an empty table stays empty. Other columns pass through; one named ``token_ids`` is replaced.
+    get equal ids and an empty table stays empty. Other columns pass through; outputs replace their namesakes.
     """
     codec = Codec(model)
 
     def encode(texts: pa.Array) -> dict:
-        return {"token_ids": codec.encode(texts)}
+        ids = codec.encode(texts)
+        checked = {"round_trips": [*map(operator.eq, codec.decode(ids), texts.to_pylist())]} if verify else {}
+        return {"token_ids": ids} | checked
 
-    return with_computed(docs, encode, "token_ids array<int>", valid_text(), chunk_bytes=_CHUNK_BYTES)
+    schema = "token_ids array<int>, round_trips boolean" if verify else "token_ids array<int>"
+    return with_computed(docs, encode, schema, valid_text())
 
 
 def with_decoded_text(docs: DataFrame, model: PieceModel) -> DataFrame:
