@@ -73,7 +73,7 @@ class Similarity:
         }
 
     def pack(self, texts: pa.Array) -> dict:
-        return {"shingles": [shingles.tobytes() for shingles in self.shingle_sets(texts)]}
+        return {"shingles": [shingles.view(np.int64) for shingles in self.shingle_sets(texts)]}
 
 
 class _Overlaps:
@@ -103,7 +103,7 @@ def link_tile(similarity: Similarity, min_collisions: int, tile: pa.Table) -> pa
     across them are examined. A row merges the posting lists of its prefix, skipping what it is already connected to.
     The other lists are skipped whole: their collisions are counted by looking at the candidates' signatures.
     """
-    sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
+    sets = [shingles.values.to_numpy().view(np.uint64) for shingles in tile["shingles"]]
     sizes, signatures, overlaps = np.array([*map(len, sets)]), similarity.signatures(sets), _Overlaps(sets)
     known, blocks, prefixes = tile["component"].to_numpy(), tile["block"].to_numpy(), tile["prefix"].combine_chunks()
     tokens, lists = np.unique(prefixes.flatten().to_numpy(), return_inverse=True)

@@ -6,18 +6,19 @@
    shared tokens has none in its prefix and is done; that is most of a corpus.
 4. Lists with the same first member, their *leader*, form a neighbourhood, so that a text travels once for many of its
    lists. A task merges the lists of a neighbourhood, counts collisions, and confirms pairs on the full sets.
-5. A crowded neighbourhood is cut into overlapping blocks, which connects a group of near copies at linear cost. Only
-   the members that are left outside its largest component are then compared with all others, block by block.
+5. A crowded neighbourhood is cut into overlapping blocks that all hold its most typical member. That connects a group
+   of near copies at linear cost. Only members left outside its largest component still have to meet all others.
+6. If those are many, as where texts share boilerplate but are no copies, the crowd is posted again under the prefixes
+   of its full sets. This filter is exact and far sharper. Whatever remains crowded is compared block by block.
 
 Tasks return only the links that join components, never all pairs, and no list or candidate is ever dropped for size.
 """
 
-from functools import partial
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.scalars import derive, named
 from cardsift.llm.batches import valid_text, with_computed
 from cardsift.llm.components import connected_components, relabel
 from cardsift.llm.minhash import Similarity, link_tile
@@ -37,68 +38,96 @@ def _blocks_needed(block_rows: int) -> str:
     return f"least(ceil(greatest(count(*) / {block_rows}, sum(n_shingles) / {BLOCK_SHINGLES})), count(*))"
 
 
-def _members(representatives: DataFrame, min_collisions: int) -> DataFrame:
-    """Each text once per leader of the lists in its prefix, with the tokens of those lists."""
-    postings = representatives.select("doc_id", F.explode("signature").alias("token"))
-    lists = postings.groupBy("token").agg(F.count("*").alias("length"), F.min("doc_id").alias("leader"))
+def _members(posted: DataFrame) -> DataFrame:
+    """Each text once per leader of the lists in its prefix, with the tokens of those lists.
+
+    ``posted`` is a stored table of texts with their ``tokens``, of which a partner must share at least ``needed``.
+    """
+    postings = posted.select("doc_id", F.explode("tokens").alias("token"))
+    lists = postings.groupBy("token").agg(*named({"length": "count(*)", "leader": "min(doc_id)"}))
     # With both sides plain scans, adaptive execution can split the postings of a very common token.
     shared = postings.join(materialize(lists.where("length > 1")), "token")
-    tokens = shared.groupBy("doc_id").agg(F.expr("sort_array(collect_set(struct(length, token, leader))) AS tokens"))
-    prefixes = tokens.where(f"size(tokens) >= {min_collisions}").selectExpr(
-        "doc_id", f"slice(tokens, 1, size(tokens) - {min_collisions} + 1) AS tokens"
-    )
-    return (
-        prefixes.join(representatives.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles")), "doc_id")
-        .selectExpr("*", "explode(array_distinct(tokens.leader)) AS leader")
-        .selectExpr("doc_id", "n_shingles", "leader", "filter(tokens, entry -> entry.leader = leader).token AS prefix")
+    entries = shared.groupBy("doc_id").agg(F.expr("sort_array(collect_set(struct(length, token, leader))) AS entries"))
+    texts = posted.groupBy("doc_id").agg(*named({"n_shingles": "min(n_shingles)", "needed": "min(needed)"}))
+    prefixes = derive(
+        entries.join(texts, "doc_id").where("size(entries) >= needed"),
+        {
+            "typicality": "aggregate(entries, 0L, (total, entry) -> total + entry.length)",
+            "entries": "slice(entries, 1, size(entries) - int(needed) + 1)",
+        },
     )
+    own_tokens = "filter(entries, entry -> entry.leader = leader).token AS prefix"
+    led = prefixes.selectExpr("*", "explode(array_distinct(entries.leader)) AS leader")
+    return materialize(led.selectExpr("doc_id", "n_shingles", "typicality", "leader", own_tokens))
 
 
 def _connecting_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """One tile per neighbourhood. In a crowded one each member enters two blocks, which ties the blocks together."""
+    """One tile per neighbourhood. In a crowded one each member enters two blocks, and the hub enters all."""
     choices = ", ".join(f"pmod(xxhash64(doc_id, leader, {draw}), coalesce(blocks, 1))" for draw in range(2))
-    placed = members.join(crowded, "leader", "left").selectExpr("*", f"explode(array_distinct(array({choices}))) AS block")
-    return placed.selectExpr("doc_id", "prefix", "doc_id AS component", "block", "leader", "block AS low", "block AS high")
-
-
-def _comparing_tiles(members: DataFrame, components: DataFrame, block_rows: int) -> DataFrame:
-    """Tiles in which each member outside its neighbourhood's largest component meets every other member once."""
-    members = materialize(relabel(members.withColumn("component", F.col("doc_id")), "component", components))
-    sizes = members.groupBy("leader", "component").count()
-    cores = sizes.groupBy("leader").agg(F.expr("max(struct(count, component)).component AS core"), F.count("*").alias("n"))
-    members = members.join(materialize(cores.where("n > 1")), "leader").withColumn("is_core", F.expr("component = core"))
-    sides = members.groupBy("leader", "is_core").agg(F.expr(f"{_blocks_needed(block_rows)} AS blocks"))
-    grids = sides.groupBy("leader").agg(F.expr("sum(if(is_core, 0, blocks)) AS outer"), F.expr("sum(blocks) AS blocks"))
-    # The outer blocks are numbered first. They meet all blocks, and the blocks of the core meet only them.
-    block = "if(is_core, `outer` + pmod(xxhash64(doc_id), blocks - `outer`), pmod(xxhash64(doc_id), `outer`)) AS block"
-    partner = "explode(sequence(0L, if(is_core, `outer`, blocks) - 1)) AS partner"
-    placed = members.join(materialize(grids), "leader").selectExpr("*", block, partner)
+    placed = members.join(crowded.drop("hub"), "leader", "left")
+    placed = placed.selectExpr("doc_id", "prefix", "leader", f"explode(array_distinct(array({choices}))) AS block")
+    hubs = placed.select("leader", "block").distinct().join(crowded, "leader").select("hub.*", "leader", "block")
+    return derive(placed.unionByName(hubs), {"component": "doc_id", "low": "block", "high": "block"})
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of neighbourhoods with several components. The largest component is the *core*.
+
+    Each row also tells how many ``blocks`` its neighbourhood needs, and how many of them lie outside the core.
+    """
+    members = materialize(relabel(derive(members, {"component": "doc_id"}), "component", components))
+    largest = {"core": "max(struct(count, component)).component", "parts": "count(*)"}
+    cores = members.groupBy("leader", "component").count().groupBy("leader").agg(*named(largest))
+    members = derive(members.join(materialize(cores.where("parts > 1")), "leader"), {"is_core": "component = core"})
+    sides = members.groupBy("leader", "is_core").agg(*named({"blocks": _blocks_needed(COMPARING_BLOCK_ROWS)}))
+    grids = sides.groupBy("leader").agg(*named({"outside": "sum(if(is_core, 0, blocks))", "blocks": "sum(blocks)"}))
+    return members.join(materialize(grids), "leader")
+
+
+def _posted_by_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members with their shingles as tokens, and the overlap that a link with any of their neighbours needs."""
+    smallest = materialize(members.groupBy("leader").agg(*named({"smallest": "min(n_shingles)"})))
+    texts = members.join(smallest, "leader").groupBy("doc_id").agg(*named({"smallest": "min(smallest)"}))
+    needed = f"greatest({percent} * n_shingles DIV 100, {percent} * (n_shingles + smallest) DIV {100 + percent})"
+    columns = {"n_shingles": "bigint(size(shingles))", "tokens": "shingles", "needed": f"greatest({needed}, 1)"}
+    return materialize(sets.join(texts, "doc_id").select("doc_id", *named(columns)))
+
+
+def _comparing_tiles(unsettled: DataFrame) -> DataFrame:
+    """Tiles in which each member outside the core meets every other member once. Outside blocks are numbered first."""
+    block = "if(is_core, outside + pmod(xxhash64(doc_id), blocks - outside), pmod(xxhash64(doc_id), outside)) AS block"
+    placed = unsettled.selectExpr("*", block, "explode(sequence(0L, if(is_core, outside, blocks) - 1)) AS partner")
     corners = "least(block, partner) AS low", "greatest(block, partner) AS high"
     return placed.selectExpr("doc_id", "prefix", "component", "block", "leader", *corners)
 
 
 def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    link = partial(link_tile, similarity, similarity.min_collisions)
+    min_collisions = similarity.min_collisions
 
     def compare(tile: pa.Table) -> pa.Table:
-        return link(tile)
+        return link_tile(similarity, min_collisions, tile)
 
     return tiles.join(sets, "doc_id").groupBy("leader", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _components(docs: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    members = materialize(_members(representatives, similarity.min_collisions))
+    members = _members(derive(representatives, {"needed": str(similarity.min_collisions)}))
     candidates = docs.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi")
-    sets = with_computed(candidates, similarity.pack, "shingles binary", valid_text()).drop("text")
+    sets = with_computed(candidates, similarity.pack, "shingles array<bigint>", valid_text()).drop("text")
     sets = materialize(sets.distinct())
 
-    blocks = members.groupBy("leader").agg(F.expr(f"{_blocks_needed(CONNECTING_BLOCK_ROWS)} AS blocks"))
-    crowded = materialize(blocks.where("blocks > 1"))
+    hub = "max_by(struct(doc_id, prefix), struct(typicality, ~doc_id))"
+    sizes = members.groupBy("leader").agg(*named({"blocks": _blocks_needed(CONNECTING_BLOCK_ROWS), "hub": hub}))
+    crowded = materialize(sizes.where("blocks > 1"))
     components = connected_components(_links(_connecting_tiles(members, crowded), sets, similarity))
     if crowded.isEmpty():
         return components
-    tiles = _comparing_tiles(members.join(crowded, "leader", "left_semi"), components, COMPARING_BLOCK_ROWS)
-    return connected_components(_links(tiles, sets, similarity), known=components)
+
+    unsettled = _unsettled(members.join(crowded, "leader", "left_semi"), components)
+    if not (scattered := unsettled.where("outside > 1")).isEmpty():
+        sharpened = _unsettled(_members(_posted_by_shingles(scattered, sets, similarity.percent)), components)
+        unsettled = unsettled.where("outside = 1").unionByName(sharpened)
+    return connected_components(_links(_comparing_tiles(unsettled), sets, similarity), known=components)
 
 
 def _with_versions_joined(components: DataFrame, rows: DataFrame) -> DataFrame:
@@ -125,7 +154,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     with scratch_scope(docs.sparkSession):
         sketches = materialize(with_computed(docs, similarity.sketch, _SKETCH, valid_text()).drop("text"))
         copies = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest", "n_shingles")
-        representatives = materialize(copies.agg(F.expr("min(doc_id) AS doc_id"), F.expr("first(signature) AS signature")))
+        representatives = materialize(copies.agg(*named({"doc_id": "min(doc_id)", "tokens": "first(signature)"})))
         rows = sketches.join(representatives.selectExpr("digest", "doc_id AS first_copy"), "digest", "left")
         representative = "if(doc_id IS NULL, NULL, coalesce(first_copy, doc_id)) AS representative"
         rows = materialize(rows.selectExpr("doc_id", "n_shingles", representative))
@@ -150,4 +179,5 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     if special.where("kept").isEmpty():
         return plain
     versions = having(special.where("kept"), "left_semi").select("doc_id", F.struct("*").alias("row"))
-    return plain.union(versions.groupBy("doc_id").agg(F.expr("min_by(row, xxhash64(string(row))) AS row")).select("row.*"))
+    chosen = versions.groupBy("doc_id").agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
+    return plain.union(chosen.select("row.*"))
