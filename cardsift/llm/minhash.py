@@ -18,7 +18,7 @@ _SHINGLES_AT_ONCE = 4_096
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard index of ``percent`` or more.
+    """Texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard index of ``percent`` or more.
 
     A pair is examined if its signatures of ``coordinates`` values collide often enough. That threshold is set so that
     a pair of exactly ``percent`` is missed with a chance of at most ``miss_rate``, and closer pairs far more rarely.

@@ -41,7 +41,7 @@ def default_model_path() -> str:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary in which the word mark is written as a space. ``spellings`` are the bytes that each id decodes to."""
+    """A vocabulary with the word mark written as a space. ``spellings`` are the bytes that each id decodes to."""
 
     ids: dict[str, int]
     scores: dict[str, float]
@@ -154,7 +154,8 @@ class Codec:
         new = words.filter(places.is_null())
         new_places = pa.array(np.arange(len(new), dtype=np.int32) + len(self._words))
         self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, pa.array(self.segment(new.to_pylist()), self._word_ids.type)])
+        new_ids = pa.array(self.segment(new.to_pylist()), self._word_ids.type)
+        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
         return self._word_ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
