@@ -32,9 +32,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date if there is such a column."""
-    masked = mask_personal_data(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
+    """Replace personal data by placeholders. Where that changes a text, its ``n_chars`` follows."""
+    if "n_chars" not in docs.columns:
+        return mask_personal_data(docs)
+    before = F.expr("struct(n_chars AS stated, xxhash64(text) AS text_hash)")
+    after = F.expr("if(xxhash64(text) = n_chars.text_hash, n_chars.stated, length(text))")
+    return mask_personal_data(docs.withColumn("n_chars", before)).withColumn("n_chars", after)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
