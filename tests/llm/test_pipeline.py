@@ -21,7 +21,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         prose(30_000, "long"),
         *ODD_TEXTS[:5],
     ]
-    rows = [(doc_id, text, None, "crawl", None) for doc_id, text in [*enumerate(texts), (0, clean), (None, private)]]
+    numbered = [*enumerate(texts), (0, clean), (None, private)]
+    rows = [(doc_id, text, None, "crawl", len(text) if text else None) for doc_id, text in numbered]
     docs = with_clashing_columns(small_table(spark, rows, DOCUMENTS))
     result = run(spark, as_folder(tmp_path, documents=docs, benchmark=small_table(spark, [(1, question)], ITEMS)))
     assert result.columns == [*docs.columns, "token_ids", "n_tokens"] and result.count() == 4
