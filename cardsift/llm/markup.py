@@ -56,6 +56,9 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 def _describe(tag: str, attributes: str) -> tuple[str, int]:
     """An element's label, which is the same on all pages of a template, and its declared role."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if re.fullmatch("h[1-6]", tag):
+        # A heading's id is usually made of its own words.
+        values.pop("id", None)
     names = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     label = ".".join([tag, *re.sub("[0-9]{3,}", "", names).split()])
     named = {word.lower() for word in _NAME_PART.findall(names)}
@@ -106,6 +109,9 @@ class _Reader:
         self.gap = ""
 
     def start(self, tag: str, label: str, role: int) -> None:
+        if role == FURNITURE and self.open_tags["pre"]:
+            # Highlighted code has classes such as "comment".
+            role = PLAIN
         if tag in PROSE_TAGS or tag in LAYOUT_TAGS:
             self.end("p")
             ended, barriers = IMPLIED_ENDS.get(tag, ((), ()))

@@ -135,7 +135,7 @@ class _Page:
         counts, in_article = [True], [False]
         for element, parent, role in zip(self.elements[1:], self.outline.parents[1:], roles[1:]):
             wraps_page = mains[element] or headlines[element] and 2 * chars[element] > chars[0]
-            heads_article = role == HEADER and in_article[parent] and headlines[element]
+            heads_article = role == HEADER and in_article[parent]
             is_furniture = role == UNREAD or role in (HEADER, FURNITURE) and not (wraps_page or heads_article)
             counts.append(counts[parent] and not is_furniture)
             in_article.append(in_article[parent] or role in (ARTICLE, MAIN))

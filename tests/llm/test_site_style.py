@@ -29,6 +29,7 @@ MARKUP_CASES = {
     "<p hidden>a</p><p style='display: none'>b</p><p>c</p></div></span><svg><text>d</text></svg>": "c",
     "<div class=entry-header><h1>T</h1></div><div class=entry-content>Body</div><div class=site-header>Logo": "T Body",
     "<div><section><h2>A</h2>The longer part</section><section><h2>B</h2>End</section>": "A The longer part B End",
+    "<article><h2 id=related-work>Related</h2><pre>x <span class=comment># why</span></pre>": "Related x # why",
     "<nav>Menu</nav><article></article><footer>End</footer>": "",
     "<div>" * 3_000 + "deep": "deep",
     "<article>" + "<p>again</p>" * 20_000: " ".join(["again"] * 20_000),
