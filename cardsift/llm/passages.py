@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.scalars import derive
 from cardsift.llm.batches import flat_map, valid_text, with_computed
 from cardsift.llm.chaining import Seed, align, chains, similar_stretches
 from cardsift.llm.words import NON_SPACE, Words, flat_bytes, gram_hashes, winnow
@@ -55,14 +56,21 @@ class Repeats:
     gap_cost: float = 0.03
 
     def __post_init__(self):
-        if not (0 < self.seed_words <= self.min_words - _SEEDS_PER_WINDOW + 1 and 0 < self.min_identity <= 1):
-            raise ValueError("Seeds must be a few words shorter than passages, and the identity above 0 and up to 1.")
+        if not (0 < self.seed_words <= self.min_words - _SEEDS_PER_WINDOW + 1 and self.gap_cost > 0):
+            raise ValueError("Seeds must be a few words shorter than passages, and gaps must have a cost.")
+        if not 0 < self.min_identity <= 1:
+            raise ValueError("The identity must be above 0 and at most 1.")
 
     @property
     def seed_spacing(self) -> int:
         """One of every so many consecutive k-mers is a seed."""
         return (self.min_words - self.seed_words + 1) // _SEEDS_PER_WINDOW
 
+    @property
+    def seed_reach(self) -> int:
+        """The distance up to which two seeds can form a chain on their own."""
+        return max(self.min_words, math.ceil(self.seed_words * (1 + 1 / (2 * self.gap_cost))))
+
 
 def _seed_rows(seeds: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> dict:
     order = np.lexsort((doc_ids, seeds))
@@ -99,8 +107,18 @@ def _pack_words(texts: pa.Array) -> dict:
     return {"words": [part.tobytes() for part in np.split(words.hashes().astype(np.uint32), words.bounds[1:-1])]}
 
 
-def _matches(seeds: DataFrame, min_seeds: int) -> DataFrame:
-    """Per document, its occurrences of seeds that several documents have, each with that seed's first occurrence."""
+def _without_lone_matches(rows: DataFrame, reach: int) -> DataFrame:
+    nearest = "least(one.x - get(every, i - 1).x, get(every, i + 1).x - one.x)"
+    # Bound to a lambda variable, the array is computed once. As a column it could be recomputed for each element.
+    kept = f"transform(array(matches), every -> filter(every, (one, i) -> {nearest} <= {reach}))[0]"
+    return derive(rows, {"matches": kept}).where("size(matches) > 0")
+
+
+def _matches(seeds: DataFrame, reach: int | None = None) -> DataFrame:
+    """Per document, its occurrences of seeds that several documents have, each with that seed's first occurrence.
+
+    With ``reach``, only those that have another within so many words: a lone one can be part of no chain.
+    """
     with scratch_scope(seeds.sparkSession):
         seeds = materialize(seeds)
         first = F.expr("min(doc_id) AS source_id"), F.expr("min_by(x, doc_id) AS y"), F.expr("max(doc_id) AS last_id")
@@ -108,7 +126,7 @@ def _matches(seeds: DataFrame, min_seeds: int) -> DataFrame:
         # With both sides plain scans, adaptive execution can split the occurrences of a very common seed.
         pairs = seeds.join(materialize(sources), "seed").where("doc_id <> source_id OR x <> y")
         matches = pairs.groupBy("doc_id").agg(F.expr("sort_array(collect_set(struct(x, source_id, y))) AS matches"))
-        return materialize(matches.where(f"size(matches) >= {min_seeds}"), as_result=True)
+        return materialize(matches if reach is None else _without_lone_matches(matches, reach), as_result=True)
 
 
 def _sparse_chains(repeats: Repeats, matches: Iterable[SeedMatch]) -> Iterator[tuple[int, list[Seed]]]:
@@ -155,23 +173,43 @@ def _align(repeats: Repeats, margin: int, *columns: pa.Array) -> dict:
     return {"stretches": stretches}
 
 
-def _passages(matches: DataFrame, hashed: DataFrame, repeats: Repeats, seed_words: int, choose: Callable) -> DataFrame:
-    """Chain the matches and align the chains. Only the excerpts around a chain travel with it, not whole texts."""
+def _chains(matches: DataFrame, choose: Callable) -> DataFrame:
+    lists = matches.select("matches.x", "matches.source_id", "matches.y", "doc_id")
+    return materialize(flat_map(lists, partial(_chain, choose), _CHAINS, _MATCHES_AT_ONCE))
+
+
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return docs.join(broadcast_if_small(ids.toDF("doc_id").distinct()), "doc_id", "left_semi")
+
+
+def _passages(chained: DataFrame, hashed: DataFrame, repeats: Repeats, seed_words: int) -> DataFrame:
+    """Align the chains. Only the excerpts around a chain travel with it, not whole texts."""
     margin = 2 * repeats.min_words
 
     def excerpt(positions: str) -> str:
         start, end = f"greatest({positions}[0] - {margin}, 0)", f"array_max({positions}) + {seed_words + margin}"
         return f"substring(words, {_WORD_BYTES} * {start} + 1, {_WORD_BYTES} * ({end} - {start}))"
 
-    lists = matches.select("matches.x", "matches.source_id", "matches.y", "doc_id")
-    chained = flat_map(lists, partial(_chain, partial(choose, repeats)), _CHAINS, _MATCHES_AT_ONCE)
-    sources = hashed.selectExpr("doc_id AS source_id", "text_hash AS source_hash", "words")
+    sources, targets = (_only(hashed, chained.select(role)) for role in ("source_id", "doc_id"))
+    sources = sources.selectExpr("doc_id AS source_id", "text_hash AS source_hash", "words")
     chained = chained.join(sources, "source_id").selectExpr("* EXCEPT (words)", f"{excerpt('ys')} AS source_excerpt")
-    chained = chained.join(hashed, "doc_id").selectExpr("* EXCEPT (words)", f"{excerpt('xs')} AS excerpt")
-    aligned = with_computed(chained, partial(_align, repeats, margin), _STRETCHES, "excerpt", "source_excerpt", "xs", "ys")
+    chained = chained.join(targets, "doc_id").selectExpr("* EXCEPT (words)", f"{excerpt('xs')} AS excerpt")
+    inputs = "excerpt", "source_excerpt", "xs", "ys"
+    aligned = with_computed(chained, partial(_align, repeats, margin), _STRETCHES, *inputs)
     return aligned.select("doc_id", "text_hash", "source_id", "source_hash", F.inline("stretches")).distinct()
 
 
+def _hidden_passages(matches: DataFrame, passages: DataFrame, hashed: DataFrame, repeats: Repeats) -> DataFrame:
+    """The second round, on the documents that have matches outside their passages."""
+    found = passages.groupBy("doc_id").agg(F.expr("collect_set(struct(start, end)) AS found"))
+    is_open = "exists(found, span -> one.x >= span.start AND one.x < span.end) IS NOT TRUE"
+    left = derive(matches.join(found, "doc_id", "left"), {"matches": f"filter(matches, one -> {is_open})"})
+    left = materialize(_without_lone_matches(left, repeats.min_words).select("doc_id", "matches.x", "found"))
+    suspects = _only(hashed, left.select("doc_id")).join(left, "doc_id").select("words", "doc_id", "x", "found")
+    seeds = flat_map(suspects, partial(_full_seeds, repeats), _SEEDS)
+    return _passages(_chains(_matches(seeds), partial(_covering_windows, repeats)), hashed, repeats, repeats.min_words)
+
+
 def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row per passage that a document shares with a source, which is a document with a smaller id.
 
@@ -186,16 +224,13 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
     with scratch_scope(docs.sparkSession):
         seeds = flat_map(docs.select(valid_text(), "doc_id"), partial(_sparse_seeds, repeats), _SEEDS)
-        matches = _matches(seeds, _MIN_CHAIN_SEEDS)
-        ids = matches.selectExpr("explode(array_union(array(doc_id), matches.source_id)) AS doc_id").distinct()
-        involved = docs.join(broadcast_if_small(ids), "doc_id", "left_semi").withColumn("text_hash", F.xxhash64("text"))
+        matches = _matches(seeds, repeats.seed_reach)
+        chained = _chains(matches, partial(_sparse_chains, repeats))
+        involved = _only(docs, matches.select("doc_id").union(chained.select("source_id")))
+        involved = involved.withColumn("text_hash", F.xxhash64("text"))
         hashed = materialize(with_computed(involved, _pack_words, "words binary", valid_text()).drop("text").distinct())
-        passages = materialize(_passages(matches, hashed, repeats, repeats.seed_words, _sparse_chains))
-
-        found = passages.groupBy("doc_id", "text_hash").agg(F.expr("collect_set(struct(start, end)) AS found"))
-        left = hashed.join(matches.select("doc_id", "matches.x"), "doc_id").join(found, ["doc_id", "text_hash"], "left")
-        seeds = flat_map(left.select("words", "doc_id", "x", "found"), partial(_full_seeds, repeats), _SEEDS)
-        hidden = _passages(_matches(seeds, 1), hashed, repeats, repeats.min_words, _covering_windows)
+        passages = materialize(_passages(chained, hashed, repeats, repeats.seed_words))
+        hidden = _hidden_passages(matches, passages, hashed, repeats)
         return materialize(passages.unionByName(hidden), as_result=True)
 
 
