@@ -25,16 +25,21 @@ from cardsift.llm.minhash import Similarity, link_tile
 from cardsift.operators.joins import broadcast_if_small
 from cardsift.sources.storage import materialize, scratch_scope
 
-# Small blocks are enough to connect copies. Large ones make each member travel less often when all must meet.
-CONNECTING_BLOCK_ROWS = 64
-COMPARING_BLOCK_ROWS = 512
+# Small blocks are enough to connect copies. When all must meet, larger ones make each member travel less often, but
+# leave fewer tiles to share among tasks, so they grow with the square root of the crowd.
+MIN_BLOCK_ROWS = 64
+MAX_BLOCK_ROWS = 1_024
 BLOCK_SHINGLES = 1_000_000
 
+# Posting a text's shingles one by one costs about as much as sending the whole set to this many tiles.
+MAX_OUTSIDE_BLOCKS = 8
+
 _SKETCH = "n_shingles bigint, digest binary, signature array<bigint>"
 
 
-def _blocks_needed(block_rows: int) -> str:
+def _blocks_needed(most_rows: int) -> str:
     """How many blocks a group needs to keep the rows and shingles of each within bounds."""
+    block_rows = f"least(greatest(4 * sqrt(count(*)), {MIN_BLOCK_ROWS}), {most_rows})"
     return f"least(ceil(greatest(count(*) / {block_rows}, sum(n_shingles) / {BLOCK_SHINGLES})), count(*))"
 
 
@@ -79,7 +84,7 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     largest = {"core": "max(struct(count, component)).component", "parts": "count(*)"}
     cores = members.groupBy("leader", "component").count().groupBy("leader").agg(*named(largest))
     members = derive(members.join(materialize(cores.where("parts > 1")), "leader"), {"is_core": "component = core"})
-    sides = members.groupBy("leader", "is_core").agg(*named({"blocks": _blocks_needed(COMPARING_BLOCK_ROWS)}))
+    sides = members.groupBy("leader", "is_core").agg(*named({"blocks": _blocks_needed(MAX_BLOCK_ROWS)}))
     grids = sides.groupBy("leader").agg(*named({"outside": "sum(if(is_core, 0, blocks))", "blocks": "sum(blocks)"}))
     return members.join(materialize(grids), "leader")
 
@@ -117,16 +122,16 @@ def _components(docs: DataFrame, representatives: DataFrame, similarity: Similar
     sets = materialize(sets.distinct())
 
     hub = "max_by(struct(doc_id, prefix), struct(typicality, ~doc_id))"
-    sizes = members.groupBy("leader").agg(*named({"blocks": _blocks_needed(CONNECTING_BLOCK_ROWS), "hub": hub}))
+    sizes = members.groupBy("leader").agg(*named({"blocks": _blocks_needed(MIN_BLOCK_ROWS), "hub": hub}))
     crowded = materialize(sizes.where("blocks > 1"))
     components = connected_components(_links(_connecting_tiles(members, crowded), sets, similarity))
     if crowded.isEmpty():
         return components
 
     unsettled = _unsettled(members.join(crowded, "leader", "left_semi"), components)
-    if not (scattered := unsettled.where("outside > 1")).isEmpty():
+    if not (scattered := unsettled.where(f"outside > {MAX_OUTSIDE_BLOCKS}")).isEmpty():
         sharpened = _unsettled(_members(_posted_by_shingles(scattered, sets, similarity.percent)), components)
-        unsettled = unsettled.where("outside = 1").unionByName(sharpened)
+        unsettled = unsettled.where(f"outside <= {MAX_OUTSIDE_BLOCKS}").unionByName(sharpened)
     return connected_components(_links(_comparing_tiles(unsettled), sets, similarity), known=components)
 
 

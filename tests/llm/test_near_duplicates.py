@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from cardsift.llm import near_duplicates
 from cardsift.llm.components import connected_components
@@ -34,9 +35,11 @@ def test_the_sample_matches_comparing_all_pairs(spark, small_tables):
     assert found == all_pairs_result(sample_texts(small_tables))
 
 
-def test_crowds_chains_and_borderline_pairs_match_comparing_all_pairs(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "CONNECTING_BLOCK_ROWS", 4)
-    monkeypatch.setattr(near_duplicates, "COMPARING_BLOCK_ROWS", 16)
+@pytest.mark.parametrize("outside_blocks", [1, 1_000])
+def test_crowds_chains_and_borderline_pairs_match_comparing_all_pairs(spark, as_if_huge, monkeypatch, outside_blocks):
+    monkeypatch.setattr(near_duplicates, "MAX_OUTSIDE_BLOCKS", outside_blocks)
+    monkeypatch.setattr(near_duplicates, "MIN_BLOCK_ROWS", 4)
+    monkeypatch.setattr(near_duplicates, "MAX_BLOCK_ROWS", 16)
     original, passage, drifting = words(120, "original"), words(70, "passage"), words(400, "drift")
     lists = [original] * 40 + [edited(original, 1 + copy % 6, copy) for copy in range(150)]
     lists += [passage + words(4 + copy % 30, ("tail", copy % 70)) for copy in range(120)]
