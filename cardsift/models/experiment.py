@@ -18,7 +18,7 @@ from cardsift.models.saved import FraudModel
 from cardsift.models.training import SEED, Fitted, TrainingSet, cached, evenly_shuffled, side_by_side
 from cardsift.models.trees import fit_forest, fit_tree
 from cardsift.operators.evaluation import BASELINE, evaluate
-from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.joins import Summary
 from cardsift.operators.matrix import MODEL_FEATURES, learn_category_codes, payment_key, to_matrix
 from cardsift.operators.split import YearSplit
 from cardsift.sources.tables import small_table
@@ -47,7 +47,7 @@ class Experiment:
     """A model table made numeric and split in time."""
 
     matrix: DataFrame
-    codes: DataFrame
+    codes: Summary
     split: YearSplit
     features: tuple[str, ...]
 
@@ -60,8 +60,8 @@ class Experiment:
         codes: DataFrame | None = None,
     ) -> "Experiment":
         """The table is read several times, so it should be a stored one. Split and codes are measured unless given."""
-        codes = broadcast_if_small(learn_category_codes(model_table) if codes is None else codes)
-        return cls(to_matrix(model_table, codes, features), codes, split or YearSplit.of(model_table), features)
+        known = Summary.of(learn_category_codes(model_table) if codes is None else codes)
+        return cls(to_matrix(model_table, known, features), known, split or YearSplit.of(model_table), features)
 
     def with_only(self, features: tuple[str, ...]) -> "Experiment":
         """The same experiment on some of its features."""

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from cardsift.functions.scalars import derive, named, probability
 from cardsift.models.gaussian import discriminant_weights
 from cardsift.operators.blocks import as_matrix
-from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.joins import Summary
 from cardsift.operators.scaling import ClassMoments
 from cardsift.operators.split import Counts, YearSplit
-from cardsift.sources.storage import materialize
 
 DELIVERY = "delivery_id"
 _CLASS = [DELIVERY, "label"]
@@ -77,9 +76,9 @@ def _solve(classes: list[dict]) -> dict:
 
 
 def _fit(train: DataFrame) -> DataFrame:
-    moments = materialize(_class_moments(train))
+    moments = Summary.of(_class_moments(train))
     z = "transform(features, (value, i) -> (value - mean[i]) / if(variance[i] > 0, sqrt(variance[i]), 1)) AS z"
-    standardised = train.join(broadcast_if_small(moments), _CLASS).selectExpr(*_CLASS, z)
+    standardised = moments.join_to(train, _CLASS, spread_by=["txn_id"]).selectExpr(*_CLASS, z)
     totals = standardised.mapInArrow(_partial_products, f"{DELIVERY} bigint, label int, slot bigint, total double")
     totals = totals.groupBy(*_CLASS, "slot").agg(*named({"total": "sum(total)"}))
     products = totals.groupBy(_CLASS).agg(*named({"sums": "sort_array(collect_list(struct(slot, total))).total"}))
@@ -90,15 +89,17 @@ def _fit(train: DataFrame) -> DataFrame:
         fields = dict.fromkeys(("weights", "midpoint"), pa.list_(pa.float64()))
         return pa.array([_solve(pair.as_py()) for pair in classes], pa.struct(fields))
 
-    deliveries = moments.join(products, _CLASS).groupBy(DELIVERY).agg(*named(both))
+    deliveries = moments.table.join(products, _CLASS).groupBy(DELIVERY).agg(*named(both))
     return deliveries.select(DELIVERY, model_of("classes").alias("model"))
 
 
 def score_later_years(matrix: DataFrame, splits: DataFrame) -> DataFrame:
     """The test rows of the deliveries that can be modelled, with the ``score`` of their own delivery's discriminant."""
-    cuts = broadcast_if_small(splits.where("problem IS NULL").select(DELIVERY, "cut_year"))
-    rows = derive(matrix.join(cuts, DELIVERY), {"features": "transform(features, value -> coalesce(value, 0))"})
-    models = broadcast_if_small(_fit(rows.where("txn_year <= cut_year")))
+    cuts = Summary.of(splits.where("problem IS NULL").select(DELIVERY, "cut_year"))
+    rows = cuts.join_to(matrix, [DELIVERY], spread_by=["txn_id"])
+    rows = derive(rows, {"features": "transform(features, value -> coalesce(value, 0))"})
+    models = Summary.of(_fit(rows.where("txn_year <= cut_year")))
     terms = "transform(features, (value, i) -> model.weights[i] * (value - model.midpoint[i]))"
     scoring = {"log_odds": f"aggregate({terms}, 0D, (total, term) -> total + term)", "score": probability("log_odds")}
-    return derive(rows.where("txn_year > cut_year").join(models, DELIVERY), scoring).drop("model", "log_odds")
+    tested = models.join_to(rows.where("txn_year > cut_year"), [DELIVERY], spread_by=["txn_id"])
+    return derive(tested, scoring).drop("model", "log_odds")

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.models.training import Fitted
-from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.joins import Summary
 from cardsift.operators.matrix import to_matrix
 from cardsift.sources.storage import claim, read_json, write_json, write_table
 
@@ -21,7 +21,7 @@ class FraudModel:
 
     name: str
     classifier: Fitted
-    codes: DataFrame
+    codes: Summary
     features: tuple[str, ...]
     threshold: float
     cut_year: int
@@ -31,11 +31,11 @@ class FraudModel:
         return self.classifier.score(to_matrix(table, self.codes, self.features))
 
     def save(self, folder: str) -> None:
-        spark = self.codes.sparkSession
+        spark = self.codes.table.sparkSession
         claim(spark, f"{folder}/pipeline")
         write_json(spark, f"{folder}/model.json", {})
         self.classifier.pipeline.write().overwrite().save(f"{folder}/pipeline")
-        write_table(self.codes, f"{folder}/category_codes")
+        write_table(self.codes.table, f"{folder}/category_codes")
         details = {"name": self.name, "features": self.features, "threshold": self.threshold, "cut_year": self.cut_year}
         write_json(spark, f"{folder}/model.json", details)
 
@@ -51,7 +51,7 @@ class FraudModel:
         return cls(
             name=details["name"],
             classifier=Fitted(PipelineModel.load(f"{folder}/pipeline")),
-            codes=broadcast_if_small(spark.read.parquet(f"{folder}/category_codes")),
+            codes=Summary.of(spark.read.parquet(f"{folder}/category_codes")),
             features=tuple(details["features"]),
             threshold=details["threshold"],
             cut_year=details["cut_year"],

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.scalars import derive, named, ratio
-from cardsift.operators.evaluation import evaluate
-from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.evaluation import BY_MODEL, evaluate
+from cardsift.operators.joins import Summary
 from cardsift.sources.storage import materialize
 
 # Bins have equal width in log-odds, so they are finest near 0 and 1, where scores crowd. A double's log-odds lie
@@ -47,7 +47,7 @@ def estimate_average_precision(scored: DataFrame, tolerance: float = 0.005) -> D
     too_rough = estimates.where(F.col("error") >= tolerance).select("model")
     if too_rough.isEmpty():
         return close_enough
-    exact = evaluate(scored.join(broadcast_if_small(too_rough), "model", "left_semi"))
+    exact = evaluate(Summary.of(too_rough).join_to(scored, BY_MODEL, spread_by=scored.columns, how="left_semi"))
     return close_enough.unionByName(exact.select(*close_enough.columns))
 
 
@@ -64,17 +64,17 @@ def curve_at_recall_steps(scored: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     at those thresholds are exact.
     """
     shares = ", ".join(str(percent / 100) for percent in range(100))
-    thresholds = broadcast_if_small(
+    thresholds = Summary.of(
         scored.where("label = 1")
         .groupBy("model")
         .agg(*named({"thresholds": f"sort_array(percentile_approx(score, array({shares}), {accuracy}))"}))
     )
-    binned = derive(scored.join(thresholds, "model"), {"bin": _thresholds_up_to("score")})
+    binned = derive(thresholds.join_to(scored, BY_MODEL, spread_by=scored.columns), {"bin": _thresholds_up_to("score")})
     totals = derive(
         binned.groupBy("model", "bin").agg(*named(_BIN_COUNTS)),
         _FROM_THE_TOP | {"frauds": "sum(frauds_in_bin) OVER (PARTITION BY model)"},
     )
-    steps = thresholds.selectExpr("model", "thresholds", "posexplode(thresholds) AS (percent_below, threshold)")
+    steps = thresholds.table.selectExpr("model", "thresholds", "posexplode(thresholds) AS (percent_below, threshold)")
     steps = derive(steps, {"bin": _thresholds_up_to("threshold")})
     return totals.join(steps, ["model", "bin"]).selectExpr(
         "model",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.scalars import derive, flag, named, ratio
-from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.joins import Summary
 from cardsift.operators.running import Tally, with_prior_sums, with_prior_totals
 from cardsift.operators.slicing import SLICE, Slicing
 from cardsift.sources.storage import materialize
@@ -103,15 +103,16 @@ def leaderboard(evaluation: DataFrame) -> DataFrame:
     return with_ranks(evaluation).selectExpr("model", rounded, "model_rank", "is_winner")
 
 
-def model_thresholds(evaluation: DataFrame) -> DataFrame:
+def model_thresholds(evaluation: DataFrame) -> Summary:
     """Each model's threshold, ready to be joined to a large table."""
-    return broadcast_if_small(evaluation.select("model", "threshold"))
+    return Summary.of(evaluation.select("model", "threshold"))
 
 
-def with_decisions(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Predict fraud at or above the model's threshold and name the outcome."""
+def with_decisions(scored: DataFrame, thresholds: Summary, typical: DataFrame | None = None) -> DataFrame:
+    """Predict fraud at or above the model's threshold and name the outcome. A stream needs ``typical`` static rows."""
     cases = " ".join(f"WHEN predicted = {p} AND label = {y} THEN '{name}'" for name, (p, y) in OUTCOMES.items())
-    return derive(scored.join(thresholds, "model"), {"predicted": PREDICTED, "outcome": f"CASE {cases} END"})
+    judged = thresholds.join_to(scored, BY_MODEL, spread_by=["case_id"], typical=typical)
+    return derive(judged, {"predicted": PREDICTED, "outcome": f"CASE {cases} END"})
 
 
 def per_class_report(evaluation: DataFrame) -> DataFrame:
@@ -158,8 +159,8 @@ def threshold_transfer(scored: DataFrame) -> DataFrame:
     rows_with_label = {1: "tied_frauds", 0: "tied - tied_frauds"}
     confusion = {name: f"sum(if({PREDICTED} = {p}, {rows_with_label[y]}, 0))" for name, (p, y) in OUTCOMES.items()}
     judged = (
-        counts.where("is_last")
-        .join(model_thresholds(tuned.where("NOT is_last")), "model")
+        model_thresholds(tuned.where("NOT is_last"))
+        .join_to(counts.where("is_last"), BY_MODEL, spread_by=["score"])
         .groupBy("model", "threshold")
         .agg(*named(confusion))
     )

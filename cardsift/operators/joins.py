@@ -1,6 +1,7 @@
 """Attaching cards, holders and small summaries to large tables."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,31 +14,71 @@ from cardsift.sources.storage import materialize
 # Personal, secret and free-text columns, which never travel past the join.
 SENSITIVE_COLUMNS = ("person", "address", "card_number", "cvv", "merchant_name", "on_dark_web")
 
+MAX_BROADCAST_BYTES_SETTING = "spark.cardsift.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_CARD_COPIES = 250_000
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Store a join's summary side, measure it, and mark it for broadcast only if it fits in ``max_bytes``.
-
-    A larger table is joined by shuffle. As it is then a plain scan, adaptive execution can split skewed keys.
-    """
-    stored = materialize(table)
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
-
-
-def _salted(payments: DataFrame, keys: Sequence[str], typical: DataFrame) -> tuple[DataFrame, Slicing]:
-    """Slice the hot groups of ``typical`` by a hash of the id, which stays even for payments that are yet to come."""
-    salt = {"_salt": "xxhash64(txn_id)"}
+def _salted(
+    rows: DataFrame, keys: Sequence[str], typical: DataFrame, spread_by: Sequence[str] = ("txn_id",)
+) -> tuple[DataFrame, Slicing]:
+    """Slice the hot groups of ``typical`` by a hash of ``spread_by``, which stays even for rows yet to come."""
+    salt = {"_salt": f"xxhash64({', '.join(spread_by)})"}
     slicing = Slicing.measure(derive(typical, salt), keys, ["_salt"])
-    return slicing.assign(derive(payments.drop(SLICE), salt)).drop("_salt"), slicing
+    return slicing.assign(derive(rows.drop(SLICE), salt)).drop("_salt"), slicing
 
 
-def salted_lookup(payments: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table of any size with one row per key to payments, with hot keys spread over many tasks."""
-    assigned, slicing = _salted(payments, keys, payments)
-    return slicing.lookup(assigned, table).drop(SLICE)
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    typical: DataFrame | None = None,
+) -> DataFrame:
+    """Join a table of any size with one row per key. The rows of a hot key are dealt to many tasks by ``spread_by``.
+
+    Hot keys are found in a sample of ``rows``, or of ``typical`` where the rows are a stream or costly to compute.
+    """
+    assigned, slicing = _salted(rows, keys, rows if typical is None else typical, spread_by)
+    return slicing.lookup(assigned, table, how=how).drop(SLICE)
+
+
+@dataclass(frozen=True)
+class Summary:
+    """The stored and measured side of a join that is usually small but has no bound, such as one row per model."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Summary":
+        stored = materialize(table)
+        size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        limit = stored.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES))
+        return cls(stored, size <= int(limit))
+
+    @property
+    def hinted(self) -> DataFrame:
+        return self.table.hint("broadcast" if self.is_small else "merge")
+
+    def join_to(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        spread_by: Sequence[str],
+        how: str = "inner",
+        typical: DataFrame | None = None,
+    ) -> DataFrame:
+        """``rows`` joined with this table: by broadcast while it is small, and by ``salted_join`` beyond that."""
+        if self.is_small:
+            return rows.join(self.hinted, list(keys), how)
+        return salted_join(rows, self.hinted, keys, spread_by, how, typical)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store a table and mark it for broadcast only if it measures small. For joins on keys that cannot be hot."""
+    return Summary.of(table).hinted
 
 
 def _with_cards(assigned: DataFrame, slicing: Slicing, cards: DataFrame, typical: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """From the model table to numeric model input: category codes and the feature array."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import NumericType
 from cardsift.errors import SchemaError
 from cardsift.functions.scalars import array_of, flag, number
 from cardsift.operators.features import KEPT_FLAGS, LABEL, MEASURES, REDUNDANT_COLUMNS
+from cardsift.operators.joins import Summary
 from cardsift.operators.running import with_prior_sums
 from cardsift.sources.storage import materialize
 
@@ -66,27 +68,26 @@ def learn_category_codes(
 
 def to_matrix(
     table: DataFrame,
-    codes: DataFrame,
+    codes: Summary,
     features: Sequence[str] = MODEL_FEATURES,
     scope: Sequence[str] = (),
     carried: Sequence[str] = (),
 ) -> DataFrame:
     """The payment's key, ``txn_year``, ``label`` and the features as one array of doubles, with nulls left in place.
 
-    ``codes`` comes from ``learn_category_codes``, best by way of ``broadcast_if_small``. A value without a code
-    gets -1. The ``carried`` columns are passed on.
+    ``codes`` comes from ``learn_category_codes``; a value without one gets -1. The ``carried`` columns are passed on.
     """
     if missing := sorted(set(features) - set(table.columns)):
         raise SchemaError(f"The input lacks these model features: {', '.join(missing)}.")
-    values = {name: name for name in features}
+    coded, key, values = table, payment_key(table), {name: name for name in features}
     for name in CATEGORY_FEATURES:
         if name in values:
-            own_codes = codes.where(f"feature = '{name}'")
+            own_codes = codes.table.where(f"feature = '{name}'")
             own_codes = own_codes.selectExpr(*scope, f"category AS {name}", f"code AS {name}_code")
-            table = table.join(own_codes, [*scope, name], "left")
+            coded = replace(codes, table=own_codes).join_to(coded, [*scope, name], key, "left", typical=table)
             values[name] = f"coalesce({name}_code, {UNKNOWN_CATEGORY})"
     numbers = array_of(values.values(), "DOUBLE")
-    return table.selectExpr(*payment_key(table), "txn_year", f"{LABEL} AS label", f"{numbers} AS features", *carried)
+    return coded.selectExpr(*key, "txn_year", f"{LABEL} AS label", f"{numbers} AS features", *carried)
 
 
 def filled(width: int, value: float) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.scalars import derive, named
 from cardsift.operators.history import HOLDER_HISTORY, TIME_ORDER, holder_totals, with_clock
-from cardsift.operators.joins import salted_lookup
+from cardsift.operators.joins import salted_join
 from cardsift.sources.incremental import BatchedTable
 from cardsift.sources.storage import materialize, read_json, write_json
 
@@ -117,7 +117,7 @@ class PaymentLog:
             if last_day >= first_day
         ]
         recent = _read(new, self._payments, reaching).where(F.col("txn_date") >= min(first_days.values(), default=None))
-        reopened = salted_lookup(recent, first_new, self.group).where("txn_date >= first_new.txn_date")
+        reopened = salted_join(recent, first_new, self.group, ["txn_id"]).where("txn_date >= first_new.txn_date")
         return derive(reopened, {"action": f"if({_MOMENT} > first_new, 'updated', 'unchanged')"}).drop("first_new")
 
     def admit(self, batch: int, payments: DataFrame, skip_known: bool = False) -> Affected:

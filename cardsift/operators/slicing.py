@@ -134,8 +134,10 @@ class Slicing:
         """How many rows the hot groups of ``table`` come to once it is spread."""
         return self.spread(table.where(self.is_hot)).count() if self.splits else 0
 
-    def lookup(self, assigned: DataFrame, table: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-        """Left-join ``table`` to assigned rows on the keys and ``also_on``, with the slice as a salt.
+    def lookup(
+        self, assigned: DataFrame, table: DataFrame, also_on: Sequence[str] = (), how: str = "left"
+    ) -> DataFrame:
+        """Join ``table`` to assigned rows on the keys and ``also_on``, with the slice as a salt.
 
         Only the table's rows for hot groups are copied, once per slice. No broadcast is forced: Spark picks one
         while the table is under its size threshold, and beyond that the shuffled join is balanced.
@@ -143,4 +145,4 @@ class Slicing:
         if self.splits:
             # Without the repartition Spark might keep a partitioning of the table by its keys, and so undo the salt.
             table = self.spread(table).repartition(*self.columns)
-        return assigned.join(table, [*self.columns, *also_on], "left")
+        return assigned.join(table, [*self.columns, *also_on], how)

@@ -13,7 +13,7 @@ from cardsift.models.training import side_by_side
 from cardsift.operators.drift import stability_by_year
 from cardsift.operators.evaluation import evaluate
 from cardsift.operators.features import FLAGS, LABEL, prune, with_settings
-from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.joins import Summary
 from cardsift.operators.lift import lift_report
 from cardsift.operators.matrix import MODEL_FEATURES, learn_category_codes, to_matrix
 from cardsift.operators.split import YearSplit
@@ -62,7 +62,7 @@ def explain_alerts(
     return main_reasons(experiment.test_rows, model, experiment.features, threshold, reasons)
 
 
-def _outcome(standard: DataFrame, codes: DataFrame, years: Mapping, settings: Settings) -> tuple:
+def _outcome(standard: DataFrame, codes: Summary, years: Mapping, settings: Settings) -> tuple:
     """The figures of one scenario, from the features under the standard settings."""
     table, split = with_settings(standard, settings), YearSplit.from_years(years, settings.split_quantile)
     report = lift_report(table, strong_above=settings.strong_lift_above)
@@ -83,7 +83,7 @@ def settings_sensitivity(
     """How split, signals, rule score and discriminant move when the settings change. Features are derived only once."""
     with scratch_scope(spark):
         standard = materialize(prune(Inputs(spark, input_dir).features, kept_flags=FLAGS))
-        years, codes = YearSplit.of(standard).years, broadcast_if_small(learn_category_codes(standard))
+        years, codes = YearSplit.of(standard).years, Summary.of(learn_category_codes(standard))
 
         def measure(name: str) -> tuple:
             return name, *_outcome(standard, codes, years, scenarios[name])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.functions import parsing
 from cardsift.functions.csv_fields import field_text, split_fields
 from cardsift.functions.scalars import derive, named
-from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.joins import Summary, broadcast_if_small
 from cardsift.operators.running import Tally, with_prior_sums, with_prior_totals
 from cardsift.operators.slicing import Slicing
 from cardsift.sources.storage import child_names, exists, fingerprint, materialize
@@ -218,9 +218,9 @@ def first_card_records(cards: DataFrame) -> DataFrame:
 def infer_column_types(lines: DataFrame, *layouts: Layout) -> DataFrame:
     """For every header field of every file: the narrowest type that fits all its values, and how many it has."""
     filled = _filled_lines(lines, *layouts)
-    headers = broadcast_if_small(_headers(filled).where("names IS NOT NULL"))
-    records = filled.join(headers.selectExpr(*FILE, "header_id", "array_size(names) AS width"), list(FILE))
-    split = derive(records.where("line_id > header_id"), {"fields": split_fields("line_text")})
+    headers = Summary.of(_headers(filled).where("names IS NOT NULL"))
+    records = headers.join_to(filled, FILE, spread_by=["line_id"]).where("line_id > header_id")
+    split = derive(records, {"fields": split_fields("line_text"), "width": "array_size(names)"})
     fields = split.selectExpr(*FILE, "posexplode(if(array_size(fields) <= width, fields, NULL)) AS (column_pos, field)")
     type_rank = f"""CASE
         WHEN value IS NULL THEN 0
@@ -233,7 +233,7 @@ def infer_column_types(lines: DataFrame, *layouts: Layout) -> DataFrame:
         .groupBy(*FILE, "column_pos")
         .agg(*named({"records": "count(*)", "values": "count(value)", "type_rank": f"max({type_rank})"}))
     )
-    columns = headers.selectExpr(*FILE, "posexplode(names) AS (column_pos, header_name)")
+    columns = headers.table.selectExpr(*FILE, "posexplode(names) AS (column_pos, header_name)")
     # Every record has a first field, however short it is cut.
     record_counts = seen.where("column_pos = 0").selectExpr(*FILE, "records AS file_records")
     return (

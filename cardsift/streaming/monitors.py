@@ -11,7 +11,7 @@ from cardsift.operators.blocks import drop_nearby_copies
 from cardsift.operators.cleaning import TXN_DATE, valid_payments
 from cardsift.operators.features import HISTORY_FREE_FLAGS, with_history_free_features
 from cardsift.operators.history import IS_ONLINE, SPENT_CENTS
-from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.joins import Summary
 from cardsift.operators.lift import lift_report
 from cardsift.operators.row_features import ERROR_FEATURES
 from cardsift.sources.incremental import UpsertTable
@@ -59,19 +59,19 @@ def stream_holder_profiles(spark: SparkSession, input_dir: str, output_dir: str
     return job.upsert(profiles, "profiles", keys=("user_id",))
 
 
-def _fixed_thresholds(job: StreamJob) -> DataFrame:
+def _fixed_thresholds(job: StreamJob) -> Summary:
     """Each model's best threshold on the scores at the first start. Restarts reuse them, to keep counts comparable."""
     stored = UpsertTable(f"{job.folder}/thresholds", keys=("model",))
     if not stored.batches(job.spark):
         stored.write(0, evaluation.evaluate(evaluation.scored_cases(job.inputs.scores)).select("model", "threshold"))
-    return broadcast_if_small(stored.current(job.spark))
+    return Summary.of(stored.current(job.spark))
 
 
 def stream_model_quality(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each model's monthly hits, false alarms and misses current, at a threshold fixed beforehand."""
     job = StreamJob("model_quality", spark, input_dir, output_dir, [SCORES], state_grows=True)
     scored = evaluation.scored_cases(drop_nearby_copies(job.source(SCORES)))
-    decided = evaluation.with_decisions(scored, _fixed_thresholds(job))
+    decided = evaluation.with_decisions(scored, _fixed_thresholds(job), typical=job.inputs.scores)
     counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in evaluation.OUTCOMES}
     months = decided.groupBy("model", *evaluation.MONTH).agg(*named(counts))
     rates = {"precision": ratio("tp", "tp + fp"), "recall": ratio("tp", "tp + fn")}

@@ -3,6 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from cardsift.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from cardsift.operators.slicing import HOT_GROUP_ROWS_SETTING
 from cardsift.session import build_session
 from tests.made_up import write_awkward_tables
@@ -63,3 +64,10 @@ def as_if_huge(spark):
     """Make small tables take the paths of huge ones: groups are sliced and joins are shuffled."""
     with session_settings(spark, {HOT_GROUP_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def huge_summaries(spark, as_if_huge):
+    """Further, no summary with a row in it counts as small enough to broadcast."""
+    with session_settings(spark, {MAX_BROADCAST_BYTES_SETTING: "0"}):
+        yield

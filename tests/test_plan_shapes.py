@@ -5,12 +5,13 @@ import re
 import pytest
 
 from cardsift.operators.features import packed
-from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.joins import MAX_BROADCAST_BYTES_SETTING, broadcast_if_small
 from cardsift.operators.slicing import Slicing
 from cardsift.plans import evaluation, features, features_sql, ingest, reports
 from cardsift.plans.inputs import Inputs
 from cardsift.session import PLANNER_SETTINGS
 from tests.comparison import assert_same_rows, run_sql
+from tests.conftest import session_settings
 
 
 @pytest.fixture
@@ -112,4 +113,5 @@ def test_a_job_leaves_the_settings_of_its_session_alone(spark, small_tables, tmp
 def test_only_a_measured_small_table_is_broadcast(spark, plan):
     rows, summary = spark.range(10**9), spark.range(100).selectExpr("id", "repeat('x', 1000) AS note")
     assert "BroadcastHashJoin" in plan(rows.join(broadcast_if_small(summary), "id"))
-    assert "Broadcast" not in plan(rows.join(broadcast_if_small(summary, max_bytes=50_000), "id"))
+    with session_settings(spark, {MAX_BROADCAST_BYTES_SETTING: "50000"}):
+        assert "Broadcast" not in plan(rows.join(broadcast_if_small(summary), "id"))
