@@ -12,6 +12,7 @@
    of its full sets. This filter is exact and far sharper. Whatever remains crowded is compared block by block.
 
 Tasks return only the links that join components, never all pairs, and no list or candidate is ever dropped for size.
+Joins by digest, token, leader and hub are salted, as one group of copies can hold much of a corpus.
 """
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from cardsift.functions.scalars import derive, named
 from cardsift.llm.batches import valid_text, with_computed
 from cardsift.llm.components import connected_components, relabel
 from cardsift.llm.minhash import Similarity, link_tile
-from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.joins import Summary, broadcast_if_small, salted_join
 from cardsift.sources.storage import materialize, scratch_scope
 
 # Small blocks are enough to connect copies. When all must meet, larger ones make each member travel less often, but
@@ -35,6 +36,7 @@ BLOCK_SHINGLES = 1_000_000
 MAX_OUTSIDE_BLOCKS = 8
 
 _SKETCH = "n_shingles bigint, digest binary, signature array<bigint>"
+_TILE = ("leader", "low", "high")
 
 
 def _blocks_needed(most_rows: int) -> str:
@@ -43,6 +45,11 @@ def _blocks_needed(most_rows: int) -> str:
     return f"least(ceil(greatest(count(*) / {block_rows}, sum(n_shingles) / {BLOCK_SHINGLES})), count(*))"
 
 
+def _with_neighbourhood(members: DataFrame, facts: Summary, how: str = "inner") -> DataFrame:
+    """Give members the facts of their neighbourhood without gathering a crowd in one task."""
+    return facts.join_to(members, ["leader"], spread_by=["doc_id"], how=how)
+
+
 def _members(posted: DataFrame) -> DataFrame:
     """Each text once per leader of the lists in its prefix, with the tokens of those lists.
 
@@ -50,8 +57,7 @@ def _members(posted: DataFrame) -> DataFrame:
     """
     postings = posted.select("doc_id", F.explode("tokens").alias("token"))
     lists = postings.groupBy("token").agg(*named({"length": "count(*)", "leader": "min(doc_id)"}))
-    # With both sides plain scans, adaptive execution can split the postings of a very common token.
-    shared = postings.join(materialize(lists.where("length > 1")), "token")
+    shared = salted_join(postings, materialize(lists.where("length > 1")), ["token"], spread_by=["doc_id"])
     entries = shared.groupBy("doc_id").agg(F.expr("sort_array(collect_set(struct(length, token, leader))) AS entries"))
     texts = posted.groupBy("doc_id").agg(*named({"n_shingles": "min(n_shingles)", "needed": "min(needed)"}))
     prefixes = derive(
@@ -66,12 +72,13 @@ def _members(posted: DataFrame) -> DataFrame:
     return materialize(led.selectExpr("doc_id", "n_shingles", "typicality", "leader", own_tokens))
 
 
-def _connecting_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
+def _connecting_tiles(members: DataFrame, crowded: Summary) -> DataFrame:
     """One tile per neighbourhood. In a crowded one each member enters two blocks, and the hub enters all."""
     choices = ", ".join(f"pmod(xxhash64(doc_id, leader, {draw}), coalesce(blocks, 1))" for draw in range(2))
-    placed = members.join(crowded.drop("hub"), "leader", "left")
+    placed = _with_neighbourhood(members, crowded, "left")
     placed = placed.selectExpr("doc_id", "prefix", "leader", f"explode(array_distinct(array({choices}))) AS block")
-    hubs = placed.select("leader", "block").distinct().join(crowded, "leader").select("hub.*", "leader", "block")
+    blocks = crowded.join_to(placed.select("leader", "block").distinct(), ["leader"], spread_by=["block"])
+    hubs = blocks.select("hub.*", "leader", "block")
     return derive(placed.unionByName(hubs), {"component": "doc_id", "low": "block", "high": "block"})
 
 
@@ -83,16 +90,17 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     members = materialize(relabel(derive(members, {"component": "doc_id"}), "component", components))
     largest = {"core": "max(struct(count, component)).component", "parts": "count(*)"}
     cores = members.groupBy("leader", "component").count().groupBy("leader").agg(*named(largest))
-    members = derive(members.join(materialize(cores.where("parts > 1")), "leader"), {"is_core": "component = core"})
+    members = _with_neighbourhood(members, Summary.of(cores.where("parts > 1")))
+    members = derive(members, {"is_core": "component = core"})
     sides = members.groupBy("leader", "is_core").agg(*named({"blocks": _blocks_needed(MAX_BLOCK_ROWS)}))
     grids = sides.groupBy("leader").agg(*named({"outside": "sum(if(is_core, 0, blocks))", "blocks": "sum(blocks)"}))
-    return members.join(materialize(grids), "leader")
+    return _with_neighbourhood(members, Summary.of(grids))
 
 
 def _posted_by_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The members with their shingles as tokens, and the overlap that a link with any of their neighbours needs."""
-    smallest = materialize(members.groupBy("leader").agg(*named({"smallest": "min(n_shingles)"})))
-    texts = members.join(smallest, "leader").groupBy("doc_id").agg(*named({"smallest": "min(smallest)"}))
+    smallest = Summary.of(members.groupBy("leader").agg(*named({"smallest": "min(n_shingles)"})))
+    texts = _with_neighbourhood(members, smallest).groupBy("doc_id").agg(*named({"smallest": "min(smallest)"}))
     needed = f"greatest({percent} * n_shingles DIV 100, {percent} * (n_shingles + smallest) DIV {100 + percent})"
     columns = {"n_shingles": "bigint(size(shingles))", "tokens": "shingles", "needed": f"greatest({needed}, 1)"}
     return materialize(sets.join(texts, "doc_id").select("doc_id", *named(columns)))
@@ -112,7 +120,8 @@ def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     def compare(tile: pa.Table) -> pa.Table:
         return link_tile(similarity, min_collisions, tile)
 
-    return tiles.join(sets, "doc_id").groupBy("leader", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    filled = salted_join(tiles, sets, ["doc_id"], spread_by=_TILE)
+    return filled.groupBy(*_TILE).applyInArrow(compare, "a bigint, b bigint")
 
 
 def _components(docs: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
@@ -123,12 +132,12 @@ def _components(docs: DataFrame, representatives: DataFrame, similarity: Similar
 
     hub = "max_by(struct(doc_id, prefix), struct(typicality, ~doc_id))"
     sizes = members.groupBy("leader").agg(*named({"blocks": _blocks_needed(MIN_BLOCK_ROWS), "hub": hub}))
-    crowded = materialize(sizes.where("blocks > 1"))
+    crowded = Summary.of(sizes.where("blocks > 1"))
     components = connected_components(_links(_connecting_tiles(members, crowded), sets, similarity))
-    if crowded.isEmpty():
+    if crowded.table.isEmpty():
         return components
 
-    unsettled = _unsettled(members.join(crowded, "leader", "left_semi"), components)
+    unsettled = _unsettled(_with_neighbourhood(members, crowded, "left_semi"), components)
     if not (scattered := unsettled.where(f"outside > {MAX_OUTSIDE_BLOCKS}")).isEmpty():
         sharpened = _unsettled(_members(_posted_by_shingles(scattered, sets, similarity.percent)), components)
         unsettled = unsettled.where(f"outside <= {MAX_OUTSIDE_BLOCKS}").unionByName(sharpened)
@@ -160,7 +169,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         sketches = materialize(with_computed(docs, similarity.sketch, _SKETCH, valid_text()).drop("text"))
         copies = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest", "n_shingles")
         representatives = materialize(copies.agg(*named({"doc_id": "min(doc_id)", "tokens": "first(signature)"})))
-        rows = sketches.join(representatives.selectExpr("digest", "doc_id AS first_copy"), "digest", "left")
+        first_copies = representatives.selectExpr("digest", "doc_id AS first_copy")
+        rows = salted_join(sketches, first_copies, ["digest"], spread_by=["doc_id"], how="left")
         representative = "if(doc_id IS NULL, NULL, coalesce(first_copy, doc_id)) AS representative"
         rows = materialize(rows.selectExpr("doc_id", "n_shingles", representative))
         components = _with_versions_joined(_components(docs, representatives, similarity), rows)

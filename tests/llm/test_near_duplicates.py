@@ -36,7 +36,7 @@ def test_the_sample_matches_comparing_all_pairs(spark, small_tables):
 
 
 @pytest.mark.parametrize("outside_blocks", [1, 1_000])
-def test_crowds_chains_and_borderline_pairs_match_comparing_all_pairs(spark, as_if_huge, monkeypatch, outside_blocks):
+def test_crowds_chains_and_borderline_pairs_match_all_pairs(spark, huge_summaries, monkeypatch, outside_blocks):
     monkeypatch.setattr(near_duplicates, "MAX_OUTSIDE_BLOCKS", outside_blocks)
     monkeypatch.setattr(near_duplicates, "MIN_BLOCK_ROWS", 4)
     monkeypatch.setattr(near_duplicates, "MAX_BLOCK_ROWS", 16)
