@@ -25,7 +25,7 @@ from cardsift.functions.scalars import derive
 from cardsift.llm.batches import flat_map, valid_text, with_computed
 from cardsift.llm.chaining import Seed, align, chains, similar_stretches
 from cardsift.llm.words import NON_SPACE, Words, flat_bytes, gram_hashes, winnow
-from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.joins import broadcast_if_small, salted_join
 from cardsift.sources.storage import materialize, scratch_scope
 
 # Every window of passage length holds this many seeds. One of them may be a document's own; the rest make a chain.
@@ -123,8 +123,8 @@ def _matches(seeds: DataFrame, reach: int | None = None) -> DataFrame:
         seeds = materialize(seeds)
         first = F.expr("min(doc_id) AS source_id"), F.expr("min_by(x, doc_id) AS y"), F.expr("max(doc_id) AS last_id")
         sources = seeds.where("is_first").groupBy("seed").agg(*first).where("last_id > source_id").drop("last_id")
-        # With both sides plain scans, adaptive execution can split the occurrences of a very common seed.
-        pairs = seeds.join(materialize(sources), "seed").where("doc_id <> source_id OR x <> y")
+        pairs = salted_join(seeds, materialize(sources), ["seed"], spread_by=["doc_id", "x"])
+        pairs = pairs.where("doc_id <> source_id OR x <> y")
         matches = pairs.groupBy("doc_id").agg(F.expr("sort_array(collect_set(struct(x, source_id, y))) AS matches"))
         return materialize(matches if reach is None else _without_lone_matches(matches, reach), as_result=True)
 
@@ -192,7 +192,8 @@ def _passages(chained: DataFrame, hashed: DataFrame, repeats: Repeats, seed_word
 
     sources, targets = (_only(hashed, chained.select(role)) for role in ("source_id", "doc_id"))
     sources = sources.selectExpr("doc_id AS source_id", "text_hash AS source_hash", "words")
-    chained = chained.join(sources, "source_id").selectExpr("* EXCEPT (words)", f"{excerpt('ys')} AS source_excerpt")
+    chained = salted_join(chained, sources, ["source_id"], spread_by=["doc_id"])
+    chained = chained.selectExpr("* EXCEPT (words)", f"{excerpt('ys')} AS source_excerpt")
     chained = chained.join(targets, "doc_id").selectExpr("* EXCEPT (words)", f"{excerpt('xs')} AS excerpt")
     inputs = "excerpt", "source_excerpt", "xs", "ys"
     aligned = with_computed(chained, partial(_align, repeats, margin), _STRETCHES, *inputs)

@@ -43,7 +43,7 @@ def assert_no_window_stays_twice(texts: dict[int, str], found: dict) -> None:
     assert all(len(ids) == 1 for ids in holders.values())
 
 
-def test_exact_edited_and_hidden_passages_are_cut_from_all_but_their_first_document(spark, as_if_huge):
+def test_exact_edited_and_hidden_passages_are_cut_from_all_but_their_first_document(spark, huge_summaries):
     exact, short, fuzzy, hidden = words(50, "exact"), words(49, "short"), words(150, "fuzzy"), words(55, "hidden")
     changed = [*fuzzy[:25], "new", *fuzzy[26:50], "two", "more", *fuzzy[50:75], *fuzzy[78:110], "last", *fuzzy[111:]]
     inserts = [exact, exact, short, short, fuzzy, changed, hidden[:35], hidden[20:], hidden, hidden, *[exact] * 60]
