@@ -8,7 +8,8 @@ Entropy cannot see everything: reader comments vary as much as articles do, and
 importance is weighted by what the markup declares (nothing for a menu, advert or comment, or for what stands outside
 the article) and by the share of text that is not a link.
 
-A host is never gathered in one place. Its tree is built from partial counts and joined back by page layout.
+A host is never gathered in one place. Its tree is built from partial counts and joined back by page layout, with
+hot nodes and layouts salted.
 """
 
 import math
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cardsift.llm.batches import valid_text, with_computed
 from cardsift.llm.markup import ARTICLE, FURNITURE, HEADER, MAIN, PROSE_TAGS, UNREAD, Outline, read_outline
-from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.joins import Summary, salted_join
 from cardsift.sources.storage import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
@@ -232,9 +233,10 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
 
     layouts = parsed.select("layout", "seen.node").distinct().select("layout", F.explode("node").alias("node"))
     tree = materialize(style_tree(parsed))
-    branches = layouts.join(tree, "node").groupBy("layout").agg(F.collect_list(F.struct(*tree.columns)).alias("tree"))
+    nodes = salted_join(layouts, tree, ["node"], spread_by=["layout"])
+    branches = Summary.of(nodes.groupBy("layout").agg(F.collect_list(F.struct(*tree.columns)).alias("tree")))
     pruned = with_computed(
-        parsed.join(broadcast_if_small(branches), "layout", "left"),
+        branches.join_to(parsed, ["layout"], spread_by=["page_id", "url"], how="left"),
         partial(_prune, pruning),
         "text string",
         *("nodes", "tree", "layout", *_OUTLINE_COLUMNS),

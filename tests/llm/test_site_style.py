@@ -55,7 +55,7 @@ def test_single_pages_are_judged_by_their_markup(spark):
     assert extracted(spark, rows) == dict(enumerate(MARKUP_CASES.values()))
 
 
-def test_entropy_finds_a_template_that_the_markup_does_not_name(spark, as_if_huge):
+def test_entropy_finds_a_template_that_the_markup_does_not_name(spark, huge_summaries):
     fixed = [prose(25, ("fixed", part)) for part in range(3)]
     layouts = {
         "divs": "<div>{0}</div><div><p>{3}</p><div>{1}</div><p>{4}</p></div><div><p>{2}</p></div>",
