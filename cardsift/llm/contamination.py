@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardsift.llm.batches import valid_text, with_computed
 from cardsift.llm.words import ALPHANUMERIC, Words, gram_hashes, winnow
-from cardsift.operators.joins import broadcast_if_small
+from cardsift.operators.joins import Summary, broadcast_if_small
 from cardsift.sources.storage import materialize, scratch_scope
 
 WINDOW_WORDS = 10
@@ -111,13 +111,13 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     scan_items = partial(_scan_items, window, gram)
     items = with_computed(benchmark.select("item_id", "text"), scan_items, _SCANNED, valid_text())
     windows = _extended(items, "item_id").groupBy("fingerprint", "window")
-    windows = materialize(windows.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
-    lengths = [row[0] for row in windows.select(F.size(F.split("window", " "))).distinct().collect()]
+    windows = Summary.of(windows.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
+    lengths = [row[0] for row in windows.table.select(F.size(F.split("window", " "))).distinct().collect()]
 
-    scan = partial(_scan_documents, lengths, gram, _bit_filter(windows))
+    scan = partial(_scan_documents, lengths, gram, _bit_filter(windows.table))
     rows = docs.select("doc_id", _row_hash().alias("row_hash"), "text")
     scanned = materialize(with_computed(rows, scan, _SCANNED, valid_text()).drop("text"))
-    hits = _extended(scanned, "doc_id", "row_hash").join(broadcast_if_small(windows), ["fingerprint", "window"])
+    hits = windows.join_to(_extended(scanned, "doc_id", "row_hash"), ["fingerprint", "window"], spread_by=["row_hash"])
     found = hits.groupBy(F.col("doc_id").alias("hit_id"), F.col("row_hash").alias("hit_hash")).agg(
         F.sort_array(F.collect_set("span")).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),

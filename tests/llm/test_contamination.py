@@ -39,7 +39,7 @@ def reported(spark, folder: str) -> dict:
     return {doc_id: [*row.values()] for doc_id, row in by_id(report_contamination(spark, folder)).items()}
 
 
-def test_dense_overlaps_and_short_items_match_a_plain_search(spark, tmp_path, as_if_huge):
+def test_dense_overlaps_and_short_items_match_a_plain_search(spark, tmp_path, huge_summaries):
     draw = random.Random(4)
 
     def text(size: int) -> str:
