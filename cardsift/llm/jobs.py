@@ -91,7 +91,9 @@ def report_personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
 def assign_shards(spark: SparkSession, input_dir: str, shards: int = 24) -> DataFrame:
     """Give every document a shard and a slot in it. The shards' row counts are at most one apart."""
     manifest = _texts(spark, input_dir).selectExpr(
-        "doc_id", f"bigint(nvl(octet_length(text), 0)) + {RECORD_HEADER_BYTES} AS size", "crc32(nvl(text, '')) AS text_crc32"
+        "doc_id",
+        f"bigint(nvl(octet_length(text), 0)) + {RECORD_HEADER_BYTES} AS size",
+        "crc32(nvl(text, '')) AS text_crc32",
     )
     return with_shards(materialize(manifest), Ring(shards)).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"

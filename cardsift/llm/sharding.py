@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators.running import with_position
-from cardsift.sources.storage import write_table
 
 _ROUTES = "array<struct<position: bigint, first_rank: bigint, rows: bigint, shard: int, first_slot: bigint>>"
 
@@ -96,7 +95,8 @@ def with_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame:
 def write_shards(rows: DataFrame, ring: Ring, path: str, key: str = "doc_id") -> DataFrame:
     """Store rows as Parquet with one folder per shard, and return them as read back.
 
-    A shard has as many files as its size calls for, each a run of slots in order.
+    A shard has as many files as its size calls for, each a run of slots in order. A path that exists is refused.
     """
     placed = with_shards(rows, ring, key).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    return write_table(placed, path, ["shard"])
+    placed.write.parquet(path, partitionBy="shard")
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)

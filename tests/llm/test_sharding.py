@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from cardsift.llm.jobs import assign_shards
 from cardsift.llm.sharding import Ring, with_shards, write_shards
@@ -58,4 +59,6 @@ def test_the_manifest_measures_odd_texts(spark, tmp_path, capsys):
 def test_shards_are_written_as_folders(spark, tmp_path):
     stored = by_id(write_shards(documents(spark, enumerate(ODD_TEXTS)), Ring(3), str(tmp_path / "shards")))
     assert {doc_id: row["text"] for doc_id, row in stored.items()} == dict(enumerate(ODD_TEXTS))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(documents(spark, [(1, "other")]), Ring(1), str(tmp_path / "shards"))
     assert len(list(tmp_path.glob("shards/shard=*"))) == 3
