@@ -53,7 +53,11 @@ class Summary:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Summary":
-        stored = materialize(table)
+        return cls.of_stored(materialize(table))
+
+    @classmethod
+    def of_stored(cls, stored: DataFrame) -> "Summary":
+        """Measure a table that is already stored, without copying it."""
         size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
         limit = stored.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES))
         return cls(stored, size <= int(limit))
