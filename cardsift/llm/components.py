@@ -1,15 +1,27 @@
 """Connected components of a graph of any size, by repeated hooking and contraction."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.operators.joins import Summary
 from cardsift.sources.storage import materialize, scratch_scope
 
 
-def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components. A node that is not listed stays."""
-    labels = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return rows.join(labels, column, "left").withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their components, from a stored table. A node that is not listed stays.
+
+    The centre of a star stands in most rows. Labels too many to broadcast are therefore joined with a salt, which is
+    taken from the rows as given: once one end of its edges is relabelled, a star's rows are all alike.
+    """
+    measured = Summary.of_stored(components)
+    relabelled = given = rows.selectExpr("*", "xxhash64(*) AS _row_hash")
+    for column in columns:
+        labels = replace(measured, table=components.selectExpr(f"node AS {column}", "component AS _label"))
+        joined = labels.join_to(relabelled, [column], spread_by=["_row_hash"], how="left", typical=given)
+        relabelled = joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return relabelled.select(*rows.columns)
 
 
 def _edges(links: DataFrame) -> DataFrame:
@@ -20,7 +32,7 @@ def _roots(parents: DataFrame) -> DataFrame:
     """Point every node of a forest at its root. Each jump halves the depth."""
     parents = materialize(parents)
     while True:
-        jumped = materialize(relabel(parents.withColumn("parent", F.col("component")), "component", parents))
+        jumped = materialize(relabel(parents.withColumn("parent", F.col("component")), parents, "component"))
         parents = jumped.drop("parent")
         if jumped.where("parent <> component").isEmpty():
             return parents
@@ -38,6 +50,6 @@ def connected_components(links: DataFrame, known: DataFrame | None = None) -> Da
         components = edges.toDF("node", "component").limit(0) if known is None else known
         while not edges.isEmpty():
             roots = _roots(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
-            components = relabel(components, "component", roots).unionByName(roots)
-            edges = _edges(relabel(relabel(edges, "a", roots), "b", roots))
+            components = materialize(relabel(components, roots, "component").unionByName(roots))
+            edges = _edges(relabel(edges, roots, "a", "b"))
         return materialize(components, as_result=True)

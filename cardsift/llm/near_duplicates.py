@@ -12,7 +12,7 @@
    of its full sets. This filter is exact and far sharper. Whatever remains crowded is compared block by block.
 
 Tasks return only the links that join components, never all pairs, and no list or candidate is ever dropped for size.
-Joins by digest, token, leader and hub are salted, as one group of copies can hold much of a corpus.
+Joins by digest, token, leader, hub and component are salted, as one group of copies can hold much of a corpus.
 """
 
 import pyarrow as pa
@@ -87,7 +87,7 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
 
     Each row also tells how many ``blocks`` its neighbourhood needs, and how many of them lie outside the core.
     """
-    members = materialize(relabel(derive(members, {"component": "doc_id"}), "component", components))
+    members = materialize(relabel(derive(members, {"component": "doc_id"}), components, "component"))
     largest = {"core": "max(struct(count, component)).component", "parts": "count(*)"}
     cores = members.groupBy("leader", "component").count().groupBy("leader").agg(*named(largest))
     members = _with_neighbourhood(members, Summary.of(cores.where("parts > 1")))
@@ -151,7 +151,7 @@ def _with_versions_joined(components: DataFrame, rows: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return components
     links = links.join(repeated, "a", "left_semi")
-    return connected_components(relabel(relabel(links, "a", components), "b", components), known=components)
+    return connected_components(relabel(links, components, "a", "b"), known=components)
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -174,7 +174,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         representative = "if(doc_id IS NULL, NULL, coalesce(first_copy, doc_id)) AS representative"
         rows = materialize(rows.selectExpr("doc_id", "n_shingles", representative))
         components = _with_versions_joined(_components(docs, representatives, similarity), rows)
-        report = relabel(rows, "representative", components).withColumnRenamed("representative", "component_id")
+        report = relabel(rows, components, "representative").withColumnRenamed("representative", "component_id")
         return materialize(report.withColumn("kept", F.expr("doc_id <=> component_id")), as_result=True)
 
 

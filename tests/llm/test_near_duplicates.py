@@ -5,13 +5,16 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cardsift.llm import near_duplicates
-from cardsift.llm.components import connected_components
+from cardsift.llm.components import connected_components, relabel
 from cardsift.llm.jobs import group_near_duplicates
 from cardsift.llm.minhash import Similarity
 from cardsift.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from cardsift.sources.storage import materialize
 from cardsift.sources.tables import small_table
+from tests.conftest import session_settings
 from tests.llm.corpora import ODD_TEXTS, documents, edited, sample_texts, with_clashing_columns, words
 
 
@@ -68,6 +71,16 @@ def test_components_of_long_paths_and_stars(spark):
     assert found == {node: first for first, end in ranges for node in range(first + 1, end)} | {999: 300}
 
 
+def test_the_edges_of_a_star_are_relabelled_by_many_tasks(spark, huge_summaries):
+    edges = spark.range(1, 8_001).selectExpr("id + 1 AS a", "1L AS b")
+    components = spark.range(1, 8_002).selectExpr("id AS node", "0L AS component")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        relabelled = relabel(materialize(edges), materialize(components), "a", "b")
+        loads = relabelled.groupBy("a", "b", F.spark_partition_id()).count().collect()
+    assert {(row.a, row.b) for row in loads} == {(0, 0)}
+    assert sum(row["count"] for row in loads) == 8_000 and max(row["count"] for row in loads) < 2_000
+
+
 def test_one_row_stays_of_repeated_ids_and_all_without_an_id(spark):
     first, second = (" ".join(words(50, seed)) for seed in range(2))
     rows = [
