@@ -1,9 +1,9 @@
 """Finding and masking e-mail addresses, IP addresses, card numbers and phone numbers, also in disguise.
 
 The detectors run on the text as written, and again after a cascade of transducers has undone look-alike characters,
-spelled digits and "at" and "dot". Every character of the rewritten text remembers the source characters it stands for,
-so what is found there is reported, and masked, where it was written. The second run also separates card and phone
-numbers from digits next to them.
+and digits, "at" and "dot" spelled in English, German, French or Spanish. Every character of the rewritten text
+remembers the source characters it stands for, so what is found there is reported, and masked, where it was written.
+The second run also separates card and phone numbers from digits next to them.
 """
 
 import re
@@ -96,19 +96,39 @@ LOOK_ALIKES = {
     **dict.fromkeys("。｡", "."),
 }
 LETTERS_FOR_DIGITS = {"O": "0", "o": "0", "I": "1", "l": "1"}
-DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
-# A bare "at" is an everyday word. It counts as a disguise only before a disguised dot and one of these domains.
+# How digits and signs are read aloud in English, German, French and Spanish.
+DIGIT_NAMES = (
+    "zero one two three four five six seven eight nine",
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
+DIGIT_WORDS = {word: str(digit) for names in DIGIT_NAMES for digit, word in enumerate(names.split())}
+PLUS_WORDS = "plus|más"
+POINT_WORDS = "punkt|point|punto"
+AT_SIGN_WORDS = "klammeraffe|arobase|arroba"
+
+# Without brackets, "at" and "point" are everyday words. "At" counts as a disguise only before a disguised dot and one
+# of these domains, and "point" only before one of them or a digit. Together, as in "at this point", they never count.
 COMMON_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|ca|au|de|ch|fr|es|nl|ru|jp|cn|example"
 
 _DIGIT_WORD = rf"\b(?:{'|'.join(DIGIT_WORDS)})\b"
-_BRACKETED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
-_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot | \. )"
+_BRACKETED_AT = rf" ?[\[({{<] ?(?:at|@|{AT_SIGN_WORDS}) ?[\])}}>] ?"
+_SPACED_AT = rf" (?:@|{AT_SIGN_WORDS}) "
+_BARE_POINT = rf" (?:{POINT_WORDS}) "
+_MARKED_DOT = rf" ?[\[({{<] ?(?:dot|\.|{POINT_WORDS}) ?[\])}}>] ?| dot | \. "
+_DOT = rf"(?:{_MARKED_DOT}|{_BARE_POINT}(?=[0-9]|(?:{COMMON_DOMAINS})\b))"
 _LABEL = "[a-z0-9-]+"
-_BARE_AT = rf" at (?=(?:{_LABEL}\.){{0,4}}{_LABEL}{_DOT}(?:{_LABEL}(?:{_DOT}|\.)){{0,4}}(?:{COMMON_DOMAINS})\b)"
+_DISGUISED_HOST = rf"(?:{_LABEL}\.){{0,4}}{_LABEL}{_DOT}(?:{_LABEL}(?:{_DOT}|\.)){{0,4}}(?:{COMMON_DOMAINS})\b"
+_BARE_AT = rf" at (?!{_LABEL} point )(?={_DISGUISED_HOST})"
+
+# After an identifier that is complete as written, one number word, or a stop and a word, is just the text going on.
+_GOING_ON = re.compile(rf"[ ().-]+{_DIGIT_WORD}| (?:dot|\.) (?!(?:{COMMON_DOMAINS})$){_LABEL}", re.IGNORECASE)
 
 # A text without any of these holds nothing to find. The Latin letters up to U+017E never stand for ASCII.
-_CUES = rf"[0-9@]|[^\x00-\x7F\xC0-\x{{17E}}]|(?i:{_DIGIT_WORD}[ ().,-]+{_DIGIT_WORD}|{_BRACKETED_AT}|{_DOT})"
+_SPELLED_CUES = rf"{_DIGIT_WORD}[ ().,-]+{_DIGIT_WORD}|{_BRACKETED_AT}|{_SPACED_AT}|{_MARKED_DOT}|{_BARE_POINT}"
+_CUES = rf"[0-9@]|[^\x00-\x7F\xC0-\x{{17E}}]|(?i:{_SPELLED_CUES})"
 
 # Replace the characters from a start to an end by one character or none.
 Edit = tuple[int, int, str]
@@ -138,14 +158,14 @@ def fold_letters_in_numbers(text: str) -> Iterator[Edit]:
 
 def read_spelled_digits(text: str) -> Iterator[Edit]:
     """``plus four nine`` becomes ``+49``."""
-    spelled = rf"({_DIGIT_WORD})(?:(?:,? |-)(?={_DIGIT_WORD}))?|\bplus (?=[0-9]|{_DIGIT_WORD})"
+    spelled = rf"({_DIGIT_WORD})(?:(?:,? |-)(?={_DIGIT_WORD}))?|\b(?:{PLUS_WORDS}) (?=[0-9]|{_DIGIT_WORD})"
     for match in re.finditer(spelled, text, re.IGNORECASE | re.ASCII):
-        yield *match.span(), str(DIGIT_WORDS.index(match[1].lower())) if match[1] else "+"
+        yield *match.span(), DIGIT_WORDS[match[1].lower()] if match[1] else "+"
 
 
 def read_separators(text: str) -> Iterator[Edit]:
     """``ann [at] example dot org`` becomes ``ann@example.org``."""
-    separator = rf"\b(?:({_BRACKETED_AT}| @ (?=[a-z])|{_BARE_AT})|{_DOT})\b"
+    separator = rf"\b(?:({_BRACKETED_AT}|{_SPACED_AT}(?=[a-z])|{_BARE_AT})|{_DOT})\b"
     for match in re.finditer(separator, text, re.IGNORECASE | re.ASCII):
         yield *match.span(), "@" if match[1] else "."
 
@@ -161,6 +181,9 @@ class Rewritten:
     starts: np.ndarray
     ends: np.ndarray
 
+    def source_of(self, start: int, end: int) -> tuple[int, int]:
+        return int(self.starts[start]), int(self.ends[end - 1])
+
     def edited(self, edits: Iterable[Edit]) -> "Rewritten":
         parts, done, ends, stays = [], 0, self.ends.copy(), np.ones(len(self.text), bool)
         for start, end, replacement in edits:
@@ -180,10 +203,14 @@ def find_spans(text: str) -> list[Span]:
     """All identifiers of a text, by kind and then position. Those that the plain patterns miss are marked."""
     plain, spans = undisguise(text), []
     for kind, detector in DETECTORS.items():
-        as_written = set(detector.find(text))
-        revealed = detector.find(plain.text, with_parts=True)
-        found = as_written | {(int(plain.starts[start]), int(plain.ends[end - 1])) for start, end in revealed}
-        spans += (Span(kind, *place, place not in as_written) for place in sorted(found))
+        written_ends = dict(detector.find(text))
+        found = [Span(kind, start, end, False) for start, end in written_ends.items()]
+        for place in detector.find(plain.text, with_parts=True):
+            start, end = plain.source_of(*place)
+            written_end = written_ends.get(start)
+            if written_end is None or written_end != end and not _GOING_ON.fullmatch(text[written_end:end]):
+                found.append(Span(kind, start, end, True))
+        spans += sorted(found)
     return spans
 
 

@@ -16,16 +16,24 @@ DISGUISES = [
     ("email", "ann(AT)mail(dot)example(dot)org"),
     ("email", "ann dot lee at example dot com"),
     ("email", "ann @ example . org"),
+    ("email", "ana arroba example punto org"),
+    ("email", "ana arroba example.org"),
+    ("email", "anne (arobase) example (point) org"),
+    ("email", "anna [at] example Punkt org"),
     ("email", "ａｎｎ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
     ("email", "jое@ехаmрlе.оrg"),
     ("email", "ann\u200b@exam\xadple.org"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
+    ("ip", "uno nueve dos punto cero punto dos punto uno siete"),
     ("ip", "١٩٢.٠.٢.١٧"),
     ("card", "four " + "one " * 14 + "One"),
     ("card", "4111 1l11 1111 1I11"),
     ("card", "𝟒𝟏𝟏𝟏–𝟏𝟏𝟏𝟏–𝟏𝟏𝟏𝟏–𝟏𝟏𝟏𝟏"),
     ("phone", "plus one five five five zero one zero zero one two three"),
+    ("phone", "plus eins fünf fünf fünf null eins null null eins zwei drei"),
+    ("phone", "plus un cinq cinq cinq zéro un zéro zéro un deux trois"),
+    ("phone", "más uno cinco cinco cinco cero uno cero cero uno dos tres"),
     ("phone", "+1 (555) O1O-O123"),
 ]
 
@@ -70,7 +78,16 @@ def test_a_disguised_identifier_is_traced_to_its_source_characters(kind, written
 
 @pytest.mark.parametrize(
     "text",
-    ["Look at the dot product.", "We met at example.org today.", "One, two, three.", "Пример текста в 2024 году"]
+    [
+        "Look at the dot product.",
+        "We met at example.org today.",
+        "One, two, three.",
+        "Пример текста в 2024 году",
+        "We stop at this point info follows.",
+        "Il y a plus de deux ans, un point de vue neuf.",
+        "Pesa una arroba más dos libras, y punto es todo.",
+        "Wir kommen Punkt acht, zwei Tage vor Ostern.",
+    ],
 )
 def test_ordinary_sentences_hold_nothing(text):
     assert find_spans(text) == []
@@ -89,6 +106,21 @@ def test_numbers_that_run_together_are_told_apart(text, masked):
     assert mask(text, find_spans(text)) == masked
 
 
+@pytest.mark.parametrize(
+    ("text", "masked"),
+    [
+        ("+1 (555) 010-0123 Un ami répond.", "[PHONE] Un ami répond."),
+        ("+1 (555) 010-0123. One of us answers.", "[PHONE]. One of us answers."),
+        ("+1 (555) 010-0 one two three", "[PHONE]"),
+        ("ann@example.org . Then wait", "[EMAIL] . Then wait"),
+        ("our contact point ann@example.org point taken", "our contact point [EMAIL] point taken"),
+        ("ann@mail.example dot org", "[EMAIL]"),
+    ],
+)
+def test_words_next_to_a_complete_identifier_stay(text, masked):
+    assert mask(text, find_spans(text)) == masked
+
+
 def test_hostile_runs_take_linear_time():
     start = time.process_time()
     for run in ("a", "1", "1.", "a.", "l", "a at ", "+1(", "0"):
