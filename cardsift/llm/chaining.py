@@ -5,9 +5,11 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 Seed = tuple[int, int]
 
 # An alignment regains its step if this many words agree again after skipping a few on either side.
@@ -152,3 +154,56 @@ def similar_stretches(runs: Sequence[Match], min_identity: float) -> list[Match]
             credit += last_credit - cost
         stretches.append((run, credit))
     return [stretch for stretch, _ in stretches]
+
+
+def edit_distances(words: Sequence[int], source: Sequence[int]) -> Callable[[int, int], int]:
+    """The edit distance between the first ``x`` words and the first ``y`` of the source, for any ``x`` and ``y``.
+
+    A column of the table is kept as two bit sets, the rows where it rises and those where it falls (Myers, 1999).
+    """
+    places, every = {}, (1 << len(words)) - 1
+    for x, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << x
+    rises, falls = every, 0
+    columns = [(rises, falls)]
+    for word in source:
+        equal = places.get(word, 0) | falls
+        level = ((equal & rises) + rises ^ rises) | equal
+        gains, losses = (falls | ~(level | rises)) << 1 | 1, (level & rises) << 1
+        rises, falls = (losses | ~(level | gains)) & every, level & gains & every
+        columns.append((rises, falls))
+
+    def distance(x: int, y: int) -> int:
+        rows = (1 << x) - 1
+        return y + (columns[y][0] & rows).bit_count() - (columns[y][1] & rows).bit_count()
+
+    return distance
+
+
+def spanned_stretches(
+    words: np.ndarray, runs: Sequence[Match], min_words: int, max_edits: Callable, firsts: Iterable[int], reach: int
+) -> Iterator[Match]:
+    """The stretches that are long and alike enough, from each run in ``firsts`` to one at most ``reach`` words on.
+
+    ``words`` holds both the document and the source, and ``runs`` are ordered by ``y``. A stretch's ``equal`` is its
+    length less the exact edit distance.
+    """
+    ys = [run.y for run in runs]
+    for at in firsts:
+        first = runs[at]
+        if first.equal >= min_words:
+            yield first
+        spans = []
+        for last in runs[at + 1 : bisect_right(ys, first.y_end + reach)]:
+            if (length := last.x_end - first.x) >= min_words:
+                dx, dy = last.x_end - first.x_end, last.y_end - first.y_end
+                # Equal words at either end add nothing to the distance.
+                common = min(last.equal, dx, dy)
+                if common > 0 and dx - common <= reach and abs(dx - dy) <= max_edits(length):
+                    spans.append((dx - common, dy - common, length, last))
+        if spans:
+            x_end, y_end = first.x_end + max(span[0] for span in spans), first.y_end + max(span[1] for span in spans)
+            distance = edit_distances(words[first.x_end : x_end].tolist(), words[first.y_end : y_end].tolist())
+            for dx, dy, length, last in spans:
+                if (edits := distance(dx, dy)) <= max_edits(length):
+                    yield Match(first.x, last.x_end, first.y, last.y_end, length - edits)

@@ -4,9 +4,11 @@ Winnowed word k-mers are the seeds. Every occurrence of a seed is matched with i
 in a million documents gives a million matches, not all pairs. The matches of a document with one source are chained,
 each chain is aligned on excerpts of both, and the stretches that are long and alike enough are the passages.
 
-A passage can hide from this if earlier documents hold its seeds in fragments. A second round therefore seeds every
-window of full passage length around the matches that led to nothing. After it, no such window stays whole in two
-documents.
+A passage can hide from this if earlier documents hold its seeds in fragments. A second pass therefore seeds every
+window of full passage length around the matches that led to nothing.
+
+Both passes only settle the bulk of the copies at a linear cost. The words that they leave open go to the exhaustive
+search of ``passage_search``, which depends neither on winnowing nor on which document had a seed first.
 """
 
 import math
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.scalars import derive
 from cardsift.llm.batches import flat_map, valid_text, with_computed
 from cardsift.llm.chaining import Seed, align, chains, similar_stretches
+from cardsift.llm.passage_search import Bounds, remaining_passages
 from cardsift.llm.words import NON_SPACE, Words, flat_bytes, gram_hashes, winnow
 from cardsift.operators.joins import broadcast_if_small, salted_join
 from cardsift.sources.storage import materialize, scratch_scope
@@ -47,7 +50,10 @@ SeedMatch = tuple[int, int, int]
 class Repeats:
     """A passage has ``min_words`` words or more, of which a share of ``min_identity`` equal those of its source.
 
-    Seeds have ``seed_words`` words. A chain pays ``gap_cost`` per word that it skips between seeds, on either side.
+    It begins and ends with three equal words, because fewer agree by chance.
+
+    The seeds of the first pass have ``seed_words`` words, and its chains pay ``gap_cost`` per word that they skip
+    between seeds, on either side. The seeds of the exhaustive search follow from ``min_words`` and ``min_identity``.
     """
 
     min_words: int = 50
@@ -211,6 +217,20 @@ def _hidden_passages(matches: DataFrame, passages: DataFrame, hashed: DataFrame,
     return _passages(_chains(_matches(seeds), partial(_covering_windows, repeats)), hashed, repeats, repeats.min_words)
 
 
+def _plain_passages(docs: DataFrame, repeats: Repeats) -> DataFrame:
+    """The passages that the first holders of winnowed seeds and of whole windows lead to."""
+    with scratch_scope(docs.sparkSession):
+        seeds = flat_map(docs.select(valid_text(), "doc_id"), partial(_sparse_seeds, repeats), _SEEDS)
+        matches = _matches(seeds, repeats.seed_reach)
+        chained = _chains(matches, partial(_sparse_chains, repeats))
+        involved = _only(docs, matches.select("doc_id").union(chained.select("source_id")))
+        involved = involved.withColumn("text_hash", F.xxhash64("text"))
+        hashed = materialize(with_computed(involved, _pack_words, "words binary", valid_text()).drop("text").distinct())
+        passages = materialize(_passages(chained, hashed, repeats, repeats.seed_words))
+        hidden = _hidden_passages(matches, passages, hashed, repeats)
+        return materialize(passages.unionByName(hidden), as_result=True)
+
+
 def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row per passage that a document shares with a source, which is a document with a smaller id.
 
@@ -224,15 +244,9 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
     with scratch_scope(docs.sparkSession):
-        seeds = flat_map(docs.select(valid_text(), "doc_id"), partial(_sparse_seeds, repeats), _SEEDS)
-        matches = _matches(seeds, repeats.seed_reach)
-        chained = _chains(matches, partial(_sparse_chains, repeats))
-        involved = _only(docs, matches.select("doc_id").union(chained.select("source_id")))
-        involved = involved.withColumn("text_hash", F.xxhash64("text"))
-        hashed = materialize(with_computed(involved, _pack_words, "words binary", valid_text()).drop("text").distinct())
-        passages = materialize(_passages(chained, hashed, repeats, repeats.seed_words))
-        hidden = _hidden_passages(matches, passages, hashed, repeats)
-        return materialize(passages.unionByName(hidden), as_result=True)
+        plain = _plain_passages(docs, repeats)
+        remaining = remaining_passages(docs, plain, Bounds(repeats.min_words, repeats.min_identity))
+        return materialize(plain.unionByName(remaining).distinct(), as_result=True)
 
 
 def _cut_out(texts: pa.Array, passages: pa.Array) -> dict:
@@ -259,8 +273,12 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     it along. Null stays null, and a row that loses all its words stays, without them.
     """
     passages = find_repeated_passages(docs, repeats)
+    # A passage can be found in pieces that overlap or touch, which are one copy.
+    pair = "PARTITION BY doc_id, text_hash, source_id, source_hash ORDER BY start, end"
+    reached = F.expr(f"max(end) OVER ({pair} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+    copies = passages.withColumn("reached", reached).where("start > nvl(reached, -1)")
     roles = passages.selectExpr("doc_id", "text_hash", "struct(start, end) AS span", "source_id").unionByName(
-        passages.selectExpr("source_id AS doc_id", "source_hash AS text_hash"), allowMissingColumns=True
+        copies.selectExpr("source_id AS doc_id", "source_hash AS text_hash"), allowMissingColumns=True
     )
     summary = roles.groupBy("doc_id", "text_hash").agg(
         F.expr("sort_array(collect_set(span)) AS spans"),

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardsift.llm.chaining import Match, best_predecessors, chains
+from cardsift.llm.chaining import Match, best_predecessors, chains, edit_distances
 from cardsift.llm.jobs import cut_repeated_passages
 from cardsift.llm.passages import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_texts, words
@@ -84,3 +84,40 @@ def test_null_and_repeated_ids(spark):
     rows = [(1, first), (1, first), (None, first), (2, first), (2, second), (2, "short"), (2, None)]
     found = [(row.doc_id, row.text) for row in remove_repeated_passages(documents(spark, rows)).collect()]
     assert sorted(found, key=str) == sorted([*rows[:3], (2, ""), *rows[4:]], key=str)
+
+
+def plain_distance(first: list, second: list) -> int:
+    row = list(range(len(second) + 1))
+    for x, word in enumerate(first, start=1):
+        above, row = row, [x]
+        for y, other in enumerate(second):
+            row.append(min(above[y] + (word != other), above[y + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
+@given(*[st.lists(st.integers(0, 3), max_size=70)] * 2, PLACES, PLACES)
+def test_edit_distances_match_the_full_table(first, second, x, y):
+    x, y = min(x, len(first)), min(y, len(second))
+    assert edit_distances(first, second)(x, y) == plain_distance(first[:x], second[:y])
+
+
+def replaced(original: list[str], places) -> list[str]:
+    return [f"not-{word}" if at in places else word for at, word in enumerate(original)]
+
+
+def cut_inserts(spark, inserts: list[list[str]]) -> dict:
+    """Remove the repeats from made-up documents that each have one insert between 30 words of their own."""
+    texts = [" ".join(words(30, ("head", at)) + insert + words(30, ("tail", at))) for at, insert in enumerate(inserts)]
+    return by_id(remove_repeated_passages(documents(spark, list(enumerate(texts)))))
+
+
+def test_an_edited_passage_meets_its_source_although_earlier_documents_hold_its_seeds(spark, huge_summaries):
+    hidden = words(55, "hidden")
+    inserts = [*[hidden[:35], hidden[20:]] * 40, hidden, replaced(hidden, {27})]
+    found = cut_inserts(spark, inserts)
+    for at, insert in enumerate(inserts):
+        earlier = inserts[:at] if len(insert) >= 50 else []
+        sources = [source for source, other in enumerate(earlier) if 5 * plain_distance(insert, other) <= len(insert)]
+        removed = [{"start": 30, "end": 30 + len(insert)}] if sources else []
+        assert (found[at]["removed"], found[at]["source_ids"]) == (removed, sources)
+    assert (found[81]["source_ids"], found[80]["n_copies"]) == ([80], 1)
