@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -121,3 +122,25 @@ def test_an_edited_passage_meets_its_source_although_earlier_documents_hold_its_
         removed = [{"start": 30, "end": 30 + len(insert)}] if sources else []
         assert (found[at]["removed"], found[at]["source_ids"]) == (removed, sources)
     assert (found[81]["source_ids"], found[80]["n_copies"]) == ([80], 1)
+
+
+def edited_inside(original: list[str], edits: int, seed) -> list[str]:
+    """A copy with words replaced, added and dropped at random, but not among the first and last three."""
+    draw, copy = random.Random(str(seed)), list(original)
+    for at in sorted(draw.sample(range(3, len(original) - 3), edits), reverse=True):
+        copy[at : at + 1] = draw.choice([[f"not-{copy[at]}"], [f"pre-{copy[at]}", copy[at]], []])
+    return copy
+
+
+def test_passages_are_cut_down_to_the_least_identity_wherever_the_edits_lie(spark):
+    spread = [(60, range(5, 60, 10)), (63, range(5, 60, 6)), (54, range(4, 50, 5)), (50, range(3, 43, 4))]
+    pairs = [(replaced(copy := words(size, places), places), copy) for size, places in spread]
+    for case in product((50, 60, 70, 80, 700), (80, 85, 90, 95), range(5)):
+        size, percent, _ = case
+        pairs.append((edited_inside(copy := words(size, case), size * (100 - percent) // 100, case), copy))
+    too_unlike = replaced(copy := words(50, "unlike"), range(3, 47, 4)), copy
+    found = cut_inserts(spark, [insert for pair in [*pairs, too_unlike] for insert in pair])
+    cuts = {at: (row["removed"], row["source_ids"]) for at, row in found.items() if row["removed"]}
+    whole = [[{"start": 30, "end": 30 + len(copy)}] for _, copy in pairs]
+    assert cuts == {2 * at + 1: (removed, [2 * at]) for at, removed in enumerate(whole)}
+    assert [found[2 * at]["n_copies"] for at in range(len(pairs))] == [1] * len(pairs)
