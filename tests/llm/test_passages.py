@@ -144,3 +144,14 @@ def test_passages_are_cut_down_to_the_least_identity_wherever_the_edits_lie(spar
     whole = [[{"start": 30, "end": 30 + len(copy)}] for _, copy in pairs]
     assert cuts == {2 * at + 1: (removed, [2 * at]) for at, removed in enumerate(whole)}
     assert [found[2 * at]["n_copies"] for at in range(len(pairs))] == [1] * len(pairs)
+
+
+def test_words_that_are_cut_still_serve_as_a_source(spark):
+    inserts = []
+    for size in range(1, 16):
+        passage, sequel = words(60, ("passage", size)), words(size, ("sequel", size))
+        inserts += [passage, passage + sequel, passage[-max(40, 50 - size) :] + sequel]
+    found = cut_inserts(spark, inserts)
+    for at in range(2, len(inserts), 3):
+        assert found[at]["removed"] == [{"start": 30, "end": 30 + len(inserts[at])}]
+        assert found[at]["source_ids"] == [at - 1]
