@@ -41,8 +41,11 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, by the SentencePiece model in ``TOKENIZER_DIR``."""
-    encoded = with_piece_ids(docs, PieceModel.load())
+    """Add ``token_ids`` and ``n_tokens``, by the SentencePiece model in ``TOKENIZER_DIR``.
+
+    The ids are decoded again, and ``round_trips`` tells whether that gave the text.
+    """
+    encoded = with_piece_ids(docs, PieceModel.load(), verify=True)
     return encoded.withColumn("n_tokens", F.expr("bigint(nvl(array_size(token_ids), 0))"))
 
 

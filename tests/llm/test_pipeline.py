@@ -25,7 +25,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows = [(doc_id, text, None, "crawl", len(text) if text else None) for doc_id, text in numbered]
     docs = with_clashing_columns(small_table(spark, rows, DOCUMENTS))
     result = run(spark, as_folder(tmp_path, documents=docs, benchmark=small_table(spark, [(1, question)], ITEMS)))
-    assert result.columns == [*docs.columns, "token_ids", "n_tokens"] and result.count() == 4
+    assert result.columns == [*docs.columns, "token_ids", "round_trips", "n_tokens"] and result.count() == 4
+    assert result.where("round_trips").count() == 4
     found = by_id(with_decoded_text(result, PieceModel.load()))
     expected = {0: clean, 5: f"{private} [EMAIL]", 6: texts[6], None: private}
     assert {key: row["text"] for key, row in found.items()} == expected
