@@ -162,6 +162,15 @@ def test_boosting_keeps_a_rare_null_apart_from_the_lowest_values(spark):
     assert null > 0.55 > 0.45 > lowest == low
 
 
+def test_boosting_tells_the_top_percent_of_values_from_those_just_below(spark):
+    training_rows = [(2018, int(value >= 9_920), [float(value)]) for value in range(10_000)]
+    # Frauds at the other end keep the class weights from drawing the split candidates to the top.
+    training_rows += [(2018, 1, [-1.0 - value]) for value in range(9_840)]
+    experiment = tiny_experiment(spark, [*training_rows, *((2019, 0, [value]) for value in (9_780.0, 9_990.0))])
+    below, top = scores_of(experiment.fit(partial(fit_boosting, max_rounds=3)), experiment.test_rows)
+    assert top > 0.5 > below
+
+
 def test_boosting_rounds_match_a_plain_version_across_checkpoints(spark, monkeypatch):
     monkeypatch.setattr("cardsift.models.boosting.ROUNDS_PER_CHECKPOINT", 2)
     random = np.random.default_rng(5)
