@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.errors import SchemaError
+from cardsift.session import tuned_planner
 from cardsift.sources.storage import child_names, claim, extent, read_json, write_json, write_table
 from cardsift.sources.tables import Table, check_columns
 
@@ -143,7 +144,8 @@ class ModelTableStore:
         opened = {"source": before["source"], "digests": before["digests"], "extents": extents}
         claim(self.spark, self.path)
         write_json(self.spark, self._manifest_path, opened)
-        of_year.write.parquet(self._year_path(year), mode="overwrite")
+        with tuned_planner(self.spark):
+            of_year.write.parquet(self._year_path(year), mode="overwrite")
         self.annotate(source=source, digests=digests, extents=self._extents())
 
     def read(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """A larger table gets more tasks, not larger ones, whatever partition count the session has."""
 
+from contextlib import contextmanager
+
 import pytest
 
 from cardsift.operators.features import packed
@@ -8,6 +10,7 @@ from cardsift.operators.slicing import Slicing
 from cardsift.plans import features_sql
 from cardsift.plans.inputs import Inputs
 from cardsift.session import PLANNER_SETTINGS, TASK_ROWS_SETTING
+from cardsift.sources.storage import materialize, write_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.conftest import session_settings
 
@@ -46,3 +49,37 @@ def test_the_joins_keep_the_tasks_of_the_history(spark, awkward_tables, as_if_hu
     table = packed(inputs.features)
     assert len(task_sizes(table)) > 12
     assert_same_rows(table, run_sql(features_sql.FEATURE_TABLE, awkward_tables))
+
+
+def plain_session(spark):
+    """A session as a user would bring it, without the library's planner settings."""
+    session = spark.newSession()
+    for name in PLANNER_SETTINGS:
+        session.conf.unset(name)
+    return session
+
+
+@contextmanager
+def recorded_queries(spark):
+    """A list that afterwards holds the plan and the changed settings of each query run in the ``with`` block."""
+
+    def runs() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(200)
+        return [queries.apply(index) for index in range(queries.size())]
+
+    before, found = max((run.executionId() for run in runs()), default=-1), []
+    yield found
+    later = (run for run in runs() if run.executionId() > before)
+    found += (f"{run.physicalPlanDescription()}\n{run.modifiedConfigs().toString()}" for run in later)
+
+
+def test_tables_are_stored_under_the_planner_settings_in_any_session(spark, tmp_path, monkeypatch):
+    # Spark records only the settings that differ from those the application started with.
+    monkeypatch.setitem(PLANNER_SETTINGS, "spark.sql.codegen.hugeMethodLimit", "7999")
+    session = plain_session(spark)
+    before = session.conf.getAll
+    with recorded_queries(spark) as queries:
+        write_table(materialize(session.range(3)), f"{tmp_path}/table")
+    assert len(queries) == 2 and all("hugeMethodLimit -> 7999" in query for query in queries)
+    assert session.conf.getAll == before
