@@ -1,5 +1,7 @@
 """Training reads and copies its rows no more often than it has to."""
 
+import threading
+
 import numpy as np
 import pytest
 
@@ -25,3 +27,18 @@ def test_discriminants_on_several_feature_sets_share_two_passes(spark, experimen
         alone = experiment.with_only(tuple(experiment.features[index] for index in subset))
         expected = scores_of(alone.fit(fit_discriminant, cache=False), alone.test_rows)
         np.testing.assert_allclose(scores_of(model, alone.test_rows), expected, rtol=1e-9)
+
+
+def test_large_folds_are_fitted_one_at_a_time_without_a_copy_of_the_matrix(spark, experiment, monkeypatch):
+    monkeypatch.setattr("cardsift.models.experiment.MAX_CONCURRENT_ROWS", 1_000)
+    monkeypatch.setattr("cardsift.models.experiment.MAX_CACHED_ROWS", 100)
+    threads = set()
+
+    def trainer(train):
+        threads.add(threading.get_ident())
+        return fit_discriminant(train)
+
+    with recorded_queries(spark) as queries:
+        assert experiment.walk_forward(trainer).count() == 2
+    assert len(threads) == 1
+    assert not any("InMemoryRelation" in query for query in queries)
