@@ -1,11 +1,14 @@
 """Training reads and copies its rows no more often than it has to."""
 
 import threading
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 
 from cardsift.models.gaussian import fit_discriminant, fit_discriminants
+from cardsift.models.trees import fit_forest
 from tests.test_models import scores_of, tiny_experiment
 from tests.test_task_sizes import recorded_queries
 
@@ -42,3 +45,12 @@ def test_large_folds_are_fitted_one_at_a_time_without_a_copy_of_the_matrix(spark
         assert experiment.walk_forward(trainer).count() == 2
     assert len(threads) == 1
     assert not any("InMemoryRelation" in query for query in queries)
+
+
+def test_a_large_forest_stores_no_node_per_row_and_tree_and_scores_the_same(experiment, monkeypatch):
+    trainer = partial(fit_forest, trees=5)
+    small = experiment.fit(trainer)
+    monkeypatch.setattr("cardsift.models.trees.MAX_REMEMBERED_NODES", 1_000)
+    large = experiment.fit(trainer)
+    assert [model.stage(RandomForestClassificationModel).getCacheNodeIds() for model in (small, large)] == [True, False]
+    np.testing.assert_allclose(*(scores_of(model, experiment.test_rows) for model in (small, large)), rtol=1e-9)
