@@ -12,6 +12,7 @@ from cardsift.operators.matrix import CODES_SCHEMA, learn_category_codes
 from cardsift.operators.split import TRAIN_QUANTILE, Counts, YearSplit
 from cardsift.plans.ingest import Screening, publish_counts, quarantine_payments
 from cardsift.plans.inputs import Inputs
+from cardsift.session import sized_shuffles
 from cardsift.settings import STANDARD, Settings
 from cardsift.sources.model_table import ModelTableStore
 from cardsift.sources.storage import extent, scratch_scope, write_table
@@ -41,7 +42,8 @@ def stored_experiment(store: ModelTableStore, quantile: float = TRAIN_QUANTILE)
 
 def store_model_table(store: ModelTableStore, features: DataFrame, source: dict, screening: Screening) -> None:
     """Prune and write the features of the input version ``source``, and report the counts."""
-    store.write(prune(features), source, screening.year_digests)
+    with sized_shuffles(store.spark, screening.counts["kept_rows"]):
+        store.write(prune(features), source, screening.year_digests)
     years = stored_split(store).years.values()
     counts = {
         "model_rows": sum(year.rows for year in years),
@@ -130,7 +132,7 @@ def refresh_latest_year(
         now, digests = before["source"] | {"mixed": True}, before["digests"]
 
     of_year, earlier = inputs.payments.where(f"txn_year = {year}"), inputs.payments.where(f"txn_year < {year}")
-    with scratch_scope(spark):
+    with scratch_scope(spark), sized_shuffles(spark, screening.counts["kept_rows"]):
         features = feature_table(of_year, inputs.cards, inputs.holders, earlier_days=holder_totals(earlier))
         store.replace_year(year, prune(with_settings(features, settings)), now, digests)
     return packed(store.read().where(f"txn_year = {year}"))

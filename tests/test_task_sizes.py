@@ -1,13 +1,15 @@
 """A larger table gets more tasks, not larger ones, whatever partition count the session has."""
 
+import re
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
 from cardsift.operators.features import packed
 from cardsift.operators.running import with_prior_sums
 from cardsift.operators.slicing import Slicing
-from cardsift.plans import features_sql
+from cardsift.plans import checkpoint, features_sql
 from cardsift.plans.inputs import Inputs
 from cardsift.session import PLANNER_SETTINGS, TASK_ROWS_SETTING
 from cardsift.sources.storage import materialize, write_table
@@ -83,3 +85,17 @@ def test_tables_are_stored_under_the_planner_settings_in_any_session(spark, tmp_
         write_table(materialize(session.range(3)), f"{tmp_path}/table")
     assert len(queries) == 2 and all("hugeMethodLimit -> 7999" in query for query in queries)
     assert session.conf.getAll == before
+
+
+def partition_counts(spark, job, folder: str, keys: str) -> set[int]:
+    """The sizes of a job's shuffles by these keys, where the payments need 30 tasks."""
+    settings = {TASK_ROWS_SETTING: str(Inputs(spark, folder).payments.count() // 30)}
+    with session_settings(spark, settings), recorded_queries(spark) as queries:
+        job(spark, folder).write.format("noop").mode("overwrite").save()
+    shuffles = re.findall(r"hashpartitioning\(([\w, ]+), (\d+)\)", re.sub(r"#\d+L?", "", "\n".join(queries)))
+    return {int(count) for columns, count in shuffles if columns == keys}
+
+
+def test_a_refresh_totals_the_earlier_years_in_enough_partitions(spark, awkward_tables, tmp_path):
+    job = partial(checkpoint.refresh_latest_year, output_dir=tmp_path)
+    assert min(partition_counts(spark, job, awkward_tables, "user_id, mcc")) >= 30
