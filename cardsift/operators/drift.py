@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.scalars import derive, named
 from cardsift.operators.profiling import ranked_values, with_feature_name
 from cardsift.operators.split import YearSplit
+from cardsift.session import sized_shuffles
 from cardsift.sources.storage import materialize
 
 BINS = 10
@@ -32,10 +33,11 @@ def stability_by_year(matrix: DataFrame, features: Sequence[str], split: YearSpl
     The matrix is read once, into counts per distinct value. Everything else works on those.
     """
     observed = matrix.selectExpr("txn_year", "posexplode(features) AS (feature, value)")
-    counts = materialize(observed.groupBy("txn_year", "feature", "value").agg(*named({"n": "count(*)"})))
-    train = counts.where(f"{split.is_train} AND value IS NOT NULL").groupBy("feature", "value")
-    # There is one row of edges per feature, whatever the data.
-    edges = F.broadcast(_bin_edges(train.agg(*named({"n": "sum(n)"}))))
+    with sized_shuffles(matrix.sparkSession, split.train.rows + split.test.rows):
+        counts = materialize(observed.groupBy("txn_year", "feature", "value").agg(*named({"n": "count(*)"})))
+        train = counts.where(f"{split.is_train} AND value IS NOT NULL").groupBy("feature", "value")
+        # There is one row of edges per feature, whatever the data.
+        edges = F.broadcast(_bin_edges(train.agg(*named({"n": "sum(n)"}))))
     exceeded = f"coalesce(array_size(filter(edges, edge -> value - edge > {EDGE_TOLERANCE}D)), 0)"
     binned = derive(counts.join(edges, "feature", "left"), {"bin": f"if(value IS NULL, {_NULL_BIN}, {exceeded})"})
 
