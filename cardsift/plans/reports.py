@@ -11,6 +11,7 @@ from cardsift.operators.row_features import AMOUNT_FEATURES, ERROR_FEATURES, GEO
 from cardsift.operators.split import YearSplit, balance_by_stage
 from cardsift.plans.features import channel_error_features, geography_features
 from cardsift.plans.inputs import Inputs
+from cardsift.session import sized_shuffles
 from cardsift.sources.storage import materialize, write_json, write_table
 
 DESCRIBED_FEATURES = (
@@ -53,7 +54,9 @@ def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, input_dir: str, features: Sequence[str] = DESCRIBED_FEATURES) -> DataFrame:
     """Count, mean, deviation, range and exact quartiles of the amount, finance, history and velocity features."""
-    return profiling.describe_exactly(Inputs(spark, input_dir).features, features)
+    inputs = Inputs(spark, input_dir)
+    with sized_shuffles(spark, inputs.raw_txns.count()):
+        return profiling.describe_exactly(inputs.features, features)
 
 
 def approx_text_cardinality(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from cardsift.operators.features import packed
 from cardsift.operators.running import with_prior_sums
 from cardsift.operators.slicing import Slicing
-from cardsift.plans import checkpoint, diagnostics, features_sql
+from cardsift.plans import checkpoint, diagnostics, features_sql, reports
 from cardsift.plans.inputs import Inputs
 from cardsift.session import PLANNER_SETTINGS, TASK_ROWS_SETTING
 from cardsift.sources.storage import materialize, write_table
@@ -103,3 +103,7 @@ def test_a_refresh_totals_the_earlier_years_in_enough_partitions(spark, awkward_
 
 def test_drift_counts_its_values_in_enough_partitions(spark, awkward_tables):
     assert min(partition_counts(spark, diagnostics.feature_drift, awkward_tables, "txn_year, feature, value")) >= 30
+
+
+def test_a_description_counts_its_values_in_enough_partitions(spark, awkward_tables):
+    assert min(partition_counts(spark, reports.describe_features, awkward_tables, "feature, value")) >= 30
