@@ -10,6 +10,7 @@ from cardsift.operators.history import HISTORY_COLUMNS, HISTORY_INPUTS, with_his
 from cardsift.operators.ordering import key_at_position
 from cardsift.operators.revisions import IS_CHANGED, PaymentLog
 from cardsift.plans.inputs import Inputs
+from cardsift.session import sized_shuffles
 from cardsift.sources.incremental import BATCH, UpsertTable
 from cardsift.sources.storage import scratch_scope
 
@@ -46,9 +47,11 @@ def upsert_history_features(
     """Store the history features of the first ``first_share`` of the file, then merge in the rest, late rows too."""
     inputs = Inputs(spark, input_dir)
     output = inputs.output(output_dir, "upsert_history_features")
-    first_load_rows = math.floor(Fraction(str(first_share)) * inputs.raw_txns.count())
+    all_rows = inputs.raw_txns.count()
+    first_load_rows = math.floor(Fraction(str(first_share)) * all_rows)
     second_load_start = key_at_position(inputs.raw_txns, first_load_rows)
     in_second_load = F.lit(False) if second_load_start is None else F.col("txn_id") >= second_load_start
-    merge_load(inputs.payments.where(~in_second_load), output, load=0)
-    merge_load(inputs.payments.where(in_second_load), output, load=1)
+    with sized_shuffles(spark, all_rows):
+        merge_load(inputs.payments.where(~in_second_load), output, load=0)
+        merge_load(inputs.payments.where(in_second_load), output, load=1)
     return stored_history(spark, output)

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.functions.scalars import derive
+from cardsift.operators.slicing import shared_out
+from cardsift.session import tasks_for
 from cardsift.sources.storage import child_names, exists, extent, write_json, write_table
 
 BATCH = "batch"
@@ -77,6 +79,7 @@ class UpsertTable(BatchedTable):
         versions = reduce(DataFrame.unionByName, parts)
         if len(snapshot + batches) == 1:
             return versions
+        versions = shared_out(versions, self.keys, tasks_for(spark, versions.count()))
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {BATCH} DESC)"
         return derive(versions, {"_age": age}).where("_age = 1").drop("_age")
 

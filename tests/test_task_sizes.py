@@ -12,6 +12,7 @@ from cardsift.operators.slicing import Slicing
 from cardsift.plans import checkpoint, diagnostics, features_sql, reports
 from cardsift.plans.inputs import Inputs
 from cardsift.session import PLANNER_SETTINGS, TASK_ROWS_SETTING
+from cardsift.sources.incremental import UpsertTable
 from cardsift.sources.storage import materialize, write_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.conftest import session_settings
@@ -107,3 +108,13 @@ def test_drift_counts_its_values_in_enough_partitions(spark, awkward_tables):
 
 def test_a_description_counts_its_values_in_enough_partitions(spark, awkward_tables):
     assert min(partition_counts(spark, reports.describe_features, awkward_tables, "feature, value")) >= 30
+
+
+def test_the_latest_versions_are_picked_in_tasks_of_bounded_size(spark, tmp_path):
+    table = UpsertTable(f"{tmp_path}/table", keys=("id",))
+    for batch in range(2):
+        table.write(batch, spark.range(10_000 * batch, 30_000).selectExpr("id", f"{batch} AS version"))
+    with session_settings(spark, {TASK_ROWS_SETTING: "2000"}):
+        current = table.current(spark)
+    assert max(task_sizes(current)) < 2_000
+    assert current.count() == current.where("version = int(id >= 10000)").count() == 30_000
