@@ -1,5 +1,6 @@
 """Training reads and copies its rows no more often than it has to."""
 
+import re
 import threading
 from functools import partial
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 
 from cardsift.models.gaussian import fit_discriminant, fit_discriminants
+from cardsift.models.neural_net import fit_neural_net
 from cardsift.models.trees import fit_forest
 from tests.test_models import scores_of, tiny_experiment
 from tests.test_task_sizes import recorded_queries
@@ -54,3 +56,13 @@ def test_a_large_forest_stores_no_node_per_row_and_tree_and_scores_the_same(expe
     large = experiment.fit(trainer)
     assert [model.stage(RandomForestClassificationModel).getCacheNodeIds() for model in (small, large)] == [True, False]
     np.testing.assert_allclose(*(scores_of(model, experiment.test_rows) for model in (small, large)), rtol=1e-9)
+
+
+def test_the_network_passes_over_packed_blocks_and_needs_no_cached_matrix(spark, experiment):
+    trainer = partial(fit_neural_net, max_passes=2)
+    with recorded_queries(spark) as queries:
+        direct = experiment.fit(trainer, cache=False)
+    read = re.findall(r"\) InMemoryTableScan.*\nOutput.*: (.*)", re.sub(r"#\d+", "", "\n".join(queries)))
+    assert set(read) == {"[features, labels]"}
+    expected = scores_of(experiment.fit(trainer), experiment.test_rows)
+    np.testing.assert_allclose(scores_of(direct, experiment.test_rows), expected, rtol=1e-9)
