@@ -56,7 +56,7 @@ def explain_alerts(
 ) -> DataFrame:
     """The main reasons for every test payment that a linear model flags at its best threshold."""
     experiment = prepare_experiment(spark, input_dir, output_dir, settings)
-    model = experiment.fit(linear_model)
+    model = experiment.fit(linear_model, cache=False)
     with scratch_scope(spark):
         threshold = evaluate(experiment.test_scores({"linear": model})).first().threshold
     return main_reasons(experiment.test_rows, model, experiment.features, threshold, reasons)

@@ -11,6 +11,8 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from cardsift.models.gaussian import fit_discriminant, fit_discriminants
 from cardsift.models.neural_net import fit_neural_net
 from cardsift.models.trees import fit_forest
+from cardsift.plans import diagnostics
+from tests.made_up import payment, write_tables
 from tests.test_models import scores_of, tiny_experiment
 from tests.test_task_sizes import recorded_queries
 
@@ -66,3 +68,16 @@ def test_the_network_passes_over_packed_blocks_and_needs_no_cached_matrix(spark,
     assert set(read) == {"[features, labels]"}
     expected = scores_of(experiment.fit(trainer), experiment.test_rows)
     np.testing.assert_allclose(scores_of(direct, experiment.test_rows), expected, rtol=1e-9)
+
+
+@pytest.fixture(scope="module")
+def two_years(tmp_path_factory) -> str:
+    labels = ["Yes", "No", "No"] * 20
+    payments = [payment(at, txn_year=2018 + at // 55, amount=f"${at}", is_fraud=text) for at, text in enumerate(labels)]
+    return write_tables(tmp_path_factory.mktemp("two_years") / "tables", payments)
+
+
+def test_alerts_are_explained_without_a_copy_of_the_matrix(spark, two_years):
+    with recorded_queries(spark) as queries:
+        assert diagnostics.explain_alerts(spark, two_years).collect()
+    assert not any("InMemoryRelation" in query for query in queries)
