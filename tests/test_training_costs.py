@@ -11,7 +11,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from cardsift.models.gaussian import fit_discriminant, fit_discriminants
 from cardsift.models.neural_net import fit_neural_net
 from cardsift.models.trees import fit_forest
-from cardsift.plans import diagnostics
+from cardsift.plans import diagnostics, training
 from tests.made_up import payment, write_tables
 from tests.test_models import scores_of, tiny_experiment
 from tests.test_task_sizes import recorded_queries
@@ -81,3 +81,11 @@ def test_alerts_are_explained_without_a_copy_of_the_matrix(spark, two_years):
     with recorded_queries(spark) as queries:
         assert diagnostics.explain_alerts(spark, two_years).collect()
     assert not any("InMemoryRelation" in query for query in queries)
+
+
+@pytest.mark.parametrize("job", [training.train_logistic, training.logistic_coefficients])
+def test_a_large_regression_leaves_the_only_copy_to_spark_ml(spark, two_years, monkeypatch, job):
+    monkeypatch.setattr("cardsift.models.experiment.MAX_CACHED_ROWS", 10)
+    with recorded_queries(spark) as queries:
+        assert job(spark, two_years).collect()
+    assert not any("InMemoryRelation" in query for query in queries)
