@@ -1,39 +1,9 @@
 """A few things that Spark ML's Scala classes can do and their Python wrappers do not expose."""
 
-import uuid
-from collections.abc import Sequence
-
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import SparkSession
 
 
-def _ensemble(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> tuple:
-    """The arguments that Spark ML's ensemble classes take: a name, the trees and their weights."""
-    new_array = spark.sparkContext._gateway.new_array
-    members = new_array(spark._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
-    weights = new_array(spark._jvm.double, len(trees))
-    for index, tree in enumerate(trees):
-        members[index], weights[index] = tree._java_obj, float(weight)
-    return f"boosted_trees_{uuid.uuid4().hex[:12]}", members, weights
-
-
-def tree_sum(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
-    """One model whose prediction is ``weight`` times the sum of fitted trees."""
-    parts = _ensemble(spark, trees, weight)
-    return GBTRegressionModel(spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(*parts))
-
-
-def boosted_classifier(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float
-) -> GBTClassificationModel:
-    """One model whose log-odds are ``weight`` times the sum of fitted trees."""
-    # Spark ML's model doubles the sum to get the log-odds.
-    parts = _ensemble(spark, trees, weight / 2)
-    return GBTClassificationModel(spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(*parts))
-
-
 def drop_training_summary(spark: SparkSession, model: JavaModel) -> None:
     """Detach a model from its training data.
 

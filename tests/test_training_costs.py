@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 
+from cardsift.models.boosting import fit_boosting
 from cardsift.models.gaussian import fit_discriminant, fit_discriminants
 from cardsift.models.neural_net import fit_neural_net
 from cardsift.models.trees import fit_forest
@@ -70,6 +71,26 @@ def test_the_network_passes_over_packed_blocks_and_needs_no_cached_matrix(spark,
     np.testing.assert_allclose(scores_of(direct, experiment.test_rows), expected, rtol=1e-9)
 
 
+def test_further_boosting_rounds_do_not_query_the_matrix_again(spark, experiment):
+    counts = []
+    for rounds in (1, 3):
+        with recorded_queries(spark) as queries:
+            assert experiment.fit(partial(fit_boosting, max_rounds=rounds), cache=False).curve.steps == rounds
+        counts.append(len(queries))
+    assert counts[0] == counts[1]
+
+
+def test_boosting_gives_the_very_same_scores_in_any_number_of_blocks(experiment, monkeypatch):
+    trainer = partial(fit_boosting, max_rounds=2, max_depth=3)
+    in_one = experiment.fit(trainer, cache=False)
+    monkeypatch.setattr("cardsift.models.binning.MIN_BLOCK_ROWS", 100)
+    monkeypatch.setattr("cardsift.models.binning.MAX_BLOCK_ROWS", 100)
+    monkeypatch.setattr("cardsift.models.boosting.SUMS_AT_ONCE", 3)
+    in_many = experiment.fit(trainer, cache=False)
+    assert in_one.curve == in_many.curve
+    assert np.array_equal(*(scores_of(model, experiment.test_rows) for model in (in_one, in_many)))
+
+
 @pytest.fixture(scope="module")
 def two_years(tmp_path_factory) -> str:
     labels = ["Yes", "No", "No"] * 20
