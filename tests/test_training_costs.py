@@ -2,6 +2,7 @@
 
 import re
 import threading
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -91,6 +92,25 @@ def test_boosting_gives_the_very_same_scores_in_any_number_of_blocks(experiment,
     assert np.array_equal(*(scores_of(model, experiment.test_rows) for model in (in_one, in_many)))
 
 
+def test_a_forest_needs_no_shuffled_matrix_and_is_the_same_in_any_number_of_blocks(experiment, monkeypatch):
+    trainer = partial(fit_forest, trees=5)
+    in_one = experiment.fit(trainer)
+    monkeypatch.setattr("cardsift.models.binning.MIN_BLOCK_ROWS", 100)
+    in_many = replace(experiment, matrix=experiment.matrix.repartition(3)).fit(trainer, cache=False)
+    assert np.array_equal(*(scores_of(model, experiment.test_rows) for model in (in_one, in_many)))
+
+
+def test_forest_trees_draw_about_half_the_rows_and_split_by_the_best_gini_decrease(spark):
+    past = [(2018, int(value % 20 >= 15), [float(value % 20), float(value % 7)]) for value in range(4_000)]
+    experiment = tiny_experiment(spark, [*past, (2019, 0, [14.0, 0.0]), (2019, 0, [15.0, 0.0])])
+    model = experiment.fit(partial(fit_forest, trees=4), cache=False)
+    forest = model.stage(RandomForestClassificationModel)
+    drawn = [tree._java_obj.rootNode().impurityStats().rawCount() for tree in forest.trees]
+    assert drawn == pytest.approx([2_000] * 4, rel=0.1) and len(set(drawn)) > 1
+    assert list(forest.featureImportances.toArray()) == [1, 0]
+    assert list(scores_of(model, experiment.test_rows)) == [0, 1]
+
+
 @pytest.fixture(scope="module")
 def two_years(tmp_path_factory) -> str:
     labels = ["Yes", "No", "No"] * 20
