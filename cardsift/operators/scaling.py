@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.scalars import array_of, derive, number
+from cardsift.functions.scalars import array_of, compiled_apart, derive, number
 from cardsift.operators.matrix import filled
 from cardsift.session import tuned_planner
 from cardsift.sources.tables import small_table
@@ -37,7 +37,7 @@ class Scaler:
         return array_of(elements, "DOUBLE")
 
     def transform(self, matrix: DataFrame) -> DataFrame:
-        return derive(matrix, {"features": self.scaled_features})
+        return derive(matrix, {"features": compiled_apart(self.scaled_features)})
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,12 @@ import re
 from contextlib import contextmanager
 from functools import partial
 
+import numpy as np
 import pytest
 
 from cardsift.operators.features import packed
 from cardsift.operators.running import with_prior_sums
+from cardsift.operators.scaling import Scaler
 from cardsift.operators.slicing import Slicing
 from cardsift.plans import checkpoint, diagnostics, features_sql, reports
 from cardsift.plans.inputs import Inputs
@@ -118,3 +120,14 @@ def test_the_latest_versions_are_picked_in_tasks_of_bounded_size(spark, tmp_path
         current = table.current(spark)
     assert max(task_sizes(current)) < 2_000
     assert current.count() == current.where("version = int(id >= 10000)").count() == 30_000
+
+
+def test_scaling_makes_no_method_too_large_to_compile_in_any_session(spark):
+    session, width = plain_session(spark), 59
+    features = ", ".join(f"double(nullif(id, {index}))" for index in range(width))
+    matrix = session.range(3).selectExpr(f"array({features}) AS features")
+    scaled = Scaler(np.ones(width), np.full(width, 2.0)).transform(matrix)
+    debugging = getattr(getattr(session._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    code = debugging.codegenString(scaled._jdf.queryExecution().executedPlan())
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+    assert scaled.collect()[2].features == [0.5, 0.5, -0.5] + [0.5] * (width - 3)
