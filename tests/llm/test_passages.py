@@ -2,11 +2,13 @@ import random
 from collections import defaultdict
 from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardsift.llm.chaining import Match, best_predecessors, chains, edit_distances
+from cardsift.llm import passage_search
+from cardsift.llm.chaining import Match, best_predecessors, chains, edit_distances, spanned_stretches
 from cardsift.llm.jobs import cut_repeated_passages
 from cardsift.llm.passages import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_texts, words
@@ -155,3 +157,42 @@ def test_words_that_are_cut_still_serve_as_a_source(spark):
     for at in range(2, len(inserts), 3):
         assert found[at]["removed"] == [{"start": 30, "end": 30 + len(inserts[at])}]
         assert found[at]["source_ids"] == [at - 1]
+
+
+def test_the_searches_of_a_crowd_are_shared_among_tasks_and_find_the_same(spark, monkeypatch):
+    passage, bounds = words(60, "crowd"), passage_search.Bounds(50, 0.8)
+    texts = [" ".join(words(20, at) + replaced(passage, {5 + at % 50})) for at in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    none_yet, per_bucket, most = spark.createDataFrame([], passage_search._PASSAGES), passage_search._per_bucket, []
+
+    def watched(rows, kernel, schema):
+        if "searches" in rows.columns:
+            most.append(max(row["count"] for row in rows.where("searches").groupBy("bucket").count().collect()))
+        return per_bucket(rows, kernel, schema)
+
+    monkeypatch.setattr(passage_search, "_per_bucket", watched)
+    together = sorted(passage_search.remaining_passages(docs, none_yet, bounds).collect())
+    monkeypatch.setattr(passage_search, "_SEARCHES_PER_SHARE", 10)
+    assert sorted(passage_search.remaining_passages(docs, none_yet, bounds).collect()) == together
+    assert {row.doc_id for row in together} == set(range(1, 80))
+    assert most[1] < 79 < most[0]
+
+
+def test_the_runs_of_a_repeated_line_share_their_distance_tables(monkeypatch):
+    text, source, tables = [*range(9), 100] * 8, [*range(9), 200] * 8, []
+    runs = [Match(x, x + 9, y, y + 9, 9) for y in range(80, 160, 10) for x in range(0, 80, 10)]
+    both, edits = text + source, passage_search.Bounds(50, 0.8).edits
+
+    def counted(*sides):
+        tables.append(sides)
+        return edit_distances(*sides)
+
+    monkeypatch.setattr("cardsift.llm.chaining.edit_distances", counted)
+    found = list(spanned_stretches(np.array(both), runs, 50, edits, range(len(runs)), 80))
+    expected = []
+    for first, last in product(runs, runs):
+        if (length := last.x_end - first.x) >= 50 and last.y > first.y:
+            if (distance := plain_distance(both[first.x : last.x_end], both[first.y : last.y_end])) <= edits(length):
+                expected.append(Match(first.x, last.x_end, first.y, last.y_end, length - distance))
+    assert found == expected != []
+    assert len(tables) == 1
