@@ -41,3 +41,13 @@ def test_chunks_keep_rows_whole_and_in_line(spark):
 def test_broken_utf8_is_replaced(spark):
     # Deliberately corrupted bytes.
     assert spark.sql("SELECT string(X'61FF62') AS text").select(valid_text()).first().text == "a�b"
+
+
+def test_a_worker_does_not_pile_up_the_results_of_its_chunks(spark):
+    def expand(texts):
+        held = [pa.total_allocated_bytes()] * len(texts)
+        return {"held": held, "filler": pa.array([bytes(1 << 20)] * len(texts))}
+
+    rows = spark.range(40, numPartitions=1).selectExpr("repeat(string(id), 10) AS text")
+    expanded = with_computed(rows, expand, "held bigint, filler binary", "text", chunk_bytes=5)
+    assert expanded.selectExpr("max(held) - min(held)").first()[0] < 8 << 20
