@@ -17,6 +17,8 @@ from cardsift.sources.storage import materialize
 CATEGORY_FEATURES = ("card_brand", "card_type", "gender")
 UNKNOWN_CATEGORY = -1
 CODES_SCHEMA = "feature string, category string, code int, payments bigint"
+# So many codes are written into the query. A join would hold a hash table per feature and copy every row each time.
+MAX_INLINE_CODES = 64
 
 # Numeric input columns that models use as they are. Cities, states and ZIP codes stay out: they have too many
 # values to encode, and the geography flags already sum them up.
@@ -66,6 +68,21 @@ def learn_category_codes(
     return numbered.selectExpr(*scope, "feature", "coalesce(category, '') AS category", f"{code} AS code", "payments")
 
 
+def _inline_codes(codes: Summary) -> dict[str, str] | None:
+    """The code of each category feature as SQL, or None if there are too many for that."""
+    if not codes.is_small:
+        return None
+    known = codes.table.where(f"code <> {UNKNOWN_CATEGORY}").selectExpr("feature", "hex(category)", "code")
+    if len(known := known.take(MAX_INLINE_CODES + 1)) > MAX_INLINE_CODES:
+        return None
+
+    def lookup(name: str) -> str:
+        cases = [f"WHEN string(X'{text}') THEN {code}" for feature, text, code in sorted(known) if feature == name]
+        return f"CASE {name} {' '.join(cases)} ELSE {UNKNOWN_CATEGORY} END" if cases else str(UNKNOWN_CATEGORY)
+
+    return {name: lookup(name) for name in CATEGORY_FEATURES}
+
+
 def to_matrix(
     table: DataFrame,
     codes: Summary,
@@ -80,8 +97,11 @@ def to_matrix(
     if missing := sorted(set(features) - set(table.columns)):
         raise SchemaError(f"The input lacks these model features: {', '.join(missing)}.")
     coded, key, values = table, payment_key(table), {name: name for name in features}
+    inline = None if scope else _inline_codes(codes)
     for name in CATEGORY_FEATURES:
-        if name in values:
+        if name in values and inline:
+            values[name] = inline[name]
+        elif name in values:
             own_codes = codes.table.where(f"feature = '{name}'")
             own_codes = own_codes.selectExpr(*scope, f"category AS {name}", f"code AS {name}_code")
             coded = replace(codes, table=own_codes).join_to(coded, [*scope, name], key, "left", typical=table)
