@@ -1,24 +1,25 @@
 """Looking behind a model's results: drift of its inputs, reasons for its alerts, and sensitivity to the settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardsift.functions.scalars import named
-from cardsift.models.experiment import CONCURRENT_FITS, Experiment, Trainer
+from cardsift.functions.scalars import derive, named
+from cardsift.models.experiment import Experiment, Trainer
 from cardsift.models.explanation import main_reasons
-from cardsift.models.gaussian import fit_discriminant
-from cardsift.models.training import side_by_side
+from cardsift.models.gaussian import fit_discriminant, fit_discriminants
 from cardsift.operators.drift import stability_by_year
 from cardsift.operators.evaluation import evaluate
-from cardsift.operators.features import FLAGS, LABEL, prune, with_settings
+from cardsift.operators.features import FLAGS, LABEL
 from cardsift.operators.joins import Summary
 from cardsift.operators.lift import lift_report
 from cardsift.operators.matrix import MODEL_FEATURES, learn_category_codes, to_matrix
 from cardsift.operators.split import YearSplit
 from cardsift.plans.inputs import Inputs
 from cardsift.plans.preparation import prepare_experiment
+from cardsift.session import sized_shuffles, tuned_planner
 from cardsift.settings import RULE_POINTS, STANDARD, Settings
 from cardsift.sources.storage import materialize, scratch_scope
 from cardsift.sources.tables import small_table
@@ -62,31 +63,66 @@ def explain_alerts(
     return main_reasons(experiment.test_rows, model, experiment.features, threshold, reasons)
 
 
-def _outcome(standard: DataFrame, codes: Summary, years: Mapping, settings: Settings) -> tuple:
-    """The figures of one scenario, from the features under the standard settings."""
-    table, split = with_settings(standard, settings), YearSplit.from_years(years, settings.split_quantile)
-    report = lift_report(table, strong_above=settings.strong_lift_above)
-    totals = (*report.selectExpr("sum(n_on)", "sum(is_strong)").first(), *table.select(F.sum("rule_score")).first())
-    quality = {}
-    if split.has_both_classes and split.test.rows:
-        experiment = Experiment(to_matrix(table, codes), codes, split, MODEL_FEATURES)
-        by_model = experiment.test_scores({"discriminant": experiment.fit(fit_discriminant, cache=False)})
-        as_scores = {"model": "'rules'", "txn_id": "txn_id", "label": LABEL, "score": "double(rule_score)"}
-        by_rules = table.where(f"NOT {split.is_train}").select(*named(as_scores))
-        quality = dict(evaluate(by_model.unionByName(by_rules)).select("model", "average_precision").collect())
-    return split.cut_year, split.train.rows, split.test.rows, *totals, quality.get("rules"), quality.get("discriminant")
+def _with_variants(table: DataFrame, scenarios: Mapping[str, Settings]) -> tuple[DataFrame, dict[str, dict[str, str]]]:
+    """Add the columns that settings decide, once per distinct choice, and give each scenario's column names."""
+    choices, names, unchanged = [], {}, {name: name for name in table.columns}
+    for scenario, settings in scenarios.items():
+        if is_new := settings.features not in choices:
+            choices.append(settings.features)
+        own = {name: f"{name}_{choices.index(settings.features)}" for name in settings.features}
+        if is_new:
+            table = derive(derive(table, settings.flags), settings.rules)
+            table = derive(table, {variant: name for name, variant in own.items()})
+        names[scenario] = unchanged | own
+    return table, names
+
+
+def _precisions(
+    table: DataFrame, codes: Summary, split: YearSplit, names: Mapping[str, Mapping[str, str]]
+) -> dict[str, tuple[float, float]]:
+    """The average precision of rule score and discriminant for the scenarios of one split, which share their passes."""
+    variants = {own["rule_score"]: tuple(own[name] for name in MODEL_FEATURES) for own in names.values()}
+    every = tuple(dict.fromkeys(chain.from_iterable(variants.values())))
+    subsets = [[every.index(name) for name in features] for features in variants.values()]
+    experiment = Experiment(to_matrix(table, codes, every), codes, split, every)
+    models = experiment.fit(partial(fit_discriminants, subsets=subsets), cache=False)
+    test, scores = table.where(f"NOT {split.is_train}"), []
+    for (rules, features), model in zip(variants.items(), models):
+        by_model = model.score(to_matrix(test, codes, features))
+        scores.append(by_model.selectExpr(f"'discriminant {rules}' AS model", "label", "score"))
+        scores.append(test.selectExpr(f"'{rules}' AS model", f"{LABEL} AS label", f"double({rules}) AS score"))
+    with scratch_scope(table.sparkSession):
+        found = dict(evaluate(reduce(DataFrame.unionByName, scores)).select("model", "average_precision").collect())
+    return {name: (found[own["rule_score"]], found[f"discriminant {own['rule_score']}"]) for name, own in names.items()}
+
+
+def _outcomes(standard: DataFrame, years: Mapping, scenarios: Mapping[str, Settings]) -> Iterator[tuple]:
+    """The figures of each scenario, from the features under the standard settings."""
+    table, names = _with_variants(standard, scenarios)
+    flags = [own[name] for own in names.values() for name in FLAGS]
+    report = {row.flag: row for row in lift_report(table, flags).collect()}
+    rules = [own["rule_score"] for own in names.values()]
+    rule_totals = table.select(*named({name: f"sum({name})" for name in rules})).first()
+    splits = {name: YearSplit.from_years(years, settings.split_quantile) for name, settings in scenarios.items()}
+    codes, precisions = Summary.of(learn_category_codes(standard)), dict.fromkeys(scenarios, (None, None))
+    for split in {split.cut_year: split for split in splits.values()}.values():
+        if split.has_both_classes and split.test.rows:
+            alike = {name: own for name, own in names.items() if splits[name] == split}
+            precisions |= _precisions(table, codes, split, alike)
+    for name, settings in scenarios.items():
+        split, signals = splits[name], [report[names[name][flag]] for flag in FLAGS]
+        strong = sum(row.lift is not None and row.lift > settings.strong_lift_above for row in signals)
+        totals = sum(row.n_on for row in signals), strong, rule_totals[names[name]["rule_score"]]
+        yield name, split.cut_year, split.train.rows, split.test.rows, *totals, *precisions[name]
 
 
 def settings_sensitivity(
     spark: SparkSession, input_dir: str, scenarios: Mapping[str, Settings] = SCENARIOS
 ) -> DataFrame:
     """How split, signals, rule score and discriminant move when the settings change. Features are derived only once."""
-    with scratch_scope(spark):
-        standard = materialize(prune(Inputs(spark, input_dir).features, kept_flags=FLAGS))
-        years, codes = YearSplit.of(standard).years, Summary.of(learn_category_codes(standard))
-
-        def measure(name: str) -> tuple:
-            return name, *_outcome(standard, codes, years, scenarios[name])
-
-        outcomes = side_by_side(spark, measure, scenarios if years else (), CONCURRENT_FITS)
+    inputs = Inputs(spark, input_dir)
+    with scratch_scope(spark), tuned_planner(spark), sized_shuffles(spark, inputs.raw_txns.count()):
+        standard = materialize(inputs.features.select(*dict.fromkeys(("txn_id", LABEL, *MODEL_FEATURES, *FLAGS))))
+        years = YearSplit.of(standard).years
+        outcomes = list(_outcomes(standard, years, scenarios)) if years and scenarios else []
         return small_table(spark, outcomes, _SENSITIVITY)
