@@ -91,15 +91,18 @@ def stream_model_scores(
 ) -> DataFrame:
     """Score arriving payments with a saved model, by default a discriminant fitted on the input beforehand.
 
-    Payments of the model's training years only feed the history.
+    Payments of the model's training years only feed the history, so they are totalled and never sorted.
     """
     job = StreamJob("model_scores", spark, input_dir, output_dir, WITH_DIMENSIONS)
     cards, holders = job.inputs.cards, job.inputs.holders
     model = FraudModel.load(spark, model_dir or _own_discriminant(job))
 
     def scores(affected: Affected) -> DataFrame:
-        rows = feature_table(affected.payments, cards, holders, earlier_days=affected.earlier_days)
-        changed = rows.where(f"{IS_CHANGED} AND txn_year > {model.cut_year}")
+        earlier_days = history.holder_totals(affected.payments.where(f"txn_year <= {model.cut_year}"))
+        if affected.earlier_days is not None:
+            earlier_days = earlier_days.unionByName(affected.earlier_days)
+        later = affected.payments.where(f"txn_year > {model.cut_year}")
+        changed = feature_table(later, cards, holders, earlier_days=earlier_days).where(IS_CHANGED)
         return model.score(changed).select("txn_id", "label", "score")
 
     return _revise(job, HOLDER, scores)
