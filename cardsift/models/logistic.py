@@ -1,10 +1,11 @@
 """Class-balanced logistic regression with an L2 penalty."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from cardsift.functions.scalars import log_loss, number
+from cardsift.models.newton import Solution, newton_solution
 from cardsift.models.stages import FeaturesToVector, formula_pipeline
 from cardsift.models.training import Fitted, TrainingSet
 from cardsift.sources.tables import small_table
@@ -13,7 +14,9 @@ LOSS_WEIGHT = 0.1
 MAX_ITERATIONS = 300
 
 
-def _solve(train: TrainingSet, loss_weight: float, max_iterations: int) -> LogisticRegressionModel:
+def _solve(train: TrainingSet, loss_weight: float, max_iterations: int) -> Solution:
+    if not train.suits_spark_ml:
+        return newton_solution(train, loss_weight, max_iterations)
     regression = LogisticRegression(
         # Spark ML averages the loss over the weights, which add up to the number of rows.
         regParam=1 / (loss_weight * train.counts.rows),
@@ -21,30 +24,32 @@ def _solve(train: TrainingSet, loss_weight: float, max_iterations: int) -> Logis
         maxIter=max_iterations,
         weightCol="weight",
     )
-    return regression.fit(FeaturesToVector().transform(train.scaler.transform(train.rows)))
+    model = regression.fit(FeaturesToVector().transform(train.scaler.transform(train.rows)))
+    return Solution(model.coefficients.toArray(), model.intercept, model.summary.totalIterations)
 
 
-def _pipeline(regression: LogisticRegressionModel, train: TrainingSet) -> PipelineModel:
-    terms = [f"{number(value)} * features[{index}]" for index, value in enumerate(regression.coefficients.toArray())]
-    return formula_pipeline(train.scaler, [*terms, number(regression.intercept)])
+def _pipeline(solution: Solution, train: TrainingSet) -> PipelineModel:
+    terms = [f"{number(value)} * features[{index}]" for index, value in enumerate(solution.coefficients)]
+    return formula_pipeline(train.scaler, [*terms, number(solution.intercept)])
 
 
 def fit_logistic(train: TrainingSet, loss_weight: float = LOSS_WEIGHT, max_iterations: int = MAX_ITERATIONS) -> Fitted:
     """Minimise ``loss_weight`` times the weighted log-loss sum, plus half the squared coefficients."""
-    regression = _solve(train, loss_weight, max_iterations)
-    return Fitted(_pipeline(regression, train), weights=regression.coefficients.toArray())
+    solution = _solve(train, loss_weight, max_iterations)
+    return Fitted(_pipeline(solution, train), weights=solution.coefficients)
 
 
 def coefficient_table(
     train: TrainingSet, loss_weight: float = LOSS_WEIGHT, max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
     """Fit that model and list the intercept and each scaled feature's weight, with the objective and iterations."""
-    regression = _solve(train, loss_weight, max_iterations)
-    coefficients, iterations = regression.coefficients.toArray(), regression.summary.totalIterations
-    fitted = _pipeline(regression, train).transform(train.rows)
-    total_loss = fitted.selectExpr(f"sum(weight * {log_loss('log_odds', 'label')})").first()[0]
+    solution = _solve(train, loss_weight, max_iterations)
+    coefficients, intercept, iterations, total_loss = solution
+    if total_loss is None:
+        fitted = _pipeline(solution, train).transform(train.rows)
+        total_loss = fitted.selectExpr(f"sum(weight * {log_loss('log_odds', 'label')})").first()[0]
     objective = loss_weight * total_loss + float(coefficients @ coefficients) / 2
-    terms = [*zip(train.features, coefficients), ("intercept", regression.intercept)]
+    terms = [*zip(train.features, coefficients), ("intercept", intercept)]
     return small_table(
         train.rows.sparkSession,
         [(term, float(value), objective, iterations) for term, value in terms],
