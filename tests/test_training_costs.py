@@ -130,3 +130,12 @@ def test_a_large_regression_leaves_the_only_copy_to_spark_ml(spark, two_years, m
     with recorded_queries(spark) as queries:
         assert job(spark, two_years).collect()
     assert not any("InMemoryRelation" in query for query in queries)
+
+
+def test_a_large_comparison_keeps_no_copy_of_the_matrix(spark, experiment, monkeypatch):
+    expected = scores_of(experiment.fit(fit_discriminant), experiment.test_rows)
+    monkeypatch.setattr("cardsift.models.experiment.MAX_CACHED_ROWS", 10)
+    with recorded_queries(spark) as queries:
+        models = experiment.fit_all({"discriminant": fit_discriminant})
+    assert not any("InMemoryRelation" in query for query in queries)
+    np.testing.assert_allclose(scores_of(models["discriminant"], experiment.test_rows), expected, rtol=1e-9)
