@@ -131,3 +131,11 @@ def test_scaling_makes_no_method_too_large_to_compile_in_any_session(spark):
     code = debugging.codegenString(scaled._jdf.queryExecution().executedPlan())
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
     assert scaled.collect()[2].features == [0.5, 0.5, -0.5] + [0.5] * (width - 3)
+
+
+def test_the_card_days_of_hot_holders_are_totalled_in_enough_partitions(spark, awkward_tables, as_if_huge):
+    def derive_features(spark, folder):
+        return Inputs(spark, folder).features.limit(0)
+
+    grain = "user_id, _slice, card_id, txn_date, merchant_state, mcc"
+    assert min(partition_counts(spark, derive_features, awkward_tables, grain)) >= 25
