@@ -139,3 +139,8 @@ def test_the_card_days_of_hot_holders_are_totalled_in_enough_partitions(spark, a
 
     grain = "user_id, _slice, card_id, txn_date, merchant_state, mcc"
     assert min(partition_counts(spark, derive_features, awkward_tables, grain)) >= 25
+
+
+@pytest.mark.parametrize("job", [reports.flag_lift, reports.flag_lift_by_year])
+def test_card_days_are_carried_between_slices_in_enough_partitions(spark, awkward_tables, as_if_huge, job):
+    assert min(partition_counts(spark, job, awkward_tables, "user_id, card_id, txn_date")) >= 25
