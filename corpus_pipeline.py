@@ -7,6 +7,7 @@ the columns that they were given. The operators in ``cardsift.llm`` say what bec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.llm.batches import small_batches
 from cardsift.llm.contamination import drop_contaminated
 from cardsift.llm.jobs import read_benchmark, read_documents
 from cardsift.llm.near_duplicates import drop_near_duplicates
@@ -16,6 +17,12 @@ from cardsift.llm.quality import drop_low_quality
 from cardsift.sources.storage import materialize, scratch_scope
 
 
+def _computed_now(docs: DataFrame) -> DataFrame:
+    """Store rows that pass through Python. Left lazy, they would do so in the batches of whoever reads them."""
+    with small_batches(docs.sparkSession):
+        return materialize(docs, as_result=True)
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, null and empty texts among them."""
     return drop_low_quality(docs)
@@ -23,21 +30,23 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share a ten-word window with an item of the folder's benchmark."""
-    return drop_contaminated(docs, read_benchmark(spark, sf_dir))
+    with small_batches(spark):
+        return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders. Where that changes a text, its ``n_chars`` follows."""
     if "n_chars" not in docs.columns:
-        return mask_personal_data(docs)
+        return _computed_now(mask_personal_data(docs))
     before = F.expr("struct(n_chars AS stated, xxhash64(text) AS text_hash)")
     after = F.expr("if(xxhash64(text) = n_chars.text_hash, n_chars.stated, length(text))")
-    return mask_personal_data(docs.withColumn("n_chars", before)).withColumn("n_chars", after)
+    return _computed_now(mask_personal_data(docs.withColumn("n_chars", before)).withColumn("n_chars", after))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +55,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The ids are decoded again, and ``round_trips`` tells whether that gave the text.
     """
     encoded = with_piece_ids(docs, PieceModel.load(), verify=True)
-    return encoded.withColumn("n_tokens", F.expr("bigint(nvl(array_size(token_ids), 0))"))
+    return _computed_now(encoded.withColumn("n_tokens", F.expr("bigint(nvl(array_size(token_ids), 0))")))
 
 
 STAGES = [
@@ -56,6 +65,7 @@ STAGES = [
     ("personal_data", mask_identifiers),
     ("sentencepiece", tokenize),
 ]
+_STORING_STAGES = (mask_identifiers, tokenize)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,5 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         with scratch_scope(spark):
-            docs = materialize(stage(spark, docs, sf_dir), as_result=True)
+            docs = stage(spark, docs, sf_dir)
+            if stage not in _STORING_STAGES:
+                docs = materialize(docs, as_result=True)
     return docs
