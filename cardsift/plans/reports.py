@@ -12,7 +12,7 @@ from cardsift.operators.split import YearSplit, balance_by_stage
 from cardsift.plans.features import channel_error_features, geography_features
 from cardsift.plans.inputs import Inputs
 from cardsift.session import sized_shuffles
-from cardsift.sources.storage import materialize, write_json, write_table
+from cardsift.sources.storage import materialize, scratch_scope, write_json, write_table
 
 DESCRIBED_FEATURES = (
     "amount",
@@ -88,13 +88,17 @@ def flag_lift_by_year(spark: SparkSession, input_dir: str, flags: Sequence[str]
 
 
 def prune_by_lift(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a model table with the flags whose measured lift is strong, and compare them with the standard list."""
+    """Store a model table with the flags whose measured lift is strong, and compare them with the standard list.
+
+    The lift is measured in a pass that derives only the flags, which costs less than writing the wide table twice.
+    """
     inputs = Inputs(spark, input_dir)
     output = inputs.output(output_dir, "prune_by_lift")
-    candidates = materialize(prune(inputs.features, kept_flags=FLAGS))
-    report = materialize(lift.lift_report(candidates))
-    kept = lift.strong_flags(report)
-    write_table(prune(candidates, kept), f"{output}/model_table_by_lift", partition_by=["txn_year"])
+    with scratch_scope(spark), sized_shuffles(spark, inputs.raw_txns.count()):
+        candidates = prune(inputs.features, kept_flags=FLAGS)
+        report = materialize(lift.lift_report(candidates), as_result=True)
+        kept = lift.strong_flags(report)
+        write_table(prune(candidates, kept), f"{output}/model_table_by_lift", partition_by=["txn_year"])
     write_json(spark, f"{output}/kept_flags.json", {"kept_flags": kept})
     return lift.compare_with_standard_pruning(report)
 
