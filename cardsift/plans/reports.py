@@ -82,9 +82,10 @@ def flag_lift(spark: SparkSession, input_dir: str, flags: Sequence[str] = FLAGS)
 def flag_lift_by_year(spark: SparkSession, input_dir: str, flags: Sequence[str] = FLAGS) -> DataFrame:
     """Each signal's lift year by year, to see whether it holds in the test years."""
     inputs = Inputs(spark, input_dir)
-    report = lift.lift_report(inputs.features, flags, by=["txn_year"])
-    side = YearSplit.of(inputs.payments).side
-    return report.selectExpr("txn_year", "flag", f"{side} AS split", "* EXCEPT (txn_year, flag)")
+    split = YearSplit.of(inputs.payments)
+    with scratch_scope(spark), sized_shuffles(spark, split.train.rows + split.test.rows):
+        report = materialize(lift.lift_report(inputs.features, flags, by=["txn_year"]), as_result=True)
+    return report.selectExpr("txn_year", "flag", f"{split.side} AS split", "* EXCEPT (txn_year, flag)")
 
 
 def prune_by_lift(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
